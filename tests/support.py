@@ -2,20 +2,63 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallframe.limits import BROADCAST_VALUES_SETTING, TASK_ROWS_SETTING
 from tallframe.operators.joins import local_table
 from tallframe.sources.tables import SCHEMAS
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings that are otherwise unset."""
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def limits(spark: SparkSession, task_rows: int, broadcast_values: int = 4_000_000):
+    """Run a block under other size limits."""
+    values = {TASK_ROWS_SETTING: task_rows, BROADCAST_VALUES_SETTING: broadcast_values}
+    return settings(spark, values)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def largest_partition(result: DataFrame) -> int:
+    """The most rows that one task produces."""
+    sizes = result.checkpoint().groupBy(F.spark_partition_id()).count()
+    return sizes.agg(F.max("count")).first()[0]
+
+
+def columns_of(result: DataFrame | pa.Table, *order: str) -> SimpleNamespace:
+    """A result's columns as NumPy arrays, sorted by ``order``."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = table.sort_by([(name, "ascending") for name in order])
+    return SimpleNamespace(**{name: table[name].to_numpy() for name in table.column_names})
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A small table, spread over several partitions."""
     return local_table(spark, list(rows), schema)
@@ -43,7 +86,7 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _sort_key(value):
