@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallframe.errors import empty_without_data
 from tallframe.jobs.output import JobOutput, Split
 from tallframe.models import metrics
+from tallframe.models.bayes import NaiveBayes
 from tallframe.models.linear import LinearSvm, LogisticRegression
-from tallframe.models.multiclass import MultinomialLogisticRegression, NaiveBayes
+from tallframe.models.softmax import MultinomialLogisticRegression
 from tallframe.models.tree import DecisionTree
 from tallframe.sources.formats import LabeledPoints, SparsePoints
 from tallframe.storage import write_small_file

@@ -12,6 +12,7 @@ BROADCAST_VALUES_SETTING = "spark.tallframe.broadcastValues"
 
 # Idle cores are given work only down to this share of a full task.
 _SMALLEST_TASK_SHARE = 1 / 256
+_MIN_FAN_IN, _MAX_FAN_IN = 4, 256
 
 
 @dataclass(frozen=True)
@@ -54,3 +55,7 @@ class Limits:
     def can_broadcast(self, values: int) -> bool:
         """Whether that many numbers may be held in one process and sent to every executor."""
         return values <= self.broadcast_values
+
+    def fan_in(self, values: int) -> int:
+        """How many partial results of that many numbers may be gathered in one place."""
+        return min(max(_MIN_FAN_IN, self.broadcast_values // max(values, 1)), _MAX_FAN_IN)

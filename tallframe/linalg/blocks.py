@@ -7,18 +7,22 @@ block, so even a column that occurs in every row is never a hot key.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
-from functools import cached_property
-from typing import NamedTuple
+from functools import cached_property, reduce
+from operator import itemgetter
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallframe.functions.scalars import ColumnOrName
 from tallframe.limits import Limits
-from tallframe.linalg.arrays import ArrowColumn, as_matrix, list_lengths, list_values, sum_runs
+from tallframe.linalg.arrays import as_matrix, list_lengths, list_values, sum_runs
 from tallframe.linalg.keyed import (
     VECTOR_SCHEMA,
     KeyedVectors,
@@ -27,9 +31,20 @@ from tallframe.linalg.keyed import (
     vector_batch,
     vector_sum,
 )
-from tallframe.operators.partitions import Batches, fold_partitions
+from tallframe.operators.partitions import Batches
 from tallframe.storage import materialize
 
+Cacheable = TypeVar("Cacheable", DataFrame, RDD)
+
+_PACKED_FIELDS = {
+    "row_ids": "array<long>",
+    "column_ids": "array<long>",
+    "entries": "long",
+    "arrays": "binary",
+}
+# This many packed entries take a task about as long as one table row.
+_ENTRIES_PER_ROW = 8
+
 
 class Block(NamedTuple):
     """Some rows of a sparse matrix; the entries of one row are adjacent.
@@ -96,16 +111,26 @@ def _pack(rows: pa.Table) -> pa.RecordBatch:
         labels=rows["label"].to_numpy() if "label" in rows.column_names else None,
         column_ids=column_ids.astype(np.int64),
         places=places.astype(np.min_scalar_type(len(column_ids))),
-        values=list_values(rows["values"]),
+        values=list_values(rows["values"]).astype(float),
     )
-    fields = [[block.row_ids], [block.column_ids], [pickle.dumps(tuple(block))]]
-    return pa.record_batch(fields, names=["row_ids", "column_ids", "arrays"])
+    fields = block.row_ids, block.column_ids, len(block.values), pickle.dumps(tuple(block))
+    return pa.record_batch([[field] for field in fields], names=list(_PACKED_FIELDS))
+
 
+def _unpack(arrays: bytes) -> Block:
+    block = Block(*pickle.loads(arrays))
+    return block._replace(places=block.places.astype(np.intp))
 
-def _unpack(column: ArrowColumn) -> Iterator[Block]:
-    for cell in column:
-        block = Block(*pickle.loads(cell.as_buffer()))
-        yield block._replace(places=block.places.astype(np.intp))
+
+def matrix_rows(points: DataFrame, key: str, *extra: ColumnOrName) -> DataFrame:
+    """Points with dense ``features``, or sparse ``indices`` and ``entries``, as block input."""
+    if "indices" in points.columns:
+        columns, values = F.col("indices"), F.col("entries")
+    else:
+        columns, values = F.transform("features", lambda _, index: index), F.col("features")
+    return points.select(
+        F.col(key).alias("row_id"), columns.alias("columns"), values.alias("values"), *extra
+    )
 
 
 class RowBlocks:
@@ -118,49 +143,30 @@ class RowBlocks:
     def __init__(self, rows: DataFrame) -> None:
         self._limits = Limits.of(rows.sparkSession)
         size = block_entries(self._limits)
-        packed = rows.mapInArrow(
-            lambda batches: map(_pack, _chunks(batches, size)),
-            "row_ids array<long>, column_ids array<long>, arrays binary",
-        )
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in _PACKED_FIELDS.items())
+        packed = rows.mapInArrow(lambda batches: map(_pack, _chunks(batches, size)), schema)
         self._blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
-        self._cached: list[DataFrame] | None = None
+        self._cached: list[DataFrame | RDD] | None = None
 
     def __enter__(self) -> RowBlocks:
         self._cached = []
         return self
 
     def __exit__(self, *error) -> None:
-        for frame in self._cached:
-            frame.unpersist()
+        for data in self._cached:
+            data.unpersist()
         self._cached = None
 
-    def _keep(self, frame: DataFrame) -> DataFrame:
-        if self._cached is not None:
-            self._cached.append(frame.persist())
-        return frame
-
-    @cached_property
-    def _arrays(self) -> DataFrame:
-        return self._keep(self._blocks.select("arrays"))
-
-    @cached_property
-    def _arrays_by_block(self) -> DataFrame:
-        return self._keep(self._by_block(self._blocks.select("block", "arrays")))
-
-    @cached_property
-    def _column_uses(self) -> DataFrame:
-        uses = self._blocks.select(F.col("block").alias("used_by"), F.explode("column_ids").alias("id"))
-        return self._keep(uses.repartition(self._limits.busy_partitions, "id"))
-
-    @cached_property
-    def _column_ids(self) -> DataFrame:
-        return materialize(self._blocks.select(F.explode("column_ids").alias("id")).distinct())
-
     @property
     def row_ids(self) -> DataFrame:
         """The ``id`` of every row."""
         return self._blocks.select(F.explode("row_ids").alias("id"))
 
+    @property
+    def row_count(self) -> int:
+        """The number of rows."""
+        return self._size.rows or 0
+
     @cached_property
     def column_count(self) -> int:
         """The number of distinct columns that have an entry."""
@@ -178,11 +184,22 @@ class RowBlocks:
 
         def apply(batches: Batches) -> Batches:
             for batch in batches:
-                for block in _unpack(batch["arrays"]):
+                for block in map(_unpack, batch["arrays"].to_pylist()):
                     yield vector_batch(block.row_ids, kernel(block, find(block.column_ids)))
 
         return self._arrays.mapInArrow(apply, VECTOR_SCHEMA)
 
+    def row_vectors(self, vectors: KeyedVectors, kernel: Kernel, width: int) -> KeyedVectors:
+        """The same vectors, of ``width``, computed at once for use in the next pass."""
+        fits = self.row_count > 0 and self._limits.can_broadcast(self.row_count * width)
+        if not (fits and isinstance(vectors, LocalVectors)):
+            return KeyedVectors.hold(self.map_rows(vectors, kernel), self.row_count, width)
+        find = vectors.finder()
+        parts = self._unpacked.map(lambda b: (b.row_ids, kernel(b, find(b.column_ids)))).collect()
+        ids, values = map(np.concatenate, zip(*parts))
+        ascending = np.argsort(ids)
+        return LocalVectors(self._blocks.sparkSession, ids[ascending], values[ascending])
+
     def sum_columns(self, vectors: KeyedVectors, kernel: Kernel, width: int) -> KeyedVectors:
         """Add up over all blocks the vectors, of ``width``, that ``kernel`` gives each column.
 
@@ -194,19 +211,59 @@ class RowBlocks:
             return TableVectors(sums, vectors.count, width)
         ids, values = vectors.ids, vectors.values
 
-        def summarize(batches: Batches) -> Iterator[np.ndarray]:
-            sums = np.zeros((len(ids), width))
-            for batch in batches:
-                for block in _unpack(batch["arrays"]):
-                    places = np.searchsorted(ids, block.column_ids)
-                    sums[places] += kernel(block, values[places])
-            yield sums
+        def add_block(sums: np.ndarray, block: Block) -> np.ndarray:
+            places = np.searchsorted(ids, block.column_ids)
+            sums[places] += kernel(block, values[places])
+            return sums
+
+        return vectors.with_values(self.accumulate((len(ids), width), add_block))
+
+    def accumulate(
+        self, shape: tuple[int, ...], add_block: Callable[[np.ndarray, Block], np.ndarray]
+    ) -> np.ndarray:
+        """Let each task add its blocks to an array of zeros, and sum these arrays in a tree."""
+        if self.row_count == 0:
+            return np.zeros(shape)
+        sums = self._unpacked.mapPartitions(lambda some: [reduce(add_block, some, np.zeros(shape))])
+        levels = math.log(sums.getNumPartitions(), self._limits.fan_in(math.prod(shape)))
+        return sums.treeReduce(np.add, depth=max(1, math.ceil(levels)))
+
+    def _keep(self, data: Cacheable) -> Cacheable:
+        if self._cached is not None:
+            self._cached.append(data.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        return data
+
+    @cached_property
+    def _size(self) -> Row:
+        totals = F.sum(F.size("row_ids")).alias("rows"), F.sum("entries").alias("entries")
+        return self._blocks.agg(*totals).first()
+
+    @cached_property
+    def _column_ids(self) -> DataFrame:
+        return materialize(self._blocks.select(F.explode("column_ids").alias("id")).distinct())
 
-        total = fold_partitions(self._arrays, summarize, np.add, len(ids) * width)
-        return vectors.with_values(np.zeros((len(ids), width)) if total is None else total)
+    @cached_property
+    def _unpacked(self) -> RDD:
+        """The blocks as an RDD: a pass leaves nothing to optimize, so planning each is waste."""
+        work = self._limits.tasks_for((self._size.entries or 0) / _ENTRIES_PER_ROW)
+        arrays = self._blocks.select("arrays").coalesce(min(work, self._limits.busy_partitions))
+        return self._keep(arrays.rdd.map(itemgetter(0))).map(_unpack)
+
+    @cached_property
+    def _arrays(self) -> DataFrame:
+        return self._keep(self._blocks.select("arrays"))
+
+    @cached_property
+    def _arrays_by_block(self) -> DataFrame:
+        return self._keep(self._sorted_by("block", self._blocks.select("block", "arrays")))
+
+    @cached_property
+    def _column_uses(self) -> DataFrame:
+        uses = self._blocks.select("block", F.explode("column_ids")).toDF("used_by", "id")
+        return self._keep(self._sorted_by("id", uses))
 
-    def _by_block(self, frame: DataFrame) -> DataFrame:
-        return frame.repartition(self._limits.busy_partitions, "block").sortWithinPartitions("block")
+    def _sorted_by(self, key: str, frame: DataFrame) -> DataFrame:
+        return frame.repartition(self._limits.busy_partitions, key).sortWithinPartitions(key)
 
     def _joined_pass(
         self, vectors: KeyedVectors, kernel: Kernel, ids_of: Callable[[Block], np.ndarray]
@@ -214,13 +271,13 @@ class RowBlocks:
         width = vectors.width
 
         def apply(packed: pa.Table, delivered: pa.Table) -> pa.Table:
-            (block,) = _unpack(packed["arrays"])
+            block = _unpack(packed["arrays"][0].as_py())
             values = np.zeros((len(block.column_ids), width))
             places = np.searchsorted(block.column_ids, delivered["id"].to_numpy())
             values[places] = as_matrix(delivered["vector"], width)
             return pa.table(vector_batch(ids_of(block), kernel(block, values)))
 
         deliveries = self._column_uses.join(vectors.to_frame().hint("merge"), "id")
-        deliveries = self._by_block(deliveries.withColumnRenamed("used_by", "block"))
+        deliveries = self._sorted_by("block", deliveries.withColumnRenamed("used_by", "block"))
         together = self._arrays_by_block.groupBy("block").cogroup(deliveries.groupBy("block"))
         return together.applyInArrow(apply, VECTOR_SCHEMA)

@@ -97,10 +97,10 @@ class _Side:
 
         self._whole = packed(sharded.where(F.col("shard") == UNSHARDED))
         self._shards = packed(sharded.where(F.col("shard") != UNSHARDED)) if hot else None
-        self._ids = self._whole.row_ids
+        self._ids, self.count = self._whole.row_ids, self._whole.row_count
         if self._shards:
             self._ids = self._ids.union(self._shards.row_ids.distinct())
-        self.count = self._ids.count()
+            self.count = self._ids.count()
 
     def random_factors(self, rank: int, seed: int) -> KeyedVectors:
         return KeyedVectors.create(self._ids, self.count, rank, partial(_random_directions, rank, seed))
@@ -109,12 +109,16 @@ class _Side:
         """This side's optimal vectors while those of the other side stay fixed."""
         rank = others.width
         equations, solve = partial(_normal_equations, penalty), partial(_solve, rank)
-        solved = self._whole.map_rows(others, lambda block, fixed: solve(equations(block, fixed)))
-        if self._shards:
-            width = rank * (rank + 1)
-            summed = self._shards.map_rows(others, equations).groupBy("id").agg(vector_sum(width))
-            solved = solved.union(map_vectors(summed, width, solve))
-        return KeyedVectors.hold(solved, self.count, rank)
+
+        def solved(block: Block, fixed: np.ndarray) -> np.ndarray:
+            return solve(equations(block, fixed))
+
+        if not self._shards:
+            return self._whole.row_vectors(others, solved, rank)
+        width = rank * (rank + 1)
+        summed = self._shards.map_rows(others, equations).groupBy("id").agg(vector_sum(width))
+        factors = self._whole.map_rows(others, solved).union(map_vectors(summed, width, solve))
+        return KeyedVectors.hold(factors, self.count, rank)
 
 
 def _random_directions(rank: int, seed: int, ids: np.ndarray) -> np.ndarray:

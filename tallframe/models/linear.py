@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallframe.errors import NotEnoughData
 from tallframe.functions.vectors import weighted_sum
 from tallframe.linalg.arrays import keyed_uniform, list_lengths, list_values, sum_runs
-from tallframe.linalg.blocks import Block, RowBlocks
+from tallframe.linalg.blocks import Block, RowBlocks, matrix_rows
 from tallframe.linalg.keyed import KeyedVectors, LocalVectors
 from tallframe.linalg.moments import moments_of
 from tallframe.models.base import Model
@@ -34,16 +34,6 @@ Gradient = Callable[[KeyedVectors, int], KeyedVectors]
 _MAX_MOMENT_WIDTH = 512
 
 
-def _sparse_rows(points: DataFrame, key: str, *extra: str) -> DataFrame:
-    if "indices" in points.columns:
-        columns, values = F.col("indices"), F.col("entries")
-    else:
-        columns, values = F.transform("features", lambda _, index: index), F.col("features")
-    return points.select(
-        F.col(key).alias("row_id"), columns.alias("columns"), values.alias("values"), *extra
-    )
-
-
 def _margins(block: Block, weights: np.ndarray) -> np.ndarray:
     return block.sum_rows(block.values * weights[:, 0][block.places])
 
@@ -58,7 +48,7 @@ class LinearModel(Model):
     def with_margin(self, points: DataFrame, key: str = "line_id") -> DataFrame:
         """Add ``margin`` = w·x + intercept. ``key`` is needed if the weights stay distributed."""
         if not isinstance(self.weights, LocalVectors):
-            products = RowBlocks(_sparse_rows(points, key)).map_rows(
+            products = RowBlocks(matrix_rows(points, key)).map_rows(
                 self.weights, lambda block, weights: _margins(block, weights)[:, None]
             )
             margin = (F.col("vector")[0] + self.intercept).alias("margin")
@@ -170,7 +160,7 @@ class GradientDescent:
         """Pack the points once, then make one distributed pass over them per step."""
         # A stored zero lets a block of featureless points still report how many they are.
         featureless = F.size("columns") == 0
-        rows = _sparse_rows(points, key, "label").withColumns(
+        rows = matrix_rows(points, key, "label").withColumns(
             {
                 "columns": F.when(featureless, F.array(F.lit(0))).otherwise(F.col("columns")),
                 "values": F.when(featureless, F.array(F.lit(0.0))).otherwise(F.col("values")),

@@ -1,4 +1,4 @@
-"""Classifiers with one linear score per class: naive Bayes and multinomial logistic regression.
+"""The model behind naive Bayes and softmax regression: one linear score per class.
 
 Points have a numeric ``label`` and dense ``features``. Predictions are labels, not positions.
 """
@@ -10,13 +10,11 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallframe.errors import NotEnoughData
-from tallframe.functions.scalars import constant_array, count_below, unsigned_zero
+from tallframe.functions.scalars import unsigned_zero
 from tallframe.linalg.arrays import as_matrix
 from tallframe.models.base import Model
 
@@ -74,7 +72,7 @@ class ClassScorer(Model):
         return cls(**{name: np.array(values) for name, values in description.items()})
 
 
-def _per_class_and_feature(points: DataFrame, **aggregates: Column) -> dict[str, np.ndarray]:
+def per_class_and_feature(points: DataFrame, **aggregates: Column) -> dict[str, np.ndarray]:
     """The ``label`` and aggregates of ``value``, each as a matrix of classes by features."""
     elements = points.select(
         unsigned_zero("label").alias("label"), F.posexplode("features").alias("feature", "value")
@@ -87,50 +85,3 @@ def _per_class_and_feature(points: DataFrame, **aggregates: Column) -> dict[str,
         raise ValueError(f"classes times features exceed {MAX_PARAMETERS}")
     classes = len(table["label"].unique())
     return {name: table[name].to_numpy().reshape(classes, -1) for name in ["label", *aggregates]}
-
-
-@dataclass(frozen=True)
-class NaiveBayes:
-    """Multinomial naive Bayes for count vectors; ``smoothing`` also applies to the priors."""
-
-    smoothing: float = 1.0
-
-    def __post_init__(self) -> None:
-        if self.smoothing <= 0:
-            raise ValueError(f"smoothing must be positive, not {self.smoothing}")
-
-    def fit(self, points: DataFrame) -> ClassScorer:
-        """One aggregation gives the log priors (offsets) and log likelihoods (weights)."""
-        totals = _per_class_and_feature(
-            points, lines=F.count("*"), counts=F.sum("value"), least=F.min("value")
-        )
-        if totals["least"].min() < 0:
-            raise ValueError("naive Bayes needs features that are not negative")
-        priors = self._log_shares(totals["lines"][:, 0])
-        return ClassScorer(totals["label"][:, 0], priors, self._log_shares(totals["counts"]))
-
-    def _log_shares(self, counts: np.ndarray) -> np.ndarray:
-        smoothed = counts + self.smoothing
-        return np.log(smoothed / smoothed.sum(axis=-1, keepdims=True))
-
-
-@dataclass(frozen=True)
-class MultinomialLogisticRegression:
-    """Softmax regression without intercept or penalty, fitted by Spark's L-BFGS."""
-
-    iterations: int = 200
-    tolerance: float = 1e-6
-
-    def fit(self, points: DataFrame) -> ClassScorer:
-        """Fit one class per distinct label."""
-        by_class = _per_class_and_feature(points, lines=F.count("*"))["label"]
-        labels = by_class[:, 0]
-        if len(labels) == 1:
-            return ClassScorer(labels, np.zeros(1), np.zeros(by_class.shape))
-        position = count_below(constant_array(labels.tolist()), F.col("label"), len(labels))
-        examples = points.select(position.alias("label"), array_to_vector("features").alias("features"))
-        solver = LogisticRegression(
-            family="multinomial", fitIntercept=False, maxIter=self.iterations, tol=self.tolerance
-        )
-        weights = solver.fit(examples).coefficientMatrix.toArray()
-        return ClassScorer(labels, np.zeros(len(labels)), np.ascontiguousarray(weights))

@@ -18,7 +18,7 @@ from tallframe.errors import NotEnoughData
 from tallframe.functions.scalars import constant_array
 from tallframe.functions.vectors import nonzero_positions, nonzero_values
 from tallframe.linalg.arrays import keyed_uniform_vectors
-from tallframe.linalg.blocks import Block, RowBlocks
+from tallframe.linalg.blocks import Block, RowBlocks, matrix_rows
 from tallframe.linalg.keyed import KeyedVectors
 from tallframe.models.base import Model
 from tallframe.operators.ordering import with_row_index
@@ -64,8 +64,7 @@ def numbered_documents(rows: DataFrame, key: str = "line_id") -> DataFrame:
 
 
 def _document_blocks(documents: DataFrame, key: str) -> RowBlocks:
-    rows = documents.select(key, "indices", F.col("entries").cast("array<double>"))
-    return RowBlocks(rows.toDF("row_id", "columns", "values").where(F.array_max("values") > 0))
+    return RowBlocks(matrix_rows(documents, key).where(F.array_max("values") > 0))
 
 
 @dataclass(frozen=True)

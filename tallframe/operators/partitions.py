@@ -18,7 +18,6 @@ State = TypeVar("State")
 Batches = Iterator[pa.RecordBatch]
 
 _STATE_SCHEMA = StructType([StructField("state", BinaryType())])
-_MIN_FAN_IN, _MAX_FAN_IN = 4, 256
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -68,7 +67,7 @@ def fold_partitions(
         return merged(cloudpickle.loads(cell.as_py()) for batch in batches for cell in batch[0])
 
     limits = Limits.of(frame.sparkSession)
-    fan_in = min(max(_MIN_FAN_IN, limits.broadcast_values // max(state_values, 1)), _MAX_FAN_IN)
+    fan_in = limits.fan_in(state_values)
     partitions = limits.busy_partitions
     states = frame.coalesce(partitions).mapInArrow(
         lambda batches: merged(summarize(batches)), _STATE_SCHEMA

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallframe.errors import empty_without_data
-from tallframe.models.multiclass import NaiveBayes
+from tallframe.models.bayes import NaiveBayes
 from tallframe.plans.inputs import CLASSES, VECTORS
 from tallframe.plans.supervised import naive_bayes_sql
 from tallframe.sources.tables import table_path
