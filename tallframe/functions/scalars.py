@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 _MICROS_PER_DAY = 86_400_000_000
+# A search among this many elements is written out as branches, which keeps it in generated code.
+_UNROLLED_SEARCH = 15
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -47,9 +49,25 @@ def constant_array(values: list, element_type: str = "double") -> Column:
 
 def count_below(ascending: Column, key: Column, max_length: int) -> Column:
     """How many elements of a sorted array are less than ``key``, by binary search."""
-    strides = [2**power for power in reversed(range(max_length.bit_length()))]
+    if max_length <= _UNROLLED_SEARCH:
+        return _search_between(ascending, key, 0, max_length)
+    strides = constant_array([2**power for power in range(max_length.bit_length())][::-1], "int")
 
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) < key, count + stride).otherwise(count)
+    def search(value: Column) -> Column:
+        def advance(count: Column, stride: Column) -> Column:
+            passed = F.get(ascending, count + stride - 1) < value
+            return F.when(passed, count + stride).otherwise(count)
 
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # As a lambda's argument, the key is computed once instead of once per stride.
+    return F.transform(F.array(key), search)[0]
+
+
+def _search_between(ascending: Column, key: Column, low: int, high: int) -> Column:
+    if low == high:
+        return F.lit(low)
+    middle = (low + high) // 2
+    return F.when(
+        F.get(ascending, middle) < key, _search_between(ascending, key, middle + 1, high)
+    ).otherwise(_search_between(ascending, key, low, middle))

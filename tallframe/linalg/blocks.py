@@ -11,6 +11,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from functools import cached_property, reduce
+from itertools import starmap
 from operator import itemgetter
 from typing import NamedTuple, TypeVar
 
@@ -27,7 +28,9 @@ from tallframe.linalg.keyed import (
     VECTOR_SCHEMA,
     KeyedVectors,
     LocalVectors,
+    RowWise,
     TableVectors,
+    map_vectors,
     vector_batch,
     vector_sum,
 )
@@ -37,7 +40,8 @@ from tallframe.storage import materialize
 Cacheable = TypeVar("Cacheable", DataFrame, RDD)
 
 _PACKED_FIELDS = {
-    "row_ids": "array<long>",
+    "whole_ids": "array<long>",
+    "part_ids": "array<long>",
     "column_ids": "array<long>",
     "entries": "long",
     "arrays": "binary",
@@ -53,6 +57,7 @@ class Block(NamedTuple):
         row_ids: One id per row.
         lengths: The number of entries per row.
         labels: One label per row, if the rows have labels.
+        is_part: Per row, whether it is only one part of a row that was too long for a task.
         column_ids: The distinct columns of the block, ascending.
         places: Per entry, the place of its column in ``column_ids``.
         values: Per entry, its value.
@@ -61,6 +66,7 @@ class Block(NamedTuple):
     row_ids: np.ndarray
     lengths: np.ndarray
     labels: np.ndarray | None
+    is_part: np.ndarray
     column_ids: np.ndarray
     places: np.ndarray
     values: np.ndarray
@@ -80,6 +86,8 @@ class Block(NamedTuple):
 
 # Takes a block and the vectors of its columns, and returns one vector per row or per column.
 Kernel = Callable[[Block, np.ndarray], np.ndarray]
+# The same, but returning any number of pairs of ids and their vectors.
+_Emitter = Callable[[Block, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]
 
 
 def block_entries(limits: Limits) -> int:
@@ -105,15 +113,19 @@ def _chunks(batches: Batches, size: int) -> Iterator[pa.Table]:
 
 def _pack(rows: pa.Table) -> pa.RecordBatch:
     column_ids, places = np.unique(list_values(rows["columns"]), return_inverse=True)
+    has_parts = "is_part" in rows.column_names
+    is_part = rows["is_part"].to_numpy() if has_parts else np.zeros(rows.num_rows, bool)
     block = Block(
         row_ids=rows["row_id"].to_numpy().astype(np.int64),
         lengths=list_lengths(rows["columns"]),
         labels=rows["label"].to_numpy() if "label" in rows.column_names else None,
+        is_part=is_part,
         column_ids=column_ids.astype(np.int64),
         places=places.astype(np.min_scalar_type(len(column_ids))),
         values=list_values(rows["values"]).astype(float),
     )
-    fields = block.row_ids, block.column_ids, len(block.values), pickle.dumps(tuple(block))
+    ids = block.row_ids[~is_part], block.row_ids[is_part], block.column_ids
+    fields = *ids, len(block.values), pickle.dumps(tuple(block))
     return pa.record_batch([[field] for field in fields], names=list(_PACKED_FIELDS))
 
 
@@ -137,7 +149,8 @@ class RowBlocks:
     """A sparse matrix, stored once on shared storage and cached inside a ``with`` block.
 
     Args:
-        rows: ``row_id``, the arrays ``columns`` and ``values``, and optionally ``label``.
+        rows: ``row_id`` and the arrays ``columns`` and ``values``; optionally ``label``, and
+            ``is_part`` to mark the parts of a long row, which share their id.
     """
 
     def __init__(self, rows: DataFrame) -> None:
@@ -159,13 +172,16 @@ class RowBlocks:
 
     @property
     def row_ids(self) -> DataFrame:
-        """The ``id`` of every row."""
-        return self._blocks.select(F.explode("row_ids").alias("id"))
+        """The ``id`` of every row, once."""
+        whole, parts = (
+            self._blocks.select(F.explode(name).alias("id")) for name in ("whole_ids", "part_ids")
+        )
+        return whole.union(parts.distinct()) if self._size.parts else whole
 
-    @property
+    @cached_property
     def row_count(self) -> int:
         """The number of rows."""
-        return self._size.rows or 0
+        return self.row_ids.count() if self._size.parts else self._size.whole
 
     @cached_property
     def column_count(self) -> int:
@@ -178,27 +194,32 @@ class RowBlocks:
 
     def map_rows(self, vectors: KeyedVectors, kernel: Kernel) -> DataFrame:
         """The vector that ``kernel`` gives each row, as a table of ``VECTOR_SCHEMA``."""
-        if not isinstance(vectors, LocalVectors):
-            return self._joined_pass(vectors, kernel, lambda block: block.row_ids)
-        find = vectors.finder()
+        return self._emit(vectors, lambda block, given: [(block.row_ids, kernel(block, given))])
 
-        def apply(batches: Batches) -> Batches:
-            for batch in batches:
-                for block in map(_unpack, batch["arrays"].to_pylist()):
-                    yield vector_batch(block.row_ids, kernel(block, find(block.column_ids)))
+    def reduce_rows(
+        self, vectors: KeyedVectors, kernel: Kernel, width: int, finish: RowWise
+    ) -> KeyedVectors:
+        """Add up the ``width`` numbers that ``kernel`` gives each part of a row, and finish them.
 
-        return self._arrays.mapInArrow(apply, VECTOR_SCHEMA)
+        ``finish`` must return narrower vectors. Whole rows are finished where they lie.
+        """
 
-    def row_vectors(self, vectors: KeyedVectors, kernel: Kernel, width: int) -> KeyedVectors:
-        """The same vectors, of ``width``, computed at once for use in the next pass."""
-        fits = self.row_count > 0 and self._limits.can_broadcast(self.row_count * width)
-        if not (fits and isinstance(vectors, LocalVectors)):
-            return KeyedVectors.hold(self.map_rows(vectors, kernel), self.row_count, width)
-        find = vectors.finder()
-        parts = self._unpacked.map(lambda b: (b.row_ids, kernel(b, find(b.column_ids)))).collect()
-        ids, values = map(np.concatenate, zip(*parts))
-        ascending = np.argsort(ids)
-        return LocalVectors(self._blocks.sparkSession, ids[ascending], values[ascending])
+        def emit(block: Block, given: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+            sums, parts, whole = kernel(block, given), block.is_part, ~block.is_part
+            return [(block.row_ids[whole], finish(sums[whole])), (block.row_ids[parts], sums[parts])]
+
+        final_width = finish(np.empty((0, width))).shape[1]
+        gathered = self._size.whole * final_width + self._size.parts * width
+        if isinstance(vectors, LocalVectors) and 0 < gathered <= self._limits.broadcast_values:
+            return self._gather_rows(vectors, emit, finish)
+
+        rows = self._emit(vectors, emit)
+        if self._size.parts:
+            rows = materialize(rows)
+            is_sum = F.size("vector") != final_width
+            sums = rows.where(is_sum).groupBy("id").agg(vector_sum(width))
+            rows = rows.where(~is_sum).union(map_vectors(sums, width, finish))
+        return KeyedVectors.hold(rows, self.row_count, final_width)
 
     def sum_columns(self, vectors: KeyedVectors, kernel: Kernel, width: int) -> KeyedVectors:
         """Add up over all blocks the vectors, of ``width``, that ``kernel`` gives each column.
@@ -206,7 +227,7 @@ class RowBlocks:
         ``vectors`` must have exactly the ids of :meth:`column_vectors`.
         """
         if not isinstance(vectors, LocalVectors):
-            parts = self._joined_pass(vectors, kernel, lambda block: block.column_ids)
+            parts = self._emit(vectors, lambda b, given: [(b.column_ids, kernel(b, given))])
             sums = materialize(parts.groupBy("id").agg(vector_sum(width)))
             return TableVectors(sums, vectors.count, width)
         ids, values = vectors.ids, vectors.values
@@ -235,8 +256,9 @@ class RowBlocks:
 
     @cached_property
     def _size(self) -> Row:
-        totals = F.sum(F.size("row_ids")).alias("rows"), F.sum("entries").alias("entries")
-        return self._blocks.agg(*totals).first()
+        sizes = {"whole": F.size("whole_ids"), "parts": F.size("part_ids"), "entries": "entries"}
+        totals = (F.sum(size).alias(name) for name, size in sizes.items())
+        return self._blocks.agg(*totals).fillna(0).first()
 
     @cached_property
     def _column_ids(self) -> DataFrame:
@@ -245,7 +267,7 @@ class RowBlocks:
     @cached_property
     def _unpacked(self) -> RDD:
         """The blocks as an RDD: a pass leaves nothing to optimize, so planning each is waste."""
-        work = self._limits.tasks_for((self._size.entries or 0) / _ENTRIES_PER_ROW)
+        work = self._limits.tasks_for(self._size.entries / _ENTRIES_PER_ROW)
         arrays = self._blocks.select("arrays").coalesce(min(work, self._limits.busy_partitions))
         return self._keep(arrays.rdd.map(itemgetter(0))).map(_unpack)
 
@@ -265,17 +287,44 @@ class RowBlocks:
     def _sorted_by(self, key: str, frame: DataFrame) -> DataFrame:
         return frame.repartition(self._limits.busy_partitions, key).sortWithinPartitions(key)
 
-    def _joined_pass(
-        self, vectors: KeyedVectors, kernel: Kernel, ids_of: Callable[[Block], np.ndarray]
-    ) -> DataFrame:
+    def _gather_rows(self, vectors: LocalVectors, emit: _Emitter, finish: RowWise) -> LocalVectors:
+        find = vectors.finder()
+        emitted = self._unpacked.map(lambda block: emit(block, find(block.column_ids))).collect()
+        (whole_ids, finished), (part_ids, parts) = (
+            map(np.concatenate, zip(*kind)) for kind in zip(*emitted)
+        )
+        long_ids, places = np.unique(part_ids, return_inverse=True)
+        sums = np.zeros((len(long_ids), parts.shape[1]))
+        np.add.at(sums, places, parts)
+        ids, values = np.concatenate([whole_ids, long_ids]), np.vstack([finished, finish(sums)])
+        ascending = np.argsort(ids)
+        return LocalVectors(self._blocks.sparkSession, ids[ascending], values[ascending])
+
+    def _emit(self, vectors: KeyedVectors, emit: _Emitter) -> DataFrame:
+        """One pass as a table of ``VECTOR_SCHEMA``. Columns without a vector get zeros."""
+        if isinstance(vectors, LocalVectors):
+            return self._broadcast_pass(vectors, emit)
+        return self._joined_pass(vectors, emit)
+
+    def _broadcast_pass(self, vectors: LocalVectors, emit: _Emitter) -> DataFrame:
+        find = vectors.finder()
+
+        def apply(batches: Batches) -> Batches:
+            for batch in batches:
+                for block in map(_unpack, batch["arrays"].to_pylist()):
+                    yield from starmap(vector_batch, emit(block, find(block.column_ids)))
+
+        return self._arrays.mapInArrow(apply, VECTOR_SCHEMA)
+
+    def _joined_pass(self, vectors: KeyedVectors, emit: _Emitter) -> DataFrame:
         width = vectors.width
 
         def apply(packed: pa.Table, delivered: pa.Table) -> pa.Table:
             block = _unpack(packed["arrays"][0].as_py())
-            values = np.zeros((len(block.column_ids), width))
+            given = np.zeros((len(block.column_ids), width))
             places = np.searchsorted(block.column_ids, delivered["id"].to_numpy())
-            values[places] = as_matrix(delivered["vector"], width)
-            return pa.table(vector_batch(ids_of(block), kernel(block, values)))
+            given[places] = as_matrix(delivered["vector"], width)
+            return pa.Table.from_batches(starmap(vector_batch, emit(block, given)))
 
         deliveries = self._column_uses.join(vectors.to_frame().hint("merge"), "id")
         deliveries = self._sorted_by("block", deliveries.withColumnRenamed("used_by", "block"))

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallframe.functions.scalars import constant_array
 from tallframe.functions.vectors import weighted_sum
 from tallframe.linalg.moments import Moments, moments_of
 
@@ -62,12 +63,16 @@ class SingularVectors:
 
     def left(self, rows: DataFrame, key: str = "row_id", name: str = "features") -> DataFrame:
         """The left vectors as rows ``(key, component, singular_value, u)``."""
-        components = [
-            F.struct(F.lit(number), F.lit(float(value)), weighted_sum(name, vector / value))
-            for number, (value, vector) in enumerate(zip(self.values, self.right))
-        ]
-        entry_type = "array<struct<component: int, singular_value: double, u: double>>"
-        return rows.select(key, F.inline(F.array(*components).cast(entry_type)))
+        scaled = self.right / self.values[:, None]
+        entries = F.array(*(weighted_sum(name, vector) for vector in scaled)).cast("array<double>")
+        value = constant_array(self.values.tolist())[F.col("component")].alias("singular_value")
+        # A plain explode would compute the entries a second time, to filter out empty arrays.
+        return (
+            rows.select(key, entries.alias("entries"))
+            .select(key, F.posexplode_outer("entries").alias("component", "u"))
+            .where(F.isnotnull("component"))
+            .select(key, "component", value, "u")
+        )
 
 
 @dataclass(frozen=True)

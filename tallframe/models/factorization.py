@@ -7,7 +7,7 @@ popular item, or of a very active user, are divided over tasks whose equations a
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Self
@@ -21,7 +21,7 @@ from tallframe.functions.vectors import dot
 from tallframe.limits import Limits
 from tallframe.linalg.arrays import keyed_uniform_vectors, starts_of
 from tallframe.linalg.blocks import Block, RowBlocks, block_entries
-from tallframe.linalg.keyed import KeyedVectors, map_vectors, vector_sum
+from tallframe.linalg.keyed import KeyedVectors
 from tallframe.models.base import Model
 from tallframe.operators.joins import lookup_join
 from tallframe.operators.skew import UNSHARDED, HotKeys
@@ -69,56 +69,40 @@ class AlternatingLeastSquares:
             raise ValueError("rank, iterations and penalty must be positive")
 
     def fit(self, ratings: DataFrame) -> FactorModel:
-        """Fit non-null, finite ratings; repeats of a pair all count. They are read several times."""
-        with ExitStack() as cache:
-            by_user = _Side(ratings, "user_id", "item_id", cache)
-            by_item = _Side(ratings, "item_id", "user_id", cache)
-            if by_user.count == 0:
-                raise NotEnoughData("there are no ratings to fit")
-            users = by_user.random_factors(self.rank, self.seed)
+        """Fit non-null, finite ratings, which are read several times. Repeated pairs all count."""
+        count = ratings.count()
+        if count == 0:
+            raise NotEnoughData("there are no ratings to fit")
+        limits = Limits.of(ratings.sparkSession)
+        part_size = min(block_entries(limits), math.ceil(count / limits.tasks_for(count)))
+        with (
+            _grouped(ratings, "user_id", "item_id", part_size) as by_user,
+            _grouped(ratings, "item_id", "user_id", part_size) as by_item,
+        ):
+            start = partial(_random_directions, self.rank, self.seed)
+            users = KeyedVectors.create(by_user.row_ids, by_user.row_count, self.rank, start)
             for _ in range(self.iterations):
-                items = by_item.best_factors(users, self.penalty)
-                users = by_user.best_factors(items, self.penalty)
+                items = self._best_factors(by_item, users)
+                users = self._best_factors(by_user, items)
         return FactorModel(users, items)
 
-
-class _Side:
-    """The ratings grouped by user or by item: whole groups, and shards of the very large ones."""
-
-    def __init__(self, ratings: DataFrame, key: str, other: str, cache: ExitStack) -> None:
-        ratings = ratings.select(F.col(key).cast("long"), other, F.col("rating").cast("double"))
-        hot = HotKeys.find(ratings, [key], block_entries(Limits.of(ratings.sparkSession)))
-        sharded = hot.scatter(ratings, "shard")
-
-        def packed(part: DataFrame) -> RowBlocks:
-            groups = part.groupBy(key, "shard").agg(F.collect_list(F.struct(other, "rating")).alias("g"))
-            rows = groups.select(key, f"g.{other}", "g.rating").toDF("row_id", "columns", "values")
-            return cache.enter_context(RowBlocks(rows))
-
-        self._whole = packed(sharded.where(F.col("shard") == UNSHARDED))
-        self._shards = packed(sharded.where(F.col("shard") != UNSHARDED)) if hot else None
-        self._ids, self.count = self._whole.row_ids, self._whole.row_count
-        if self._shards:
-            self._ids = self._ids.union(self._shards.row_ids.distinct())
-            self.count = self._ids.count()
-
-    def random_factors(self, rank: int, seed: int) -> KeyedVectors:
-        return KeyedVectors.create(self._ids, self.count, rank, partial(_random_directions, rank, seed))
-
-    def best_factors(self, others: KeyedVectors, penalty: float) -> KeyedVectors:
-        """This side's optimal vectors while those of the other side stay fixed."""
-        rank = others.width
-        equations, solve = partial(_normal_equations, penalty), partial(_solve, rank)
-
-        def solved(block: Block, fixed: np.ndarray) -> np.ndarray:
-            return solve(equations(block, fixed))
-
-        if not self._shards:
-            return self._whole.row_vectors(others, solved, rank)
-        width = rank * (rank + 1)
-        summed = self._shards.map_rows(others, equations).groupBy("id").agg(vector_sum(width))
-        factors = self._whole.map_rows(others, solved).union(map_vectors(summed, width, solve))
-        return KeyedVectors.hold(factors, self.count, rank)
+    def _best_factors(self, groups: RowBlocks, fixed: KeyedVectors) -> KeyedVectors:
+        """One side's optimal vectors while those of the other side stay fixed."""
+        equations, solve = partial(_normal_equations, self.penalty), partial(_solve, self.rank)
+        return groups.reduce_rows(fixed, equations, self.rank * (self.rank + 1), solve)
+
+
+def _grouped(ratings: DataFrame, key: str, other: str, part_size: int) -> RowBlocks:
+    """One matrix row per ``key``, or several parts of one where it has very many ratings."""
+    ratings = ratings.select(key, other, "rating")
+    groups = (
+        HotKeys.find(ratings, [key], part_size)
+        .scatter(ratings, "part")
+        .groupBy(key, "part")
+        .agg(F.collect_list(F.struct(other, "rating")).alias("rated"))
+    )
+    rows = groups.select(key, f"rated.{other}", "rated.rating", F.col("part") != UNSHARDED)
+    return RowBlocks(rows.toDF("row_id", "columns", "values", "is_part"))
 
 
 def _random_directions(rank: int, seed: int, ids: np.ndarray) -> np.ndarray:

@@ -1,40 +1,110 @@
-"""Frequent itemsets by Spark's FP-growth, which merges baskets into prefix trees before shuffling."""
+"""Frequent itemsets, counted exactly.
+
+While the candidates are few enough to broadcast, they are counted level by level (Apriori) on
+bitmaps with one bit per basket and frequent item, so baskets are never shuffled. Beyond that,
+Spark's FP-growth divides the search over tasks.
+"""
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallframe.limits import Limits
+from tallframe.linalg.arrays import list_lengths
+from tallframe.operators.joins import local_table
+from tallframe.operators.partitions import Batches, cached, fold_partitions
 from tallframe.storage import materialize
 
+# Items by their place among the frequent ones, ascending.
+_Itemset = tuple[int, ...]
+
+# A candidate weighs about as much as this many broadcast numbers.
+_VALUES_PER_CANDIDATE = 16
+_CANDIDATES_AT_ONCE = 4096
+
 
 def minimum_count(share: float, total: int) -> int:
     """The least count that is ``share`` of ``total``. In doubles, 0.07 of 100 would need 8."""
     return math.ceil(Fraction(str(share)) * total)
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float = 0.2, items: str = "basket") -> DataFrame:
+def frequent_itemsets(
+    baskets: DataFrame, min_support: float = 0.2, items: str = "basket"
+) -> DataFrame:
     """Every set of ``items`` (ascending) in at least ``min_support`` of the baskets, with ``freq``.
 
-    An item counts once per basket, and null baskets do not count at all.
+    An item counts once per basket. Null items and null baskets do not count at all.
     """
     if not 0.0 < min_support <= 1.0:
         raise ValueError(f"min_support must lie in (0, 1], not {min_support}")
-    sets = baskets.where(F.isnotnull(items)).select(F.array_distinct(items).alias("items")).persist()
-    try:
-        count = sets.count()
-        if count == 0:
-            return sets.limit(0).withColumn("freq", F.lit(0).cast("long"))
-        miner = FPGrowth(
-            minSupport=(minimum_count(min_support, count) - 0.5) / count,
-            numPartitions=Limits.of(sets.sparkSession).tasks_for(count),
-        )
-        found = miner.fit(sets).freqItemsets
-        return materialize(found.select(F.sort_array("items").alias("items"), "freq"))
-    finally:
-        sets.unpersist()
+    distinct = F.array_except(items, F.array(F.lit(None))).alias("items")
+    with cached(baskets.where(F.isnotnull(items)).select(distinct)) as sets:
+        total = sets.count()
+        needed = minimum_count(min_support, total)
+        found = _search_by_levels(sets, needed)
+        if found is not None:
+            schema = f"items {sets.schema[0].dataType.simpleString()}, freq long"
+            return local_table(sets.sparkSession, found, schema)
+        tasks = Limits.of(sets.sparkSession).busy_partitions
+        trees = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=tasks).fit(sets)
+        return materialize(trees.freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
+
+
+def _search_by_levels(sets: DataFrame, needed: int) -> list[tuple[list, int]] | None:
+    """The frequent sets with their counts, or None as soon as the candidates are too many."""
+    budget = Limits.of(sets.sparkSession).broadcast_values // _VALUES_PER_CANDIDATE
+    singles = sets.select(F.explode("items").alias("item")).groupBy("item").count()
+    common = singles.where(F.col("count") >= needed).orderBy("item").limit(budget + 1).toArrow()
+    if math.comb(common.num_rows + 1, 2) > budget:
+        return None
+
+    level = {(place,): count for place, count in enumerate(common["count"].to_pylist())}
+    frequent = dict(level)
+    with cached(sets.mapInArrow(partial(_bitmaps, common["item"]), "bits binary")) as bitmaps:
+        while candidates := list(itertools.islice(_extensions(level), budget + 1)):
+            if len(frequent) + len(candidates) > budget:
+                return None
+            count = partial(_count_candidates, common.num_rows, np.array(candidates))
+            counts = fold_partitions(bitmaps, count, np.add, len(candidates)).tolist()
+            level = {itemset: n for itemset, n in zip(candidates, counts) if n >= needed}
+            frequent |= level
+    names = common["item"].to_pylist()
+    return [([names[place] for place in itemset], count) for itemset, count in frequent.items()]
+
+
+def _extensions(level: dict[_Itemset, int]) -> Iterator[_Itemset]:
+    """The sets of one more item whose subsets all belong to ``level``, which is in order."""
+    for _, siblings in itertools.groupby(level, lambda itemset: itemset[:-1]):
+        for first, second in itertools.combinations(siblings, 2):
+            candidate = (*first, second[-1])
+            if all(subset in level for subset in itertools.combinations(candidate, len(first))):
+                yield candidate
+
+
+def _bitmaps(common: pa.ChunkedArray, batches: Batches) -> Batches:
+    """Per batch, a matrix of bits with one row per frequent item, padded to whole words."""
+    for batch in batches:
+        places = pc.index_in(pc.list_flatten(batch[0]), common).fill_null(len(common)).to_numpy()
+        baskets = np.repeat(np.arange(batch.num_rows), list_lengths(batch[0]))
+        held = np.zeros((len(common) + 1, 64 * math.ceil(batch.num_rows / 64)), bool)
+        held[places, baskets] = True
+        yield pa.record_batch({"bits": [np.packbits(held[:-1]).tobytes()]})
+
+
+def _count_candidates(items: int, candidates: np.ndarray, batches: Batches) -> Iterator[np.ndarray]:
+    groups = np.array_split(candidates, math.ceil(len(candidates) / _CANDIDATES_AT_ONCE))
+    for bits in (bits for batch in batches for bits in batch[0].to_pylist()):
+        words = np.frombuffer(bits, np.uint64).reshape(items, -1)
+        together = (np.bitwise_and.reduce(words[group.T]) for group in groups)
+        yield np.concatenate([np.bitwise_count(held).sum(axis=1) for held in together])

@@ -16,6 +16,7 @@ from tallframe.functions.scalars import constant_array
 from tallframe.functions.vectors import squared_distances
 from tallframe.limits import Limits
 from tallframe.models.base import Model
+from tallframe.operators.partitions import cached
 
 
 @dataclass(frozen=True)
@@ -71,14 +72,12 @@ class KMeans:
         # The start draws by position, so a layout fixed by the key makes it repeatable.
         tasks = Limits.of(points.sparkSession).tasks_for(count)
         laid_out = points.select(key, "features").repartition(tasks, key).sortWithinPartitions(key)
-        vectors = laid_out.select(array_to_vector("features").alias("features")).persist()
-        try:
-            solver = clustering.KMeans(k=self.clusters, maxIter=self.iterations, seed=self.seed)
+        solver = clustering.KMeans(k=self.clusters, maxIter=self.iterations, seed=self.seed)
+        with cached(laid_out.select(array_to_vector("features").alias("features"))) as vectors:
             fitted = solver.fit(vectors)
-            in_use = np.array(fitted.summary.clusterSizes[: len(fitted.clusterCenters())]) > 0
-        finally:
-            vectors.unpersist()
-        return Centres(np.unique(np.array(fitted.clusterCenters())[in_use], axis=0))
+            sizes = fitted.summary.clusterSizes
+        in_use = [centre for centre, size in zip(fitted.clusterCenters(), sizes) if size > 0]
+        return Centres(np.unique(in_use, axis=0))
 
 
 def first_distinct_points(points: DataFrame, count: int, key: str = "line_id") -> Centres:

@@ -25,7 +25,7 @@ from tallframe.operators.ordering import with_row_index
 from tallframe.storage import Versions, fresh_folder, materialize
 
 # Fixed-point updates of each document's mixture within one pass.
-_MIXTURE_UPDATES = 8
+_MIXTURE_UPDATES = 5
 
 
 class _Expectation(NamedTuple):

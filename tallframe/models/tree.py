@@ -60,26 +60,29 @@ class TreeModel(Model):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf_id`` and ``prediction`` to rows with ``indices`` and ``entries``."""
-        outcomes = {n: {"leaf_id": n, "prediction": node.prediction} for n, node in self.nodes.items()}
-        values = F.map_from_arrays("indices", "entries")
-        outcome = self.at_leaf(values, outcomes, "struct<leaf_id: int, prediction: int>")
+        outcomes = {
+            number: {"leaf_id": number, "prediction": node.prediction}
+            for number, node in self.nodes.items()
+        }
+        outcome = self.at_leaf(outcomes, "struct<leaf_id: int, prediction: int>")
         return rows.withColumn("_outcome", outcome).select(*rows.columns, "_outcome.*")
 
-    def at_leaf(self, values: Column, by_node: Mapping[int, Any], data_type: str) -> Column:
-        """The entry of ``by_node``, or null, for the leaf that a map of feature values reaches."""
+    def at_leaf(self, by_node: Mapping[int, Any], data_type: str) -> Column:
+        """The entry of ``by_node``, or null, for the leaf that a point reaches."""
         places = {number: place for place, number in enumerate(sorted(self.nodes))}
         splits = [asdict(self.nodes[n]) | {"left": places.get(2 * n)} for n in places]
         steps = constant_array(splits, _STEP_TYPE)
 
         def descend(place: Column, _: Column) -> Column:
             step = steps[place]
-            value = F.coalesce(F.try_element_at(values, step["feature"]), F.lit(0.0))
-            goes_left = F.coalesce(value <= step["threshold"], F.array_contains(step["categories"], value))
-            return F.coalesce(step["left"] + (~goes_left).cast("int"), place)
+            stored_at = F.array_position("indices", step.feature).cast("int") - 1
+            value = F.coalesce(F.get("entries", stored_at), F.lit(0.0))
+            is_left = F.coalesce(value <= step.threshold, F.array_contains(step.categories, value))
+            return F.coalesce(step.left + (~is_left).cast("int"), place)
 
         levels = F.array_repeat(F.lit(0), max(self.nodes).bit_length() - 1)
-        entries = constant_array([by_node.get(number) for number in places], data_type)
-        return entries[F.aggregate(levels, F.lit(0), descend)]
+        results = constant_array([by_node.get(number) for number in places], data_type)
+        return results[F.aggregate(levels, F.lit(0), descend)]
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """One row per node, with features counted from 1 as in the input files."""
@@ -177,9 +180,9 @@ class DecisionTree:
         return F.try_element_at(F.map_from_arrays(features, arities), "feature")
 
     def _binned(self, points: DataFrame, key: str) -> DataFrame:
-        """``label`` and a map of ``values``, each raised to the upper edge of its bin."""
-        pairs = F.arrays_zip(F.col("indices").alias("feature"), F.col("entries").alias("value"))
-        entries = points.select(key, "label", F.inline_outer(pairs))
+        """The points with every non-zero entry raised to the upper edge of its bin."""
+        entries = points.select("*", F.posexplode_outer("indices").alias("place", "feature"))
+        entries = entries.select(key, "label", "feature", F.get("entries", "place").alias("value"))
         value = F.col("value")
 
         # Three edges are fixed: the largest negative value, 0 and infinity.
@@ -189,7 +192,7 @@ class DecisionTree:
         edges = F.sort_array(F.array_compact(F.array_union(quantiles, fixed))).alias("edges")
         edge_table = materialize(entries.where(value != 0).groupBy("feature").agg(edges))
 
-        edge = F.col("edges")[count_below(F.col("edges"), value, self.bins)]
+        edge = F.col("edges")[count_below(F.col("edges"), value, self.bins - 1)]
         arity = self._arity()
         failure = F.format_string("%s is no category of feature %d", value, "feature")
         binned = (
@@ -197,22 +200,23 @@ class DecisionTree:
             .when((value % 1 == 0) & value.between(0, arity - 1), value)
             .otherwise(F.raise_error(failure))
         )
-        stored = F.collect_list(F.when(value != 0, F.struct("feature", binned)))
+        stored = F.collect_list(F.when(value != 0, F.struct("feature", binned.alias("value"))))
         return (
             lookup_join(entries, edge_table, ["feature"], "left", self.bins * edge_table.count())
             .groupBy(key, "label")
-            .agg(F.map_from_entries(stored).alias("values"))
-            .drop(key)
+            .agg(stored.alias("stored"))
+            .select("label", "stored.feature", "stored.value")
+            .toDF("label", "indices", "entries")
         )
 
     def _histograms(self, binned: DataFrame, tree: TreeModel, leaves: list[int]) -> DataFrame:
         """Class ``counts`` per ``node`` (a place in ``leaves``), ``feature`` and bin ``value``."""
-        node = tree.at_leaf(F.col("values"), {n: place for place, n in enumerate(leaves)}, "int")
-        to_count = F.when(F.isnotnull("node"), F.col("values"))
+        node = tree.at_leaf({number: place for place, number in enumerate(leaves)}, "int")
+        to_count = F.when(F.isnotnull("node"), F.col("indices"))
         stored = (
             binned.withColumn("node", node)
-            .select("node", "label", F.explode(to_count).alias("feature", "value"))
-            .groupBy("node", "feature", "value")
+            .select("*", F.posexplode(to_count).alias("place", "feature"))
+            .groupBy("node", "feature", F.get("entries", "place").alias("value"))
             .agg(self._class_counts().alias("counts"))
             .groupBy("node", "feature")
             .agg(F.collect_list(F.struct("value", "counts")).alias("bins"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallframe.functions.scalars import is_finite
 from tallframe.operators import custom
 from tallframe.operators.external import pipe_lines
+from tallframe.operators.partitions import spread
 from tallframe.plans.inputs import finite_vector_sql
 from tallframe.sources.tables import read_table
 
@@ -20,6 +21,10 @@ from tallframe.sources.tables import read_table
 _Spread = tuple[int, float, float]
 
 
+def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "dense_rows").select("row_id", "features"), "row_id")
+
+
 def _is_number(value: float | None) -> bool:
     return value is not None and math.isfinite(value)
 
@@ -34,7 +39,7 @@ def _logistic_score(weights: Sequence[float], features: list[float] | None) -> f
 def custom_row_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row scored by a Python function that carries logistic weights."""
     score = partial(_logistic_score, [(position - 8) / 100 for position in range(16)])
-    rows = read_table(spark, data_dir, "dense_rows")
+    rows = _vectors(spark, data_dir)
     return custom.map_rows(rows, score, ["features"], "score", "double").select("row_id", "score")
 
 
@@ -56,7 +61,7 @@ def _sparse_entries(row: Row) -> Iterator[tuple]:
 
 def custom_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's finite non-zero elements, yielded by a Python generator."""
-    rows = read_table(spark, data_dir, "dense_rows").select("row_id", "features")
+    rows = _vectors(spark, data_dir)
     return custom.flat_map_rows(rows, _sparse_entries, "row_id long, pos int, element double")
 
 
@@ -137,7 +142,7 @@ def external_command_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket lines after the ``tr`` command has upper-cased their ASCII letters."""
     lines = read_table(spark, data_dir, "basket_lines").where(F.isnotnull("line"))
     fed = F.concat_ws("\t", "line_id", F.regexp_replace("line", "[\r\n]", ""))
-    printed = pipe_lines(lines, fed, ["tr", "a-z", "A-Z"], {"LC_ALL": "C"})
+    printed = pipe_lines(spread(lines, "line_id"), fed, ["tr", "a-z", "A-Z"], {"LC_ALL": "C"})
     fields = F.split("line", "\t", 2)
     return printed.select(fields[0].cast("long").alias("line_id"), fields[1].alias("printed"))
 

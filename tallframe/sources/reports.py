@@ -38,7 +38,9 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     schema = as_schema(schema)
     # Only text can hold a line break; without text, files stay splittable.
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    return spark.read.options(**_TSV_OPTIONS).csv(path, schema, mode="FAILFAST", multiLine=has_text)
+    # Empty fields take on the null marker; left at its default, a quoted "" would match it too.
+    reader = spark.read.options(**_TSV_OPTIONS, nullValue="\0null\0", multiLine=has_text)
+    return reader.csv(path, schema, mode="FAILFAST")
 
 
 def write_json(spark: SparkSession, path: str, values: Mapping[str, Any]) -> None:
