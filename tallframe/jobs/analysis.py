@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallframe.errors import empty_without_data
 from tallframe.functions.vectors import is_finite_vector
@@ -14,15 +13,16 @@ from tallframe.linalg.decompositions import PrincipalComponents, SingularVectors
 from tallframe.linalg.moments import moments_of
 from tallframe.linalg.similarity import estimated_dense_cosines
 from tallframe.sources.formats import DenseVectors
+from tallframe.sources.local import from_arrow
 from tallframe.stats.correlation import spearman_matrix
 
 
-def _figures(name: str, matrix: np.ndarray, wanted: np.ndarray | bool = True) -> pa.Table:
-    """The wanted cells of a small matrix as rows (name, i, j, figure), with null for NaN."""
+def _figures(kind: str, matrix: np.ndarray, wanted: np.ndarray | bool = True) -> pa.Table:
+    """The wanted cells of a small matrix as rows (kind, i, j, figure), with null for NaN."""
     rows, columns = np.nonzero(np.broadcast_to(wanted, matrix.shape))
     return pa.table(
         {
-            "name": pa.repeat(name, len(rows)),
+            "kind": pa.repeat(kind, len(rows)),
             "i": rows.astype(np.int32),
             "j": columns.astype(np.int32),
             "figure": pa.array(matrix[rows, columns] + 0.0, from_pandas=True),
@@ -30,6 +30,10 @@ def _figures(name: str, matrix: np.ndarray, wanted: np.ndarray | bool = True) ->
     )
 
 
+def _table(spark: SparkSession, parts: list[pa.Table]) -> DataFrame:
+    return from_arrow(spark, pa.concat_tables(parts)).coalesce(1)
+
+
 @empty_without_data("statistic string, col_a int, col_b int, figure double")
 def column_statistics(
     spark: SparkSession,
@@ -55,9 +59,8 @@ def column_statistics(
         _figures("pearson", moments.correlation),
         _figures("spearman", spearman_matrix(lines.rows, "line_id", "features", width)),
     ]
-    names = ["statistic", "col_a", "col_b", "figure"]
-    figures = spark.createDataFrame(pa.concat_tables(parts), names)
-    output.report("statistics", figures.coalesce(1))
+    figures = _table(spark, parts).toDF("statistic", "col_a", "col_b", "figure")
+    output.report("statistics", figures)
     return figures
 
 
@@ -92,11 +95,11 @@ def row_matrix(
         _figures("singular", singular.values[:, None]),
         _figures("v", singular.right.T),
     ]
-    figures = spark.createDataFrame(pa.concat_tables(parts), ["kind", "i", "j", "figure"])
-    output.report("figures", figures.coalesce(1))
+    figures = _table(spark, parts)
+    output.report("figures", figures)
     output.report("left_vectors", singular.left(rows))
 
     estimates = estimated_dense_cosines(rows, moments.norm_l2, similarity_threshold)
-    listed = spark.createDataFrame(_figures("estimate", estimates, above_diagonal))
-    output.report("estimated_cosines", listed.select("i", "j", F.col("figure").alias("estimate")).coalesce(1))
+    listed = _table(spark, [_figures("cosine", estimates, above_diagonal)])
+    output.report("estimated_cosines", listed)
     return figures

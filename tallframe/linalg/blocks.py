@@ -205,8 +205,8 @@ class RowBlocks:
         """
 
         def emit(block: Block, given: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-            sums, parts, whole = kernel(block, given), block.is_part, ~block.is_part
-            return [(block.row_ids[whole], finish(sums[whole])), (block.row_ids[parts], sums[parts])]
+            ids, sums, is_part = block.row_ids, kernel(block, given), block.is_part
+            return [(ids[~is_part], finish(sums[~is_part])), (ids[is_part], sums[is_part])]
 
         final_width = finish(np.empty((0, width))).shape[1]
         gathered = self._size.whole * final_width + self._size.parts * width

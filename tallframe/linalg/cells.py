@@ -39,7 +39,8 @@ class SparseMatrix:
     @classmethod
     def from_entries(cls, entries: DataFrame, shape: Shape | None = None) -> SparseMatrix:
         """A matrix of those rows that have a valid position and a finite value."""
-        return cls(entries.where((F.col(ROW) >= 0) & (F.col(COLUMN) >= 0) & is_finite(VALUE)), shape)
+        has_position = (F.col(ROW) >= 0) & (F.col(COLUMN) >= 0)
+        return cls(entries.where(has_position & is_finite(VALUE)), shape)
 
     @classmethod
     def from_vectors(cls, rows: DataFrame, key: str, vector: str) -> SparseMatrix:
@@ -73,7 +74,8 @@ class SparseMatrix:
 
     def transposed(self) -> SparseMatrix:
         """Rows and columns swapped."""
-        return SparseMatrix(self._entries.toDF(COLUMN, ROW, VALUE), self._shape and self._shape[::-1])
+        shape = self._shape and self._shape[::-1]
+        return SparseMatrix(self._entries.toDF(COLUMN, ROW, VALUE), shape)
 
     def lower_triangle(self) -> SparseMatrix:
         """The cells on and below the diagonal."""
@@ -149,11 +151,13 @@ class SparseMatrix:
         zero = F.lit(0.0)
         mine = self._entries.select(ROW, COLUMN, F.col(VALUE).alias("a"), zero.alias("b"))
         both = mine.union(other._entries.select(ROW, COLUMN, zero, VALUE))
-        results = (function(F.sum("a"), F.sum("b")).alias(name) for name, function in functions.items())
+        a, b = F.sum("a"), F.sum("b")
+        results = (function(a, b).alias(name) for name, function in functions.items())
         return both.groupBy(ROW, COLUMN).agg(*results)
 
     def sums(self) -> DataFrame:
-        """Rows ``(axis, idx, cell_sum)`` per stored ``row`` and ``column``, and for the ``total``."""
+        """Rows ``(axis, idx, cell_sum)`` per stored ``row`` and ``column``, and the ``total``."""
+
         def target(axis: str, index: Column) -> Column:
             return F.struct(F.lit(axis).alias("axis"), index.cast("long").alias("idx"))
 
@@ -170,7 +174,8 @@ class SparseMatrix:
         Ties go to the first cell in column-major order. The position is null if only absent cells
         have the largest value, and a matrix without stored cells gives no row.
         """
-        rows, columns = map(F.lit, self._shape) if self._shape else (F.max(ROW) + 1, F.max(COLUMN) + 1)
+        measured = F.max(ROW) + 1, F.max(COLUMN) + 1
+        rows, columns = map(F.lit, self._shape) if self._shape else measured
         figures = self.cells.agg(
             rows.cast("long").alias("n_rows"),
             columns.cast("long").alias("n_cols"),

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from tallframe.limits import Limits
 from tallframe.linalg.arrays import as_lists, as_matrix
 from tallframe.operators.partitions import Batches
+from tallframe.sources.local import from_arrow
 from tallframe.sources.reports import read_json, write_json
 from tallframe.storage import materialize
 
@@ -82,7 +83,8 @@ class KeyedVectors(ABC):
     def load(spark: SparkSession, path: str) -> KeyedVectors:
         """Read what :meth:`save` wrote."""
         shape = read_json(spark, f"{path}/{_SHAPE_FILE}")
-        return KeyedVectors.hold(spark.read.schema(VECTOR_SCHEMA).parquet(path), stored=True, **shape)
+        frame = spark.read.schema(VECTOR_SCHEMA).parquet(path)
+        return KeyedVectors.hold(frame, shape["count"], shape["width"], stored=True)
 
     def save(self, path: str) -> None:
         """Write the vectors to a new Parquet folder."""
@@ -141,8 +143,7 @@ class LocalVectors(KeyedVectors):
         return find
 
     def to_frame(self) -> DataFrame:
-        table = pa.table(vector_batch(self.ids, self.values))
-        frame = self._spark.createDataFrame(table, VECTOR_SCHEMA)
+        frame = from_arrow(self._spark, vector_batch(self.ids, self.values))
         return frame.coalesce(Limits.of(self._spark).tasks_for(self.count))
 
     def map(self, function: RowWise) -> LocalVectors:

@@ -93,14 +93,18 @@ def moments_of(frame: DataFrame, vector: ColumnOrName, width: int, min_rows: int
     if not 1 <= width <= MAX_WIDTH:
         raise ValueError(f"width must lie between 1 and {MAX_WIDTH}, not {width}")
 
-    def summarize(batches: Batches) -> Iterator[Moments]:
-        return (Moments.of_rows(as_matrix(batch[0], width)) for batch in batches if batch.num_rows)
+    # Only the fields travel back from the tasks; an instance would bring its class along.
+    def summarize(batches: Batches) -> Iterator[dict]:
+        for batch in filter(len, batches):
+            yield vars(Moments.of_rows(as_matrix(batch[0], width)))
 
-    vectors = frame.select(vector).toDF("vector")
-    moments = fold_partitions(vectors, summarize, Moments.merged, width * width)
-    if moments is None or moments.count < min_rows:
+    def merge(first: dict, second: dict) -> dict:
+        return vars(Moments(**first).merged(Moments(**second)))
+
+    fields = fold_partitions(frame.select(vector).toDF("vector"), summarize, merge, width * width)
+    if fields is None or fields["count"] < min_rows:
         raise NotEnoughData(f"the matrix has fewer than {min_rows} usable row(s)")
-    return moments
+    return Moments(**fields)
 
 
 def _column_cosines(matrix: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ a row never become table rows, and a top-k search emits only the winners.
 Nothing is capped. A column that is too crowded for one tile is shared by several, each with part
 of its rows, and their sums are added. Very long rows are cut into stripes of partner columns.
 
-A sparse matrix is given by its non-zero cells ``(row_idx, col_idx, cell_value)``, one row per position.
+A sparse matrix is given as one row ``(row_idx, col_idx, cell_value)`` per non-zero cell.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""How models are saved: a ``model.json``, next to Parquet for parameters that grow with the data."""
+"""How models are saved: a ``model.json``, and Parquet for parameters that grow with the data."""
 
 from __future__ import annotations
 
@@ -31,9 +31,11 @@ class Model(ABC):
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model of this kind from ``path``."""
         description = read_json(spark, f"{path}/{_DESCRIPTION_FILE}")
-        found = description.pop("kind"), description.pop("format")
-        if found != (cls.__name__, _FORMAT_VERSION):
-            raise ValueError(f"{path} holds a {found[0]} in format {found[1]}, not a {cls.__name__}")
+        kind, version = description.pop("kind"), description.pop("format")
+        if kind != cls.__name__:
+            raise ValueError(f"{path} holds a {kind}, not a {cls.__name__}")
+        if version != _FORMAT_VERSION:
+            raise ValueError(f"{path} is in format {version}, not {_FORMAT_VERSION}")
         return cls._restore(spark, path, description)
 
     def save_and_reload(self, spark: SparkSession, path: str) -> Self:

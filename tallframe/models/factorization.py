@@ -111,7 +111,7 @@ def _random_directions(rank: int, seed: int, ids: np.ndarray) -> np.ndarray:
 
 
 def _normal_equations(penalty: float, block: Block, fixed: np.ndarray) -> np.ndarray:
-    """Per row, the flattened system [VᵀV + penalty·n·I | Vᵀr], which adds up over shards."""
+    """Per row, the flattened system [VᵀV + penalty·n·I | Vᵀr], which adds up over parts."""
     rank = fixed.shape[1]
     systems = np.empty((len(block.lengths), rank, rank + 1))
     starts = starts_of(block.lengths)
@@ -128,4 +128,6 @@ def _normal_equations(penalty: float, block: Block, fixed: np.ndarray) -> np.nda
 
 def _solve(rank: int, flattened: np.ndarray) -> np.ndarray:
     systems = flattened.reshape(-1, rank, rank + 1)
-    return np.linalg.solve(systems[:, :, :rank], systems[:, :, rank:])[:, :, 0]
+    # Next to enormous ratings the penalty is lost to rounding, which would leave a singular system.
+    matrices = systems[:, :, :rank] * (1.0 + 1e-14 * np.eye(rank))
+    return np.linalg.solve(matrices, systems[:, :, rank:])[:, :, 0]

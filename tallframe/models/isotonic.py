@@ -38,7 +38,9 @@ class IsotonicModel(Model):
     knots: DataFrame
     knot_count: int
 
-    def transform(self, rows: DataFrame, feature: str = "feature", name: str = "prediction") -> DataFrame:
+    def transform(
+        self, rows: DataFrame, feature: str = "feature", name: str = "prediction"
+    ) -> DataFrame:
         """Add the curve's value at ``feature``, interpolated linearly between knots."""
         if Limits.of(rows.sparkSession).can_broadcast(_VALUES_PER_KNOT * self.knot_count):
             located = self._locate_by_search(rows, feature)
@@ -46,10 +48,9 @@ class IsotonicModel(Model):
             located = self._locate_by_merging(rows, feature)
         x, below, above = F.col(feature), F.col("_below"), F.col("_above")
         share = (x - below.boundary) / (above.boundary - below.boundary)
-        # The middle one of three keeps rounding from leaving the interval.
-        between = F.sort_array(
-            F.array(below.fitted, below.fitted + share * (above.fitted - below.fitted), above.fitted)
-        )[1]
+        on_line = below.fitted + share * (above.fitted - below.fitted)
+        # The middle one of three keeps floating-point error from leaving the interval.
+        between = F.sort_array(F.array(below.fitted, on_line, above.fitted))[1]
         value = (
             F.when(x >= above.boundary, above.fitted)
             .when(x <= below.boundary, below.fitted)
@@ -61,7 +62,8 @@ class IsotonicModel(Model):
         """Add the neighbouring knots, ``_below`` and ``_above``, from a literal."""
         ascending = self.knots.toArrow().sort_by("boundary").to_pylist()
         knots = constant_array(ascending, "struct<boundary: double, fitted: double>")
-        placed = rows.withColumn("_place", count_below(knots.boundary, F.col(feature), len(ascending)))
+        place = count_below(knots.boundary, F.col(feature), len(ascending))
+        placed = rows.withColumn("_place", place)
         below = F.greatest(F.col("_place") - 1, F.lit(0))
         above = F.least("_place", F.lit(len(ascending) - 1))
         return placed.withColumns({"_below": knots[below], "_above": knots[above]})
@@ -113,15 +115,17 @@ class IsotonicRegression:
         """
         direction = 1.0 if self.increasing else -1.0
         weight = F.col("weight").cast("double") if "weight" in points.columns else F.lit(1.0)
+        total = F.sum(weight * direction * F.col("label"))
         distinct = materialize(
             points.where(weight > 0)
             .groupBy(unsigned_zero("feature").alias("feature"))
-            .agg(F.sum(weight * direction * F.col("label")).alias("total"), F.sum(weight).alias("weight"))
+            .agg(total.alias("total"), F.sum(weight).alias("weight"))
         )
         ordering = Ordering(distinct, ["feature"])
         if ordering.row_count == 0:
             raise NotEnoughData("there are no points to fit")
-        pools = materialize(ordering.arrange().groupBy(RANGE).applyInArrow(_fit_range, _POOL_SCHEMA))
+        ranges = ordering.arrange().groupBy(RANGE)
+        pools = materialize(ranges.applyInArrow(_fit_range, _POOL_SCHEMA))
 
         floor, ceiling = (_of_range(limit) for limit in _range_limits(pools, ordering.range_count))
         fitted = unsigned_zero(direction * F.least(F.greatest(_pool_mean(), floor), ceiling))
@@ -157,8 +161,8 @@ def _pool_violators(totals: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray
 
 def _fit_range(points: pa.Table) -> pa.Table:
     points = points.sort_by("feature")
-    features = points["feature"].to_numpy()
-    sizes, totals, weights = _pool_violators(points["total"].to_numpy(), points["weight"].to_numpy())
+    features, totals, weights = (points[name].to_numpy() for name in ("feature", "total", "weight"))
+    sizes, totals, weights = _pool_violators(totals, weights)
     ends = np.cumsum(sizes)
     # Pieces are single pools at both ends of the range, and grow towards its middle.
     from_start = (_PIECES_PER_DOUBLING * np.log2(np.arange(len(sizes)) + 1)).astype(np.int64)

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tallframe.limits import Limits
 from tallframe.linalg.arrays import list_lengths
-from tallframe.operators.joins import local_table
 from tallframe.operators.partitions import Batches, cached, fold_partitions
+from tallframe.sources.local import local_table
 from tallframe.storage import materialize
 
 # Items by their place among the frequent ones, ascending.

@@ -26,9 +26,10 @@ class Centres(Model):
     coordinates: np.ndarray
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the nearest centre as ``cluster_id`` (ties: the lowest) and its ``squared_distance``."""
+        """Add the nearest centre's ``cluster_id`` (ties: the lowest) and ``squared_distance``."""
         nearest = F.array_min("_distances")
-        return rows.withColumn("_distances", squared_distances("features", self.coordinates)).select(
+        measured = rows.withColumn("_distances", squared_distances("features", self.coordinates))
+        return measured.select(
             *rows.columns,
             (F.array_position("_distances", nearest) - 1).cast("int").alias("cluster_id"),
             nearest.alias("squared_distance"),

@@ -89,7 +89,8 @@ class MarginClassifier(LinearModel):
 
     def transform(self, rows: DataFrame, key: str = "line_id") -> DataFrame:
         """Add ``margin`` and the ``prediction``, 0 or 1."""
-        return self.with_margin(rows, key).withColumn("prediction", (F.col("margin") > 0).cast("int"))
+        is_positive = F.col("margin") > 0
+        return self.with_margin(rows, key).withColumn("prediction", is_positive.cast("int"))
 
 
 class LogisticClassifier(LinearModel):

@@ -25,7 +25,7 @@ def accuracy(prediction: str = "prediction", label: str = "label") -> Column:
 
 
 def micro_precision(prediction: str = "prediction", label: str = "label") -> Column:
-    """True positives over predicted positives of all classes; with one label a row, the accuracy."""
+    """True over predicted positives of all classes. With one label per row, it is the accuracy."""
     return accuracy(prediction, label)
 
 
@@ -47,6 +47,8 @@ def confusion_matrix(scored: DataFrame, classes: Sequence[int] = (0, 1)) -> Data
         for predicted in classes
     ]
     totals = scored.agg(
-        F.array(*cells).alias("cells"), accuracy().alias("accuracy"), error_rate().alias("error_rate")
+        F.array(*cells).alias("cells"),
+        accuracy().alias("accuracy"),
+        error_rate().alias("error_rate"),
     )
     return totals.select(F.inline("cells"), "accuracy", "error_rate")

@@ -1,28 +1,37 @@
-"""Each user's best unrated items under a factor model, found exactly.
+"""Each user's best unrated items under a factor model, found exactly without scoring every pair.
 
-Users and items meet in tiles of bounded size, where scores exist only as slices of a matrix
-product. Items are visited by descending norm, and a user drops out as soon as no remaining item
-can reach their current last place (the length pruning of Teflioudi et al., 2015).
+No item can score more than the product of its norm and the user's. Items are therefore cut into
+shards of descending norm. Every user meets the first shard, and after that only the shards that
+could still reach their last place; the same bound ends the search inside a shard early (the length
+pruning of Teflioudi et al., 2015).
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallframe.functions.scalars import constant_array, count_below
+from tallframe.functions.vectors import dot
 from tallframe.limits import Limits
-from tallframe.linalg.arrays import as_matrix, list_lengths, list_values
+from tallframe.linalg.arrays import as_matrix, list_lengths
 from tallframe.models.factorization import FactorModel
+from tallframe.operators.joins import lookup_join
+from tallframe.operators.ordering import with_row_index
+from tallframe.storage import materialize
 
-# Users by items of one slice of scores.
+# Scores exist only in slices of this many users by this many items.
 _SLICE_USERS, _SLICE_ITEMS = 2048, 512
-# A score is far cheaper than a row: a tile takes on this many times a task's rows.
+# A score is far cheaper than a row: a task takes on this many times its number of rows.
 _SCORES_PER_ROW = 256
+# Keeps floating-point error from pruning an item that ties for the last place.
+_SLACK = 1 + 1e-9
 
 
 def recommend(model: FactorModel, rated: DataFrame, count: int = 10) -> DataFrame:
@@ -31,58 +40,114 @@ def recommend(model: FactorModel, rated: DataFrame, count: int = 10) -> DataFram
     Args:
         rated: The pairs ``(user_id, item_id)`` that must not be recommended.
     """
-    limits = Limits.of(rated.sparkSession)
-    rank = model.users.width
-    shards = math.ceil(model.items.count * rank / limits.task_rows)
-    scores = model.users.count * model.items.count
-    groups = limits.tasks_for(
-        model.users.count * rank + (rated.count() + scores / _SCORES_PER_ROW) / shards
-    )
-
-    def part(key: str, parts: int) -> Column:
-        return F.pmod(F.hash(F.col(key).cast("long")), F.lit(parts))
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def by_tile(side: DataFrame):
-        tiled = side.withColumn("tile", F.col("group") * shards + F.col("shard"))
-        return tiled.repartitionById(min(groups * shards, limits.busy_partitions), "tile").groupBy("tile")
-
-    # A shard bounds each of these lists, however active the user.
-    excluded = rated.groupBy(F.col("user_id").alias("id"), part("item_id", shards).alias("shard")).agg(
-        F.collect_set("item_id").alias("excluded")
-    )
-    users = (
-        model.users.to_frame()
-        .withColumns({"group": part("id", groups), "shard": every(shards)})
-        .join(excluded, ["id", "shard"], "left")
-    )
-    items = model.items.to_frame().withColumns({"shard": part("id", shards), "group": every(groups)})
-    finalists = by_tile(users).cogroup(by_tile(items)).applyInArrow(
-        lambda some_users, some_items: _search_tile(some_users, some_items, rank, count),
-        "user_id long, item_id long, prediction double",
-    )
+    catalogue = _Catalogue.of(model, rated)
+    users = model.users.to_frame().withColumnRenamed("id", "user_id")
+    finalists = catalogue.search(users.withColumn("shard", F.lit(0)), {0: model.users.count}, count)
+    if len(catalogue.top_norms) > 1:
+        finalists = materialize(finalists)
+        visits = materialize(catalogue.further_visits(users, finalists, count))
+        visitors = dict(visits.groupBy("shard").count().collect())
+        finalists = finalists.union(catalogue.search(visits, visitors, count))
+
     best_first = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "item_id")
-    ranked = finalists.select("user_id", F.row_number().over(best_first).alias("item_rank"), "item_id", "prediction")
+    rank = F.row_number().over(best_first).alias("item_rank")
+    ranked = finalists.select("user_id", rank, "item_id", "prediction")
     return ranked.where(F.col("item_rank") <= count)
 
 
-def _search_tile(users: pa.Table, items: pa.Table, rank: int, count: int) -> pa.Table:
-    vectors, item_ids = as_matrix(items["vector"], rank), items["id"].to_numpy()
-    by_norm = np.lexsort((item_ids, -np.linalg.norm(vectors, axis=1)))
-    vectors, item_ids = vectors[by_norm], item_ids[by_norm]
-    place_of = pd.Index(item_ids).get_indexer
+@dataclass(frozen=True)
+class _Catalogue:
+    """The items in shards that each fit into a task.
+
+    Attributes:
+        items: Rows ``(item_id, vector, shard)``.
+        exclusions: Per ``user_id`` and ``shard``, the ``excluded`` items; a shard bounds the list.
+        top_norms: The largest norm of each shard, descending.
+    """
 
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for some in users.to_batches(_SLICE_USERS) if len(item_ids) else []:
-        owners = np.repeat(np.arange(some.num_rows), list_lengths(some["excluded"]))
-        excluded = owners, place_of(list_values(some["excluded"]))
-        rows, places, scores = _contenders(as_matrix(some["vector"], rank), vectors, excluded, count)
+    items: DataFrame
+    exclusions: DataFrame
+    top_norms: list[float]
+    shard_size: int
+    rank: int
+
+    @classmethod
+    def of(cls, model: FactorModel, rated: DataFrame) -> _Catalogue:
+        rank, item_count = model.items.width, model.items.count
+        size = min(item_count, math.ceil(Limits.of(rated.sparkSession).task_rows / rank))
+        items = model.items.to_frame().withColumnRenamed("id", "item_id")
+        rated = rated.select("user_id", "item_id")
+        if size == item_count:
+            items, rated = (table.withColumn("shard", F.lit(0)) for table in (items, rated))
+            top_norms = [math.inf]
+        else:
+            normed = items.withColumn("norm", F.sqrt(dot("vector", "vector")))
+            placed = with_row_index(normed, [-F.col("norm"), "item_id"], "place")
+            items = materialize(placed.withColumn("shard", (F.col("place") / size).cast("int")))
+            firsts = items.where(F.col("place") % size == 0).select("norm").collect()
+            top_norms = sorted((first.norm for first in firsts), reverse=True)
+            shards = items.select("item_id", "shard")
+            rated = lookup_join(rated, shards, ["item_id"], table_values=2 * item_count)
+        excluded = rated.groupBy("user_id", "shard").agg(F.collect_set("item_id").alias("excluded"))
+        return cls(items.select("item_id", "vector", "shard"), excluded, top_norms, size, rank)
+
+    def further_visits(self, users: DataFrame, finalists: DataFrame, count: int) -> DataFrame:
+        """Each user once for every later shard that might improve on their finalists."""
+        last_place = F.when(F.count("*") >= count, F.min("prediction")).alias("last_place")
+        least_norm = F.try_divide("last_place", _SLACK * F.sqrt(dot("vector", "vector")))
+        later = self.top_norms[:0:-1]
+        last_shard = len(later) - count_below(constant_array(later), least_norm, len(later))
+        return (
+            users.join(finalists.groupBy("user_id").agg(last_place), "user_id", "left")
+            .withColumn("last", last_shard)
+            .withColumn("shard", F.explode(F.when(F.col("last") > 0, F.sequence(F.lit(1), "last"))))
+            .select("user_id", "vector", "shard")
+        )
+
+    def search(self, visits: DataFrame, visitors: dict[int, int], count: int) -> DataFrame:
+        """The best items of each visit; ``visitors`` says how many users come to each shard."""
+        limits = Limits.of(visits.sparkSession)
+        work_per_visit = self.rank + self.shard_size / _SCORES_PER_ROW
+        copies_by_shard = [
+            limits.tasks_for(visitors[shard] * work_per_visit) if shard in visitors else 0
+            for shard in range(len(self.top_norms))
+        ]
+        copies = constant_array(copies_by_shard, "int")[F.col("shard")]
+        end = constant_array(np.cumsum(copies_by_shard).tolist(), "int")[F.col("shard")]
+
+        users = visits.join(self.exclusions, ["user_id", "shard"], "left")
+        users = users.withColumn("task", end - 1 - F.pmod(F.hash("user_id"), copies))
+        items = self.items.where(copies > 0)
+        items = items.withColumn("task", F.explode(F.sequence(end - copies, end - 1)))
+        partitions = min(max(1, sum(copies_by_shard)), limits.busy_partitions)
+        users, items = (
+            side.repartitionById(partitions, "task").groupBy("task") for side in (users, items)
+        )
+        rank = self.rank
+        return users.cogroup(items).applyInArrow(
+            lambda visiting, shard: _best_in_shard(visiting, shard, rank, count),
+            "user_id long, item_id long, prediction double",
+        )
+
+
+def _best_in_shard(users: pa.Table, items: pa.Table, rank: int, count: int) -> pa.Table:
+    item_vectors, item_ids = as_matrix(items["vector"], rank), items["item_id"].to_numpy()
+    by_norm = np.lexsort((item_ids, -np.linalg.norm(item_vectors, axis=1)))
+    item_vectors, item_ids = item_vectors[by_norm], item_ids[by_norm]
+    excluded_items = pc.index_in(pc.list_flatten(users["excluded"]), pa.array(item_ids)).to_numpy()
+    excluded_users = np.repeat(np.arange(users.num_rows), list_lengths(users["excluded"]))
+    user_vectors, user_ids = as_matrix(users["vector"], rank), users["user_id"].to_numpy()
+
+    found = [(user_ids[:0], item_ids[:0], np.empty(0))]
+    for start in range(0, len(user_ids), _SLICE_USERS):
+        end = start + _SLICE_USERS
+        own = slice(*np.searchsorted(excluded_users, [start, end]))
+        excluded = excluded_users[own] - start, excluded_items[own]
+        rows, places, scores = _contenders(user_vectors[start:end], item_vectors, excluded, count)
         order = np.lexsort((item_ids[places], -scores, rows))
         standing = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
         best = order[standing < count]
-        found.append((some["id"].to_numpy()[rows[best]], item_ids[places[best]], scores[best]))
+        found.append((user_ids[start + rows[best]], item_ids[places[best]], scores[best]))
     columns = [np.concatenate(parts) for parts in zip(*found)]
     return pa.table(columns, names=["user_id", "item_id", "prediction"])
 
@@ -91,8 +156,8 @@ def _contenders(
     users: np.ndarray, items: np.ndarray, excluded: tuple[np.ndarray, np.ndarray], count: int
 ) -> tuple[np.ndarray, ...]:
     """User rows, item rows and scores that include each user's best. Item norms must descend."""
-    # The slack keeps rounding from pruning an item that ties for the last place.
-    reach = np.linalg.norm(users, axis=1) * (1 + 1e-9)
+    reach = _SLACK * np.linalg.norm(users, axis=1)
+    # Each user's best scores so far; the last place stands in column 0.
     leaders = np.full((len(users), count), -np.finfo(float).max)
     excluded_users, excluded_items = excluded
     found = []
@@ -100,10 +165,14 @@ def _contenders(
         is_open = reach * np.linalg.norm(items[start]) >= leaders[:, 0]
         if not is_open.any():
             break
-        active = np.flatnonzero(is_open)
-        scores = users[active] @ items[start : start + _SLICE_ITEMS].T
-        barred = is_open[excluded_users] & (excluded_items // _SLICE_ITEMS == start // _SLICE_ITEMS)
-        scores[np.searchsorted(active, excluded_users[barred]), excluded_items[barred] - start] = -np.inf
+        active, end = np.flatnonzero(is_open), start + _SLICE_ITEMS
+        scores = users[active] @ items[start:end].T
+        barred = is_open[excluded_users] & (start <= excluded_items) & (excluded_items < end)
+        barred_rows = np.searchsorted(active, excluded_users[barred])
+        scores[barred_rows, excluded_items[barred] - start] = -np.inf
+
+        improves = scores.max(axis=1) >= leaders[active, 0]
+        active, scores = active[improves], scores[improves]
         leaders[active] = np.partition(np.hstack([leaders[active], scores]), -count)[:, -count:]
         rows, columns = np.nonzero(scores >= leaders[active, :1])
         found.append((active[rows], start + columns, scores[rows, columns]))

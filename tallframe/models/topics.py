@@ -78,7 +78,7 @@ class TopicModel(Model):
     def transform(self, rows: DataFrame, key: str = "line_id") -> DataFrame:
         """Rows ``(key, topic, weight)``: the mixture of every document that has a token."""
         mixtures = _document_blocks(rows, key).map_rows(self.counts, self._expectation().mixtures)
-        return mixtures.select(F.col("id").alias(key), F.posexplode("vector").alias("topic", "weight"))
+        return mixtures.select("id", F.posexplode("vector")).toDF(key, "topic", "weight")
 
     def ranked_terms(self, vocabulary_size: int | None = None) -> DataFrame:
         """One row per ``topic`` and ``term``, with counts, ``probability`` and ``term_rank``.

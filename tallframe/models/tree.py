@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tallframe.errors import NotEnoughData
 from tallframe.functions.scalars import constant_array, count_below
 from tallframe.models.base import Model
-from tallframe.operators.joins import local_table, lookup_join
+from tallframe.operators.joins import lookup_join
+from tallframe.sources.local import local_table
 from tallframe.storage import materialize
 
 ROOT = 1
@@ -87,8 +88,8 @@ class TreeModel(Model):
     def node_table(self, spark: SparkSession) -> DataFrame:
         """One row per node, with features counted from 1 as in the input files."""
         rows = [
-            (number, _written(node.feature), node.threshold, node.categories, node.counts, node.prediction)
-            for number, node in sorted(self.nodes.items())
+            (number, _written(n.feature), n.threshold, n.categories, n.counts, n.prediction)
+            for number, n in sorted(self.nodes.items())
         ]
         schema = (
             "node_id int, feature_index int, threshold double, categories array<double>, "
@@ -125,9 +126,10 @@ def _written(feature: int | None) -> int | None:
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """Greedy Gini splits for points with ``indices``, ``entries`` and a ``label`` below ``classes``.
+    """Greedy Gini splits for points with ``indices``, ``entries`` and a ``label``.
 
     Attributes:
+        classes: Labels are the whole numbers below this.
         bins: The most bins per feature. Edges are quantiles, and 0 has a bin of its own.
         categorical: The arity of each categorical feature (from 0), whose values are the whole
             numbers below it. Categories are lined up by their share of class 0 and cut once,

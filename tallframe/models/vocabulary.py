@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallframe.functions.text import words
 from tallframe.models.itemsets import minimum_count
 from tallframe.operators.joins import lookup_join
-from tallframe.operators.ordering import Ordering
+from tallframe.operators.ordering import with_row_index
 from tallframe.storage import materialize
 
 
@@ -38,8 +38,8 @@ class Vocabulary:
         )
         document_count = frequencies.agg(F.max("count")).first()[0] or 0
         is_common = F.col("count") >= minimum_count(min_share, document_count)
-        alphabetical = Ordering(frequencies.where(is_common & (F.col("word") != "")), ["word"])
-        table = materialize(alphabetical.arrange().select("word", alphabetical.row_index().alias("term")))
+        common = materialize(frequencies.where(is_common & (F.col("word") != "")).select("word"))
+        table = materialize(with_row_index(common, ["word"], "term"))
         size = table.agg(F.sum(F.ceil(F.octet_length("word") / 8) + 2)).first()[0]
         return cls(table, size or 0)
 
@@ -52,5 +52,6 @@ class Vocabulary:
             .count()
             .groupBy(key)
             .agg(F.sort_array(F.collect_list(F.struct("term", "count"))).alias("terms"))
-            .select(key, F.col("terms.term").alias("indices"), F.col("terms.count").alias("entries"))
+            .select(key, "terms.term", "terms.count")
+            .toDF(key, "indices", "entries")
         )

@@ -29,7 +29,9 @@ def cogroup(key: str, value: str, sides: Mapping[str, DataFrame]) -> DataFrame:
     Args:
         sides: Tables with the columns ``key`` and ``value``, by the name of their result column.
     """
-    tagged = (side.select(key, value, F.lit(n).alias("side")) for n, side in enumerate(sides.values()))
+    tagged = (
+        side.select(key, value, F.lit(n).alias("side")) for n, side in enumerate(sides.values())
+    )
     runs = reduce(DataFrame.unionByName, tagged).groupBy(key, "side", value).count()
 
     def values_of(side: int) -> Column:

@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
 from tallframe.operators.ordering import RANGE, Ordering
-from tallframe.operators.partitions import Batches, as_schema, batch_of_tuples
+from tallframe.operators.partitions import Batches
+from tallframe.sources.local import as_schema, batch_of_tuples
 
 SequenceFunction = Callable[[Iterator[Row]], Iterable[tuple]]
 
@@ -124,8 +125,10 @@ def accumulate(
     key_fields = [frame.schema[key] for key in keys]
     state_schema = StructType([*key_fields, StructField("_state", BinaryType())])
     states = _map_tuples(frame.select(*keys, value), fold, state_schema)
-    states = states.repartition(*keys).sortWithinPartitions(*keys) if keys else states.repartition(1)
-    return _map_tuples(states, finish, StructType([*key_fields, *as_schema(accumulator.schema)]))
+    result_schema = StructType([*key_fields, *as_schema(accumulator.schema)])
+    if not keys:
+        return _map_tuples(states.repartition(1), finish, result_schema)
+    return _map_tuples(states.repartition(*keys).sortWithinPartitions(*keys), finish, result_schema)
 
 
 def map_sequences(

@@ -5,15 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallframe.limits import Limits
-from tallframe.operators.partitions import as_schema, batch_of_tuples
 from tallframe.operators.skew import HotKeys
+from tallframe.sources.local import local_table
 
 
 def lookup_join(
@@ -64,12 +62,6 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return left.join(right, tile).drop(*shards)
 
 
-def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A caller's list as a table whose size the optimizer knows."""
-    schema = as_schema(schema)
-    return spark.createDataFrame(pa.table(batch_of_tuples(rows, to_arrow_schema(schema))), schema)
-
-
 def join_local_rows(
     frame: DataFrame,
     rows: Sequence[tuple],

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
@@ -39,18 +39,6 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def as_schema(schema: StructType | str) -> StructType:
-    """Accept a schema as an object or as DDL text."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def batch_of_tuples(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    """Rows given as tuples, in Arrow's columnar form."""
-    columns = list(zip(*rows, strict=True)) or [()] * len(schema)
-    arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
-    return pa.record_batch(arrays, schema=schema)
-
-
 def fold_partitions(
     frame: DataFrame,
     summarize: Callable[[Batches], Iterable[State]],

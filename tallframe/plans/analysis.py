@@ -15,8 +15,8 @@ from tallframe.jobs import analysis
 from tallframe.linalg import similarity
 from tallframe.linalg.decompositions import LeastSquares, PrincipalComponents, SingularVectors
 from tallframe.linalg.moments import moments_of
-from tallframe.operators.joins import local_table
 from tallframe.plans.inputs import RESPONSES, SPARSE, VECTORS
+from tallframe.sources.local import local_table
 from tallframe.sources.tables import read_table, table_path
 from tallframe.stats.correlation import correlate_series
 from tallframe.stats.goodness_of_fit import chi_square_test
@@ -63,7 +63,7 @@ FROM elements AS a JOIN elements AS b USING (line_id) GROUP BY a.col, b.col
 def sparse_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of every LIBSVM feature, with absent values counted as zeros."""
     summary = sparse_summary(SPARSE.usable(spark, data_dir))
-    return summary.withColumn("index", F.col("index") + 1).withColumnRenamed("index", "feature_index")
+    return summary.select((F.col("index") + 1).alias("feature_index"), "*").drop("index")
 
 
 SPARSE_COLUMN_SUMMARY_SQL = f"""

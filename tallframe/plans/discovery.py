@@ -46,7 +46,8 @@ centres AS (
 measured AS (
     SELECT line_id, list_transform(all_centres, lambda c:
                list_sum(list_transform(features, lambda x, i: (x - c[i]) * (x - c[i])))) AS d
-    FROM (SELECT *, (SELECT list(centre ORDER BY first_line) FROM centres) AS all_centres FROM points)
+    FROM (SELECT *, (SELECT list(centre ORDER BY first_line) FROM centres) AS all_centres
+          FROM points)
 )
 SELECT line_id, list_position(d, list_min(d)) - 1 AS cluster_id, list_min(d) AS squared_distance,
        sum(list_min(d)) OVER () AS total_cost
@@ -63,8 +64,8 @@ def pca_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     reduced = scores.withColumn("features", F.array("pc1", "pc2", "pc3"))
     assigned = KMeans().fit(reduced).transform(reduced)
 
-    means = assigned.groupBy("cluster_id").agg(F.avg("pc1").alias("mean")).collect()
-    ascending = [row.cluster_id for row in sorted(means, key=lambda row: (row.mean, row.cluster_id))]
+    means = dict(assigned.groupBy("cluster_id").avg("pc1").collect())
+    ascending = sorted(means, key=lambda cluster: (means[cluster], cluster))
     number = F.array_position(constant_array(ascending, "int"), F.col("cluster_id")) - 1
     return assigned.select(*scores.columns, number.cast("int").alias("cluster_id"))
 

@@ -62,7 +62,8 @@ class LineTable:
             SELECT *, CASE WHEN text IS NULL OR {self.blank_sql} THEN 'blank'
                            WHEN regexp_full_match(text, '{self.pattern}') AND {self.valid_sql}
                            THEN 'ok' ELSE 'malformed' END AS status
-            FROM (SELECT *, {fields} FROM (SELECT line_id, {self.text_sql} AS text FROM {self.name}))
+            FROM (SELECT *, {fields}
+                  FROM (SELECT line_id, {self.text_sql} AS text FROM {self.name}))
         )"""
 
     @property

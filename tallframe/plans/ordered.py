@@ -121,8 +121,8 @@ JOIN (SELECT row_number() OVER (ORDER BY item_id NULLS LAST, request_id) - 1 AS
 
 def take_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three earliest ratings."""
-    ratings = read_table(spark, data_dir, "ratings")
-    return first_rows(ratings.drop("rating"), [*nulls_last("rated_at"), "rating_id"], 3).drop("rated_at")
+    ratings = read_table(spark, data_dir, "ratings").drop("rating")
+    return first_rows(ratings, [*nulls_last("rated_at"), "rating_id"], 3).drop("rated_at")
 
 
 TAKE_FIRST_SQL = """

@@ -34,7 +34,8 @@ def naive_bayes_sql(trains: str, tests: str) -> str:
     ),
     model AS (
         SELECT label, feature_index,
-               ln((count(*) + 1) / sum(count(*) + 1) OVER (PARTITION BY feature_index)) AS log_prior,
+               ln((count(*) + 1) / sum(count(*) + 1) OVER (PARTITION BY feature_index))
+                   AS log_prior,
                ln((sum(x) + 1) / sum(sum(x) + 1) OVER (PARTITION BY label)) AS log_likelihood
         FROM elements WHERE {trains} GROUP BY label, feature_index
     ),
@@ -98,7 +99,8 @@ NAIVE_BAYES_PARAMETERS_SQL = f"{naive_bayes_sql('true', 'false')} SELECT * FROM
 def multiclass_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count vector as classified by softmax regression, with the loss on its own label."""
     paths = CLASSES.job_paths(spark, data_dir)
-    return classification.multinomial_regression(spark, *paths, CLASSES.line_format).drop("accuracy")
+    scored = classification.multinomial_regression(spark, *paths, CLASSES.line_format)
+    return scored.drop("accuracy")
 
 
 def decision_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,11 +166,11 @@ class SparsePoints(LineFormat):
         }
 
     def _is_valid(self) -> Column:
-        indices = F.col("indices")
         # An index beyond 32 bits is null, which makes array_contains null too.
-        ascends = ~F.array_contains(indices, -1) & (indices == F.sort_array(F.array_distinct(indices)))
-        allowed = is_finite("label") if self.labels is None else unsigned_zero("label").isin(*self.labels)
-        return allowed & ascends & is_finite_vector("entries")
+        fits = ~F.array_contains("indices", -1)
+        ascends = F.col("indices") == F.sort_array(F.array_distinct("indices"))
+        valid = is_finite("label") & fits & ascends & is_finite_vector("entries")
+        return valid if self.labels is None else valid & unsigned_zero("label").isin(*self.labels)
 
 
 def sparse_width() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 from tallframe.functions.scalars import finite_or_null
-from tallframe.operators.partitions import as_schema
+from tallframe.sources.local import as_schema
 from tallframe.storage import read_small_file, write_small_file
 
 _TSV_OPTIONS = {

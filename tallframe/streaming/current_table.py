@@ -33,6 +33,7 @@ class CurrentTable:
             both = changes.withColumn("_is_new", F.lit(True)).unionByName(
                 self.read().withColumn("_is_new", F.lit(False))
             )
-            newest = (F.max_by(c, "_is_new").alias(c) for c in changes.columns if c not in self._keys)
+            values = (name for name in changes.columns if name not in self._keys)
+            newest = (F.max_by(name, "_is_new").alias(name) for name in values)
             rows = both.groupBy(*self._keys).agg(*newest)
         self._versions.publish(batch_id, rows.write.parquet)

@@ -31,7 +31,8 @@ def score_lines(
     line_format = LabeledPoints(width=model.weights.shape[1], non_negative=True)
     parsed = line_format.parse(stream_lines(spark, input_path, pace))
     scored = model.transform(with_text_of_unusable_only(parsed)).drop("features")
-    return [pace.writer(scored, checkpoint_path).partitionBy("status").start(output_path, "parquet")]
+    writer = pace.writer(scored, checkpoint_path).partitionBy("status")
+    return [writer.start(output_path, "parquet")]
 
 
 def read_predictions(spark: SparkSession, output_path: str) -> DataFrame:

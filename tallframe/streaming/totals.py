@@ -46,7 +46,11 @@ def item_totals_table(spark: SparkSession, output_path: str) -> CurrentTable:
 
 
 def track_item_totals(
-    spark: SparkSession, input_path: str, output_path: str, checkpoint_path: str, pace: Pace = Pace()
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    pace: Pace = Pace(),
 ) -> list[StreamingQuery]:
     """Keep the count, sum and mean of each item's ratings current.
 

@@ -61,8 +61,8 @@ LINES = {
         "1 -1:1",
         "1 1:1\t2:1",
     ],
-    "isotonic_lines": ["1,0", "3,-0", "0,1,,", "2,1.0", " 5,2\r", "4,3", "9,4", ",,", "1, 2", "1,2,3"],
-    "rating_lines": ["1,2,3", "+01,2,4.5,", f"{LARGEST},-5,0", f"{LARGEST + 1},1,1", "1.0,2,3", ","],
+    "isotonic_lines": "1,0|3,-0|0,1,,|2,1.0| 5,2\r|4,3|9,4|,,|1, 2|1,2,3".split("|"),
+    "rating_lines": f"1,2,3|+01,2,4.5,|{LARGEST},-5,0|{LARGEST + 1},1,1|1.0,2,3|,".split("|"),
     "basket_lines": ["b a  a", "A a\tb", "a b,c \U0001f600 ～", "é é a b", "a b"],
 }
 
@@ -82,14 +82,17 @@ TABLES = {
     ],
     "rating_requests": [
         *((n, 1, 10) for n in (1, 2)),
-        *((n, 1, 99) for n in (3, 4, 5)),
+        *((n, 1, 99) for n in range(10, 50)),
         (6, None, 11),
         (7, None, 12),
         (8, 4, None),
         (LARGEST, LARGEST, 10),
     ],
     "dense_rows": [
-        *((n, [n * j % 5 - 2.5 for j in range(16)], [1.0] * 16, [n, 1, 0], [], []) for n in range(6)),
+        *(
+            (n, [n * j % 5 - 2.5 for j in range(16)], [1.0] * 16, [n, 1, 0], [], [])
+            for n in range(6)
+        ),
         (10, None, [], None, None, [True]),
         (11, [], [], [], [True], None),
         (12, [0.0], None, [1.0], [True, False, None] * 3, [True] * 3 + [False] * 3 + [None] * 3),

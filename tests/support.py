@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallframe.limits import BROADCAST_VALUES_SETTING, TASK_ROWS_SETTING
-from tallframe.operators.joins import local_table
+from tallframe.sources.local import local_table
 from tallframe.sources.tables import SCHEMAS
 
 

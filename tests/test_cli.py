@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tallframe import cli
-from tests.support import frame, write_table
+from tests.support import assert_rows, frame, write_table
 
 LABELLED = [f"{n % 2},{n % 2} {1 - n % 2}" for n in range(20)]
 LIBSVM = [f"{n % 2} {n % 2 + 1}:1" for n in range(20)]
@@ -65,8 +65,8 @@ def test_jobs_write_their_quarantine_reports_and_model(spark, tmp_path, run, com
     assert summary_of(output) == pytest.approx(summary, abs=1e-6)
     assert all((output / report).exists() for report in reports)
     assert (tmp_path / "model" / "model.json").exists()
-    (quarantined,) = spark.read.parquet(f"{output}/lines/status=malformed").collect()
-    assert (quarantined.file_name, quarantined.line_id, quarantined.line) == ("input.txt", 1, "header")
+    quarantine = spark.read.parquet(f"{output}/lines/status=malformed")
+    assert_rows(quarantine.select("file_name", "line_id", "line"), [("input.txt", 1, "header")])
 
 
 def test_topics_reports_terms_and_mixtures(run):

@@ -68,7 +68,8 @@ def test_a_lookback_divides_groups_without_changing_the_result(numbers, tight, l
             recent.append(row.id)
             yield row.id, sum(recent)
 
-    found = custom.map_sequences(numbers, moving_sums, "id long, sum long", ["id"], ["key"], lookback)
+    schema = "id long, sum long"
+    found = custom.map_sequences(numbers, moving_sums, schema, ["id"], ["key"], lookback)
     expected = [
         (value, sum(values[max(0, place - lookback) : place + 1]))
         for values in by_key().values()

@@ -165,7 +165,7 @@ def test_kmeans_job(spark, data_dir):
     assert centres.tolist() == sorted(centres.tolist())
     assert_array_equal(result.n_points, np.bincount(nearest, minlength=4))
     assert_allclose(result.cost, np.bincount(nearest, distances.min(axis=1)))
-    assert_allclose(centres, [x[nearest == cluster].mean(axis=0) for cluster in range(4)], atol=1e-3)
+    assert_allclose(centres, [x[nearest == n].mean(axis=0) for n in range(4)], atol=1e-3)
     assert_allclose(result.total_cost, result.cost.sum())
     assert result.cost.sum() < 0.7 * len(x) * x.var(axis=0).sum()
 
@@ -247,7 +247,8 @@ def test_als_score_requests(spark, data_dir, training_ratings):
 
 def test_als_top_items(spark, data_dir, training_ratings):
     result = discovery.als_top_items(spark, data_dir).toPandas()
-    unrated = training_ratings.item_id.nunique() - training_ratings.groupby("user_id").item_id.nunique()
+    rated = training_ratings.groupby("user_id").item_id.nunique()
+    unrated = training_ratings.item_id.nunique() - rated
     per_user = result.sort_values("item_rank").groupby("user_id")
     assert per_user.size().to_dict() == unrated[unrated > 0].clip(upper=10).to_dict()
     assert per_user.prediction.is_monotonic_decreasing.all()
@@ -270,7 +271,8 @@ def test_row_matrix_job(spark, data_dir, tall):
     }
     assert set(result.kind) == set(expected)
     for kind, figures in expected.items():
-        assert_allclose(result.figure[result.kind == kind], figures.ravel(), atol=1e-9, err_msg=kind)
+        found = result.figure[result.kind == kind]
+        assert_allclose(found, figures.ravel(), atol=1e-9, err_msg=kind)
 
 
 def test_pca_projection(spark, data_dir, tall):

@@ -144,7 +144,8 @@ def test_a_tree_tells_absent_values_from_both_signs(spark, tmp_path, either_plan
     x = np.array([[-2.0], [-0.001], [0.0], [0.0], [0.001], [3.0]])
     points = sparse_points(spark, np.hstack([0 * x, x]), [0, 0, 1, 1, 2, 2], stride=2**31 - 2)
     model = DecisionTree(classes=3, bins=4).fit(points).save_and_reload(spark, str(tmp_path / "m"))
-    assert_array_equal(columns_of(model.transform(points), "line_id").prediction, [0, 0, 1, 1, 2, 2])
+    predictions = columns_of(model.transform(points), "line_id").prediction
+    assert_array_equal(predictions, [0, 0, 1, 1, 2, 2])
     assert model.rules().splitlines()[::2] == [
         "if feature 2147483647 <= -0.001:",
         "else:",
@@ -224,7 +225,8 @@ def two_themes(spark):
 def test_topics_separate_two_themes(spark, tmp_path, two_themes, either_plan):
     fitted = LatentDirichletAllocation(topics=2, iterations=4).fit(two_themes)
     model = fitted.save_and_reload(spark, str(tmp_path / "model"))
-    terms = columns_of(model.ranked_terms(vocabulary_size=7), "topic", "term_rank").term.reshape(2, 7)
+    ranked = model.ranked_terms(vocabulary_size=7)
+    terms = columns_of(ranked, "topic", "term_rank").term.reshape(2, 7)
     assert sorted(map(sorted, terms[:, :3].tolist())) == [[0, 1, 2], [3, 4, 5]]
     assert terms[:, -1].tolist() == [6, 6]
     mixtures = columns_of(model.transform(two_themes), "line_id", "topic").weight.reshape(12, 2)
@@ -280,7 +282,7 @@ def test_dividing_hot_items_and_users_changes_no_prediction(spark, ratings, broa
         assert_rows(learner.fit(table).transform(table), expected)
 
 
-@pytest.mark.parametrize("task_rows", [100, 2_000_000])
+@pytest.mark.parametrize("task_rows", [12, 60, 2_000_000])
 def test_recommendations_match_a_full_scoring(spark, monkeypatch, task_rows):
     monkeypatch.setattr(recommendation, "_SLICE_ITEMS", 8)
     random = np.random.default_rng(6)
@@ -291,7 +293,11 @@ def test_recommendations_match_a_full_scoring(spark, monkeypatch, task_rows):
 
     scores = np.where(rated, -np.inf, users @ items.T)
     best = np.argsort(-scores, kind="stable")[:, :5]
-    expected = [(u, n + 1, i, scores[u, i]) for (u, n), i in np.ndenumerate(best) if not rated[u, i]]
+    expected = [
+        (user, place + 1, item, scores[user, item])
+        for (user, place), item in np.ndenumerate(best)
+        if not rated[user, item]
+    ]
     model = FactorModel(*(LocalVectors(spark, np.arange(len(v)), v) for v in (users, items)))
     with limits(spark, task_rows):
         pairs = frame(spark, zip(*np.nonzero(rated)), "user_id long, item_id long")
@@ -317,6 +323,7 @@ def test_itemsets_match_a_count_of_all_subsets(spark, broadcast_values):
 
 def test_metrics_and_the_confusion_matrix(spark):
     scored = frame(spark, [(0, 0), (0, 0), (0, 1), (1, 1)], "label int, prediction int")
-    assert_rows(scored.agg(metrics.mse(), metrics.rmse(), metrics.micro_precision()), [(0.25, 0.5, 0.75)])
+    measured = scored.agg(metrics.mse(), metrics.rmse(), metrics.micro_precision())
+    assert_rows(measured, [(0.25, 0.5, 0.75)])
     cells = [(0, 0, 2, 3), (0, 1, 1, 3), (1, 0, 0, 1), (1, 1, 1, 1)]
     assert_rows(metrics.confusion_matrix(scored), [(*cell, 0.75, 0.25) for cell in cells])

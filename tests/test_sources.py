@@ -23,7 +23,8 @@ def test_every_line_ending_counts_and_none_is_invented(spark, tmp_path):
     (tmp_path / "empty.txt").write_bytes(b"")
     (tmp_path / "nested").mkdir()
     (tmp_path / "nested" / "b.txt.gz").write_bytes(gzip.compress("é\n".encode()))
-    assert_rows(count_lines(spark, str(tmp_path)), [("x", 2), ("", 1), (" y", 1), ("z", 1), ("é", 1)])
+    expected = [("x", 2), ("", 1), (" y", 1), ("z", 1), ("é", 1)]
+    assert_rows(count_lines(spark, str(tmp_path)), expected)
 
 
 def test_paths_may_be_relative_absolute_or_uris(spark, tmp_path):
@@ -34,7 +35,7 @@ def test_paths_may_be_relative_absolute_or_uris(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", [40, 1_000_000])
-def test_line_ids_follow_file_and_position_under_any_split(spark, tmp_path, either_plan, split_bytes):
+def test_line_ids_are_the_same_under_any_split(spark, tmp_path, either_plan, split_bytes):
     expected = []
     for name, count in (("a.txt", 70), ("b.txt", 1), ("c.txt", 30)):
         lines = [f"{n * 7 % 10}" * 3 for n in range(count)]
@@ -72,7 +73,8 @@ def test_single_lines(spark, line_format, line, expected):
 def test_very_long_lines_are_parsed_whole(spark):
     line = "1 " + " ".join(f"{index}:0.5" for index in range(1, 50_001))
     parsed = formats.SparsePoints().parse(frame(spark, [(line,), (line + ":",)], "line string"))
-    assert_rows(parsed.selectExpr("status", "array_size(indices)"), [("ok", 50_000), ("malformed", None)])
+    sizes = parsed.selectExpr("status", "array_size(indices)")
+    assert_rows(sizes, [("ok", 50_000), ("malformed", None)])
 
 
 def test_keeping_the_usable_lines_parses_each_once(spark, tmp_path):
@@ -84,10 +86,8 @@ def test_ingest_infers_the_width_and_quarantines_the_rest(spark, tmp_path):
     (tmp_path / "in.txt").write_text("x\ty\n1\t2\n\n3\n4\t5\n")
     stored = ingest(spark, str(tmp_path / "in.txt"), str(tmp_path / "out"), formats.DenseVectors())
     assert_rows(stored.rows, [(2, [1, 2]), (5, [4, 5])])
-    assert_rows(
-        stored.quarantine,
-        [("in.txt", 1, "x\ty", "malformed"), ("in.txt", 3, "", "blank"), ("in.txt", 4, "3", "malformed")],
-    )
+    unusable = [(1, "x\ty", "malformed"), (3, "", "blank"), (4, "3", "malformed")]
+    assert_rows(stored.quarantine, [("in.txt", *line) for line in unusable])
     assert spark.read.parquet(str(tmp_path / "out" / "status=ok")).count() == 2
 
 
@@ -114,4 +114,5 @@ def test_reports_read_back_without_loss(spark, tmp_path):
     ]
     write_tsv(frame(spark, [*rows, (4, "text", inf, None)], schema), str(tmp_path / "report"))
     expected = frame(spark, [*rows, (4, "text", None, None)], schema)
-    assert set(read_tsv(spark, str(tmp_path / "report"), schema).collect()) == set(expected.collect())
+    read_back = read_tsv(spark, str(tmp_path / "report"), schema)
+    assert set(read_back.collect()) == set(expected.collect())

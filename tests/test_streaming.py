@@ -54,7 +54,8 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, inbox,
     deliver_ratings(spark, inbox / "a", (1, 10, 4.0), (2, 11, 1.0))
     await_all(totals.track_item_totals(spark, *paths))
     deliver_ratings(spark, inbox / "b", (3, 10, 2.0))
-    with patch.object(Versions, "publish", publish_then_fail), pytest.raises(StreamingQueryException):
+    interruption = patch.object(Versions, "publish", publish_then_fail)
+    with interruption, pytest.raises(StreamingQueryException):
         await_all(totals.track_item_totals(spark, *paths))
     await_all(totals.track_item_totals(spark, *paths))
     assert_rows(totals.item_totals_table(spark, paths[1]).read(), [(10, 2, 6, 3), (11, 1, 1, 1)])
