@@ -109,6 +109,14 @@ class KeyedVectors(ABC):
     def total(self) -> np.ndarray:
         """The sum of all vectors."""
 
+    @abstractmethod
+    def argmax(self) -> np.ndarray:
+        """Per position, the id whose vector is largest there; ties go to the lowest id."""
+
+    @abstractmethod
+    def take(self, ids: np.ndarray) -> np.ndarray:
+        """The vectors of a few ids."""
+
     def same_as(self, other: KeyedVectors) -> bool:
         """Whether both hold exactly the same vectors."""
         return self.count == other.count and self.to_frame().exceptAll(other.to_frame()).isEmpty()
@@ -155,6 +163,12 @@ class LocalVectors(KeyedVectors):
     def total(self) -> np.ndarray:
         return self.values.sum(axis=0)
 
+    def argmax(self) -> np.ndarray:
+        return self.ids[self.values.argmax(axis=0)]
+
+    def take(self, ids: np.ndarray) -> np.ndarray:
+        return self.values[np.searchsorted(self.ids, ids)]
+
     def same_as(self, other: KeyedVectors) -> bool:
         if not isinstance(other, LocalVectors):
             return super().same_as(other)
@@ -184,3 +198,12 @@ class TableVectors(KeyedVectors):
 
     def total(self) -> np.ndarray:
         return np.array(self._frame.agg(vector_sum(self.width)).first().vector)
+
+    def argmax(self) -> np.ndarray:
+        elements = self._frame.select("id", F.posexplode("vector").alias("position", "value"))
+        best = elements.groupBy("position").agg(F.min_by("id", F.struct(-F.col("value"), "id")))
+        return np.array([winner for _, winner in sorted(best.collect())])
+
+    def take(self, ids: np.ndarray) -> np.ndarray:
+        found = dict(self._frame.where(F.col("id").isin(ids.tolist())).collect())
+        return np.array([found[wanted] for wanted in ids.tolist()])

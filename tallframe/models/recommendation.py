@@ -24,6 +24,7 @@ from tallframe.linalg.arrays import as_matrix, list_lengths
 from tallframe.models.factorization import FactorModel
 from tallframe.operators.joins import lookup_join
 from tallframe.operators.ordering import with_row_index
+from tallframe.operators.rows import expand_range
 from tallframe.storage import materialize
 
 # Scores exist only in slices of this many users by this many items.
@@ -97,12 +98,9 @@ class _Catalogue:
         least_norm = F.try_divide("last_place", _SLACK * F.sqrt(dot("vector", "vector")))
         later = self.top_norms[:0:-1]
         last_shard = len(later) - count_below(constant_array(later), least_norm, len(later))
-        return (
-            users.join(finalists.groupBy("user_id").agg(last_place), "user_id", "left")
-            .withColumn("last", last_shard)
-            .withColumn("shard", F.explode(F.when(F.col("last") > 0, F.sequence(F.lit(1), "last"))))
-            .select("user_id", "vector", "shard")
-        )
+        bounded = users.join(finalists.groupBy("user_id").agg(last_place), "user_id", "left")
+        reaching = bounded.select("user_id", "vector", last_shard.alias("last_shard"))
+        return expand_range(reaching, F.lit(1), "last_shard", "shard").drop("last_shard")
 
     def search(self, visits: DataFrame, visitors: dict[int, int], count: int) -> DataFrame:
         """The best items of each visit; ``visitors`` says how many users come to each shard."""

@@ -35,25 +35,23 @@ class _Expectation(NamedTuple):
     term_prior: float
     smoothed_topic_totals: np.ndarray
 
-    def _settle(self, block: Block, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Unnormalized mixtures, and each entry's count divided over the topics."""
+    def _shares(self, block: Block, counts: np.ndarray) -> np.ndarray:
+        """Each entry's count, divided over the topics."""
         topics = ((counts + self.term_prior) / self.smoothed_topic_totals).T
         likelihoods = topics.take(block.places, axis=1)
-        mixtures = np.ones((len(topics), len(block.row_ids)))
+        shares = likelihoods * (block.values / likelihoods.sum(axis=0))
         for _ in range(_MIXTURE_UPDATES):
-            shares = block.per_entry(mixtures)
+            shares = block.per_entry(block.sum_rows(shares) + self.mixture_prior)
             shares *= likelihoods
             shares *= block.values / shares.sum(axis=0)
-            mixtures = block.sum_rows(shares) + self.mixture_prior
-        return mixtures, shares
+        return shares
 
     def term_counts(self, block: Block, counts: np.ndarray) -> np.ndarray:
-        _, shares = self._settle(block, counts)
-        return np.column_stack([block.sum_columns(topic) for topic in shares])
+        return np.column_stack([block.sum_columns(topic) for topic in self._shares(block, counts)])
 
     def mixtures(self, block: Block, counts: np.ndarray) -> np.ndarray:
-        mixtures, _ = self._settle(block, counts)
-        return (mixtures / mixtures.sum(axis=0)).T
+        tokens = block.sum_rows(self._shares(block, counts))
+        return (tokens / tokens.sum(axis=0)).T
 
 
 def numbered_documents(rows: DataFrame, key: str = "line_id") -> DataFrame:
@@ -76,7 +74,7 @@ class TopicModel(Model):
     topic_concentration: float
 
     def transform(self, rows: DataFrame, key: str = "line_id") -> DataFrame:
-        """Rows ``(key, topic, weight)``: the mixture of every document that has a token."""
+        """Rows ``(key, topic, weight)``: the topics' shares of each non-empty document."""
         mixtures = _document_blocks(rows, key).map_rows(self.counts, self._expectation().mixtures)
         return mixtures.select("id", F.posexplode("vector")).toDF(key, "topic", "weight")
 
@@ -97,7 +95,7 @@ class TopicModel(Model):
             F.aggregate("vector", F.lit(0.0), lambda a, b: a + b).alias("term_total"),
             F.posexplode("vector").alias("topic", "expected_count"),
         ).withColumn("probability", F.try_divide("expected_count", topic_total))
-        ranked = with_row_index(terms, [-F.col("probability"), "term"], "term_rank", ["topic"])
+        ranked = with_row_index(terms, [-F.col("expected_count"), "term"], "term_rank", ["topic"])
         rank = (F.col("term_rank") + 1).cast("int").alias("term_rank")
         return ranked.select("topic", "term", "term_total", "expected_count", "probability", rank)
 

@@ -1,4 +1,4 @@
-"""Classification trees on sparse points, grown with one aggregation per level.
+"""Classification trees on sparse points, grown from one distributed histogram per level.
 
 Spark's own tree expands every row to the full feature width. Here only stored entries are
 counted, and the zeros follow from each node's totals, so the cost depends on the entries alone.
@@ -7,121 +7,27 @@ counted, and the zeros follow from each node's totals, so the cost depends on th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any, Self
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallframe.errors import NotEnoughData
-from tallframe.functions.scalars import constant_array, count_below
-from tallframe.models.base import Model
-from tallframe.operators.joins import lookup_join
-from tallframe.sources.local import local_table
+from tallframe.functions.scalars import constant_array
+from tallframe.limits import Limits
+from tallframe.linalg.blocks import Block, RowBlocks, matrix_rows
+from tallframe.linalg.keyed import KeyedVectors
+from tallframe.models.tree_model import ROOT, Node, Router, TreeModel
 from tallframe.storage import materialize
 
-ROOT = 1
-# Bounds the tree, which travels inside the query plan, to 2**17 nodes.
+# Bounds the tree, which is sent to every task, to 2**17 nodes.
 MAX_DEPTH = 16
 
 _QUANTILE_ACCURACY = 1000
-_STEP_TYPE = "struct<feature: int, threshold: double, categories: array<double>, left: int>"
-
-
-@dataclass(frozen=True)
-class Node:
-    """The training ``counts`` per class that reach a node, and its split unless it is a leaf.
-
-    A point goes left if its value of ``feature`` (from 0) is at most ``threshold`` or, for a
-    categorical feature, among ``categories``.
-    """
-
-    counts: list[int]
-    feature: int | None = None
-    threshold: float | None = None
-    categories: list[float] | None = None
-
-    @property
-    def prediction(self) -> int:
-        """The majority class; a tie goes to the lowest."""
-        return self.counts.index(max(self.counts))
-
-    @property
-    def is_pure(self) -> bool:
-        """Whether all of the node's points have one class."""
-        return max(self.counts) == sum(self.counts)
-
-
-@dataclass(frozen=True)
-class TreeModel(Model):
-    """Nodes by id: the root is 1, and the children of node *k* are 2k (left) and 2k + 1."""
-
-    nodes: dict[int, Node]
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``leaf_id`` and ``prediction`` to rows with ``indices`` and ``entries``."""
-        outcomes = {
-            number: {"leaf_id": number, "prediction": node.prediction}
-            for number, node in self.nodes.items()
-        }
-        outcome = self.at_leaf(outcomes, "struct<leaf_id: int, prediction: int>")
-        return rows.withColumn("_outcome", outcome).select(*rows.columns, "_outcome.*")
-
-    def at_leaf(self, by_node: Mapping[int, Any], data_type: str) -> Column:
-        """The entry of ``by_node``, or null, for the leaf that a point reaches."""
-        places = {number: place for place, number in enumerate(sorted(self.nodes))}
-        splits = [asdict(self.nodes[n]) | {"left": places.get(2 * n)} for n in places]
-        steps = constant_array(splits, _STEP_TYPE)
-
-        def descend(place: Column, _: Column) -> Column:
-            step = steps[place]
-            stored_at = F.array_position("indices", step.feature).cast("int") - 1
-            value = F.coalesce(F.get("entries", stored_at), F.lit(0.0))
-            is_left = F.coalesce(value <= step.threshold, F.array_contains(step.categories, value))
-            return F.coalesce(step.left + (~is_left).cast("int"), place)
-
-        levels = F.array_repeat(F.lit(0), max(self.nodes).bit_length() - 1)
-        results = constant_array([by_node.get(number) for number in places], data_type)
-        return results[F.aggregate(levels, F.lit(0), descend)]
-
-    def node_table(self, spark: SparkSession) -> DataFrame:
-        """One row per node, with features counted from 1 as in the input files."""
-        rows = [
-            (number, _written(n.feature), n.threshold, n.categories, n.counts, n.prediction)
-            for number, n in sorted(self.nodes.items())
-        ]
-        schema = (
-            "node_id int, feature_index int, threshold double, categories array<double>, "
-            "class_counts array<long>, prediction int"
-        )
-        return local_table(spark, rows, schema)
-
-    def rules(self) -> str:
-        """The tree as nested if/else text."""
-        return "".join(self._rule_lines(ROOT, ""))
-
-    def _rule_lines(self, number: int, indent: str) -> Iterator[str]:
-        node = self.nodes[number]
-        if node.feature is None:
-            yield f"{indent}predict {node.prediction} (training lines per class: {node.counts})\n"
-            return
-        test = f"<= {node.threshold!r}" if node.categories is None else f"in {node.categories}"
-        yield f"{indent}if feature {_written(node.feature)} {test}:\n"
-        yield from self._rule_lines(2 * number, indent + "  ")
-        yield f"{indent}else:\n"
-        yield from self._rule_lines(2 * number + 1, indent + "  ")
-
-    def _describe(self) -> dict[str, Any]:
-        return {"nodes": {str(number): asdict(node) for number, node in sorted(self.nodes.items())}}
-
-    @classmethod
-    def _restore(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> Self:
-        return cls({int(number): Node(**node) for number, node in description["nodes"].items()})
-
-
-def _written(feature: int | None) -> int | None:
-    return None if feature is None else feature + 1
 
 
 @dataclass(frozen=True)
@@ -129,8 +35,8 @@ class DecisionTree:
     """Greedy Gini splits for points with ``indices``, ``entries`` and a ``label``.
 
     Attributes:
-        classes: Labels are the whole numbers below this.
         bins: The most bins per feature. Edges are quantiles, and 0 has a bin of its own.
+        classes: Labels are the whole numbers below this.
         categorical: The arity of each categorical feature (from 0), whose values are the whole
             numbers below it. Categories are lined up by their share of class 0 and cut once,
             which finds the best subset for two classes.
@@ -148,123 +54,125 @@ class DecisionTree:
             raise ValueError("bins must be at least 4, and at least every categorical arity")
 
     def fit(self, points: DataFrame, key: str = "line_id") -> TreeModel:
-        """Grow the tree. ``key`` identifies a point."""
-        binned = materialize(self._binned(points, key))
-        total, counts = binned.agg(F.count("*"), self._class_counts()).first()
+        """Grow the tree. As many leaves share a pass as their histograms have room."""
+        nodes = {ROOT: Node(self._class_totals(points))}
+        binning = self._binning(points)
+        room = Limits.of(points.sparkSession).broadcast_values
+        leaves_per_pass = max(1, room // max(1, binning.count * self.bins * self.classes))
+        with RowBlocks(matrix_rows(points, key, F.col("label").cast("int"))) as blocks:
+            for level in range(self.depth if binning.count else 0):
+                mixed = sorted(n for n, node in nodes.items() if n >= 2**level and not node.is_pure)
+                for start in range(0, len(mixed), leaves_per_pass):
+                    leaves = mixed[start : start + leaves_per_pass]
+                    nodes |= self._split_leaves(blocks, binning, TreeModel(nodes), leaves)
+        return TreeModel(nodes)
+
+    def _class_totals(self, points: DataFrame) -> list[int]:
+        per_class = (F.count_if(F.col("label") == label) for label in range(self.classes))
+        total, *counts = points.agg(F.count("*"), *per_class).first()
         if total == 0:
             raise NotEnoughData("there are no points to fit")
         if total != sum(counts):
-            raise ValueError(f"labels must be whole numbers from 0 to {self.classes - 1}")
-
-        nodes, level = {ROOT: Node(counts)}, [ROOT]
-        for _ in range(self.depth):
-            mixed, level = [number for number in level if not nodes[number].is_pure], []
-            for split in self._best_splits(binned, TreeModel(nodes), mixed):
-                number = mixed[split.node]
-                nodes[number] = self._with_split(nodes[number], split)
-                right = [both - left for both, left in zip(nodes[number].counts, split.left)]
-                nodes[2 * number], nodes[2 * number + 1] = Node(split.left), Node(right)
-                level += [2 * number, 2 * number + 1]
-        return TreeModel(nodes)
+            raise ValueError(f"labels must be whole numbers below {self.classes}")
+        return counts
 
-    def _with_split(self, node: Node, split: Row) -> Node:
-        if split.feature in self.categorical:
-            return replace(node, feature=split.feature, categories=sorted(split.left_values))
-        return replace(node, feature=split.feature, threshold=max(split.left_values))
-
-    def _class_counts(self) -> Column:
-        return F.array(*(F.count_if(F.col("label") == label) for label in range(self.classes)))
-
-    def _arity(self) -> Column:
-        """The arity of ``feature``, or null if it is continuous."""
-        features = constant_array(list(self.categorical), "int")
-        arities = constant_array(list(self.categorical.values()), "int")
-        return F.try_element_at(F.map_from_arrays(features, arities), "feature")
-
-    def _binned(self, points: DataFrame, key: str) -> DataFrame:
-        """The points with every non-zero entry raised to the upper edge of its bin."""
-        entries = points.select("*", F.posexplode_outer("indices").alias("place", "feature"))
-        entries = entries.select(key, "label", "feature", F.get("entries", "place").alias("value"))
-        value = F.col("value")
+    def _binning(self, points: DataFrame) -> KeyedVectors:
+        """Per feature, 1 if it is categorical or else 0, and then its bins' upper edges."""
+        entries = points.select("entries", F.posexplode("indices").alias("place", "feature"))
+        value = F.nullif(F.get("entries", "place"), F.lit(0.0))
+        arity = self._arity(F.col("feature"))
+        is_allowed = arity.isNull() | ((value % 1 == 0) & value.between(0, arity - 1))
+        failure = F.format_string("feature %d has a value that is no category", "feature")
 
         # Three edges are fixed: the largest negative value, 0 and infinity.
-        shares = [step / (self.bins - 2) for step in range(1, self.bins - 2)]
-        quantiles = F.percentile_approx(value, constant_array(shares), _QUANTILE_ACCURACY)
-        fixed = F.array(F.max(F.when(value < 0, value)), F.lit(0.0), F.lit(math.inf))
-        edges = F.sort_array(F.array_compact(F.array_union(quantiles, fixed))).alias("edges")
-        edge_table = materialize(entries.where(value != 0).groupBy("feature").agg(edges))
-
-        edge = F.col("edges")[count_below(F.col("edges"), value, self.bins - 1)]
-        arity = self._arity()
-        failure = F.format_string("%s is no category of feature %d", value, "feature")
-        binned = (
-            F.when(arity.isNull(), edge)
-            .when((value % 1 == 0) & value.between(0, arity - 1), value)
-            .otherwise(F.raise_error(failure))
+        shares = constant_array([step / (self.bins - 2) for step in range(1, self.bins - 2)])
+        quantiles = F.coalesce(F.percentile_approx(value, shares, _QUANTILE_ACCURACY), F.array())
+        fixed = F.array(F.max(F.when(value < 0, value)), F.lit(0.0))
+        edges = (
+            F.when(~F.every(is_allowed), F.raise_error(failure))
+            .when(arity.isNotNull(), F.sequence(F.lit(0), arity - 1))
+            .otherwise(F.sort_array(F.array_compact(F.array_union(quantiles, fixed))))
         )
-        stored = F.collect_list(F.when(value != 0, F.struct("feature", binned.alias("value"))))
-        return (
-            lookup_join(entries, edge_table, ["feature"], "left", self.bins * edge_table.count())
-            .groupBy(key, "label")
-            .agg(stored.alias("stored"))
-            .select("label", "stored.feature", "stored.value")
-            .toDF("label", "indices", "entries")
-        )
-
-    def _histograms(self, binned: DataFrame, tree: TreeModel, leaves: list[int]) -> DataFrame:
-        """Class ``counts`` per ``node`` (a place in ``leaves``), ``feature`` and bin ``value``."""
-        node = tree.at_leaf({number: place for place, number in enumerate(leaves)}, "int")
-        to_count = F.when(F.isnotnull("node"), F.col("indices"))
-        stored = (
-            binned.withColumn("node", node)
-            .select("*", F.posexplode(to_count).alias("place", "feature"))
-            .groupBy("node", "feature", F.get("entries", "place").alias("value"))
-            .agg(self._class_counts().alias("counts"))
-            .groupBy("node", "feature")
-            .agg(F.collect_list(F.struct("value", "counts")).alias("bins"))
-        )
-        totals = constant_array([tree.nodes[number].counts for number in leaves], "array<long>")
-        zeros = F.aggregate(
-            "bins.counts", "totals", lambda rest, part: F.zip_with(rest, part, lambda a, b: a - b)
-        )
-        zero_bin = F.array(F.struct(F.lit(0.0).alias("value"), zeros.alias("counts")))
-        return stored.withColumn("totals", totals[F.col("node")]).select(
-            "node", "feature", "totals", F.inline(F.concat("bins", zero_bin))
-        )
-
-    def _best_splits(self, binned: DataFrame, tree: TreeModel, leaves: list[int]) -> list[Row]:
-        """For each of ``leaves`` whose impurity can be lowered, the split that lowers it most."""
-        if not leaves:
-            return []
+        kind = F.array(arity.isNotNull().cast("double"))
+        vector = F.concat(kind, edges, F.array_repeat(F.lit(math.inf), self.bins))
+        table = entries.groupBy("feature").agg(F.slice(vector, 1, self.bins + 1).alias("vector"))
+        table = materialize(table.select(F.col("feature").cast("long").alias("id"), "vector"))
+        return KeyedVectors.hold(table, table.count(), self.bins + 1, stored=True)
 
-        def per_class(name: str) -> list[Column]:
-            return [F.col(name)[label] for label in range(self.classes)]
-
-        counts, left = per_class("counts"), per_class("left")
-        right = [total - part for total, part in zip(per_class("totals"), left)]
-        size, left_size, right_size = (sum(parts[1:], parts[0]) for parts in (counts, left, right))
-
-        line_up = F.when(self._arity().isNotNull(), F.try_divide(counts[0], size))
-        up_to_bin = Window.partitionBy("node", "feature").orderBy(line_up, "value")
-        # The fall in weighted Gini impurity, times the square of the node's size. In this form it
-        # is exactly 0 when both sides have the same class shares.
-        gain = left_size.cast("double") * right_size * sum(
-            (F.try_divide(a, left_size) - F.try_divide(b, right_size)) ** 2
-            for a, b in zip(left, right)
-        )
-        split = F.struct("feature", "left_values", "left")
-        preference = F.struct(gain, -F.col("feature"), -F.col("value"))
-        return (
-            self._histograms(binned, tree, leaves)
-            .where(size > 0)
-            .select(
-                "*",
-                F.array(*(F.sum(count).over(up_to_bin) for count in counts)).alias("left"),
-                F.collect_list("value").over(up_to_bin).alias("left_values"),
-            )
-            .where(gain > 0)
-            .groupBy("node")
-            .agg(F.max_by(split, preference).alias("split"))
-            .select("node", "split.*")
-            .collect()
-        )
+    def _arity(self, feature: Column) -> Column:
+        features = constant_array(list(self.categorical), "int")
+        arities = constant_array(list(self.categorical.values()), "int")
+        return F.try_element_at(F.map_from_arrays(features, arities), feature)
+
+    def _split_leaves(
+        self, blocks: RowBlocks, binning: KeyedVectors, tree: TreeModel, leaves: list[int]
+    ) -> dict[int, Node]:
+        """Those of ``leaves`` whose impurity can be lowered, with their splits and children."""
+        count = partial(_histograms, tree.router(), np.array(leaves), self.classes)
+        width = len(leaves) * self.bins * self.classes
+        features = binning.beside(blocks.sum_columns(binning, count, width))
+        cuts_of = partial(_cuts, np.array([tree.nodes[leaf].counts for leaf in leaves]), self.bins)
+        winners = features.map(lambda rows: cuts_of(rows).gains.max(axis=2)).argmax()
+
+        grown = {}
+        for place, (leaf, row) in enumerate(zip(leaves, features.take(winners))):
+            gains, edges, left = (values[0, place] for values in cuts_of(row[None]))
+            if gains.max() == 0:
+                continue
+            best, node = gains.argmax(), replace(tree.nodes[leaf], feature=int(winners[place]))
+            if node.feature in self.categorical:
+                listed = edges[: best + 1]
+                grown[leaf] = replace(node, categories=sorted(listed[listed < math.inf].tolist()))
+            else:
+                grown[leaf] = replace(node, threshold=float(edges[best]))
+            grown[2 * leaf] = Node(left[best].astype(int).tolist())
+            grown[2 * leaf + 1] = Node((node.counts - left[best]).astype(int).tolist())
+        return grown
+
+
+def _histograms(
+    router: Router, leaves: np.ndarray, classes: int, block: Block, binning: np.ndarray
+) -> np.ndarray:
+    """Per feature, its stored entries counted by leaf, bin and class."""
+    edges, bins = binning[:, 1:].ravel(), binning.shape[1] - 1
+    # A binary search of every entry among its own feature's edges, all entries at once.
+    first_edge, found = block.places * bins, np.zeros(len(block.places), np.intp)
+    for power in reversed(range((bins - 1).bit_length())):
+        probe = np.minimum(found + 2**power, bins) - 1
+        found += 2**power * (edges[first_edge + probe] < block.values)
+
+    reached = router.leaves(block.lengths, block.column_ids[block.places], block.values)
+    width = len(leaves) * bins * classes
+    by_point = np.searchsorted(leaves, reached) * bins * classes + block.labels
+    cells = block.places * width + found * classes + block.per_entry(by_point)
+    counted = cells[block.per_entry(np.isin(reached, leaves))]
+    return np.bincount(counted, minlength=len(binning) * width).reshape(-1, width).astype(float)
+
+
+class _Cuts(NamedTuple):
+    """By feature, leaf and lined-up bin: the gain of a cut after it, its edge, what goes left."""
+
+    gains: np.ndarray
+    edges: np.ndarray
+    left: np.ndarray
+
+
+def _cuts(totals: np.ndarray, bins: int, features: np.ndarray) -> _Cuts:
+    """All cuts of ``features``, given as their binning followed by their histograms."""
+    is_categorical, edges = features[:, None, :1], features[:, None, 1 : bins + 1]
+    stored = features[:, bins + 1 :].reshape(-1, len(totals), bins, totals.shape[1])
+    absent = totals[:, None] - stored.sum(axis=2, keepdims=True)
+    counts = stored + (edges == 0)[..., None] * absent
+
+    line_up = np.argsort(is_categorical * _class_shares(counts)[..., 0], kind="stable")
+    left = np.take_along_axis(counts, line_up[..., None], axis=2).cumsum(axis=2)
+    right = totals[:, None] - left
+    # The fall in weighted Gini impurity, times the square of the leaf's size. In this form it is
+    # exactly 0 if a side is empty or both have the same class shares.
+    gaps = ((_class_shares(left) - _class_shares(right)) ** 2).sum(axis=3)
+    gains = left.sum(axis=3) * right.sum(axis=3) * gaps
+    return _Cuts(gains, np.take_along_axis(edges, line_up, axis=2), left)
+
+
+def _class_shares(counts: np.ndarray) -> np.ndarray:
+    return counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)

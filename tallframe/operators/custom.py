@@ -185,7 +185,7 @@ def _ranges_with_lead_in(ordering: Ordering, order: Sequence[str], lookback: int
         # No range is empty, so the rows before a range lie in the ``lookback`` ranges before it.
         last_served = F.least(F.col(RANGE) + lookback, F.lit(ordering.range_count - 1))
         lead_in = (
-            rows.where(ordering.continues_in_next_range())
+            ordering.rows_before_borders()
             .withColumn("_from_end", F.row_number().over(latest_first))
             .where(F.col("_from_end") <= lookback)
             .withColumn(RANGE, F.explode(F.sequence(F.col(RANGE) + 1, last_served)))

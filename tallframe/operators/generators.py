@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallframe.functions import draws, vectors
-from tallframe.functions.scalars import ColumnOrName, as_column
 from tallframe.limits import Limits
 
 
@@ -21,12 +20,6 @@ def id_range(spark: SparkSession, count: int, name: str = "row_id") -> DataFrame
     return spark.range(0, count, numPartitions=Limits.of(spark).tasks_for(count)).toDF(name)
 
 
-def expand_range(frame: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str) -> DataFrame:
-    """One row per integer from ``first`` up to and including ``last``; none if ``last`` is less."""
-    rises = as_column(first) <= as_column(last)
-    return frame.where(rises).withColumn(name, F.explode(F.sequence(first, last)))
-
-
 def _vector(width: int, coordinate: Callable[[Column], Column]) -> Column:
     if width < 1:
         raise ValueError(f"width must be positive, not {width}")

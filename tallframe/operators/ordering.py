@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from tallframe.functions.scalars import ColumnOrName, as_column, constant_array, count_below
 from tallframe.limits import Limits
+from tallframe.operators.rows import where_computed
 
 RANGE = "_range"
 
@@ -71,6 +72,7 @@ class Ordering:
         self._border_texts = self._sample_borders()
         self.range_count = len(self._border_texts) + 1
         self._borders = _struct_array(self._border_texts, self._type_of(self._key))
+        self._range = count_below(self._borders, self._key, len(self._border_texts))
 
     def _type_of(self, column: Column) -> DataType:
         return self._frame.select(column).schema[0].dataType
@@ -94,8 +96,7 @@ class Ordering:
 
     def with_range(self, frame: DataFrame | None = None) -> DataFrame:
         """Add the number of each row's range as column ``RANGE``."""
-        number = count_below(self._borders, self._key, self.range_count - 1)
-        return (self._frame if frame is None else frame).withColumn(RANGE, number)
+        return (self._frame if frame is None else frame).withColumn(RANGE, self._range)
 
     def arrange(self, frame: DataFrame | None = None) -> DataFrame:
         """Shuffle range *n* into partition *n*. ``frame`` may add columns to the same rows."""
@@ -143,17 +144,17 @@ class Ordering:
         carried = F.coalesce(self._carried(constant_array(carries, "long")), F.lit(0))
         first_tie, last_tie = F.rank().over(self._window()), F.count("*").over(self._window())
         ranged = self.with_range()
-        borders = ranged.where(on_border)
-        between = ranged.where(~on_border).repartitionById(self.range_count, RANGE)
+        borders = where_computed(ranged, on_border)
+        between = where_computed(ranged, ~on_border).repartitionById(self.range_count, RANGE)
         return (
             between.withColumn(name, carried + (first_tie + last_tie) / 2)
             .unionByName(borders.withColumn(name, F.get(constant_array(border_ranks), RANGE)))
             .drop(RANGE)
         )
 
-    def continues_in_next_range(self) -> Column:
-        """Whether the row's group is the one that holds its range's upper border."""
-        return self._in_group_of_border(F.col(RANGE))
+    def rows_before_borders(self) -> DataFrame:
+        """With their ``RANGE``, the rows of the one group that may go on in the next range."""
+        return where_computed(self.with_range(), self._in_group_of_border(F.col(RANGE)))
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(RANGE, *self._group).orderBy(*self._order)
@@ -164,12 +165,9 @@ class Ordering:
         return reduce(operator.and_, matches, border.isNotNull())
 
     def _tails(self, *aggregates: Column) -> list[Row]:
-        """Aggregate, per range, the one group that may go on in the next range."""
         if self.range_count == 1:
             return []
-        crossing = F.when(self.continues_in_next_range(), F.col(RANGE)).alias(RANGE)
-        tails = self.with_range().groupBy(crossing).agg(*aggregates).collect()
-        return [tail for tail in tails if tail[RANGE] is not None]
+        return self.rows_before_borders().groupBy(RANGE).agg(*aggregates).collect()
 
     def _carries(self, tails: dict[int, Any], combine: Callable[[Any, Any], Any]) -> list:
         """What each range inherits from all earlier ranges, or None."""

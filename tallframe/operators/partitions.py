@@ -19,15 +19,18 @@ State = TypeVar("State")
 Batches = Iterator[pa.RecordBatch]
 
 _STATE_SCHEMA = StructType([StructField("state", BinaryType())])
+_MAX_TASKS_PER_SPLIT = 32
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Hash a scan that is too small to occupy every core over all of them.
+    """Hash a scan over more tasks if it has too few row groups to occupy every core.
 
     Large scans are returned as they are, so this never shuffles more than one split per core.
     """
-    cores = Limits.of(scan.sparkSession).cores
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
+    cores, splits = Limits.of(scan.sparkSession).cores, scan.rdd.getNumPartitions()
+    if not 0 < splits <= cores:
+        return scan
+    return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT), key)
 
 
 @contextmanager

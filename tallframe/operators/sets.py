@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallframe.limits import Limits
+from tallframe.operators.rows import repeat_rows
 
 
 def _copies_per_side(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -33,16 +33,3 @@ def subtract(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     absent = _copies_per_side(left, right).where("_right = 0")
     return repeat_rows(absent, "_left").select(*left.columns)
-
-
-def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its positive ``copies`` says; large counts go to several tasks."""
-    limits = Limits.of(frame.sparkSession)
-    starts = F.sequence(F.lit(1), F.col(copies), F.lit(limits.task_rows))
-    run = F.sequence("_start", F.least(F.col("_start") + limits.task_rows - 1, F.col(copies)))
-    return (
-        frame.withColumn("_start", F.explode(starts))
-        .repartition(limits.busy_partitions, *frame.columns, "_start")
-        .withColumn("_copy", F.explode(run))
-        .drop("_start", "_copy")
-    )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallframe.functions.scalars import finite_or_null, is_finite, utc_date
 from tallframe.operators import aggregates, sampling, sets
-from tallframe.operators.generators import expand_range
 from tallframe.operators.joins import many_to_many_join
+from tallframe.operators.rows import expand_range
 from tallframe.sources.tables import read_table, stored_position
 
 _PAIR = ["user_id", "item_id"]

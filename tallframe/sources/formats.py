@@ -16,21 +16,19 @@ from pyspark.sql import functions as F
 from tallframe.functions.scalars import is_finite, unsigned_zero
 from tallframe.functions.text import pieces, trimmed
 from tallframe.functions.vectors import is_finite_vector
+from tallframe.operators.rows import where_computed
 
 OK = "ok"
 BLANK = "blank"
 MALFORMED = "malformed"
+# Well formed, but of no use to the job, such as a third label in a problem of two classes.
+REJECTED = "rejected"
 
 # ASCII numbers. Possessive quantifiers keep matching linear and off the stack on very long lines.
 _INTEGER = r"[+-]?+[0-9]++"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
-def _keep(parsed: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
-    """Filter by a generator. A ``where`` would be pushed below the parsing and repeat it."""
-    return parsed.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
-
-
 class LineFormat(ABC):
     """A layout of text lines. Subclasses give its pattern, its fields and their valid values."""
 
@@ -40,7 +38,7 @@ class LineFormat(ABC):
         fields = self._fields(F.col("_matched"))
         status = (
             F.when(text.isNull() | self._is_blank(text), BLANK)
-            .when(F.isnotnull("_matched") & self._is_valid(), OK)
+            .when(F.isnotnull("_matched") & self._is_valid(), self._status_if_valid())
             .otherwise(MALFORMED)
         )
         return (
@@ -57,11 +55,12 @@ class LineFormat(ABC):
 
     def usable(self, lines: DataFrame) -> DataFrame:
         """``line_id`` and the typed columns of the lines that are ``OK``."""
-        return _keep(self.parse(lines), F.col("status") == OK, ["line_id", *self.field_names])
+        kept = where_computed(self.parse(lines), F.col("status") == OK)
+        return kept.select("line_id", *self.field_names)
 
     def unusable(self, lines: DataFrame) -> DataFrame:
         """The other lines, unchanged, with their ``status``."""
-        return _keep(self.parse(lines), F.col("status") != OK, [*lines.columns, "status"])
+        return where_computed(self.parse(lines), F.col("status") != OK).drop(*self.field_names)
 
     def adapted_to(self, lines: DataFrame) -> LineFormat:
         """This format with any setting that was left open taken from ``lines``."""
@@ -78,6 +77,9 @@ class LineFormat(ABC):
     def _is_blank(self, text: Column) -> Column:
         return text == ""
 
+    def _status_if_valid(self) -> Column:
+        return F.lit(OK)
+
     @abstractmethod
     def _pattern(self) -> str:
         """A Java regular expression for the whole tidied line."""
@@ -146,7 +148,7 @@ class SparsePoints(LineFormat):
     begin with ``#``, are blank.
 
     Attributes:
-        labels: The only labels that are allowed, or None to allow any number.
+        labels: The labels that are not ``REJECTED``, or None to accept any number.
     """
 
     labels: tuple[float, ...] | None = None
@@ -169,8 +171,12 @@ class SparsePoints(LineFormat):
         # An index beyond 32 bits is null, which makes array_contains null too.
         fits = ~F.array_contains("indices", -1)
         ascends = F.col("indices") == F.sort_array(F.array_distinct("indices"))
-        valid = is_finite("label") & fits & ascends & is_finite_vector("entries")
-        return valid if self.labels is None else valid & unsigned_zero("label").isin(*self.labels)
+        return is_finite("label") & fits & ascends & is_finite_vector("entries")
+
+    def _status_if_valid(self) -> Column:
+        if self.labels is None:
+            return F.lit(OK)
+        return F.when(unsigned_zero("label").isin(*self.labels), OK).otherwise(REJECTED)
 
 
 def sparse_width() -> Column:

@@ -46,8 +46,8 @@ def ingest(
 ) -> ParsedLines:
     """Parse text files, or a table of lines, into the new Parquet folder ``output_path``.
 
-    One pass writes the typed table, ``status=ok``, and the quarantine, ``status=malformed`` and
-    ``status=blank``. Later passes read typed columns and never parse again.
+    One pass writes the typed table, ``status=ok``, and the quarantine, which is one folder for
+    each other status. Later passes read typed columns and never parse again.
 
     Raises:
         MalformedInput: If ``strict`` and a line is malformed. The quarantine lists them all.

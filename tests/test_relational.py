@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallframe.operators import aggregates, generators, joins, sampling, sets
+from tallframe.operators.rows import expand_range
 from tallframe.operators.skew import UNSHARDED, HotKeys
 from tests.support import assert_rows, columns_of, frame, largest_partition, plan_of, settings
 
@@ -118,7 +119,7 @@ def test_splits_follow_their_weights(spark):
 
 def test_ranges_never_count_down(spark):
     starts = frame(spark, zip([12, 14, 16, 18, 22, None]), "start int")
-    assert generators.expand_range(starts, "start", F.lit(20), "n").count() == 24
+    assert expand_range(starts, "start", F.lit(20), "n").count() == 24
 
 
 def test_generators_follow_their_parameters(spark):

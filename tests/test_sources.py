@@ -59,7 +59,7 @@ def test_line_ids_are_the_same_under_any_split(spark, tmp_path, either_plan, spl
         (formats.SparsePoints(), "# 1 1:1", ("blank", None, None, None)),
         (formats.SparsePoints(), "1 1:1 2147483648:1", ("malformed", None, None, None)),
         (formats.SparsePoints(labels=(0, 1)), "-0", ("ok", 0, [], [])),
-        (formats.SparsePoints(labels=(0, 1)), "2 1:1", ("malformed", None, None, None)),
+        (formats.SparsePoints(labels=(0, 1)), "2 1:1", ("rejected", None, None, None)),
         (formats.Ratings(), "0" * 30 + "5000000000,-2,3.5,,", ("ok", 5_000_000_000, -2, 3.5)),
         (formats.Ratings(), "1,2,3 ,", ("malformed", None, None, None)),
         (formats.WeightedPoints(), ",,", ("blank", None, None, None)),
