@@ -8,12 +8,11 @@ block, so even a column that occurs in every row is never a hot key.
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import cached_property, reduce
 from itertools import starmap
 from operator import itemgetter
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +20,8 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallframe.functions.scalars import ColumnOrName
 from tallframe.limits import Limits
-from tallframe.linalg.arrays import as_matrix, list_lengths, list_values, sum_runs
+from tallframe.linalg.arrays import as_matrix
 from tallframe.linalg.keyed import (
     VECTOR_SCHEMA,
     KeyedVectors,
@@ -34,131 +32,31 @@ from tallframe.linalg.keyed import (
     vector_batch,
     vector_sum,
 )
+from tallframe.linalg.packing import Block, pack, unpack
 from tallframe.operators.partitions import Batches
 from tallframe.storage import materialize
 
 Cacheable = TypeVar("Cacheable", DataFrame, RDD)
 
-_PACKED_FIELDS = {
-    "whole_ids": "array<long>",
-    "part_ids": "array<long>",
-    "column_ids": "array<long>",
-    "entries": "long",
-    "arrays": "binary",
-}
-# This many packed entries take a task about as long as one table row.
-_ENTRIES_PER_ROW = 8
-
-
-class Block(NamedTuple):
-    """Some rows of a sparse matrix; the entries of one row are adjacent.
-
-    Attributes:
-        row_ids: One id per row.
-        lengths: The number of entries per row.
-        labels: One label per row, if the rows have labels.
-        is_part: Per row, whether it is only one part of a row that was too long for a task.
-        column_ids: The distinct columns of the block, ascending.
-        places: Per entry, the place of its column in ``column_ids``.
-        values: Per entry, its value.
-    """
-
-    row_ids: np.ndarray
-    lengths: np.ndarray
-    labels: np.ndarray | None
-    is_part: np.ndarray
-    column_ids: np.ndarray
-    places: np.ndarray
-    values: np.ndarray
-
-    def per_entry(self, row_values: np.ndarray) -> np.ndarray:
-        """Each row's value once for each of its entries (along the last axis)."""
-        return np.repeat(row_values, self.lengths, axis=-1)
-
-    def sum_rows(self, entry_values: np.ndarray) -> np.ndarray:
-        """Add up values that are given per entry (along the last axis) for each row."""
-        return sum_runs(entry_values, self.lengths)
-
-    def sum_columns(self, entry_values: np.ndarray) -> np.ndarray:
-        """Add up values that are given per entry for each column."""
-        return np.bincount(self.places, entry_values, len(self.column_ids)).astype(float)
-
-
 # Takes a block and the vectors of its columns, and returns one vector per row or per column.
 Kernel = Callable[[Block, np.ndarray], np.ndarray]
 # The same, but returning any number of pairs of ids and their vectors.
 _Emitter = Callable[[Block, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]
 
-
-def block_entries(limits: Limits) -> int:
-    """The size of a block. Kernels hold several numbers per entry, hence part of a task."""
-    return max(1, limits.task_rows // 8)
-
-
-def _chunks(batches: Batches, size: int) -> Iterator[pa.Table]:
-    """Regroup whole rows into tables of about ``size`` entries."""
-    pending, room = [], size
-    for batch in batches:
-        while batch.num_rows:
-            used = np.cumsum(list_lengths(batch["columns"]) + 1)
-            taken = min(int(np.searchsorted(used, room)) + 1, batch.num_rows)
-            pending.append(batch.slice(0, taken))
-            batch, room = batch.slice(taken), room - used[taken - 1]
-            if room <= 0:
-                yield pa.Table.from_batches(pending)
-                pending, room = [], size
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
-def _pack(rows: pa.Table) -> pa.RecordBatch:
-    column_ids, places = np.unique(list_values(rows["columns"]), return_inverse=True)
-    has_parts = "is_part" in rows.column_names
-    is_part = rows["is_part"].to_numpy() if has_parts else np.zeros(rows.num_rows, bool)
-    block = Block(
-        row_ids=rows["row_id"].to_numpy().astype(np.int64),
-        lengths=list_lengths(rows["columns"]),
-        labels=rows["label"].to_numpy() if "label" in rows.column_names else None,
-        is_part=is_part,
-        column_ids=column_ids.astype(np.int64),
-        places=places.astype(np.min_scalar_type(len(column_ids))),
-        values=list_values(rows["values"]).astype(float),
-    )
-    ids = block.row_ids[~is_part], block.row_ids[is_part], block.column_ids
-    fields = *ids, len(block.values), pickle.dumps(tuple(block))
-    return pa.record_batch([[field] for field in fields], names=list(_PACKED_FIELDS))
-
-
-def _unpack(arrays: bytes) -> Block:
-    block = Block(*pickle.loads(arrays))
-    return block._replace(places=block.places.astype(np.intp))
-
-
-def matrix_rows(points: DataFrame, key: str, *extra: ColumnOrName) -> DataFrame:
-    """Points with dense ``features``, or sparse ``indices`` and ``entries``, as block input."""
-    if "indices" in points.columns:
-        columns, values = F.col("indices"), F.col("entries")
-    else:
-        columns, values = F.transform("features", lambda _, index: index), F.col("features")
-    return points.select(
-        F.col(key).alias("row_id"), columns.alias("columns"), values.alias("values"), *extra
-    )
+# This many packed entries take a task about as long as one table row.
+_ENTRIES_PER_ROW = 8
 
 
 class RowBlocks:
     """A sparse matrix, stored once on shared storage and cached inside a ``with`` block.
 
     Args:
-        rows: ``row_id`` and the arrays ``columns`` and ``values``; optionally ``label``, and
-            ``is_part`` to mark the parts of a long row, which share their id.
+        rows: The input of :func:`tallframe.linalg.packing.pack`.
     """
 
     def __init__(self, rows: DataFrame) -> None:
         self._limits = Limits.of(rows.sparkSession)
-        size = block_entries(self._limits)
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in _PACKED_FIELDS.items())
-        packed = rows.mapInArrow(lambda batches: map(_pack, _chunks(batches, size)), schema)
-        self._blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
+        self._blocks = materialize(pack(rows).withColumn("block", F.monotonically_increasing_id()))
         self._cached: list[DataFrame | RDD] | None = None
 
     def __enter__(self) -> RowBlocks:
@@ -266,10 +164,10 @@ class RowBlocks:
 
     @cached_property
     def _unpacked(self) -> RDD:
-        """The blocks as an RDD: a pass leaves nothing to optimize, so planning each is waste."""
+        """The blocks as an RDD, which spares each of a fit's many short passes a query plan."""
         work = self._limits.tasks_for(self._size.entries / _ENTRIES_PER_ROW)
         arrays = self._blocks.select("arrays").coalesce(min(work, self._limits.busy_partitions))
-        return self._keep(arrays.rdd.map(itemgetter(0))).map(_unpack)
+        return self._keep(arrays.rdd.map(itemgetter(0))).map(unpack)
 
     @cached_property
     def _arrays(self) -> DataFrame:
@@ -311,7 +209,7 @@ class RowBlocks:
 
         def apply(batches: Batches) -> Batches:
             for batch in batches:
-                for block in map(_unpack, batch["arrays"].to_pylist()):
+                for block in map(unpack, batch["arrays"].to_pylist()):
                     yield from starmap(vector_batch, emit(block, find(block.column_ids)))
 
         return self._arrays.mapInArrow(apply, VECTOR_SCHEMA)
@@ -320,7 +218,7 @@ class RowBlocks:
         width = vectors.width
 
         def apply(packed: pa.Table, delivered: pa.Table) -> pa.Table:
-            block = _unpack(packed["arrays"][0].as_py())
+            block = unpack(packed["arrays"][0].as_py())
             given = np.zeros((len(block.column_ids), width))
             places = np.searchsorted(block.column_ids, delivered["id"].to_numpy())
             given[places] = as_matrix(delivered["vector"], width)

@@ -22,25 +22,27 @@ CellFunction = Callable[[Column, Column], Column]
 
 
 class SparseMatrix:
-    """An immutable matrix whose entries at one position add up.
-
-    Operations work on the unsummed entries where they can, so a chain of them shuffles once,
-    in :attr:`cells`.
+    """An immutable matrix. Slicing, stacking and reshaping are projections of its cells.
 
     Args:
-        entries: Rows with a non-negative position and a finite value.
+        cells: One row per stored position; a stored cell may be 0.
         shape: Rows and columns. If left out, it is measured when first needed.
     """
 
-    def __init__(self, entries: DataFrame, shape: Shape | None = None) -> None:
-        self._entries = entries.select(ROW, COLUMN, VALUE)
+    def __init__(self, cells: DataFrame, shape: Shape | None = None) -> None:
+        self.cells = cells.select(ROW, COLUMN, VALUE)
         self._shape = shape
+        # Rows that add up to the cells. Sums read these, and so skip the shuffle behind the cells.
+        self._terms = self.cells
 
     @classmethod
     def from_entries(cls, entries: DataFrame, shape: Shape | None = None) -> SparseMatrix:
-        """A matrix of those rows that have a valid position and a finite value."""
+        """Add up the entries of each position, except those with a bad position or value."""
         has_position = (F.col(ROW) >= 0) & (F.col(COLUMN) >= 0)
-        return cls(entries.where(has_position & is_finite(VALUE)), shape)
+        terms = entries.select(ROW, COLUMN, VALUE).where(has_position & is_finite(VALUE))
+        matrix = cls(terms.groupBy(ROW, COLUMN).agg(F.sum(VALUE).alias(VALUE)), shape)
+        matrix._terms = terms
+        return matrix
 
     @classmethod
     def from_vectors(cls, rows: DataFrame, key: str, vector: str) -> SparseMatrix:
@@ -53,29 +55,24 @@ class SparseMatrix:
         """The diagonal matrix of a long vector that is given as a table."""
         return cls.from_entries(elements.select(index, index, value).toDF(ROW, COLUMN, VALUE))
 
-    @property
-    def cells(self) -> DataFrame:
-        """One row per stored position; a sum of 0 stays stored."""
-        return self._entries.groupBy(ROW, COLUMN).agg(F.sum(VALUE).alias(VALUE))
-
     @property
     def shape(self) -> Shape:
         """The declared shape, or one more than the largest stored indices."""
         if self._shape is None:
-            last_row, last_column = self._entries.agg(F.max(ROW), F.max(COLUMN)).first()
+            last_row, last_column = self._terms.agg(F.max(ROW), F.max(COLUMN)).first()
             self._shape = (0, 0) if last_row is None else (last_row + 1, last_column + 1)
         return self._shape
 
     def _where(self, condition: Column) -> SparseMatrix:
-        return SparseMatrix(self._entries.where(condition), self._shape)
+        return SparseMatrix(self.cells.where(condition), self._shape)
 
     def _moved(self, rows: int, columns: int) -> DataFrame:
-        return self._entries.withColumns({ROW: F.col(ROW) + rows, COLUMN: F.col(COLUMN) + columns})
+        return self.cells.withColumns({ROW: F.col(ROW) + rows, COLUMN: F.col(COLUMN) + columns})
 
     def transposed(self) -> SparseMatrix:
         """Rows and columns swapped."""
         shape = self._shape and self._shape[::-1]
-        return SparseMatrix(self._entries.toDF(COLUMN, ROW, VALUE), shape)
+        return SparseMatrix(self.cells.toDF(COLUMN, ROW, VALUE), shape)
 
     def lower_triangle(self) -> SparseMatrix:
         """The cells on and below the diagonal."""
@@ -91,11 +88,11 @@ class SparseMatrix:
 
     def total(self) -> float:
         """The sum of all cells."""
-        return self._entries.agg(F.sum(VALUE)).first()[0] or 0.0
+        return self._terms.agg(F.sum(VALUE)).first()[0] or 0.0
 
     def trace(self) -> float:
         """The sum of the diagonal."""
-        return self.diagonal().total()
+        return self.from_entries(self._terms.where(F.col(ROW) == F.col(COLUMN))).total()
 
     def block(self, rows: Span, columns: Span) -> SparseMatrix:
         """A rectangle, with indices counted from its own corner."""
@@ -104,25 +101,25 @@ class SparseMatrix:
 
     def with_block(self, rows: Span, columns: Span, value: float) -> SparseMatrix:
         """Every cell of a rectangle, stored or not, set to ``value``."""
-        spark = self._entries.sparkSession
+        spark = self.cells.sparkSession
         patch = SparseMatrix(tabulate(spark, _shape_of(rows, columns), cell_value=constant(value)))
-        outside = self._entries.where(~_within(rows, columns))
+        outside = self.cells.where(~_within(rows, columns))
         shape = self._shape and tuple(map(max, self._shape, (rows[1] + 1, columns[1] + 1)))
         return SparseMatrix(outside.unionByName(patch._moved(rows[0], columns[0])), shape)
 
     def with_column(self, column: int, value: float) -> SparseMatrix:
         """A column set to ``value`` in each row that has a stored cell; empty rows stay empty."""
         constants = {COLUMN: F.lit(column), VALUE: F.lit(float(value))}
-        patch = self._entries.select(ROW).distinct().withColumns(constants)
+        patch = self._terms.select(ROW).distinct().withColumns(constants)
         shape = self._shape and (self._shape[0], max(self._shape[1], column + 1))
-        return SparseMatrix(self._entries.where(F.col(COLUMN) != column).unionByName(patch), shape)
+        return SparseMatrix(self.cells.where(F.col(COLUMN) != column).unionByName(patch), shape)
 
     def above(self, other: SparseMatrix) -> SparseMatrix:
         """This matrix with ``other``, of as many columns, stacked below it."""
         (rows, columns), (other_rows, other_columns) = self.shape, other.shape
         if columns != other_columns:
             raise ValueError(f"cannot stack matrices whose sides are {columns} and {other_columns}")
-        stacked = self._entries.unionByName(other._moved(rows, 0))
+        stacked = self.cells.unionByName(other._moved(rows, 0))
         return SparseMatrix(stacked, (rows + other_rows, columns))
 
     def left_of(self, other: SparseMatrix) -> SparseMatrix:
@@ -144,13 +141,13 @@ class SparseMatrix:
         flat = self.flat_index()
         height = F.lit(shape[0]) if shape[0] < 2**63 else F.lit(Decimal(shape[0]))
         position = {ROW: (flat % height).cast("long"), COLUMN: F.call_function("div", flat, height)}
-        return SparseMatrix(self._entries.withColumns(position), shape)
+        return SparseMatrix(self.cells.withColumns(position), shape)
 
     def combine(self, other: SparseMatrix, **functions: CellFunction) -> DataFrame:
         """Functions of both values at each position that either matrix stores, in one shuffle."""
         zero = F.lit(0.0)
-        mine = self._entries.select(ROW, COLUMN, F.col(VALUE).alias("a"), zero.alias("b"))
-        both = mine.union(other._entries.select(ROW, COLUMN, zero, VALUE))
+        mine = self._terms.select(ROW, COLUMN, F.col(VALUE).alias("a"), zero.alias("b"))
+        both = mine.union(other._terms.select(ROW, COLUMN, zero, VALUE))
         a, b = F.sum("a"), F.sum("b")
         results = (function(a, b).alias(name) for name, function in functions.items())
         return both.groupBy(ROW, COLUMN).agg(*results)
@@ -164,8 +161,8 @@ class SparseMatrix:
         total = target("total", F.lit(-1))
         targets = F.array(target("row", F.col(ROW)), target("column", F.col(COLUMN)), total)
         # The extra zero gives an empty matrix its total.
-        zero = self._entries.sparkSession.range(1).select(F.inline(F.array(total)), F.lit(0.0))
-        terms = self._entries.select(F.inline(targets), VALUE).union(zero)
+        zero = self.cells.sparkSession.range(1).select(F.inline(F.array(total)), F.lit(0.0))
+        terms = self._terms.select(F.inline(targets), VALUE).union(zero)
         return terms.groupBy("axis", "idx").agg(F.sum(VALUE).alias("cell_sum"))
 
     def profile(self) -> DataFrame:

@@ -15,9 +15,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,31 +166,28 @@ class _Tiling:
         return F.pmod(F.xxhash64("col_idx"), F.lit(self.stripes)).alias("stripe")
 
 
-def _pack_rows(cells: DataFrame, part: Column, **fields: Column) -> DataFrame:
-    """One row per matrix row and ``part``, with an array for each of the cells' ``fields``."""
-    cell = F.struct(*(column.alias(name) for name, column in fields.items()))
-    packed = cells.groupBy("row_idx", part).agg(F.collect_list(cell).alias("cells"))
-    return packed.withColumns({name: F.col("cells")[name] for name in fields}).drop("cells")
+def _work_items(cells: DataFrame, tiling: _Tiling) -> DataFrame:
+    """Per matrix row, ``tile`` and ``stripe``: the ``owned`` cells, and their partners' arrays."""
+    is_whole = (tiling.shares() == 1).alias("is_whole")
+    listed = F.collect_list(F.struct("col_idx", "cell_value", "norm", tiling.tile(), is_whole))
+    arrays = {name: F.col("cells")[name] for name in ("col_idx", "cell_value", "norm")}
+    partners = cells.groupBy("row_idx", tiling.stripe()).agg(listed.alias("cells"))
+    partners = partners.withColumns(arrays)
+    if tiling.stripes > 1:
+        owned = cells.groupBy("row_idx", tiling.tile()).agg(listed.alias("owned"))
+        sides = materialize(owned), materialize(partners.drop("cells"))
+        return many_to_many_join(*sides, ["row_idx"])
+    # Every row is in one piece, so it can be dealt out to its tiles without a join.
+    dealt = partners.withColumn("tile", F.explode(F.array_distinct("cells.tile")))
+    return dealt.withColumn("owned", F.filter("cells", lambda cell: cell.tile == F.col("tile")))
 
 
 def _products(cells: DataFrame, select: _Selection) -> DataFrame:
     tiling = _Tiling.of(cells)
-    if tiling.stripes == 1:
-        # No row is long, so one shuffle serves both groupings and their join.
-        cells = cells.repartition("row_idx")
-    column, value, norm = F.col("col_idx"), F.col("cell_value"), F.col("norm")
-    owned = _pack_rows(
-        cells, tiling.tile(), own=column, own_value=value, own_norm=norm, whole=tiling.shares() == 1
-    )
-    partners = _pack_rows(cells, tiling.stripe(), partner=column, value=value, norm=norm)
-    if tiling.stripes == 1:
-        work = owned.join(partners.hint("merge"), "row_idx")
-    else:
-        work = many_to_many_join(materialize(owned), materialize(partners), ["row_idx"])
-
+    task = (F.col("tile") * tiling.stripes + F.col("stripe")).cast("int").alias("task")
     pairs = (
-        work.withColumn("task", (F.col("tile") * tiling.stripes + F.col("stripe")).cast("int"))
-        .drop("row_idx", "tile", "stripe")
+        _work_items(cells, tiling)
+        .select(task, "owned", "col_idx", "cell_value", "norm")
         .repartitionById(tiling.tiles * tiling.stripes, "task")
         .groupBy("task")
         .applyInArrow(lambda rows: _multiply_tile(rows, select), _PAIR_SCHEMA)
@@ -202,40 +201,57 @@ def _products(cells: DataFrame, select: _Selection) -> DataFrame:
     return pairs.withColumn("cosine", F.try_divide("dot", "norms")).drop("norms")
 
 
+class _Sums(NamedTuple):
+    """The products of one column with all the partners that it meets."""
+
+    partners: np.ndarray
+    n_common: np.ndarray
+    dots: np.ndarray
+    norms: np.ndarray
+
+
+class _PartnerRows:
+    """The rows that a tile received, with their columns numbered consecutively."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self._lengths = list_lengths(rows["col_idx"])
+        self._starts = starts_of(self._lengths)
+        self._values = list_values(rows["cell_value"])
+        numbered = pa.array(list_values(rows["col_idx"])).dictionary_encode()
+        self._ids, self._codes = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+        self._norms = np.empty(len(self._ids))
+        self._norms[self._codes] = list_values(rows["norm"])
+
+    def times(self, rows: np.ndarray, values: np.ndarray, norm: float) -> _Sums:
+        """Multiply with a column that has ``values`` in ``rows``."""
+        entries = expand_runs(self._starts[rows], self._lengths[rows])
+        codes = self._codes[entries]
+        products = self._values[entries] * np.repeat(values, self._lengths[rows])
+        # Few products are cheaper to sort than to count in an array as long as all columns.
+        if 16 * len(codes) < len(self._ids):
+            met, places, common = np.unique(codes, return_inverse=True, return_counts=True)
+            dots = np.bincount(places, products)
+        else:
+            counts = np.bincount(codes)
+            met = np.flatnonzero(counts > 0)
+            common, dots = counts[met], np.bincount(codes, products)[met]
+        return _Sums(self._ids[met], common, dots, norm * self._norms[met])
+
+
 def _multiply_tile(rows: pa.Table, select: _Selection) -> pa.Table:
-    """For each owned column, add up its rows, scaled by its own cells."""
-    lengths, values = list_lengths(rows["partner"]), list_values(rows["value"])
-    starts = starts_of(lengths)
-    encoded = pa.array(list_values(rows["partner"])).dictionary_encode()
-    partner_ids, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    partner_norms = np.empty(len(partner_ids))
-    partner_norms[codes] = list_values(rows["norm"])
-
-    own, own_value, own_norm, whole = (
-        list_values(rows[name]) for name in ("own", "own_value", "own_norm", "whole")
+    partner_rows = _PartnerRows(rows)
+    owned = pa.Table.from_struct_array(pc.list_flatten(rows["owned"]))
+    columns, values, norms, is_whole = (
+        owned[name].to_numpy() for name in ("col_idx", "cell_value", "norm", "is_whole")
     )
-    row_of = np.repeat(np.arange(rows.num_rows), list_lengths(rows["own"]))
-    by_column = np.argsort(own, kind="stable")
+    row_of = np.repeat(np.arange(rows.num_rows), list_lengths(rows["owned"]))
+    by_column = np.argsort(columns, kind="stable")
 
     found = []
-    for cells in np.split(by_column, np.flatnonzero(np.diff(own[by_column])) + 1):
-        first, touched = cells[0], row_of[cells]
-        entries = expand_runs(starts[touched], lengths[touched])
-        products = values[entries] * np.repeat(own_value[cells], lengths[touched])
-        met, common, dots = _sum_by_code(codes[entries], products, len(partner_ids))
-        partners, norms = partner_ids[met], own_norm[first] * partner_norms[met]
-        kept = select(own[first], whole[first], partners, dots / norms)
-        column = np.full(np.count_nonzero(kept), own[first])
-        found.append((column, partners[kept], common[kept], dots[kept], norms[kept]))
-    columns = [np.concatenate(parts) for parts in zip(*found)]
-    return pa.table(columns, names=["col_a", "col_b", "n_common", "dot", "norms"])
-
-
-def _sum_by_code(codes: np.ndarray, values: np.ndarray, code_count: int):
-    """The codes that occur, how often, and their sums. Sorts if there are few against all codes."""
-    if 16 * len(codes) < code_count:
-        met, places, counts = np.unique(codes, return_inverse=True, return_counts=True)
-        return met, counts, np.bincount(places, values)
-    counts = np.bincount(codes)
-    met = np.flatnonzero(counts)
-    return met, counts[met], np.bincount(codes, values)[met]
+    for cells in np.split(by_column, np.flatnonzero(np.diff(columns[by_column])) + 1):
+        first = cells[0]
+        sums = partner_rows.times(row_of[cells], values[cells], norms[first])
+        kept = select(columns[first], is_whole[first], sums.partners, sums.dots / sums.norms)
+        found.append([np.full(kept.sum(), columns[first]), *(figure[kept] for figure in sums)])
+    names = ["col_a", "col_b", "n_common", "dot", "norms"]
+    return pa.table([np.concatenate(parts) for parts in zip(*found)], names=names)

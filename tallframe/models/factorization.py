@@ -20,8 +20,9 @@ from tallframe.errors import NotEnoughData
 from tallframe.functions.vectors import dot
 from tallframe.limits import Limits
 from tallframe.linalg.arrays import keyed_uniform_vectors, starts_of
-from tallframe.linalg.blocks import Block, RowBlocks, block_entries
+from tallframe.linalg.blocks import RowBlocks
 from tallframe.linalg.keyed import KeyedVectors
+from tallframe.linalg.packing import Block, block_entries
 from tallframe.models.base import Model
 from tallframe.operators.joins import lookup_join
 from tallframe.operators.skew import UNSHARDED, HotKeys
@@ -128,6 +129,6 @@ def _normal_equations(penalty: float, block: Block, fixed: np.ndarray) -> np.nda
 
 def _solve(rank: int, flattened: np.ndarray) -> np.ndarray:
     systems = flattened.reshape(-1, rank, rank + 1)
-    # Next to enormous ratings the penalty is lost to rounding, which would leave a singular system.
+    # Next to enormous ratings the penalty vanishes in doubles and would leave a singular system.
     matrices = systems[:, :, :rank] * (1.0 + 1e-14 * np.eye(rank))
     return np.linalg.solve(matrices, systems[:, :, rank:])[:, :, 0]

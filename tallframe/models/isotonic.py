@@ -20,10 +20,11 @@ from tallframe.functions.scalars import constant_array, count_below, unsigned_ze
 from tallframe.limits import Limits
 from tallframe.models.base import Model
 from tallframe.operators.ordering import RANGE, Ordering
+from tallframe.operators.partitions import Batches
 from tallframe.storage import materialize
 
 _KNOT_SCHEMA = "boundary double, fitted double"
-_POOL_SCHEMA = f"{RANGE} int, piece long, low double, high double, total double, weight double"
+_POOL_SCHEMA = f"{RANGE} int, low double, high double, total double, weight double, piece long"
 
 # A knot inside a query plan weighs about as much as this many broadcast numbers.
 _VALUES_PER_KNOT = 64
@@ -124,8 +125,9 @@ class IsotonicRegression:
         ordering = Ordering(distinct, ["feature"])
         if ordering.row_count == 0:
             raise NotEnoughData("there are no points to fit")
-        ranges = ordering.arrange().groupBy(RANGE)
-        pools = materialize(ranges.applyInArrow(_fit_range, _POOL_SCHEMA))
+        singles = ordering.arrange().sortWithinPartitions("feature")
+        singles = singles.withColumns({"low": F.col("feature"), "high": F.col("feature")})
+        pools = materialize(singles.drop("feature").mapInArrow(_fit_range, _POOL_SCHEMA))
 
         floor, ceiling = (_of_range(limit) for limit in _range_limits(pools, ordering.range_count))
         fitted = unsigned_zero(direction * F.least(F.greatest(_pool_mean(), floor), ceiling))
@@ -149,33 +151,41 @@ def _of_range(values: np.ndarray) -> Column:
 
 def _pool_violators(totals: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
     """Pool neighbours until the means strictly rise; gives each pool's size, total and weight."""
-    pools = []
-    for total, weight in zip(totals.tolist(), weights.tolist()):
-        size = 1
-        while pools and pools[-1][1] / pools[-1][2] >= total / weight:
-            last_size, last_total, last_weight = pools.pop()
+    pools = np.ones(len(totals), int), totals, weights
+    # Pooling all falling runs at once does most of the work, but may advance slowly at the end.
+    while True:
+        starts = np.flatnonzero(np.r_[True, np.diff(pools[1] / pools[2]) > 0])
+        if len(starts) > 0.9 * len(pools[0]):
+            break
+        pools = [np.add.reduceat(values, starts) for values in pools]
+
+    stack = []
+    for size, total, weight in zip(*(values.tolist() for values in pools)):
+        while stack and stack[-1][1] / stack[-1][2] >= total / weight:
+            last_size, last_total, last_weight = stack.pop()
             size, total, weight = size + last_size, total + last_total, weight + last_weight
-        pools.append((size, total, weight))
-    return tuple(map(np.array, zip(*pools)))
+        stack.append((size, total, weight))
+    return tuple(map(np.array, zip(*stack)))
 
 
-def _fit_range(points: pa.Table) -> pa.Table:
-    points = points.sort_by("feature")
-    features, totals, weights = (points[name].to_numpy() for name in ("feature", "total", "weight"))
-    sizes, totals, weights = _pool_violators(totals, weights)
+def _pooled(ascending: pa.Table) -> pa.Table:
+    """Fit consecutive pools, each of which spans the features from ``low`` to ``high``."""
+    sums = (ascending[name].to_numpy() for name in ("total", "weight"))
+    sizes, totals, weights = _pool_violators(*sums)
     ends = np.cumsum(sizes)
-    # Pieces are single pools at both ends of the range, and grow towards its middle.
-    from_start = (_PIECES_PER_DOUBLING * np.log2(np.arange(len(sizes)) + 1)).astype(np.int64)
-    return pa.table(
-        {
-            RANGE: points[RANGE][: len(sizes)],
-            "piece": from_start - from_start[::-1],
-            "low": features[ends - sizes],
-            "high": features[ends - 1],
-            "total": totals,
-            "weight": weights,
-        }
-    )
+    firsts, highs = ascending.take(ends - sizes), ascending["high"].take(ends - 1)
+    columns = [firsts[RANGE], firsts["low"], highs, totals, weights]
+    return pa.table(columns, names=[RANGE, "low", "high", "total", "weight"])
+
+
+def _fit_range(batches: Batches) -> Batches:
+    """Fit one sorted range batch by batch, so that only its pools are held in memory."""
+    parts = [_pooled(pa.table(batch)) for batch in batches if batch.num_rows]
+    if parts:
+        pools = _pooled(pa.concat_tables(parts))
+        # Pieces are single pools at both ends of the range, and grow towards its middle.
+        from_start = (_PIECES_PER_DOUBLING * np.log2(np.arange(len(pools)) + 1)).astype(np.int64)
+        yield from pools.append_column("piece", [from_start - from_start[::-1]]).to_batches()
 
 
 def _range_limits(pools: DataFrame, range_count: int) -> tuple[np.ndarray, np.ndarray]:

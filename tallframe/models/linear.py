@@ -14,15 +14,16 @@ from typing import Any, ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallframe.errors import NotEnoughData
 from tallframe.functions.vectors import weighted_sum
 from tallframe.linalg.arrays import keyed_uniform, list_lengths, list_values, sum_runs
-from tallframe.linalg.blocks import Block, RowBlocks, matrix_rows
+from tallframe.linalg.blocks import RowBlocks
 from tallframe.linalg.keyed import KeyedVectors, LocalVectors
 from tallframe.linalg.moments import moments_of
+from tallframe.linalg.packing import Block, matrix_rows, sparse_form
 from tallframe.models.base import Model
 
 # The derivative of a point's loss by its margin, given margins and labels.
@@ -38,6 +39,17 @@ def _margins(block: Block, weights: np.ndarray) -> np.ndarray:
     return block.sum_rows(block.values * weights[:, 0][block.places])
 
 
+def _sparse_product(weights: LocalVectors, columns: Column, values: Column) -> Column:
+    find = weights.finder()
+
+    @F.arrow_udf("double")
+    def product(indices: pa.Array, entries: pa.Array) -> pa.Array:
+        terms = list_values(entries) * find(list_values(indices))[:, 0]
+        return pa.array(sum_runs(terms, list_lengths(indices)))
+
+    return product(columns, values)
+
+
 @dataclass(frozen=True)
 class LinearModel(Model):
     """Weights by feature index and an intercept. A feature without a weight adds nothing."""
@@ -54,17 +66,12 @@ class LinearModel(Model):
             margin = (F.col("vector")[0] + self.intercept).alias("margin")
             return points.join(products.select(F.col("id").alias(key), margin), key)
 
-        find = self.weights.finder()
-        if "indices" not in points.columns:
-            dense = find(np.arange(self.weights.ids.max(initial=-1) + 1))[:, 0]
-            return points.withColumn("margin", weighted_sum("features", dense) + self.intercept)
-
-        @F.arrow_udf("double")
-        def product(indices: pa.Array, entries: pa.Array) -> pa.Array:
-            terms = list_values(entries) * find(list_values(indices))[:, 0]
-            return pa.array(sum_runs(terms, list_lengths(indices)))
-
-        return points.withColumn("margin", product("indices", "entries") + self.intercept)
+        is_complete = np.array_equal(self.weights.ids, np.arange(self.weights.count))
+        if is_complete and "indices" not in points.columns:
+            product = weighted_sum("features", self.weights.values[:, 0])
+        else:
+            product = _sparse_product(self.weights, *sparse_form(points))
+        return points.withColumn("margin", product + self.intercept)
 
     def transform(self, rows: DataFrame, key: str = "line_id") -> DataFrame:
         """Add the real-valued ``prediction``."""

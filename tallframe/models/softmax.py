@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallframe.functions.scalars import constant_array, count_below
-from tallframe.linalg.blocks import Block, RowBlocks, matrix_rows
+from tallframe.linalg.blocks import RowBlocks
+from tallframe.linalg.packing import Block, matrix_rows
 from tallframe.models.multiclass import ClassScorer, per_class_and_feature
 
 # The curvature matrix holds the square of this many numbers.
@@ -88,14 +89,20 @@ def _add_derivatives(weights: np.ndarray, sums: np.ndarray, block: Block) -> np.
     shares = np.exp(_log_probabilities(points, weights))
     errors = shares - (np.arange(classes)[:, None] == block.labels)
     weighted = (shares[:, None, :] * points.T).reshape(weights.size, -1)
-    same_class = np.kron(np.eye(classes), np.ones((width, width)))
+    curvature = -(weighted @ weighted.T).reshape(classes, width, classes, width)
+    # A class's own block is minus the sum of its others. Taking it from p - p² instead would
+    # cancel every digit for a large point whose class is all but certain.
+    own = range(classes)
+    curvature[own, :, own] = 0.0
+    curvature[own, :, own] = -curvature.sum(axis=2)
     sums[0] += (errors @ points).ravel()
-    sums[1:] += same_class * np.tile(weighted @ points, classes) - weighted @ weighted.T
+    sums[1:] += curvature.reshape(weights.size, weights.size)
     return sums
 
 
 def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    # Shifting all classes alike changes nothing, so the curvature is singular without the ridge.
-    diagonal = np.abs(np.diag(curvature))
-    ridge = 1e-9 * diagonal + 1e-14 * diagonal.max() + np.finfo(float).tiny
-    return np.linalg.solve(curvature + np.diag(ridge), gradient)
+    """Solve in units of equal curvature; it is singular, as shifting all classes does nothing."""
+    units = np.sqrt(np.diag(curvature))
+    units[units == 0] = 1.0
+    inverse = np.linalg.pinv(curvature / units / units[:, None], rcond=1e-12, hermitian=True)
+    return inverse @ (gradient / units) / units

@@ -18,8 +18,9 @@ from tallframe.errors import NotEnoughData
 from tallframe.functions.scalars import constant_array
 from tallframe.functions.vectors import nonzero_positions, nonzero_values
 from tallframe.linalg.arrays import keyed_uniform_vectors
-from tallframe.linalg.blocks import Block, RowBlocks, matrix_rows
+from tallframe.linalg.blocks import RowBlocks
 from tallframe.linalg.keyed import KeyedVectors
+from tallframe.linalg.packing import Block, matrix_rows
 from tallframe.models.base import Model
 from tallframe.operators.ordering import with_row_index
 from tallframe.storage import Versions, fresh_folder, materialize

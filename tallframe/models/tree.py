@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tallframe.errors import NotEnoughData
 from tallframe.functions.scalars import constant_array
 from tallframe.limits import Limits
-from tallframe.linalg.blocks import Block, RowBlocks, matrix_rows
+from tallframe.linalg.blocks import RowBlocks
 from tallframe.linalg.keyed import KeyedVectors
+from tallframe.linalg.packing import Block, matrix_rows
 from tallframe.models.tree_model import ROOT, Node, Router, TreeModel
 from tallframe.storage import materialize
 

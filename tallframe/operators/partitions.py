@@ -42,6 +42,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def distinct_within_batches(frame: DataFrame) -> DataFrame:
+    """Drop copies that lie close together, without a shuffle or state; also works on a stream."""
+
+    def thin(batches: Batches) -> Batches:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return frame.mapInArrow(thin, frame.schema)
+
+
 def fold_partitions(
     frame: DataFrame,
     summarize: Callable[[Batches], Iterable[State]],

@@ -123,7 +123,8 @@ def als_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pair = ["user_id", "item_id"]
     rated = ratings.select(*pair).distinct().withColumn("was_rated", F.lit(True))
-    requests = lookup_join(read_table(spark, data_dir, "rating_requests"), rated, pair, "left")
+    requests = read_table(spark, data_dir, "rating_requests").dropna()
+    requests = lookup_join(requests, rated, pair, "left")
     was_rated = F.isnotnull("was_rated").alias("was_rated")
     return model.transform(requests.select("request_id", *pair, was_rated))
 

@@ -47,7 +47,7 @@ def sparse_summary(rows: DataFrame) -> DataFrame:
             F.sqrt(F.sum(value * value)).alias("norm_l2"),
         )
     )
-    row_count = stored.where(F.col("index") == -1).select("stored").scalar()
+    row_count = F.lit(stored.agg(F.max("stored")).first()[0])
     share = F.col("stored") / row_count
     absent_zero = F.when(F.col("stored") < row_count, 0.0)
     squared_deviations = F.col("stored") * (F.col("spread") + (1 - share) * F.col("mean") ** 2)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallframe.functions.scalars import is_finite
+from tallframe.operators.partitions import distinct_within_batches
 from tallframe.sources.formats import DenseVectors
 from tallframe.sources.tables import SCHEMAS
 from tallframe.stats.summary import dense_summary
@@ -55,12 +56,15 @@ def track_item_totals(
     """Keep the count, sum and mean of each item's ratings current.
 
     A copy of a rating may arrive after any delay, so ids are remembered without a watermark.
-    That state is partitioned by ``rating_id``, and items are summed per task before their shuffle.
+    Copies are thinned, and items summed, before their shuffles, so neither becomes a hot key.
     """
-    totals = (
+    ratings = (
         stream_table(spark, input_path, SCHEMAS["ratings"], pace)
         .where(F.isnotnull("item_id") & is_finite("rating"))
         .select("rating_id", "item_id", "rating")
+    )
+    totals = (
+        distinct_within_batches(ratings)
         .dropDuplicates(["rating_id"])
         .groupBy("item_id")
         .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))

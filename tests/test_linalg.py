@@ -62,11 +62,12 @@ def test_a_long_vector_becomes_a_diagonal(spark):
     assert dense(SparseMatrix.from_diagonal(vector, "id", "value")) == np.diag([1, 2, 3]).tolist()
 
 
-def test_stacking_checks_shapes_and_a_chain_shuffles_once(spark):
-    top, bottom = sparse(spark, [[1, 2]]), sparse(spark, [[3, 4], [5, 6]])
+def test_stacking_checks_shapes_and_adds_no_shuffle(spark):
+    top = SparseMatrix(sparse(spark, [[1, 2]]).cells.checkpoint())
+    bottom = SparseMatrix(sparse(spark, [[3, 4], [5, 6]]).cells.checkpoint())
     chained = top.above(bottom).transposed().left_of(bottom)
     assert dense(chained) == [[1, 3, 5, 3, 4], [2, 4, 6, 5, 6]]
-    assert plan_of(chained.cells).count(") Exchange") == 1
+    assert "Exchange" not in plan_of(chained.cells)
     with pytest.raises(ValueError, match="side by side"):
         top.left_of(bottom)
 

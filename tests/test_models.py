@@ -140,6 +140,14 @@ def test_both_softmax_solvers_reach_the_lowest_loss(spark, monkeypatch, newton_l
     assert scored.agg(F.avg("log_loss")).first()[0] == pytest.approx(lowest, abs=1e-4)
 
 
+def test_one_enormous_point_does_not_stall_softmax_regression(spark):
+    x = np.array([*([n % 3, n, 1] for n in range(12)), [1e6, 1, 1]])
+    points = dense_points(spark, x, np.arange(13) % 3)
+    scored = softmax.MultinomialLogisticRegression(iterations=25).fit(points).transform(points)
+    lowest = brute_force.lowest_log_loss(x, np.arange(13) % 3)
+    assert scored.agg(F.avg("log_loss")).first()[0] < lowest + 1e-3
+
+
 def test_a_tree_tells_absent_values_from_both_signs(spark, tmp_path, either_plan):
     x = np.array([[-2.0], [-0.001], [0.0], [0.0], [0.001], [3.0]])
     points = sparse_points(spark, np.hstack([0 * x, x]), [0, 0, 1, 1, 2, 2], stride=2**31 - 2)
