@@ -192,8 +192,12 @@ class TableVectors(KeyedVectors):
         return TableVectors(map_vectors(self._frame, self.width, function), self.count, width)
 
     def beside(self, other: TableVectors) -> TableVectors:
-        both = self._frame.join(other.to_frame().toDF("id", "other"), "id")
-        joined = both.select("id", F.concat("vector", "other").alias("vector"))
+        # A checkpoint keeps its size estimate, and a join multiplies those of its sides. Repeated
+        # in a loop, that number would soon have billions of digits. A union only adds them.
+        others = other.to_frame().toDF("id", "other")
+        both = self._frame.unionByName(others, allowMissingColumns=True)
+        halves = (F.first(name, ignorenulls=True) for name in ("vector", "other"))
+        joined = both.groupBy("id").agg(F.concat(*halves).alias("vector"))
         return TableVectors(materialize(joined), self.count, self.width + other.width)
 
     def total(self) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tests.support import write_lines, write_table
 
 LARGEST = 2**63 - 1
-UNUSABLE = [None, "", " \t\r", "# note", "label,x", "NaN", "1e999", "１", "1 " * 10_000 + "x"]
+UNUSABLE = [None, "", " \t\r", "# note", "label,x", "NaN", "1e999", "\uff11", "1 " * 10_000 + "x"]
 
 
 def numbers(delimiter: str, width: int, *first: object) -> str:
@@ -63,7 +63,7 @@ LINES = {
     ],
     "isotonic_lines": "1,0|3,-0|0,1,,|2,1.0| 5,2\r|4,3|9,4|,,|1, 2|1,2,3".split("|"),
     "rating_lines": f"1,2,3|+01,2,4.5,|{LARGEST},-5,0|{LARGEST + 1},1,1|1.0,2,3|,".split("|"),
-    "basket_lines": ["b a  a", "A a\tb", "a b,c \U0001f600 ～", "é é a b", "a b"],
+    "basket_lines": ["b a  a", "A a\tb", "a b,c \U0001f600 \uff5e", "e\u0301 é a\u00a0b", "a b"],
 }
 
 TABLES = {
@@ -115,7 +115,7 @@ TABLES = {
         (1, 2, "b", 2.0),
         (9, 9, "b", None),
     ],
-    "documents": [(1, "a b a\tc"), (2, None), (3, " \n"), (4, "B a b\r\nc")],
+    "documents": [(1, "a b a\tc"), (2, None), (3, " \n"), (4, "B a\u00a0b\r\nc")],
     "part": [(1, "X", 6), (2, "x", 10), (3, None, 11), (4, "X", None), (5, "Y", 2**31 - 1)],
     "lineitem": [(1, 1), (1, 1), (1, 2), (1, 4), (2, 3), (3, None), (4, 99), (5, 5)],
 }

@@ -39,10 +39,10 @@ def limits(spark: SparkSession, task_rows: int, broadcast_values: int = 4_000_00
     return settings(spark, values)
 
 
-def plan_of(result: DataFrame) -> str:
-    """The physical plan as text."""
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """The plan as text."""
     with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
+        result.explain(mode)
     return text.getvalue()
 
 

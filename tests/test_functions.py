@@ -104,8 +104,8 @@ def test_days_are_cut_at_utc_midnight_also_before_1970(spark):
 
 
 def test_only_ascii_blanks_separate_words(spark):
-    line = frame(spark, [(" a b \t C\r\nd ",)], "line string")
-    assert line.select(text.bracketed(text.words("line"))).first()[0] == "[a b,C,d]"
+    line = frame(spark, [(" a\u00a0b \t C\r\nd ",)], "line string")
+    assert line.select(text.bracketed(text.words("line"))).first()[0] == "[a\u00a0b,C,d]"
 
 
 def test_draws_depend_on_key_and_seed_but_not_on_partitions(spark):
