@@ -143,6 +143,15 @@ class SparseMatrix:
         position = {ROW: (flat % height).cast("long"), COLUMN: F.call_function("div", flat, height)}
         return SparseMatrix(self.cells.withColumns(position), shape)
 
+    def densified(self) -> SparseMatrix:
+        """The same matrix with a stored 0 in every absent cell."""
+        zeros = tabulate(self.cells.sparkSession, self.shape, cell_value=constant(0.0))
+        return self.from_entries(self._terms.unionByName(zeros), self.shape)
+
+    def map_values(self, function: Callable[[Column], Column]) -> SparseMatrix:
+        """A function of every stored cell. If it changes 0, start from :meth:`densified`."""
+        return SparseMatrix(self.cells.withColumn(VALUE, function(F.col(VALUE))), self._shape)
+
     def combine(self, other: SparseMatrix, **functions: CellFunction) -> DataFrame:
         """Functions of both values at each position that either matrix stores, in one shuffle."""
         zero = F.lit(0.0)

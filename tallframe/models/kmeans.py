@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from tallframe.errors import NotEnoughData
 from tallframe.functions.scalars import constant_array
 from tallframe.functions.vectors import squared_distances
-from tallframe.limits import Limits
 from tallframe.models.base import Model
 from tallframe.operators.partitions import cached
 
+# A partition holds this many times the square root of the number of points.
+_PARTITION_ROWS_PER_ROOT = 40
+
 
 @dataclass(frozen=True)
 class Centres(Model):
@@ -70,8 +73,8 @@ class KMeans:
         count = points.count()
         if count == 0:
             raise NotEnoughData("there are no points to cluster")
-        # The start draws by position, so a layout fixed by the key makes it repeatable.
-        tasks = Limits.of(points.sparkSession).tasks_for(count)
+        # The start draws by position, so a layout fixed by the points alone makes it repeatable.
+        tasks = math.ceil(math.sqrt(count) / _PARTITION_ROWS_PER_ROOT)
         laid_out = points.select(key, "features").repartition(tasks, key).sortWithinPartitions(key)
         solver = clustering.KMeans(k=self.clusters, maxIter=self.iterations, seed=self.seed)
         with cached(laid_out.select(array_to_vector("features").alias("features"))) as vectors:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallframe.functions.text import words
+from tallframe.limits import Limits
 from tallframe.models.itemsets import minimum_count
 from tallframe.operators.joins import lookup_join
 from tallframe.operators.ordering import with_row_index
+from tallframe.operators.rows import where_computed
 from tallframe.storage import materialize
 
 
@@ -44,7 +47,21 @@ class Vocabulary:
         return cls(table, size or 0)
 
     def count_terms(self, documents: DataFrame, key: str, text: str) -> DataFrame:
-        """``indices`` and ``entries``: the terms of each whole text and how often they occur."""
+        """``indices`` and ``entries``: the terms of each whole text and how often they occur.
+
+        Texts without any term give no row. If the vocabulary can be broadcast, nothing is shuffled.
+        """
+        limits = Limits.of(documents.sparkSession)
+        if self.table_values == 0 or not limits.can_broadcast(self.table_values):
+            return self._count_by_joining(documents, key, text)
+        listed = self.table.toArrow().sort_by("term")["word"].to_pylist()
+        counter = CountVectorizerModel.from_vocabulary(listed, inputCol="words", outputCol="vector")
+        split = documents.where(F.isnotnull(text)).select(key, words(text).alias("words"))
+        counted = counter.transform(split).select(key, F.unwrap_udt("vector").alias("sparse"))
+        with_terms = where_computed(counted, F.size("sparse.indices") > 0, ["sparse"])
+        return with_terms.select(key, "sparse.indices", F.col("sparse.values").alias("entries"))
+
+    def _count_by_joining(self, documents: DataFrame, key: str, text: str) -> DataFrame:
         tokens = documents.select(key, F.explode(words(text)).alias("word"))
         return (
             lookup_join(tokens, self.table, ["word"], table_values=self.table_values)

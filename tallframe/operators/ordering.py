@@ -143,18 +143,18 @@ class Ordering:
 
         carried = F.coalesce(self._carried(constant_array(carries, "long")), F.lit(0))
         first_tie, last_tie = F.rank().over(self._window()), F.count("*").over(self._window())
-        ranged = self.with_range()
-        borders = where_computed(ranged, on_border)
-        between = where_computed(ranged, ~on_border).repartitionById(self.range_count, RANGE)
+        borders = where_computed(self.with_range(), on_border, [RANGE])
         return (
-            between.withColumn(name, carried + (first_tie + last_tie) / 2)
+            where_computed(self.with_range(), ~on_border, [RANGE])
+            .repartitionById(self.range_count, RANGE)
+            .withColumn(name, carried + (first_tie + last_tie) / 2)
             .unionByName(borders.withColumn(name, F.get(constant_array(border_ranks), RANGE)))
             .drop(RANGE)
         )
 
     def rows_before_borders(self) -> DataFrame:
         """With their ``RANGE``, the rows of the one group that may go on in the next range."""
-        return where_computed(self.with_range(), self._in_group_of_border(F.col(RANGE)))
+        return where_computed(self.with_range(), self._in_group_of_border(F.col(RANGE)), [RANGE])
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(RANGE, *self._group).orderBy(*self._order)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,15 @@ from tallframe.functions.scalars import ColumnOrName, as_column
 from tallframe.limits import Limits
 
 
-def where_computed(frame: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that were costly to compute.
+def where_computed(frame: DataFrame, condition: Column, costly: Sequence[str]) -> DataFrame:
+    """Filter a frame whose ``costly`` columns must be computed only once; they come last.
 
     Spark pushes a ``where`` below projections by copying their expressions into it, which repeats
-    the work for every mention of such a column. A generator stays where it is put.
+    the work for every mention of such a column. Passing them through a generator stops that, for
+    later filters too.
     """
-    once_or_never = F.explode(F.when(condition, F.array(F.lit(True))))
-    return frame.withColumn("_kept", once_or_never).drop("_kept")
+    others = (name for name in frame.columns if name not in costly)
+    return frame.select(*others, F.inline(F.when(condition, F.array(F.struct(*costly)))))
 
 
 def expand_range(frame: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str) -> DataFrame:

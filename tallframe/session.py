@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark deletes a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets one task write the typed table and the quarantine side by side, without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Without per-session jars, isolation only makes executors ask for every generated class.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column operation dominates short queries.

@@ -55,12 +55,13 @@ class LineFormat(ABC):
 
     def usable(self, lines: DataFrame) -> DataFrame:
         """``line_id`` and the typed columns of the lines that are ``OK``."""
-        kept = where_computed(self.parse(lines), F.col("status") == OK)
+        kept = where_computed(self.parse(lines), F.col("status") == OK, self.field_names)
         return kept.select("line_id", *self.field_names)
 
     def unusable(self, lines: DataFrame) -> DataFrame:
         """The other lines, unchanged, with their ``status``."""
-        return where_computed(self.parse(lines), F.col("status") != OK).drop(*self.field_names)
+        statuses = self.parse(lines).drop(*self.field_names)
+        return where_computed(statuses, F.col("status") != OK, ["status"])
 
     def adapted_to(self, lines: DataFrame) -> LineFormat:
         """This format with any setting that was left open taken from ``lines``."""

@@ -72,6 +72,14 @@ def test_stacking_checks_shapes_and_adds_no_shuffle(spark):
         top.left_of(bottom)
 
 
+def test_adding_a_scalar_reaches_absent_cells_once_they_are_stored(spark):
+    matrix = sparse(spark, [[1, 2, 3], [4, 5, 6]]).upper_triangle()
+    assert dense(matrix.map_values(lambda value: value * 2)) == [[2, 4, 6], [0, 10, 12]]
+    shifted = matrix.densified().map_values(lambda value: (value + 1) * 2)
+    assert dense(shifted) == [[4, 6, 8], [2, 12, 14]]
+    assert_rows(shifted.profile(), [(2, 3, 6, 14, 1, 2)])
+
+
 def test_a_negative_maximum_counts_only_when_no_cell_is_absent(spark):
     full = sparse(spark, [[-3, -1], [-1, -2]])
     assert_rows(full.profile(), [(2, 2, 4, -1, 1, 0)])

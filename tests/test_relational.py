@@ -37,6 +37,13 @@ def test_a_lookup_table_beyond_the_limit_is_shuffled(spark, skewed, tight):
         assert "SortMergeJoin" in plan_of(found)
 
 
+def test_local_rows_are_attached_whether_or_not_they_are_broadcast(spark, either_plan):
+    names = [(1, "one"), (None, "none"), (2, None)]
+    joined = joins.join_local_rows(spark.range(3), names, "id long, name string", "id", "left")
+    assert_rows(joined, [(0, None), (1, "one"), (2, None)])
+    assert_rows(joins.join_local_rows(spark.range(3), [], "id long", "id"), [])
+
+
 def test_a_key_that_is_hot_on_both_sides_is_cut_into_tiles(spark, skewed, tight):
     other = skewed.union(skewed).toDF("key", "b")
     with settings(spark, NO_AUTOMATIC_BROADCAST):

@@ -79,7 +79,8 @@ def test_very_long_lines_are_parsed_whole(spark):
 
 def test_keeping_the_usable_lines_parses_each_once(spark, tmp_path):
     lines = read_lines(spark, write_lines(tmp_path / "lines.parquet", ["1 1:1"]))
-    assert plan_of(formats.SparsePoints().usable(lines)).count("RLIKE") == 1
+    points = formats.SparsePoints().usable(lines)
+    assert plan_of(points.where("label = 1").selectExpr("explode(entries)")).count("RLIKE") == 1
 
 
 def test_ingest_infers_the_width_and_quarantines_the_rest(spark, tmp_path):
