@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallframe.errors import empty_without_data
-from tallframe.jobs.output import JobOutput, Split
+from tallframe.jobs.output import JobOutput
 from tallframe.models import metrics
 from tallframe.models.bayes import NaiveBayes
 from tallframe.models.linear import LinearSvm, LogisticRegression
 from tallframe.models.softmax import MultinomialLogisticRegression
 from tallframe.models.tree import DecisionTree
+from tallframe.operators.sampling import Split
 from tallframe.sources.formats import LabeledPoints, SparsePoints
 from tallframe.storage import write_small_file
 
@@ -30,9 +31,9 @@ def logistic_regression(
     learner: LogisticRegression = LogisticRegression(),
 ) -> DataFrame:
     """Fit binary logistic regression to LIBSVM lines and report its held-out precision."""
-    output = JobOutput(spark, output_path)
+    output = JobOutput(spark, output_path, model_path)
     training, test = split.apply(_classified_points(output, input_path))
-    model = learner.fit(training).save_and_reload(spark, model_path)
+    model = output.keep(learner.fit(training))
     scored = model.transform(test).select("line_id", "label", "probability", "prediction")
     return output.evaluate(scored, micro_precision=metrics.micro_precision())
 
@@ -46,9 +47,9 @@ def linear_svm(
     learner: LinearSvm = LinearSvm(),
 ) -> DataFrame:
     """Fit a linear support vector machine to LIBSVM lines and report its held-out accuracy."""
-    output = JobOutput(spark, output_path)
+    output = JobOutput(spark, output_path, model_path)
     training, test = split.apply(_classified_points(output, input_path))
-    model = learner.fit(training).save_and_reload(spark, model_path)
+    model = output.keep(learner.fit(training))
     scored = model.transform(test).select("line_id", "label", "margin", "prediction")
     return output.evaluate(scored, accuracy=metrics.accuracy())
 
@@ -65,9 +66,9 @@ def decision_tree(
     learner: DecisionTree = DecisionTree(),
 ) -> DataFrame:
     """Learn a tree from LIBSVM lines, write its rules and report its held-out error."""
-    output = JobOutput(spark, output_path)
+    output = JobOutput(spark, output_path, model_path)
     points = split.mark(_classified_points(output, input_path, learner.classes))
-    model = learner.fit(points.where("is_train")).save_and_reload(spark, model_path)
+    model = output.keep(learner.fit(points.where("is_train")))
     write_small_file(spark, output.path("rules.txt"), model.rules())
     scored = model.transform(points).select("line_id", "is_train", "label", "leaf_id", "prediction")
     return output.evaluate(scored, scored.where("NOT is_train"), test_error=metrics.error_rate())
@@ -86,9 +87,9 @@ def naive_bayes(
     learner: NaiveBayes = NaiveBayes(),
 ) -> DataFrame:
     """Fit naive Bayes to labelled count vectors and report its held-out accuracy."""
-    output = JobOutput(spark, output_path)
+    output = JobOutput(spark, output_path, model_path)
     training, test = split.apply(output.ingest(input_path, line_format).rows)
-    model = learner.fit(training).save_and_reload(spark, model_path)
+    model = output.keep(learner.fit(training))
     scored = model.transform(test).select("line_id", "label", "prediction", "log_score")
     return output.evaluate(scored, accuracy=metrics.accuracy())
 
@@ -107,9 +108,9 @@ def multinomial_regression(
     learner: MultinomialLogisticRegression = MultinomialLogisticRegression(),
 ) -> DataFrame:
     """Fit logistic regression over many classes and report its held-out accuracy."""
-    output = JobOutput(spark, output_path)
+    output = JobOutput(spark, output_path, model_path)
     points = split.mark(output.ingest(input_path, line_format).rows)
-    model = learner.fit(points.where("is_train")).save_and_reload(spark, model_path)
+    model = output.keep(learner.fit(points.where("is_train")))
     columns = ["line_id", "is_train", "label", "prediction", "log_loss"]
     scored = model.transform(points).select(columns)
     return output.evaluate(scored, scored.where("NOT is_train"), accuracy=metrics.accuracy())

@@ -31,9 +31,9 @@ def kmeans(
     learner: KMeans = KMeans(),
 ) -> DataFrame:
     """Cluster numeric lines and report the centres with their squared errors."""
-    output = JobOutput(spark, output_path)
+    output = JobOutput(spark, output_path, model_path)
     points = output.ingest(input_path, line_format).rows
-    model = learner.fit(points).save_and_reload(spark, model_path)
+    model = output.keep(learner.fit(points))
 
     clusters = materialize(model.summarize(points))
     coordinates = (F.col("centre")[j].alias(f"x{j}") for j in range(model.coordinates.shape[1]))
@@ -84,9 +84,9 @@ def factorization(
     learner: AlternatingLeastSquares = AlternatingLeastSquares(),
 ) -> DataFrame:
     """Factorize ``user,item,rating`` lines and report the error on the rated pairs."""
-    output = JobOutput(spark, output_path)
+    output = JobOutput(spark, output_path, model_path)
     ratings = output.ingest(input_path, Ratings()).rows
-    model = learner.fit(ratings).save_and_reload(spark, model_path)
+    model = output.keep(learner.fit(ratings))
     return output.evaluate(materialize(model.transform(ratings)), mse=metrics.mse(label="rating"))
 
 

@@ -1,43 +1,38 @@
-"""The output folder of a job, and the train/test split that the supervised jobs share."""
+"""The folders that a job writes."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallframe.operators.sampling import is_training
+from tallframe.models.base import Model
 from tallframe.sources.formats import LineFormat
 from tallframe.sources.ingest import ParsedLines, ingest
 from tallframe.sources.reports import write_json, write_tsv
+from tallframe.storage import require_unused
 
-
-@dataclass(frozen=True)
-class Split:
-    """A split by line id that does not depend on the order or number of lines."""
-
-    training_share: float = 0.6
-    split_seed: int = 11
-
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_train``."""
-        trains = is_training("line_id", self.training_share, self.split_seed)
-        return rows.withColumn("is_train", trains)
-
-    def apply(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The training rows and the test rows."""
-        marked = self.mark(rows)
-        return marked.where("is_train"), marked.where("NOT is_train")
+Fitted = TypeVar("Fitted", bound=Model)
 
 
 @dataclass(frozen=True)
 class JobOutput:
-    """A folder with ``lines`` (typed table and quarantine), reports and a ``summary.json``."""
+    """Where a job writes. Both folders are checked at once, so that no long fit is in vain.
+
+    Attributes:
+        folder: Gets ``lines`` (typed table and quarantine), the reports and a ``summary.json``.
+        model_folder: Gets the model, if the job has one.
+    """
 
     spark: SparkSession
     folder: str
+    model_folder: str | None = None
+
+    def __post_init__(self) -> None:
+        for path in filter(None, (self.folder, self.model_folder)):
+            require_unused(self.spark, path)
 
     def path(self, name: str) -> str:
         """The path of one result."""
@@ -47,6 +42,10 @@ class JobOutput:
         """Parse the job's input, and quarantine the lines that it cannot use."""
         return ingest(self.spark, input_path, self.path("lines"), line_format)
 
+    def keep(self, model: Fitted) -> Fitted:
+        """Save the model and return the reloaded copy, so that reports describe what was saved."""
+        return model.save_and_reload(self.spark, self.model_folder)
+
     def report(self, name: str, rows: DataFrame) -> None:
         """Write a tab-separated report."""
         write_tsv(rows, self.path(name))

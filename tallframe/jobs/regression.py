@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallframe.errors import empty_without_data
-from tallframe.jobs.output import JobOutput, Split
+from tallframe.jobs.output import JobOutput
 from tallframe.models import metrics
 from tallframe.models.isotonic import IsotonicRegression
 from tallframe.models.linear import LinearRegression
+from tallframe.operators.sampling import Split
 from tallframe.sources.formats import LabeledPoints, WeightedPoints
 
 
@@ -22,9 +23,9 @@ def linear_regression(
     learner: LinearRegression = LinearRegression(),
 ) -> DataFrame:
     """Fit a linear model to all ``label,x1 x2 ...`` lines and report its error on them."""
-    output = JobOutput(spark, output_path)
+    output = JobOutput(spark, output_path, model_path)
     points = output.ingest(input_path, line_format).rows
-    model = learner.fit(points).save_and_reload(spark, model_path)
+    model = output.keep(learner.fit(points))
     scored = model.transform(points).select("line_id", "label", "prediction")
     return output.evaluate(scored, rmse=metrics.rmse())
 
@@ -39,9 +40,9 @@ def isotonic_regression(
     learner: IsotonicRegression = IsotonicRegression(),
 ) -> DataFrame:
     """Fit a monotone curve to ``label,feature`` lines and report its error on held-out lines."""
-    output = JobOutput(spark, output_path)
+    output = JobOutput(spark, output_path, model_path)
     training, test = split.apply(output.ingest(input_path, WeightedPoints()).rows)
-    model = learner.fit(training).save_and_reload(spark, model_path)
+    model = output.keep(learner.fit(training))
     output.report("boundaries", model.knots.orderBy("boundary"))
     scored = model.transform(test).select("line_id", "feature", "label", "prediction")
     return output.evaluate(scored, mse=metrics.mse())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +74,19 @@ def split_index(key: ColumnOrName, weights: Sequence[float], seed: int) -> Colum
     return sum(((draw >= border).cast("int") for border in borders), F.lit(0))
 
 
-def is_training(key: ColumnOrName, share: float, seed: int) -> Column:
-    """Whether a key falls into the training part of a two-way split."""
-    return split_index(key, [share, 1.0 - share], seed) == 0
+@dataclass(frozen=True)
+class Split:
+    """A split into training and test rows that does not depend on their order or number."""
+
+    training_share: float = 0.6
+    split_seed: int = 11
+
+    def mark(self, rows: DataFrame, key: str = "line_id") -> DataFrame:
+        """Add ``is_train``."""
+        shares = [self.training_share, 1.0 - self.training_share]
+        return rows.withColumn("is_train", split_index(key, shares, self.split_seed) == 0)
+
+    def apply(self, rows: DataFrame, key: str = "line_id") -> tuple[DataFrame, DataFrame]:
+        """The training rows and the test rows."""
+        marked = self.mark(rows, key)
+        return marked.where("is_train"), marked.where("NOT is_train")

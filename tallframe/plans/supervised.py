@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tallframe.errors import NotEnoughData, empty_without_data
 from tallframe.functions.scalars import unsigned_zero
 from tallframe.jobs import classification, regression
-from tallframe.jobs.output import Split
 from tallframe.models import metrics
 from tallframe.models.bayes import NaiveBayes
 from tallframe.models.isotonic import IsotonicRegression
 from tallframe.models.linear import LinearSvm, LogisticRegression
 from tallframe.models.tree import DecisionTree
+from tallframe.operators.sampling import Split
 from tallframe.plans.inputs import CLASSES, REGRESSION, RESPONSES, SPARSE_BINARY
 from tallframe.storage import fresh_folder, materialize, write_small_file
 

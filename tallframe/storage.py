@@ -53,6 +53,13 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is absent or an empty folder."""
+    file_system, location = hadoop_path(spark, path)
+    if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{path} is already in use")
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file without running a Spark job; an existing file is never replaced."""
     file_system, location = hadoop_path(spark, path)

@@ -28,8 +28,10 @@ class CurrentTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Replace the rows with the changed keys. Repeating the last batch changes nothing."""
-        rows = changes
-        if self._versions.latest() is not None:
+        rows, latest = changes, self._versions.latest()
+        if latest is not None and latest.number > batch_id:
+            raise ValueError(f"{latest.path} was written by a stream with another checkpoint")
+        if latest is not None:
             both = changes.withColumn("_is_new", F.lit(True)).unionByName(
                 self.read().withColumn("_is_new", F.lit(False))
             )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallframe.functions.scalars import is_finite
+from tallframe.limits import Limits
 from tallframe.operators.partitions import distinct_within_batches
 from tallframe.sources.formats import DenseVectors
 from tallframe.sources.tables import SCHEMAS
@@ -17,6 +18,7 @@ from tallframe.stats.summary import dense_summary
 from tallframe.streaming.current_table import CurrentTable
 from tallframe.streaming.files import Pace, stream_lines, stream_table
 
+# For state that outgrows the heap. Where the session has its own values, they prevail.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,16 +30,19 @@ _STATE_ON_DISK = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB; the session's own choices prevail."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+def _stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for the streams started inside, each of which takes a copy of the session."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def item_totals_table(spark: SparkSession, output_path: str) -> CurrentTable:
@@ -71,7 +76,8 @@ def track_item_totals(
         .withColumn("rating_mean", F.col("rating_sum") / F.col("n_ratings"))
     )
     writer = pace.writer(totals, checkpoint_path).outputMode("update")
-    with _state_on_disk(spark):
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    with _stream_settings(spark, settings):
         return [writer.foreachBatch(item_totals_table(spark, output_path).upsert).start()]
 
 
@@ -99,7 +105,8 @@ def track_column_summary(
     summary = pace.writer(dense_summary(line_format.usable(lines)), f"{checkpoint_path}/summary")
     quarantine = pace.writer(line_format.unusable(lines), f"{checkpoint_path}/quarantine")
     table = column_summary_table(spark, output_path)
-    return [
-        summary.outputMode("update").foreachBatch(table.upsert).start(),
-        quarantine.start(f"{output_path}/quarantine", "parquet"),
-    ]
+    # The state is one row per column, and every state partition writes files in every batch.
+    partitions = Limits.of(spark).tasks_for(width)
+    with _stream_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        summarizing = summary.outputMode("update").foreachBatch(table.upsert).start()
+    return [summarizing, quarantine.start(f"{output_path}/quarantine", "parquet")]

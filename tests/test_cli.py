@@ -69,6 +69,12 @@ def test_jobs_write_their_quarantine_reports_and_model(spark, tmp_path, run, com
     assert_rows(quarantine.select("file_name", "line_id", "line"), [("input.txt", 1, "header")])
 
 
+def test_a_used_model_folder_stops_the_job_before_any_work(tmp_path, run):
+    with pytest.raises(FileExistsError, match="already in use"):
+        run("naive-bayes", LABELLED, f"--model {tmp_path}")
+    assert not (tmp_path / "output").exists()
+
+
 def test_topics_reports_terms_and_mixtures(run):
     output = run("topics", ["9 0 1", "0 0 0", "0 9 1"], "--topics 2 --iterations 2 --top-terms 1")
     assert summary_of(output) == {"vocabulary_size": 3, "topics": 2}

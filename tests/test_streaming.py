@@ -13,6 +13,7 @@ from tallframe.models.multiclass import ClassScorer
 from tallframe.sources.tables import SCHEMAS
 from tallframe.storage import Versions
 from tallframe.streaming import scoring, totals
+from tallframe.streaming.current_table import CurrentTable
 from tallframe.streaming.files import Pace, await_all
 from tests.support import assert_rows, frame
 
@@ -61,6 +62,13 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, inbox,
     assert_rows(totals.item_totals_table(spark, paths[1]).read(), [(10, 2, 6, 3), (11, 1, 1, 1)])
 
 
+def test_a_table_refuses_batches_from_a_stream_that_started_over(spark, tmp_path):
+    table = CurrentTable(spark, str(tmp_path), "id long, value long", ["id"])
+    table.upsert(spark.range(2).selectExpr("id", "id AS value"), batch_id=5)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.upsert(table.read(), batch_id=0)
+
+
 def test_the_column_summary_takes_in_late_files(spark, inbox, paths):
     for name, text in (("b.txt", "1\t-2\nx\ty\n"), ("a.txt", "3\t-2\n5\t-2\n7\n")):
         (inbox / name).write_text(text)
