@@ -12,7 +12,7 @@ from tallframe.models import metrics
 from tallframe.models.factorization import AlternatingLeastSquares
 from tallframe.models.itemsets import frequent_itemsets
 from tallframe.models.kmeans import KMeans
-from tallframe.models.topics import LatentDirichletAllocation, numbered_documents
+from tallframe.models.topics import LatentDirichletAllocation, sparse_documents
 from tallframe.sources.formats import Baskets, DenseVectors, Ratings
 from tallframe.sources.lines import read_lines
 from tallframe.storage import materialize
@@ -60,15 +60,14 @@ def topics(
     """Learn topics from lines of term counts; report their terms and each document's mixture."""
     output = JobOutput(spark, output_path)
     lines = output.ingest(input_path, line_format)
-    documents = numbered_documents(lines.rows)
+    documents = sparse_documents(lines.rows)
     model = learner.fit(documents, checkpoint_path=checkpoint_path)
 
     ranked = model.ranked_terms(lines.line_format.width)
     terms = materialize(ranked.withColumn("term", F.col("term").cast("int")))
     output.report("terms", terms)
     output.report("top_terms", terms.where(F.col("term_rank") <= top_terms))
-    numbers = documents.select("line_id", "doc_index")
-    output.report("mixtures", numbers.join(model.transform(documents), "line_id"))
+    output.report("mixtures", model.numbered_mixtures(documents))
     output.summarize(vocabulary_size=lines.line_format.width, topics=learner.topics)
     return terms
 

@@ -1,70 +1,39 @@
-"""Cosine similarity between the columns of a very wide sparse matrix.
-
-The product AᵀA is computed in tiles. A tile owns some columns and receives, as packed arrays,
-the rows that touch them. It adds up each of its columns' products in memory, so the pairs within
-a row never become table rows, and a top-k search emits only the winners.
-
-Nothing is capped. A column that is too crowded for one tile is shared by several, each with part
-of its rows, and their sums are added. Very long rows are cut into stripes of partner columns.
+"""Cosine similarity between the columns of a matrix: exact, top-k, or estimated from a sample.
 
 A sparse matrix is given as one row ``(row_idx, col_idx, cell_value)`` per non-zero cell.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallframe.functions import draws
 from tallframe.functions.scalars import constant_array
-from tallframe.limits import Limits
-from tallframe.linalg.arrays import expand_runs, list_lengths, list_values, starts_of
 from tallframe.linalg.moments import moments_of
-from tallframe.operators.joins import lookup_join, many_to_many_join
+from tallframe.linalg.products import Products, column_products, with_column_totals
 from tallframe.storage import materialize
 
-_PAIR_SCHEMA = "col_a long, col_b long, n_common long, dot double, norms double"
-
-# Neighbours are ranked by their cosine at this many decimals, so rounding noise breaks no ties.
+# Neighbours are ranked by their cosine at this many decimals, so that noise breaks no ties.
 _RANK_DECIMALS = 9
-# Products are cheaper than rows: a tile takes on this many times a task's rows.
-_PRODUCTS_PER_ROW = 4
 # A sampled cosine has a standard deviation of at most the threshold divided by this.
 _SAMPLING_PRECISION = 8
 
-# Given a column, whether the tile has all its rows, and its partners with their cosines,
-# says which of the partners to emit.
-_Selection = Callable[[int, bool, np.ndarray, np.ndarray], np.ndarray]
-
 
 def column_cosines(cells: DataFrame) -> DataFrame:
     """Exact ``n_common``, ``dot`` and ``cosine`` of all ``col_a < col_b`` with a common row."""
-    return _products(_with_column_totals(materialize(cells)), _later_columns)
+    return column_products(with_column_totals(cells), _later_partners)
 
 
 def nearest_columns(cells: DataFrame, count: int) -> DataFrame:
     """Each column's ``count`` most similar others, by ``rank`` from 1; ties go to the lower id."""
-
-    def contenders(column: int, whole: bool, partners: np.ndarray, cosines: np.ndarray):
-        others = partners != column
-        if not whole or others.sum() <= count:
-            return others
-        last_place = np.partition(cosines[others], -count)[-count]
-        return others & (cosines >= last_place - 2 * 10.0**-_RANK_DECIMALS)
-
-    best_first = Window.partitionBy("col_a").orderBy(
-        F.round("cosine", _RANK_DECIMALS).desc(), "col_b"
-    )
-    pairs = _products(_with_column_totals(materialize(cells)), contenders)
-    return pairs.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
+    pairs = column_products(with_column_totals(cells), partial(_best_partners, count))
+    closeness = F.round("cosine", _RANK_DECIMALS)
+    rank = F.row_number().over(Window.partitionBy("col_a").orderBy(closeness.desc(), "col_b"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def estimated_column_cosines(cells: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
@@ -79,12 +48,12 @@ def estimated_column_cosines(cells: DataFrame, threshold: float, seed: int = 0)
     thinned = _thinned(F.col("cell_value"), F.col("norm"), threshold, draw)
     expected_at_most = F.try_divide(F.sqrt("column_size") * _SAMPLING_PRECISION, F.lit(threshold))
     sample = (
-        _with_column_totals(materialize(cells))
+        with_column_totals(cells)
         .withColumn("cell_value", thinned)
         .withColumn("column_size", F.least("column_size", expected_at_most))
         .where(F.col("cell_value") != 0)
     )
-    estimates = _products(materialize(sample), _later_columns)
+    estimates = column_products(materialize(sample), _later_partners)
     return estimates.select("col_a", "col_b", F.col("cosine").alias("estimate"))
 
 
@@ -114,144 +83,15 @@ def _thinned(value: Column, norm: Column, threshold: float, draw: Column) -> Col
     return F.when(F.abs(value) > floor * draw, raised).otherwise(0.0)
 
 
-def _later_columns(column: int, whole: bool, partners: np.ndarray, cosines: np.ndarray):
-    return partners > column
-
-
-def _with_column_totals(cells: DataFrame) -> DataFrame:
-    cells = cells.select("row_idx", F.col("col_idx").cast("long"), "cell_value")
-    norm = F.sqrt(F.sum(F.col("cell_value") * F.col("cell_value")))
-    totals = cells.groupBy("col_idx").agg(norm.alias("norm"), F.count("*").alias("column_size"))
-    totals = materialize(totals)
-    return lookup_join(cells, totals, ["col_idx"], "left", table_values=3 * totals.count())
-
-
-@dataclass(frozen=True)
-class _Tiling:
-    """How the product is divided: ``tiles`` groups of columns times ``stripes`` of partners.
-
-    Attributes:
-        column_capacity: About how many cells of a single column fill a tile.
-        shares_columns: Whether some column exceeds that.
-    """
-
-    tiles: int
-    stripes: int
-    column_capacity: float
-    shares_columns: bool
-
-    @classmethod
-    def of(cls, cells: DataFrame) -> _Tiling:
-        limits = Limits.of(cells.sparkSession)
-        rows = cells.groupBy("row_idx").agg(
-            F.count("*").cast("double").alias("length"), F.max("column_size").alias("crowding")
-        )
-        figures = rows.agg(
-            F.sum("length"), F.sum(F.col("length") ** 2), F.max("length"), F.max("crowding")
-        )
-        entries, products, longest_row, largest_column = (value or 1 for value in figures.first())
-        stripes = math.ceil(longest_row / math.isqrt(limits.task_rows * _PRODUCTS_PER_ROW))
-        tiles = math.ceil(limits.tasks_for(products / _PRODUCTS_PER_ROW) / stripes)
-        return cls(tiles, stripes, entries / tiles, largest_column > entries / tiles)
-
-    def shares(self) -> Column:
-        """Over how many tiles a cell's column is spread."""
-        return F.least(F.ceil(F.col("column_size") / self.column_capacity), F.lit(self.tiles))
+def _later_partners(column: int, products: Products, complete: bool) -> np.ndarray:
+    return np.flatnonzero(products.col_b > column)
 
-    def tile(self) -> Column:
-        share = F.pmod(F.xxhash64("row_idx"), self.shares())
-        return F.pmod(F.hash("col_idx") + share, F.lit(self.tiles)).alias("tile")
-
-    def stripe(self) -> Column:
-        return F.pmod(F.xxhash64("col_idx"), F.lit(self.stripes)).alias("stripe")
-
-
-def _work_items(cells: DataFrame, tiling: _Tiling) -> DataFrame:
-    """Per matrix row, ``tile`` and ``stripe``: the ``owned`` cells, and their partners' arrays."""
-    is_whole = (tiling.shares() == 1).alias("is_whole")
-    listed = F.collect_list(F.struct("col_idx", "cell_value", "norm", tiling.tile(), is_whole))
-    arrays = {name: F.col("cells")[name] for name in ("col_idx", "cell_value", "norm")}
-    partners = cells.groupBy("row_idx", tiling.stripe()).agg(listed.alias("cells"))
-    partners = partners.withColumns(arrays)
-    if tiling.stripes > 1:
-        owned = cells.groupBy("row_idx", tiling.tile()).agg(listed.alias("owned"))
-        sides = materialize(owned), materialize(partners.drop("cells"))
-        return many_to_many_join(*sides, ["row_idx"])
-    # Every row is in one piece, so it can be dealt out to its tiles without a join.
-    dealt = partners.withColumn("tile", F.explode(F.array_distinct("cells.tile")))
-    return dealt.withColumn("owned", F.filter("cells", lambda cell: cell.tile == F.col("tile")))
-
-
-def _products(cells: DataFrame, select: _Selection) -> DataFrame:
-    tiling = _Tiling.of(cells)
-    task = (F.col("tile") * tiling.stripes + F.col("stripe")).cast("int").alias("task")
-    pairs = (
-        _work_items(cells, tiling)
-        .select(task, "owned", "col_idx", "cell_value", "norm")
-        .repartitionById(tiling.tiles * tiling.stripes, "task")
-        .groupBy("task")
-        .applyInArrow(lambda rows: _multiply_tile(rows, select), _PAIR_SCHEMA)
-    )
-    if tiling.shares_columns:
-        pairs = pairs.groupBy("col_a", "col_b").agg(
-            F.sum("n_common").alias("n_common"),
-            F.sum("dot").alias("dot"),
-            F.max("norms").alias("norms"),
-        )
-    return pairs.withColumn("cosine", F.try_divide("dot", "norms")).drop("norms")
-
-
-class _Sums(NamedTuple):
-    """The products of one column with all the partners that it meets."""
-
-    partners: np.ndarray
-    n_common: np.ndarray
-    dots: np.ndarray
-    norms: np.ndarray
-
-
-class _PartnerRows:
-    """The rows that a tile received, with their columns numbered consecutively."""
-
-    def __init__(self, rows: pa.Table) -> None:
-        self._lengths = list_lengths(rows["col_idx"])
-        self._starts = starts_of(self._lengths)
-        self._values = list_values(rows["cell_value"])
-        numbered = pa.array(list_values(rows["col_idx"])).dictionary_encode()
-        self._ids, self._codes = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
-        self._norms = np.empty(len(self._ids))
-        self._norms[self._codes] = list_values(rows["norm"])
-
-    def times(self, rows: np.ndarray, values: np.ndarray, norm: float) -> _Sums:
-        """Multiply with a column that has ``values`` in ``rows``."""
-        entries = expand_runs(self._starts[rows], self._lengths[rows])
-        codes = self._codes[entries]
-        products = self._values[entries] * np.repeat(values, self._lengths[rows])
-        # Few products are cheaper to sort than to count in an array as long as all columns.
-        if 16 * len(codes) < len(self._ids):
-            met, places, common = np.unique(codes, return_inverse=True, return_counts=True)
-            dots = np.bincount(places, products)
-        else:
-            counts = np.bincount(codes)
-            met = np.flatnonzero(counts > 0)
-            common, dots = counts[met], np.bincount(codes, products)[met]
-        return _Sums(self._ids[met], common, dots, norm * self._norms[met])
-
-
-def _multiply_tile(rows: pa.Table, select: _Selection) -> pa.Table:
-    partner_rows = _PartnerRows(rows)
-    owned = pa.Table.from_struct_array(pc.list_flatten(rows["owned"]))
-    columns, values, norms, is_whole = (
-        owned[name].to_numpy() for name in ("col_idx", "cell_value", "norm", "is_whole")
-    )
-    row_of = np.repeat(np.arange(rows.num_rows), list_lengths(rows["owned"]))
-    by_column = np.argsort(columns, kind="stable")
 
-    found = []
-    for cells in np.split(by_column, np.flatnonzero(np.diff(columns[by_column])) + 1):
-        first = cells[0]
-        sums = partner_rows.times(row_of[cells], values[cells], norms[first])
-        kept = select(columns[first], is_whole[first], sums.partners, sums.dots / sums.norms)
-        found.append([np.full(kept.sum(), columns[first]), *(figure[kept] for figure in sums)])
-    names = ["col_a", "col_b", "n_common", "dot", "norms"]
-    return pa.table([np.concatenate(parts) for parts in zip(*found)], names=names)
+def _best_partners(count: int, column: int, products: Products, complete: bool) -> np.ndarray:
+    others = np.flatnonzero(products.col_b != column)
+    if not complete or len(others) <= count:
+        return others
+    closeness = np.round(products.dot[others] / products.norms[others], _RANK_DECIMALS)
+    contends = closeness >= np.partition(closeness, -count)[-count]
+    contenders = others[contends]
+    return contenders[np.lexsort((products.col_b[contenders], -closeness[contends]))[:count]]

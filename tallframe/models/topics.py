@@ -55,11 +55,10 @@ class _Expectation(NamedTuple):
         return (tokens / tokens.sum(axis=0)).T
 
 
-def numbered_documents(rows: DataFrame, key: str = "line_id") -> DataFrame:
-    """Store dense count vectors in sparse form, with a ``doc_index`` from 0 in ``key`` order."""
-    numbered = with_row_index(rows, [key], "doc_index")
+def sparse_documents(rows: DataFrame) -> DataFrame:
+    """Store dense count vectors, ``features``, in the sparse form that the model reads."""
     sparse = {"indices": nonzero_positions("features"), "entries": nonzero_values("features")}
-    return materialize(numbered.withColumns(sparse).drop("features"))
+    return materialize(rows.withColumns(sparse).drop("features"))
 
 
 def _document_blocks(documents: DataFrame, key: str) -> RowBlocks:
@@ -79,6 +78,11 @@ class TopicModel(Model):
         mixtures = _document_blocks(rows, key).map_rows(self.counts, self._expectation().mixtures)
         return mixtures.select("id", F.posexplode("vector")).toDF(key, "topic", "weight")
 
+    def numbered_mixtures(self, documents: DataFrame, key: str = "line_id") -> DataFrame:
+        """The mixtures with a ``doc_index``, which counts all documents from 0 in ``key`` order."""
+        numbers = with_row_index(documents.select(key), [key], "doc_index")
+        return numbers.join(self.transform(documents, key), key)
+
     def ranked_terms(self, vocabulary_size: int | None = None) -> DataFrame:
         """One row per ``topic`` and ``term``, with counts, ``probability`` and ``term_rank``.
 

@@ -14,7 +14,7 @@ from tallframe.models.factorization import AlternatingLeastSquares
 from tallframe.models.itemsets import frequent_itemsets
 from tallframe.models.kmeans import KMeans, first_distinct_points
 from tallframe.models.recommendation import recommend
-from tallframe.models.topics import LatentDirichletAllocation, numbered_documents
+from tallframe.models.topics import LatentDirichletAllocation, sparse_documents
 from tallframe.models.vocabulary import Vocabulary
 from tallframe.operators.joins import lookup_join
 from tallframe.operators.partitions import spread
@@ -79,9 +79,9 @@ def lda_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_data("line_id long, topic int, doc_index long, weight double")
 def lda_document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count vector's mixture of three learned topics."""
-    documents = numbered_documents(materialize(CORPUS.usable(spark, data_dir)))
-    mixtures = LatentDirichletAllocation().fit(documents).transform(documents)
-    return mixtures.join(documents, "line_id").select("line_id", "topic", "doc_index", "weight")
+    documents = sparse_documents(CORPUS.usable(spark, data_dir))
+    mixtures = LatentDirichletAllocation().fit(documents).numbered_mixtures(documents)
+    return mixtures.select("line_id", "topic", "doc_index", "weight")
 
 
 @empty_without_data("topic int, word string, word_total long, expected_count double, word_rank int")
@@ -176,6 +176,7 @@ def order_type_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "lineitem").withColumnRenamed("l_partkey", "p_partkey")
     parts = read_table(spark, data_dir, "part").where(F.isnotnull("p_type"))
     typed = lookup_join(spread(lines, "l_orderkey"), parts, ["p_partkey"])
+    # Each task sends an order's distinct types only, however many lines the order has.
     baskets = typed.groupBy("l_orderkey").agg(F.collect_set("p_type").alias("basket"))
     return _listed(frequent_itemsets(baskets), ",")
 

@@ -119,7 +119,14 @@ def lopsided():
     return x.astype(float)
 
 
-def test_exact_cosines_with_a_crowded_column_and_a_long_row(spark, lopsided, either_plan):
+@pytest.fixture(params=[16, 64, 2_000_000])
+def any_tiling(spark, request):
+    """Limits that give stripes and shared columns, shared columns only, and a single tile."""
+    with limits(spark, task_rows=request.param, broadcast_values=request.param):
+        yield
+
+
+def test_exact_cosines_with_a_crowded_column_and_a_long_row(spark, lopsided, any_tiling):
     common = (lopsided != 0).T.astype(int) @ (lopsided != 0)
     dots, cosines = lopsided.T @ lopsided, brute_force.column_cosines(lopsided)
     pairs = zip(*np.nonzero(np.triu(common, 1)))
@@ -127,7 +134,7 @@ def test_exact_cosines_with_a_crowded_column_and_a_long_row(spark, lopsided, eit
     assert_rows(similarity.column_cosines(nonzero_cells(spark, lopsided)), expected)
 
 
-def test_nearest_columns_with_a_crowded_column_and_a_long_row(spark, lopsided, either_plan):
+def test_nearest_columns_with_a_crowded_column_and_a_long_row(spark, lopsided, any_tiling):
     cosines = brute_force.column_cosines(lopsided).round(9)
     np.fill_diagonal(cosines, -np.inf)
     best = np.argsort(-cosines, kind="stable")[:, :3]
