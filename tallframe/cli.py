@@ -73,13 +73,30 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: Any, default:
     parser.add_argument("--" + name.removesuffix("_path").replace("_", "-"), dest=name, **details)
 
 
+def _details(job: Callable[..., Any]) -> str:
+    """The text below a command's options: what its settings mean, or which queries there are."""
+    if job is named_query:
+        queries = sorted(plans.catalog().items())
+        return "\n".join(f"{name}\n    {inspect.getdoc(query.run)}" for name, query in queries)
+    defaults = (parameter.default for parameter in _parameters(job))
+    classes = (base for default in defaults for base in type(default).__mro__)
+    texts = (inspect.getdoc(base) for base in classes if dataclasses.is_dataclass(base))
+    return "\n\n".join(dict.fromkeys(texts))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """All subcommands. A parameter that is a dataclass of settings gives one option per field."""
     parser = argparse.ArgumentParser(prog="tallframe", description="Analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command, job in COMMANDS.items():
         summary = inspect.getdoc(job).splitlines()[0].replace("``", "'")
-        options = commands.add_parser(command, help=summary, description=summary)
+        options = commands.add_parser(
+            command,
+            help=summary,
+            description=summary,
+            epilog=_details(job).replace("``", "'"),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         hints = typing.get_type_hints(job)
         for parameter in _parameters(job):
             if not dataclasses.is_dataclass(parameter.default):

@@ -109,6 +109,13 @@ def test_row_matrix_quarantines_rows_and_writes_left_vectors(spark, tmp_path):
     assert len(report_lines(tmp_path / "out" / "estimated_cosines")) == 1 + 1
 
 
+def test_help_explains_settings_and_lists_the_queries(capsys):
+    for command, expected in (("linear-svm", "L2 penalty"), ("query", "order_type_itemsets")):
+        with pytest.raises(SystemExit):
+            cli.main([command, "--help"])
+        assert expected in capsys.readouterr().out
+
+
 def test_a_named_query_is_written_as_parquet(spark, tmp_path):
     write_table(spark, tmp_path, "part", [(1, "X", 9)])
     cli.main(f"query --name expand_ranges --data-dir {tmp_path} --output {tmp_path}/out".split())
