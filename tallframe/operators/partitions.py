@@ -22,12 +22,14 @@ _STATE_SCHEMA = StructType([StructField("state", BinaryType())])
 _MAX_TASKS_PER_SPLIT = 32
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Hash a scan over more tasks if it has too few row groups to occupy every core.
 
     Large scans are returned as they are, so this never shuffles more than one split per core.
+    A stream cannot be measured and needs ``sized_like``, a batch scan of the same files.
     """
-    cores, splits = Limits.of(scan.sparkSession).cores, scan.rdd.getNumPartitions()
+    cores = Limits.of(scan.sparkSession).cores
+    splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
     if not 0 < splits <= cores:
         return scan
     return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT), key)

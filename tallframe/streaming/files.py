@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tallframe.operators.partitions import spread
 from tallframe.sources.lines import is_table
 from tallframe.sources.tables import LINE_SCHEMA
 from tallframe.storage import hadoop_path
@@ -56,7 +57,11 @@ def stream_table(spark: SparkSession, path: str, schema: str, pace: Pace) -> Dat
 def stream_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """Rows ``(line_id, file_name, line)``. Lines of plain text files have a null ``line_id``."""
     if is_table(path):
-        return stream_table(spark, path, LINE_SCHEMA, pace)
+        lines = stream_table(spark, path, LINE_SCHEMA, pace)
+        if _watched_path(spark, path) == path:
+            return lines
+        # A single file cannot grow, so its size is known beforehand.
+        return spread(lines, "line_id", sized_like=spark.read.schema(LINE_SCHEMA).parquet(path))
     text = pace.reader(spark).text(_watched_path(spark, path))
     no_id = F.lit(None).cast("long")
     return text.select(no_id, "_metadata.file_name", "value").toDF("line_id", "file_name", "line")
