@@ -33,7 +33,8 @@ def lookup_join(
     limits = Limits.of(frame.sparkSession)
     if table_values is not None and limits.can_broadcast(table_values):
         return frame.join(F.broadcast(table), list(keys), how)
-    hot = HotKeys.find(frame, keys, limits.task_rows)
+    # A left join keeps the rows with a null key, which would otherwise all meet in one task.
+    hot = HotKeys.find(frame, keys, limits.task_rows, with_nulls=how == "left")
     if not hot:
         return frame.join(table, list(keys), how)
     frame, table = hot.scatter(frame, "_shard"), hot.replicate(table, "_shard")

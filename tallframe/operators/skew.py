@@ -33,13 +33,14 @@ class HotKeys:
     table: DataFrame | None
 
     @classmethod
-    def find(cls, frame: DataFrame, keys: Sequence[str], shard_rows: int) -> HotKeys:
-        """Find the non-null keys that have more than about ``shard_rows`` rows."""
+    def find(
+        cls, frame: DataFrame, keys: Sequence[str], shard_rows: int, with_nulls: bool = False
+    ) -> HotKeys:
+        """Find the keys that have more than about ``shard_rows`` rows."""
+        candidates = frame.select(*keys) if with_nulls else frame.select(*keys).dropna()
         fraction = min(1.0, _SAMPLES_PER_SHARD / shard_rows)
         hot = (
-            frame.select(*keys)
-            .dropna()
-            .sample(fraction, seed=0)
+            candidates.sample(fraction, seed=0)
             .groupBy(*keys)
             .agg(F.ceil(F.count("*") / (fraction * shard_rows)).cast("int").alias(_SHARDS))
             .where(F.col(_SHARDS) > 1)
@@ -69,5 +70,7 @@ class HotKeys:
     def _with_shard(self, frame: DataFrame, name: str, shard: Column) -> DataFrame:
         if not self:
             return frame.withColumn(name, F.lit(UNSHARDED))
-        counted = frame.join(F.broadcast(self.table), self.keys, "left")
-        return counted.withColumn(name, shard).drop(_SHARDS)
+        renamed = {key: f"_hot_{key}" for key in self.keys}
+        same_key = [F.col(key).eqNullSafe(F.col(hot_key)) for key, hot_key in renamed.items()]
+        counted = frame.join(F.broadcast(self.table.withColumnsRenamed(renamed)), same_key, "left")
+        return counted.withColumn(name, shard).select(*frame.columns, name)

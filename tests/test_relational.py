@@ -15,6 +15,7 @@ from tallframe.operators.skew import UNSHARDED, HotKeys
 from tests.support import assert_rows, columns_of, frame, largest_partition, plan_of, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+NO_MERGING_OF_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,15 @@ def test_a_lookup_table_beyond_the_limit_is_shuffled(spark, skewed, tight):
         assert "SortMergeJoin" in plan_of(found)
 
 
+def test_a_left_lookup_spreads_rows_whose_key_is_null(spark, tight):
+    rows = spark.range(800).selectExpr("id", "if(id % 10 = 0, id, NULL) AS key")
+    table = spark.range(100).selectExpr("id AS key", "-id AS b")
+    with settings(spark, NO_AUTOMATIC_BROADCAST | NO_MERGING_OF_SMALL_PARTITIONS):
+        found = joins.lookup_join(rows, table, ["key"], "left")
+        assert_rows(found, rows.join(table, "key", "left").collect())
+        assert largest_partition(found) < 400
+
+
 def test_local_rows_are_attached_whether_or_not_they_are_broadcast(spark, either_plan):
     names = [(1, "one"), (None, "none"), (2, None)]
     joined = joins.join_local_rows(spark.range(3), names, "id long, name string", "id", "left")
