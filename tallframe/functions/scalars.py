@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ def constant_array(values: list, element_type: str = "double") -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often and wherever it is mentioned."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def count_below(ascending: Column, key: Column, max_length: int) -> Column:
     """How many elements of a sorted array are less than ``key``, by binary search."""
     if max_length <= _UNROLLED_SEARCH:
@@ -60,8 +66,7 @@ def count_below(ascending: Column, key: Column, max_length: int) -> Column:
 
         return F.aggregate(strides, F.lit(0), advance)
 
-    # As a lambda's argument, the key is computed once instead of once per stride.
-    return F.transform(F.array(key), search)[0]
+    return bind(key, search)
 
 
 def _search_between(ascending: Column, key: Column, low: int, high: int) -> Column:

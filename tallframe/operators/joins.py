@@ -14,6 +14,11 @@ from tallframe.operators.skew import HotKeys
 from tallframe.sources.local import local_table
 
 
+def broadcast_if_small(table: DataFrame, values: int) -> DataFrame:
+    """Have a join broadcast a table of that many values, if they are within the session's limit."""
+    return F.broadcast(table) if Limits.of(table.sparkSession).can_broadcast(values) else table
+
+
 def lookup_join(
     frame: DataFrame,
     table: DataFrame,
@@ -72,6 +77,4 @@ def join_local_rows(
 ) -> DataFrame:
     """Join a caller's local rows to a large table, by broadcast if there are few enough."""
     table = local_table(frame.sparkSession, rows, schema)
-    if Limits.of(frame.sparkSession).can_broadcast(len(rows) * len(table.columns)):
-        table = F.broadcast(table)
-    return frame.join(table, on, how)
+    return frame.join(broadcast_if_small(table, len(rows) * len(table.columns)), on, how)

@@ -47,6 +47,33 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: smaller, read by column, and of a known size."""
+    return _written(frame, fresh_folder(frame.sparkSession, "table"))
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+class Generations:
+    """Stored tables that supersede each other. Only the newest ``retained`` stay readable."""
+
+    def __init__(self, retained: int = 1) -> None:
+        self._retained = retained
+        self._folders: list[str] = []
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute the next table onto shared storage, and then remove the oldest."""
+        self._folders.append(fresh_folder(frame.sparkSession, "table"))
+        stored = _written(frame, self._folders[-1])
+        while len(self._folders) > self._retained:
+            file_system, superseded = hadoop_path(frame.sparkSession, self._folders.pop(0))
+            file_system.delete(superseded, True)
+        return stored
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as a JVM object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
