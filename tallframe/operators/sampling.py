@@ -3,26 +3,45 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallframe.functions import draws
-from tallframe.functions.scalars import ColumnOrName
-from tallframe.operators.aggregates import first_rows
-from tallframe.operators.ordering import RANGE, Ordering, with_row_index
+from tallframe.functions.scalars import ColumnOrName, constant_array, count_below
+from tallframe.operators.ordering import MAX_RANGES, RANGE
 
-# Up to this many draws are made side by side in a single scan, without shuffling the table.
-_SINGLE_SCAN_DRAWS = 32
+# An exact sample sorts about this many rows for each draw, until it sorts them all.
+_RANGE_ROWS = 4096
 
 
-def sample_fraction(frame: DataFrame, key: ColumnOrName, fraction: float, seed: int) -> DataFrame:
-    """Keep each row with probability ``fraction``; rows with the same ``key`` share their fate."""
-    if not 0.0 <= fraction <= 1.0:
-        raise ValueError(f"fraction must lie in [0, 1], not {fraction}")
-    return frame.where(draws.uniform(seed, key) < fraction)
+def copy_thresholds(fraction: float, replacement: bool) -> list[float]:
+    """A sampled row comes as often as there are thresholds below its uniform draw."""
+    if fraction < 0 or fraction > 1 and not replacement:
+        raise ValueError(f"fraction must lie in [0, 1], or above with replacement, not {fraction}")
+    if not replacement or fraction == 0:
+        return [1.0 - fraction]
+    # The Poisson distribution, up to where its tail is below the precision of a draw.
+    copies = range(math.ceil(fraction + 9 * math.sqrt(fraction) + 9))
+    chances = (math.exp(n * math.log(fraction) - fraction - math.lgamma(n + 1)) for n in copies)
+    return list(itertools.accumulate(chances))
+
+
+def sample_fraction(
+    frame: DataFrame, key: ColumnOrName, fraction: float, seed: int, replacement: bool = False
+) -> DataFrame:
+    """Keep each row ``fraction`` times on average; rows with the same ``key`` share their fate.
+
+    Without replacement a row comes at most once, and otherwise a Poisson number of times.
+    """
+    thresholds, draw = copy_thresholds(fraction, replacement), draws.uniform(seed, key)
+    if not replacement:
+        return frame.where(draw < fraction)
+    copies = count_below(constant_array(thresholds), draw, len(thresholds))
+    return frame.select(F.inline(F.array_repeat(F.struct("*"), copies)))
 
 
 def sample_exact(
@@ -30,39 +49,39 @@ def sample_exact(
 ) -> DataFrame:
     """Draw ``size`` equally likely rows by their unique ``key``, numbered from 1 in ``draw``.
 
-    Without replacement, a table with fewer rows is returned whole, in random order.
+    Rows stand in the order of their hashed keys. Draw *k* takes a position hashed from *k*, or
+    without replacement the *k*-th, so a larger sample begins with every smaller one. Only the
+    ranges of that order which hold a wanted position are shuffled. Without replacement, a table
+    with too few rows is returned whole.
     """
     if size < 1:
         raise ValueError(f"size must be positive, not {size}")
-    shuffled = [draws.random_bits(seed, key), key]
-    if size <= _SINGLE_SCAN_DRAWS and replacement:
-        drawn = _winner_of_each_draw(frame, key, size, seed)
-    elif size <= _SINGLE_SCAN_DRAWS:
-        drawn = first_rows(frame, shuffled, size, "draw")
-    elif replacement:
-        drawn = _rows_at_random_positions(Ordering(frame, shuffled), size, seed)
+    count, bits = frame.count(), draws.random_bits(seed, key)
+    range_bits = min(count // _RANGE_ROWS + 1, MAX_RANGES - 1).bit_length()
+    placed = frame.withColumn(RANGE, F.shiftright(bits, 64 - range_bits) + 2 ** (range_bits - 1))
+    sizes = dict(placed.groupBy(RANGE).count().collect())
+    starts = [0, *itertools.accumulate(sizes.get(n, 0) for n in range(2**range_bits))]
+
+    if replacement and count:
+        position = F.pmod(draws.random_bits(seed, "draw"), F.lit(count)) + 1
     else:
-        numbered = with_row_index(frame, shuffled, "draw").withColumn("draw", F.col("draw") + 1)
-        drawn = numbered.where(F.col("draw") <= size)
-    return drawn.select(F.col("draw").cast("long"), *frame.columns)
-
-
-def _winner_of_each_draw(frame: DataFrame, key: ColumnOrName, size: int, seed: int) -> DataFrame:
-    winners = (
-        F.min_by(
-            F.struct(F.lit(draw).alias("draw"), *frame.columns),
-            draws.random_bits(seed, F.lit(draw), key),
-        )
-        for draw in range(1, size + 1)
+        position, size = F.col("draw"), min(size, count)
+    wanted = (
+        frame.sparkSession.range(1, size + 1)
+        .toDF("draw")
+        .withColumn(RANGE, count_below(constant_array(starts, "long"), position, len(starts)) - 1)
+        .withColumn("_place", position - constant_array(starts, "long")[F.col(RANGE)])
     )
-    return frame.agg(F.array_compact(F.array(*winners)).alias("rows")).select(F.inline("rows"))
+    used = {row[RANGE] for row in wanted.select(RANGE).distinct().collect()}
+    is_used = constant_array([n in used for n in range(2**range_bits)], "boolean")[F.col(RANGE)]
+    place = F.row_number().over(Window.partitionBy(RANGE).orderBy(bits, key))
+    numbered = placed.where(is_used).withColumn("_place", place)
+    return numbered.join(wanted, [RANGE, "_place"]).select("draw", *frame.columns)
 
 
-def _rows_at_random_positions(rows: Ordering, size: int, seed: int) -> DataFrame:
-    numbered = rows.arrange().withColumn("_position", rows.row_index()).drop(RANGE)
-    position = F.pmod(draws.random_bits(seed, "draw"), F.lit(max(rows.row_count, 1)))
-    wanted = numbered.sparkSession.range(1, size + 1).toDF("draw")
-    return numbered.join(wanted.withColumn("_position", position), "_position")
+def fold_index(key: ColumnOrName, folds: int, seed: int) -> Column:
+    """The number, from 0, of the cross-validation fold that a key falls into."""
+    return (draws.portable_uniform(seed, key) * 2**32 % folds).cast("int")
 
 
 def split_index(key: ColumnOrName, weights: Sequence[float], seed: int) -> Column:
