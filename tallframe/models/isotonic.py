@@ -8,6 +8,7 @@ wherever a floor or ceiling cuts through one of its pieces, until none does.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Self
 
 import numpy as np
@@ -30,6 +31,8 @@ _POOL_SCHEMA = f"{RANGE} int, low double, high double, total double, weight doub
 _VALUES_PER_KNOT = 64
 # The outline starts with this many pieces per doubling of the distance from a range's end.
 _PIECES_PER_DOUBLING = 4
+# About how many numbers the finest outline of a full range holds.
+_OUTLINE_VALUES_PER_RANGE = 1024
 
 
 @dataclass(frozen=True)
@@ -127,7 +130,11 @@ class IsotonicRegression:
             raise NotEnoughData("there are no points to fit")
         singles = ordering.arrange().sortWithinPartitions("feature")
         singles = singles.withColumns({"low": F.col("feature"), "high": F.col("feature")})
-        pools = materialize(singles.drop("feature").mapInArrow(_fit_range, _POOL_SCHEMA))
+        # The more ranges there are, the coarser their outline, so that it can be gathered.
+        room = Limits.of(points.sparkSession).broadcast_values / _OUTLINE_VALUES_PER_RANGE
+        fineness = np.clip(room / ordering.range_count, 1 / 16, 1) * _PIECES_PER_DOUBLING
+        fit_range = partial(_fit_range, fineness)
+        pools = materialize(singles.drop("feature").mapInArrow(fit_range, _POOL_SCHEMA))
 
         floor, ceiling = (_of_range(limit) for limit in _range_limits(pools, ordering.range_count))
         fitted = unsigned_zero(direction * F.least(F.greatest(_pool_mean(), floor), ceiling))
@@ -178,13 +185,13 @@ def _pooled(ascending: pa.Table) -> pa.Table:
     return pa.table(columns, names=[RANGE, "low", "high", "total", "weight"])
 
 
-def _fit_range(batches: Batches) -> Batches:
+def _fit_range(pieces_per_doubling: float, batches: Batches) -> Batches:
     """Fit one sorted range batch by batch, so that only its pools are held in memory."""
     parts = [_pooled(pa.table(batch)) for batch in batches if batch.num_rows]
     if parts:
         pools = _pooled(pa.concat_tables(parts))
         # Pieces are single pools at both ends of the range, and grow towards its middle.
-        from_start = (_PIECES_PER_DOUBLING * np.log2(np.arange(len(pools)) + 1)).astype(np.int64)
+        from_start = (pieces_per_doubling * np.log2(np.arange(len(pools)) + 1)).astype(np.int64)
         yield from pools.append_column("piece", [from_start - from_start[::-1]]).to_batches()
 
 

@@ -25,6 +25,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     table_values: int | None = None,
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to every row of ``frame`` the one row of ``table`` that has its key.
 
@@ -32,6 +33,7 @@ def lookup_join(
         how: ``inner`` or ``left``.
         table_values: How many values ``table`` holds, if that is known. A table within the
             session's limit is broadcast; otherwise hot keys are salted and both sides shuffled.
+        keyed_like: A frame with the same keys as ``frame`` that is cheaper to search for hot ones.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
@@ -39,7 +41,8 @@ def lookup_join(
     if table_values is not None and limits.can_broadcast(table_values):
         return frame.join(F.broadcast(table), list(keys), how)
     # A left join keeps the rows with a null key, which would otherwise all meet in one task.
-    hot = HotKeys.find(frame, keys, limits.task_rows, with_nulls=how == "left")
+    searched = frame if keyed_like is None else keyed_like
+    hot = HotKeys.find(searched, keys, limits.task_rows, with_nulls=how == "left")
     if not hot:
         return frame.join(table, list(keys), how)
     frame, table = hot.scatter(frame, "_shard"), hot.replicate(table, "_shard")
@@ -55,6 +58,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     limits = Limits.of(left.sparkSession)
     tile_side = math.isqrt(limits.task_rows)
     left_hot, right_hot = (HotKeys.find(side, keys, tile_side) for side in (left, right))
+    if not (left_hot or right_hot):
+        return left.join(right, list(keys))
     shards = []
     if left_hot:
         shards.append("_left_shard")
@@ -63,8 +68,10 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         shards.append("_right_shard")
         left, right = right_hot.replicate(left, shards[-1]), right_hot.scatter(right, shards[-1])
     # A fixed partition count keeps adaptive execution from merging tiles by their input size.
-    tile = [*keys, *shards]
-    left, right = (side.repartition(limits.busy_partitions, *tile) for side in (left, right))
+    full_tiles = math.isqrt(left_hot.shard_squares * right_hot.shard_squares)
+    tasks = limits.tasks_for(full_tiles * limits.task_rows + left_hot.rows + right_hot.rows)
+    tile, tasks = [*keys, *shards], max(tasks, limits.busy_partitions)
+    left, right = (side.repartition(tasks, *tile) for side in (left, right))
     return left.join(right, tile).drop(*shards)
 
 

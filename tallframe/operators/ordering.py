@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tallframe.functions.scalars import ColumnOrName, as_column, constant_array, count_below
+from tallframe.functions.scalars import ColumnOrName, as_column, constant_array
 from tallframe.limits import Limits
 from tallframe.operators.rows import where_computed
 
@@ -72,7 +72,6 @@ class Ordering:
         self._border_texts = self._sample_borders()
         self.range_count = len(self._border_texts) + 1
         self._borders = _struct_array(self._border_texts, self._type_of(self._key))
-        self._range = count_below(self._borders, self._key, len(self._border_texts))
 
     def _type_of(self, column: Column) -> DataType:
         return self._frame.select(column).schema[0].dataType
@@ -95,8 +94,16 @@ class Ordering:
         return list(dict.fromkeys(filter(None, borders.first()[0])))
 
     def with_range(self, frame: DataFrame | None = None) -> DataFrame:
-        """Add the number of each row's range as column ``RANGE``."""
-        return (self._frame if frame is None else frame).withColumn(RANGE, self._range)
+        """Add the number of each row's range as column ``RANGE``.
+
+        Each step of this binary search is a projection, so all of it stays in generated code.
+        """
+        rows = self._frame if frame is None else frame
+        rows, passed = rows.withColumns({RANGE: F.lit(0), "_sort_key": self._key}), F.col(RANGE)
+        for power in reversed(range(len(self._border_texts).bit_length())):
+            is_beyond = F.get(self._borders, passed + (2**power - 1)) < F.col("_sort_key")
+            rows = rows.withColumn(RANGE, passed + F.when(is_beyond, 2**power).otherwise(0))
+        return rows.drop("_sort_key")
 
     def arrange(self, frame: DataFrame | None = None) -> DataFrame:
         """Shuffle range *n* into partition *n*. ``frame`` may add columns to the same rows."""

@@ -44,17 +44,6 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def distinct_within_batches(frame: DataFrame) -> DataFrame:
-    """Drop copies that lie close together, without a shuffle or state; also works on a stream."""
-
-    def thin(batches: Batches) -> Batches:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return frame.mapInArrow(thin, frame.schema)
-
-
 def fold_partitions(
     frame: DataFrame,
     summarize: Callable[[Batches], Iterable[State]],
@@ -77,17 +66,17 @@ def fold_partitions(
         for first in states:
             yield pa.record_batch({"state": [cloudpickle.dumps(reduce(merge, states, first))]})
 
-    def merge_level(batches: Batches) -> Batches:
-        return merged(cloudpickle.loads(cell.as_py()) for batch in batches for cell in batch[0])
-
-    limits = Limits.of(frame.sparkSession)
-    fan_in = limits.fan_in(state_values)
-    partitions = limits.busy_partitions
-    states = frame.coalesce(partitions).mapInArrow(
-        lambda batches: merged(summarize(batches)), _STATE_SCHEMA
-    )
-    while partitions > fan_in:
-        partitions = math.ceil(partitions / fan_in)
-        states = states.repartition(partitions).mapInArrow(merge_level, _STATE_SCHEMA)
-    gathered = [cloudpickle.loads(row.state) for row in states.collect()]
-    return reduce(merge, gathered) if gathered else None
+    per_task = frame.mapInArrow(lambda batches: merged(summarize(batches)), _STATE_SCHEMA).rdd
+    fan_in = Limits.of(frame.sparkSession).fan_in(state_values)
+    if per_task.getNumPartitions() <= fan_in:
+        gathered = [cloudpickle.loads(row.state) for row in per_task.collect()]
+        return reduce(merge, gathered) if gathered else None
+
+    def merge_present(first: State | None, second: State | None) -> State | None:
+        if first is None or second is None:
+            return second if first is None else first
+        return merge(first, second)
+
+    levels = math.ceil(math.log(per_task.getNumPartitions(), fan_in))
+    states = per_task.map(lambda row: cloudpickle.loads(row.state))
+    return states.treeAggregate(None, merge_present, merge_present, levels)

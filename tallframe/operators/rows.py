@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallframe.functions.scalars import ColumnOrName, as_column
 from tallframe.limits import Limits
+from tallframe.storage import materialize
 
 
 def where_computed(frame: DataFrame, condition: Column, costly: Sequence[str]) -> DataFrame:
@@ -30,9 +31,10 @@ def expand_range(frame: DataFrame, first: ColumnOrName, last: ColumnOrName, name
 
 def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its positive ``copies`` says; large counts go to several tasks."""
-    limits = Limits.of(frame.sparkSession)
+    limits, frame = Limits.of(frame.sparkSession), materialize(frame)
+    tasks = limits.tasks_for(frame.agg(F.sum(copies)).first()[0] or 0)
     starts = F.sequence(F.lit(1), F.col(copies), F.lit(limits.task_rows))
     runs = frame.withColumn("_start", F.explode(starts))
-    runs = runs.repartition(limits.busy_partitions, *runs.columns)
+    runs = runs.repartition(tasks, *runs.columns)
     end = F.least(F.col("_start") + limits.task_rows - 1, F.col(copies))
     return expand_range(runs, "_start", end, "_copy").select(*frame.columns)

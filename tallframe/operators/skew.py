@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 UNSHARDED = -1
@@ -27,10 +27,14 @@ class HotKeys:
     Attributes:
         keys: Names of the key columns.
         table: The hot keys with their numbers of shards, or None if no key is hot.
+        rows: About how many rows there are in all, if any key is hot.
+        shard_squares: The sum of the squares of the numbers of shards.
     """
 
     keys: list[str]
     table: DataFrame | None
+    rows: float = 0.0
+    shard_squares: int = 0
 
     @classmethod
     def find(
@@ -39,8 +43,10 @@ class HotKeys:
         """Find the keys that have more than about ``shard_rows`` rows."""
         candidates = frame.select(*keys) if with_nulls else frame.select(*keys).dropna()
         fraction = min(1.0, _SAMPLES_PER_SHARD / shard_rows)
+        sampled = Observation()
         hot = (
             candidates.sample(fraction, seed=0)
+            .observe(sampled, F.count("*").alias("rows"))
             .groupBy(*keys)
             .agg(F.ceil(F.count("*") / (fraction * shard_rows)).cast("int").alias(_SHARDS))
             .where(F.col(_SHARDS) > 1)
@@ -48,8 +54,11 @@ class HotKeys:
             .limit(MAX_HOT_KEYS)
         )
         found = hot.toArrow()
-        table = frame.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
-        return cls(list(keys), table)
+        if found.num_rows == 0:
+            return cls(list(keys), None)
+        table = frame.sparkSession.createDataFrame(found, hot.schema)
+        squares = sum(shards**2 for shards in found[_SHARDS].to_pylist())
+        return cls(list(keys), table, sampled.get["rows"] / fraction, squares)
 
     def __bool__(self) -> bool:
         return self.table is not None
