@@ -7,7 +7,8 @@ Prefer built-in column expressions wherever they can say the same.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
+from tallframe.limits import Limits
 from tallframe.operators.ordering import RANGE, Ordering
 from tallframe.operators.partitions import Batches
 from tallframe.sources.local import as_schema, batch_of_tuples
+from tallframe.storage import materialize
 
 SequenceFunction = Callable[[Iterator[Row]], Iterable[tuple]]
 
@@ -35,6 +38,13 @@ def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
+def _grouping_form(value: Any) -> Hashable:
+    """A stand-in that is equal exactly where Spark puts two values into the same group."""
+    if isinstance(value, (tuple, list, dict)):
+        return tuple(map(_grouping_form, value.values() if isinstance(value, dict) else value))
+    return "NaN" if value != value else value
+
+
 def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
     rows = iter(rows)
     while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
@@ -97,38 +107,46 @@ def accumulate(
     """Aggregate column ``value`` per key, or over the whole table; no rows give no result.
 
     Values are folded where they lie. Only states are shuffled, so even the most frequent key
-    sends about one state per task.
+    sends about one state per task, and the states of very many tasks are merged in levels.
     """
 
     def fold(rows: Iterator[tuple]) -> Iterator[tuple]:
         states = {}
         for row in rows:
-            key, item = row[:-1], row[-1]
-            if key in states:
-                states[key] = accumulator.add(states[key], item)
+            form, item = _grouping_form(row[:-1]), row[-1]
+            if form in states:
+                states[form][1] = accumulator.add(states[form][1], item)
                 continue
             if len(states) == _MAX_OPEN_STATES:
                 yield from hand_on(states)
-            states[key] = accumulator.create(item)
+            states[form] = [row[:-1], accumulator.create(item)]
         yield from hand_on(states)
 
     def hand_on(states: dict) -> Iterator[tuple]:
         while states:
-            key, state = states.popitem()
+            _, (key, state) = states.popitem()
             yield (*key, cloudpickle.dumps(state))
 
-    def finish(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, parts in itertools.groupby(rows, lambda row: row[:-1]):
-            state = reduce(accumulator.merge, (cloudpickle.loads(part[-1]) for part in parts))
-            yield (*key, *accumulator.finish(state))
+    def merged(states: DataFrame, finish: Callable[[Any], tuple], schema: StructType) -> DataFrame:
+        def merge_runs(rows: Iterator[tuple]) -> Iterator[tuple]:
+            for _, parts in itertools.groupby(rows, lambda row: _grouping_form(row[:-1])):
+                *key, first = next(parts)
+                others = (cloudpickle.loads(part[-1]) for part in parts)
+                yield (*key, *finish(reduce(accumulator.merge, others, cloudpickle.loads(first))))
+
+        return _map_tuples(states.sortWithinPartitions(*keys or [F.lit("")]), merge_runs, schema)
 
     key_fields = [frame.schema[key] for key in keys]
     state_schema = StructType([*key_fields, StructField("_state", BinaryType())])
-    states = _map_tuples(frame.select(*keys, value), fold, state_schema)
+    states = materialize(_map_tuples(frame.select(*keys, value), fold, state_schema))
+    per_key, fan_in = states.rdd.getNumPartitions(), Limits.of(frame.sparkSession).fan_in(1)
+    while per_key > fan_in:
+        per_key = math.ceil(per_key / fan_in)
+        dealt = states.withColumn("_share", F.spark_partition_id() % per_key)
+        dealt = dealt.repartition(*keys, "_share").drop("_share")
+        states = merged(dealt, lambda state: (cloudpickle.dumps(state),), state_schema)
     result_schema = StructType([*key_fields, *as_schema(accumulator.schema)])
-    if not keys:
-        return _map_tuples(states.repartition(1), finish, result_schema)
-    return _map_tuples(states.repartition(*keys).sortWithinPartitions(*keys), finish, result_schema)
+    return merged(states.repartition(*keys or [1]), accumulator.finish, result_schema)
 
 
 def map_sequences(
@@ -169,8 +187,11 @@ def map_sequences(
 
         return (out for out in function(feed()) if not replaying)
 
+    def group_of(row: tuple) -> Hashable:
+        return _grouping_form([row[position] for position in group_positions])
+
     def run_all(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, piece in itertools.groupby(rows, lambda row: [row[p] for p in group_positions]):
+        for _, piece in itertools.groupby(rows, group_of):
             yield from run(piece)
 
     in_order = rows.sortWithinPartitions(*group, *order).select(*frame.columns, "_replayed")
