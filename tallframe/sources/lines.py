@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallframe.operators.joins import lookup_join
 from tallframe.operators.ordering import Ordering
-from tallframe.operators.partitions import spread
+from tallframe.operators.partitions import Batches, spread
 from tallframe.sources.tables import LINE_SCHEMA
 from tallframe.storage import materialize
 
@@ -15,11 +16,28 @@ from tallframe.storage import materialize
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a UTF-8 file, folder or glob as column ``line``.
 
-    ``path`` may be relative, absolute or a URI. LF, CR and CRLF each end a line.
+    ``path`` may be relative, absolute or a URI. LF, CR and CRLF each end a line. A U+FEFF at the
+    very start of a file is its byte order mark, and no part of the first line.
     """
     return spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", "line")
 
 
+def write_text(lines: DataFrame, path: str) -> None:
+    """Write the non-null values of ``line`` to a new folder, so that they read back unchanged.
+
+    Each file opens with a byte order mark, which protects a U+FEFF that begins its first line.
+    """
+
+    def with_mark(batches: Batches) -> Batches:
+        for number, batch in enumerate(filter(len, batches)):
+            if number == 0:
+                yield pa.record_batch([["\ufeff" + batch[0][0].as_py()]], batch.schema)
+            yield batch.slice(1) if number == 0 else batch
+
+    marked = lines.select("line").dropna().mapInArrow(with_mark, "line string")
+    marked.write.option("maxRecordsPerFile", 0).text(path)
+
+
 def count_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every distinct line below ``path`` with ``n_copies``, how often it occurs."""
     return read_text(spark, path).groupBy("line").agg(F.count("*").alias("n_copies"))
