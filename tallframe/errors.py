@@ -17,6 +17,10 @@ class NotEnoughData(ValueError):
     """The input has too few usable rows to define the requested model or statistic."""
 
 
+class Diverged(ArithmeticError):
+    """A fit's weights grew beyond the range of numbers."""
+
+
 class MalformedInput(ValueError):
     """A line does not follow its format and the load was asked to be strict."""
 

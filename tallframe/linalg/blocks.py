@@ -1,8 +1,8 @@
 """Sparse rows packed into blocks, for fits that pass over the same matrix many times.
 
 A pass hands each block the model vectors of its columns. Small models are broadcast, and a pass
-is one stage over cached blocks. Large ones are joined to the blocks that use them, once per
-block, so even a column that occurs in every row is never a hot key.
+is one stage over cached blocks. Large ones travel along routes that are fixed once, each vector
+once to every task that needs it, so even a column that occurs in every row is never a hot key.
 """
 
 from __future__ import annotations
@@ -28,15 +28,17 @@ from tallframe.linalg.keyed import (
     LocalVectors,
     RowWise,
     TableVectors,
+    finder,
     map_vectors,
     vector_batch,
     vector_sum,
 )
 from tallframe.linalg.packing import Block, pack, unpack
 from tallframe.operators.partitions import Batches
-from tallframe.storage import materialize
+from tallframe.storage import Generations, materialize
 
 Cacheable = TypeVar("Cacheable", DataFrame, RDD)
+Summary = TypeVar("Summary")
 
 # Takes a block and the vectors of its columns, and returns one vector per row or per column.
 Kernel = Callable[[Block, np.ndarray], np.ndarray]
@@ -50,6 +52,9 @@ _ENTRIES_PER_ROW = 8
 class RowBlocks:
     """A sparse matrix, stored once on shared storage and cached inside a ``with`` block.
 
+    A pass whose result stays distributed writes one table. Only the last two of them are kept, so
+    a fit of any length leaves a fixed number of files.
+
     Args:
         rows: The input of :func:`tallframe.linalg.packing.pack`.
     """
@@ -57,6 +62,7 @@ class RowBlocks:
     def __init__(self, rows: DataFrame) -> None:
         self._limits = Limits.of(rows.sparkSession)
         self._blocks = materialize(pack(rows).withColumn("block", F.monotonically_increasing_id()))
+        self._results = Generations(retained=2)
         self._cached: list[DataFrame | RDD] | None = None
 
     def __enter__(self) -> RowBlocks:
@@ -111,22 +117,28 @@ class RowBlocks:
         if isinstance(vectors, LocalVectors) and 0 < gathered <= self._limits.broadcast_values:
             return self._gather_rows(vectors, emit, finish)
 
-        rows = self._emit(vectors, emit)
+        rows = self._results.store(self._emit(vectors, emit))
         if self._size.parts:
-            rows = materialize(rows)
             is_sum = F.size("vector") != final_width
             sums = rows.where(is_sum).groupBy("id").agg(vector_sum(width))
             rows = rows.where(~is_sum).union(map_vectors(sums, width, finish))
-        return KeyedVectors.hold(rows, self.row_count, final_width)
+        return KeyedVectors.hold(rows, self.row_count, final_width, stored=True)
 
-    def sum_columns(self, vectors: KeyedVectors, kernel: Kernel, width: int) -> KeyedVectors:
+    def sum_columns(
+        self, vectors: KeyedVectors, kernel: Kernel, width: int, after: KeyedVectors | None = None
+    ) -> KeyedVectors:
         """Add up over all blocks the vectors, of ``width``, that ``kernel`` gives each column.
 
-        ``vectors`` must have exactly the ids of :meth:`column_vectors`.
+        ``vectors`` must have exactly the ids of :meth:`column_vectors`. With ``after``, which is of
+        the same kind and ids, each sum is appended to its vector there, within the same shuffle.
         """
         if not isinstance(vectors, LocalVectors):
             parts = self._emit(vectors, lambda b, given: [(b.column_ids, kernel(b, given))])
-            sums = materialize(parts.groupBy("id").agg(vector_sum(width)))
+            vector = vector_sum(width)
+            if after is not None:
+                parts = parts.unionByName(after.to_frame().toDF("id", "head"), True)
+                vector, width = F.concat(F.first("head", True), vector), after.width + width
+            sums = self._results.store(parts.groupBy("id").agg(vector.alias("vector")))
             return TableVectors(sums, vectors.count, width)
         ids, values = vectors.ids, vectors.values
 
@@ -135,7 +147,8 @@ class RowBlocks:
             sums[places] += kernel(block, values[places])
             return sums
 
-        return vectors.with_values(self.accumulate((len(ids), width), add_block))
+        sums = vectors.with_values(self.accumulate((len(ids), width), add_block))
+        return sums if after is None else after.beside(sums)
 
     def accumulate(
         self, shape: tuple[int, ...], add_block: Callable[[np.ndarray, Block], np.ndarray]
@@ -147,6 +160,12 @@ class RowBlocks:
         levels = math.log(sums.getNumPartitions(), self._limits.fan_in(math.prod(shape)))
         return sums.treeReduce(np.add, depth=max(1, math.ceil(levels)))
 
+    def fold(
+        self, summarize: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary]
+    ) -> Summary:
+        """Merge small summaries of all blocks in a tree. There must be at least one row."""
+        return self._unpacked.map(summarize).treeReduce(merge)
+
     def _keep(self, data: Cacheable) -> Cacheable:
         if self._cached is not None:
             self._cached.append(data.persist(StorageLevel.MEMORY_AND_DISK_DESER))
@@ -162,11 +181,14 @@ class RowBlocks:
     def _column_ids(self) -> DataFrame:
         return materialize(self._blocks.select(F.explode("column_ids").alias("id")).distinct())
 
+    @property
+    def _unpacked_tasks(self) -> int:
+        return self._limits.tasks_for(self._size.entries / _ENTRIES_PER_ROW)
+
     @cached_property
     def _unpacked(self) -> RDD:
         """The blocks as an RDD, which spares each of a fit's many short passes a query plan."""
-        work = self._limits.tasks_for(self._size.entries / _ENTRIES_PER_ROW)
-        arrays = self._blocks.select("arrays").coalesce(min(work, self._limits.busy_partitions))
+        arrays = self._blocks.select("arrays").coalesce(self._unpacked_tasks)
         return self._keep(arrays.rdd.map(itemgetter(0))).map(unpack)
 
     @cached_property
@@ -174,16 +196,30 @@ class RowBlocks:
         return self._keep(self._blocks.select("arrays"))
 
     @cached_property
-    def _arrays_by_block(self) -> DataFrame:
-        return self._keep(self._sorted_by("block", self._blocks.select("block", "arrays")))
+    def _bundle_count(self) -> int:
+        """Blocks are bundled into tasks, which must have room for a vector per entry."""
+        return max(self._unpacked_tasks, math.ceil(self._size.entries / self._limits.task_rows))
+
+    @cached_property
+    def _bundled(self) -> DataFrame:
+        """The blocks, dealt out in turn. The upper bits of an id name the task that packed it."""
+        packers = self._blocks.rdd.getNumPartitions()
+        turn = F.shiftright("block", 33) + F.col("block") % 2**33 * packers
+        return self._blocks.withColumn("bundle", (turn % self._bundle_count).cast("int"))
+
+    @cached_property
+    def _arrays_by_bundle(self) -> DataFrame:
+        return self._keep(self._by_bundle(self._bundled.select("bundle", "arrays")))
 
     @cached_property
-    def _column_uses(self) -> DataFrame:
-        uses = self._blocks.select("block", F.explode("column_ids")).toDF("used_by", "id")
-        return self._keep(self._sorted_by("id", uses))
+    def _routes(self) -> DataFrame:
+        """Per column ``id``, the ``bundles`` that need its vector."""
+        uses = self._bundled.select("bundle", F.explode("column_ids").alias("id"))
+        by_id = uses.repartition(self._bundle_count, "id").groupBy("id")
+        return self._keep(by_id.agg(F.collect_set("bundle").alias("bundles")))
 
-    def _sorted_by(self, key: str, frame: DataFrame) -> DataFrame:
-        return frame.repartition(self._limits.busy_partitions, key).sortWithinPartitions(key)
+    def _by_bundle(self, frame: DataFrame) -> DataFrame:
+        return frame.repartitionById(self._bundle_count, "bundle").sortWithinPartitions("bundle")
 
     def _gather_rows(self, vectors: LocalVectors, emit: _Emitter, finish: RowWise) -> LocalVectors:
         find = vectors.finder()
@@ -218,13 +254,14 @@ class RowBlocks:
         width = vectors.width
 
         def apply(packed: pa.Table, delivered: pa.Table) -> pa.Table:
-            block = unpack(packed["arrays"][0].as_py())
-            given = np.zeros((len(block.column_ids), width))
-            places = np.searchsorted(block.column_ids, delivered["id"].to_numpy())
-            given[places] = as_matrix(delivered["vector"], width)
-            return pa.Table.from_batches(starmap(vector_batch, emit(block, given)))
-
-        deliveries = self._column_uses.join(vectors.to_frame().hint("merge"), "id")
-        deliveries = self._sorted_by("block", deliveries.withColumnRenamed("used_by", "block"))
-        together = self._arrays_by_block.groupBy("block").cogroup(deliveries.groupBy("block"))
+            delivered = delivered.sort_by("id")
+            find = finder(delivered["id"].to_numpy(), as_matrix(delivered["vector"], width))
+            blocks = map(unpack, packed["arrays"].to_pylist())
+            emitted = (part for block in blocks for part in emit(block, find(block.column_ids)))
+            return pa.Table.from_batches(starmap(vector_batch, emitted))
+
+        routed = self._routes.join(vectors.to_frame().hint("shuffle_hash"), "id")
+        deliveries = routed.select(F.explode("bundles").alias("bundle"), "id", "vector")
+        deliveries = self._by_bundle(deliveries).groupBy("bundle")
+        together = self._arrays_by_bundle.groupBy("bundle").cogroup(deliveries)
         return together.applyInArrow(apply, VECTOR_SCHEMA)

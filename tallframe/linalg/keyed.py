@@ -7,7 +7,7 @@ and beyond it a table, behind one interface.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,19 @@ def vector_batch(ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"id": ids, "vector": as_lists(values)})
 
 
+def finder(ids: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the vectors of some of the ascending ``ids``, and zeros for others."""
+    padded = np.vstack([values, np.zeros(values.shape[1])])
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(ids, wanted)
+        if len(ids):
+            places[ids.take(places, mode="clip") != wanted] = len(ids)
+        return padded[places]
+
+    return find
+
+
 def map_vectors(frame: DataFrame, width: int, function: RowWise) -> DataFrame:
     """Apply ``function`` to the vectors of a table of ``VECTOR_SCHEMA``."""
 
@@ -101,6 +114,17 @@ class KeyedVectors(ABC):
     def map(self, function: RowWise) -> KeyedVectors:
         """New vectors, possibly of another width, for the same ids."""
 
+    def combine(self, factors: Sequence[float]) -> KeyedVectors:
+        """Vectors of one number each: the sum of the leading elements times ``factors``."""
+        return self.map(lambda values: (values[:, : len(factors)] * factors).sum(1, keepdims=True))
+
+    def gramian(self) -> np.ndarray:
+        """The sums over all ids of the products of two elements, where a 1 follows each vector."""
+        terms = [*(f"vector[{index}]" for index in range(self.width)), "1D"]
+        sums = ", ".join(f"coalesce(sum({a} * {b}), 0D)" for a in terms for b in terms)
+        totals = self.to_frame().agg(F.expr(f"array({sums})")).first()[0]
+        return np.reshape(totals, (len(terms), len(terms)))
+
     @abstractmethod
     def beside(self, other: KeyedVectors) -> KeyedVectors:
         """Each vector followed by that of ``other``, which is of the same kind and ids."""
@@ -136,19 +160,8 @@ class LocalVectors(KeyedVectors):
         return LocalVectors(self._spark, self.ids, values)
 
     def finder(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A function for use in tasks that gives the vectors of ids, and zeros for unknown ids.
-
-        Spark broadcasts the arrays with the task that captures it.
-        """
-        ids, padded = self.ids, np.vstack([self.values, np.zeros(self.width)])
-
-        def find(wanted: np.ndarray) -> np.ndarray:
-            places = np.searchsorted(ids, wanted)
-            if len(ids):
-                places[ids.take(places, mode="clip") != wanted] = len(ids)
-            return padded[places]
-
-        return find
+        """Their :func:`finder`. Spark broadcasts the arrays with the task that captures it."""
+        return finder(self.ids, self.values)
 
     def to_frame(self) -> DataFrame:
         frame = from_arrow(self._spark, vector_batch(self.ids, self.values))
@@ -157,6 +170,10 @@ class LocalVectors(KeyedVectors):
     def map(self, function: RowWise) -> LocalVectors:
         return self.with_values(function(self.values))
 
+    def gramian(self) -> np.ndarray:
+        extended = np.column_stack([self.values, np.ones(self.count)])
+        return extended.T @ extended
+
     def beside(self, other: LocalVectors) -> LocalVectors:
         return self.with_values(np.hstack([self.values, other.values]))
 
@@ -191,6 +208,10 @@ class TableVectors(KeyedVectors):
         width = function(np.empty((0, self.width))).shape[1]
         return TableVectors(map_vectors(self._frame, self.width, function), self.count, width)
 
+    def combine(self, factors: Sequence[float]) -> TableVectors:
+        total = sum(F.col("vector")[index] * factor for index, factor in enumerate(factors))
+        return TableVectors(self._frame.select("id", F.array(total).alias("vector")), self.count, 1)
+
     def beside(self, other: TableVectors) -> TableVectors:
         # A checkpoint keeps its size estimate, and a join multiplies those of its sides. Repeated
         # in a loop, that number would soon have billions of digits. A union only adds them.

@@ -38,9 +38,10 @@ class FactorModel(Model):
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the unclamped ``prediction``; rows with an unknown user or item are dropped."""
         found = rows
-        for key, factors in (("item_id", self.items), ("user_id", self.users)):
+        for key, factors in (("user_id", self.users), ("item_id", self.items)):
             table = factors.to_frame().toDF(key, f"_{key}_factors")
-            found = lookup_join(found, table, [key], table_values=factors.count * factors.width)
+            values = factors.count * factors.width
+            found = lookup_join(found, table, [key], table_values=values, keyed_like=rows)
         prediction = dot("_user_id_factors", "_item_id_factors")
         return found.select(*rows.columns, prediction.alias("prediction"))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallframe.errors import NotEnoughData
+from tallframe.errors import Diverged, NotEnoughData
 from tallframe.functions.vectors import weighted_sum
 from tallframe.linalg.arrays import keyed_uniform, list_lengths, list_values, sum_runs
 from tallframe.linalg.blocks import RowBlocks
@@ -28,7 +28,7 @@ from tallframe.models.base import Model
 
 # The derivative of a point's loss by its margin, given margins and labels.
 Slope = Callable[[np.ndarray, np.ndarray], np.ndarray]
-# Per feature, the summed gradient at some weights in a given step, and a share of the batch size.
+# Appends to each weight its summed gradient in a given step, and a share of the batch size.
 Gradient = Callable[[KeyedVectors, int], KeyedVectors]
 
 # Up to this width, one scan for the moments is cheaper than a scan per step.
@@ -176,32 +176,35 @@ class GradientDescent:
         )
         kernel = partial(_batch_gradient, self._slope, self.batch_fraction, self.seed)
         with RowBlocks(rows) as blocks:
+
+            def gradient(weights: KeyedVectors, step: int) -> KeyedVectors:
+                return blocks.sum_columns(weights, partial(kernel, step), 2, after=weights)
+
             start = blocks.column_vectors(1, lambda ids: np.zeros((len(ids), 1)))
-            return self._descend(
-                start, lambda weights, step: blocks.sum_columns(weights, partial(kernel, step), 2)
-            )
+            return self._descend(start, gradient)
 
     def _descend(self, weights: KeyedVectors, gradient: Gradient) -> LinearModel:
+        """The new weights and their change are linear in the old weights and the gradient.
+
+        So the batch size and both norms follow from one aggregation, and the update is lazy.
+        """
         for step in range(1, self.steps + 1):
-            state = weights.beside(gradient(weights, step))
-            batch_size = state.total()[2]
-            if batch_size == 0:
-                continue
-            rate = self.step_size / math.sqrt(step)
-            moved = state.map(partial(_take_step, rate * self.penalty, rate / batch_size))
-            weights = moved.map(lambda values: values[:, :1])
-            norm, step_length = np.sqrt(moved.map(np.square).total())
-            if step_length < self.tolerance * max(norm, 1.0):
+            state = gradient(weights, step)
+            with np.errstate(over="ignore", invalid="ignore"):
+                sums = state.gramian()
+            if not np.isfinite(sums).all():
+                raise Diverged(f"step {step} overflowed; scale the features or lower the step size")
+            batch_size = sums[2, 3]
+            rate = self.step_size / math.sqrt(step) if batch_size else 0.0
+            change = -rate * np.array([self.penalty, 1 / max(batch_size, 1)])
+            kept = change + [1.0, 0.0]
+            weights = state.combine(kept.tolist())
+            length, norm = (math.sqrt(abs(mix @ sums[:2, :2] @ mix)) for mix in (change, kept))
+            if batch_size and length < self.tolerance * max(norm, 1.0):
                 break
         return self._model(weights)
 
 
-def _take_step(shrinkage: float, rate: float, state: np.ndarray) -> np.ndarray:
-    """From columns (weight, summed gradient) to (new weight, its change)."""
-    updated = state[:, 0] * (1.0 - shrinkage) - rate * state[:, 1]
-    return np.column_stack([updated, updated - state[:, 0]])
-
-
 @dataclass(frozen=True)
 class LinearRegression(GradientDescent):
     """Least squares by gradient descent."""
@@ -228,7 +231,8 @@ class LinearRegression(GradientDescent):
 
         def gradient(weights: LocalVectors, step: int) -> LocalVectors:
             summed = features.T @ (features @ weights.values - labels)
-            return weights.with_values(np.hstack([summed, moments.count * np.eye(width, 1)]))
+            batch_size = moments.count * np.eye(width, 1)
+            return weights.with_values(np.hstack([weights.values, summed, batch_size]))
 
         start = LocalVectors(points.sparkSession, np.arange(width), np.zeros((width, 1)))
         return self._descend(start, gradient)
