@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallframe.models.multiclass import ClassScorer, per_class_and_feature
+from tallframe.linalg.keyed import KeyedVectors
+from tallframe.models.multiclass import ClassScorer, class_number, class_sizes
 
 
 @dataclass(frozen=True)
@@ -22,15 +23,22 @@ class NaiveBayes:
             raise ValueError(f"smoothing must be positive, not {self.smoothing}")
 
     def fit(self, points: DataFrame) -> ClassScorer:
-        """One aggregation gives the log priors (offsets) and log likelihoods (weights)."""
-        totals = per_class_and_feature(
-            points, lines=F.count("*"), counts=F.sum("value"), least=F.min("value")
+        """Aggregate the log priors (offsets) and any number of log likelihoods (weights)."""
+        labels, sizes = class_sizes(points)
+        elements = F.posexplode("features").alias("id", "value")
+        # A negative count turns its sum into NaN, which shows in the totals without another pass.
+        total = F.when(F.min("value") >= 0, F.sum("value") + self.smoothing).otherwise(np.nan)
+        per_feature = (
+            points.select(class_number(labels).alias("class"), elements)
+            .groupBy("id", "class")
+            .agg(total.alias("total"))
+            .groupBy(F.col("id").cast("long").alias("id"))
+            .agg(F.sort_array(F.collect_list(F.struct("class", "total")))["total"].alias("vector"))
         )
-        if totals["least"].min() < 0:
+        width = points.select(F.size("features")).first()[0]
+        counts = KeyedVectors.hold(per_feature, width, len(labels))
+        class_totals, priors = counts.total(), sizes + self.smoothing
+        if np.isnan(class_totals).any():
             raise ValueError("naive Bayes needs features that are not negative")
-        priors = self._log_shares(totals["lines"][:, 0])
-        return ClassScorer(totals["label"][:, 0], priors, self._log_shares(totals["counts"]))
-
-    def _log_shares(self, counts: np.ndarray) -> np.ndarray:
-        smoothed = counts + self.smoothing
-        return np.log(smoothed / smoothed.sum(axis=-1, keepdims=True))
+        weights = counts.map(lambda values: np.log(values / class_totals))
+        return ClassScorer(labels, np.log(priors / priors.sum()), weights)

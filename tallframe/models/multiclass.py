@@ -1,6 +1,7 @@
 """The model behind naive Bayes and softmax regression: one linear score per class.
 
-Points have a numeric ``label`` and dense ``features``. Predictions are labels, not positions.
+Points have a numeric ``label``, and either dense ``features`` or sparse ``indices`` and
+``entries``. Predictions are labels, not positions.
 """
 
 from __future__ import annotations
@@ -14,74 +15,120 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallframe.errors import NotEnoughData
-from tallframe.functions.scalars import unsigned_zero
-from tallframe.linalg.arrays import as_matrix
+from tallframe.functions.scalars import constant_array, count_below, unsigned_zero
+from tallframe.linalg.arrays import as_lists, as_matrix, list_lengths, list_values, sum_runs
+from tallframe.linalg.blocks import RowBlocks
+from tallframe.linalg.keyed import KeyedVectors, LocalVectors
+from tallframe.linalg.packing import Block, matrix_rows
 from tallframe.models.base import Model
 
-# Classes times features. Beyond this, the label column is hardly a set of classes.
-MAX_PARAMETERS = 1_000_000
+# More different labels than this are a measurement, not a set of classes.
+MAX_CLASSES = 65_536
+
+_VERDICT_TYPE = "prediction double, log_score double, log_loss double, probabilities array<double>"
 
 
 @dataclass(frozen=True)
 class ClassScorer(Model):
-    """Scores class *c* as ``offsets[c] + weights[c]·x``. ``labels`` ascend."""
+    """Scores class *c* as ``offsets[c]`` plus each feature's value times its *c*-th weight.
+
+    ``labels`` ascend. A feature without weights adds nothing.
+    """
 
     labels: np.ndarray
     offsets: np.ndarray
-    weights: np.ndarray
+    weights: KeyedVectors
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, key: str = "line_id") -> DataFrame:
         """Add the best class as ``prediction`` (ties: the smallest), and its ``log_score``.
 
-        ``log_loss`` is minus the logarithm of the probability of the row's own ``label``, and
-        null if it has none or the model does not know it. Null features give nulls. This also
-        works on a stream.
+        ``probabilities`` follow the order of ``labels``. ``log_loss`` is minus the logarithm of
+        that of the row's own ``label``, and null if it has none or the model does not know it.
+        Null features give nulls. Weights that stay distributed need ``key``, and no stream.
         """
-        labels, offsets, weights = self.labels, self.offsets, self.weights
-
-        @F.arrow_udf("prediction double, log_score double, log_loss double")
-        def classify(features: pa.Array, own_label: pa.Array) -> pa.Array:
-            missing = features.is_null().to_numpy(zero_copy_only=False)
-            points = np.zeros((len(features), weights.shape[1]))
-            points[~missing] = as_matrix(features.drop_null(), weights.shape[1])
+        labels, offsets = self.labels, self.offsets
+        columns = ["indices", "entries"] if "indices" in rows.columns else ["features"]
+        if isinstance(self.weights, LocalVectors):
+            joined, find = rows, self.weights.finder()
+        else:
+            blocks = RowBlocks(matrix_rows(rows.dropna(subset=columns), key))
+            products = blocks.map_rows(self.weights, class_scores).toDF(key, "_products")
+            joined, find, columns = rows.join(products, key, "left"), None, ["_products"]
+
+        def products_of(first: pa.Array, entries: pa.Array | None = None) -> np.ndarray:
+            if entries is not None:
+                terms = find(list_values(first)).T * list_values(entries)
+                return sum_runs(terms, list_lengths(first)).T
+            if find is None:
+                return as_matrix(first, len(labels))
+            width = list_lengths(first).max(initial=0)
             # Unlike a BLAS product, einsum scores equal rows alike wherever they lie in the batch.
-            scores = offsets + np.einsum("pf,cf->pc", points, weights)
-            best = scores.max(axis=1)
-            is_own = own_label.to_numpy(zero_copy_only=False)[:, None] == labels
-            gaps = scores - best[:, None]
-            loss = np.log(np.exp(gaps).sum(axis=1)) - gaps.sum(axis=1, where=is_own)
-            fields = [labels[scores.argmax(axis=1)], best, pa.array(loss, mask=~is_own.any(axis=1))]
-            names = ["prediction", "log_score", "log_loss"]
-            return pa.StructArray.from_arrays(fields, names, mask=pa.array(missing))
+            return np.einsum("pf,cf->pc", as_matrix(first, width), find(np.arange(width)).T.copy())
+
+        @F.arrow_udf(_VERDICT_TYPE)
+        def classify(point: pa.Array, own_label: pa.Array) -> pa.Array:
+            present = point.field(0).is_valid().to_numpy(zero_copy_only=False)
+            scores = np.tile(offsets, (len(point), 1))
+            scores[present] += products_of(*point.filter(present).flatten())
+            return _verdicts(labels, scores, own_label.to_numpy(zero_copy_only=False), present)
 
         label = F.col("label") if "label" in rows.columns else F.lit(None)
-        scored = rows.withColumn("_scored", classify("features", label.cast("double")))
+        scored = joined.withColumn("_scored", classify(F.struct(*columns), label.cast("double")))
         return scored.select(*rows.columns, "_scored.*")
 
-    def parameters(self, spark: SparkSession) -> DataFrame:
+    def parameters(self) -> DataFrame:
         """Rows ``(label, feature, offset, weight)``, with features counted from 0."""
-        classes, features = np.indices(self.weights.shape, dtype=np.int32).reshape(2, -1)
-        columns = [self.labels[classes], features, self.offsets[classes], self.weights.ravel()]
-        return spark.createDataFrame(pa.table(columns, ["label", "feature", "offset", "weight"]))
+        cells = self.weights.to_frame().select("id", F.posexplode("vector").alias("c", "weight"))
+        return cells.select(
+            constant_array(self.labels.tolist())[F.col("c")].alias("label"),
+            F.col("id").cast("int").alias("feature"),
+            constant_array(self.offsets.tolist())[F.col("c")].alias("offset"),
+            "weight",
+        )
 
     def _describe(self) -> dict[str, Any]:
-        return {name: values.tolist() for name, values in vars(self).items()}
+        return {"labels": self.labels.tolist(), "offsets": self.offsets.tolist()}
+
+    def _save_tables(self, path: str) -> None:
+        self.weights.save(f"{path}/weights")
+
+    def _same_tables(self, other: Self) -> bool:
+        return self.weights.same_as(other.weights)
 
     @classmethod
     def _restore(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> Self:
-        return cls(**{name: np.array(values) for name, values in description.items()})
+        labels, offsets = np.array(description["labels"]), np.array(description["offsets"])
+        return cls(labels, offsets, KeyedVectors.load(spark, f"{path}/weights"))
 
 
-def per_class_and_feature(points: DataFrame, **aggregates: Column) -> dict[str, np.ndarray]:
-    """The ``label`` and aggregates of ``value``, each as a matrix of classes by features."""
-    elements = points.select(
-        unsigned_zero("label").alias("label"), F.posexplode("features").alias("feature", "value")
-    )
-    cells = elements.groupBy("label", "feature").agg(*(a.alias(n) for n, a in aggregates.items()))
-    table = cells.orderBy("label", "feature").limit(MAX_PARAMETERS + 1).toArrow()
+def class_scores(block: Block, weights: np.ndarray) -> np.ndarray:
+    """By row and class, the products of a block with the weights of its columns."""
+    return block.sum_rows(weights.T.take(block.places, axis=1) * block.values).T
+
+
+def _verdicts(
+    labels: np.ndarray, scores: np.ndarray, own_labels: np.ndarray, present: np.ndarray
+) -> pa.StructArray:
+    best, is_own = scores.max(axis=1), own_labels[:, None] == labels
+    gaps = scores - best[:, None]
+    logs = gaps - np.log(np.exp(gaps).sum(axis=1, keepdims=True))
+    loss = pa.array(0.0 - logs.sum(axis=1, where=is_own), mask=~is_own.any(axis=1))
+    fields = [labels[scores.argmax(axis=1)], best, loss, as_lists(np.exp(logs))]
+    names = ["prediction", "log_score", "log_loss", "probabilities"]
+    return pa.StructArray.from_arrays(fields, names, mask=pa.array(~present))
+
+
+def class_sizes(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The different labels, ascending, and how many points have each."""
+    counted = points.groupBy(unsigned_zero("label").alias("label")).count()
+    table = counted.orderBy("label").limit(MAX_CLASSES + 1).toArrow()
     if table.num_rows == 0:
         raise NotEnoughData("there are no points to fit")
-    if table.num_rows > MAX_PARAMETERS:
-        raise ValueError(f"classes times features exceed {MAX_PARAMETERS}")
-    classes = len(table["label"].unique())
-    return {name: table[name].to_numpy().reshape(classes, -1) for name in ["label", *aggregates]}
+    if table.num_rows > MAX_CLASSES:
+        raise ValueError(f"there are more than {MAX_CLASSES} different labels")
+    return table["label"].to_numpy(), table["count"].to_numpy()
+
+
+def class_number(labels: np.ndarray) -> Column:
+    """The place of a point's ``label`` among the ascending ``labels``."""
+    return count_below(constant_array(labels.tolist()), F.col("label"), len(labels))

@@ -1,4 +1,4 @@
-"""Multinomial logistic regression for points with a numeric ``label`` and dense ``features``."""
+"""Multinomial logistic regression for dense or sparse points with a numeric ``label``."""
 
 from __future__ import annotations
 
@@ -6,18 +6,15 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallframe.functions.scalars import constant_array, count_below
 from tallframe.linalg.blocks import RowBlocks
+from tallframe.linalg.keyed import LocalVectors
+from tallframe.linalg.moments import require_square_fits
 from tallframe.linalg.packing import Block, matrix_rows
-from tallframe.models.multiclass import ClassScorer, per_class_and_feature
+from tallframe.models import quasi_newton
+from tallframe.models.multiclass import ClassScorer, class_number, class_scores, class_sizes
 
-# The curvature matrix holds the square of this many numbers.
-_MAX_NEWTON_WEIGHTS = 512
 # The multiples of a Newton step that are tried, all in one pass.
 _STEP_LENGTHS = 2.0 ** np.array([2, 1, 0, -1, -2, -3, -4, -5, -7, -10, -14, -20])
 
@@ -26,25 +23,36 @@ _STEP_LENGTHS = 2.0 ** np.array([2, 1, 0, -1, -2, -3, -4, -5, -7, -10, -14, -20]
 class MultinomialLogisticRegression:
     """Softmax regression without intercept or penalty.
 
-    A small model takes Newton steps, which need about a tenth as many iterations as L-BFGS when
-    the features have outliers. A larger one is left to Spark's L-BFGS.
+    Attributes:
+        tolerance: Stop when a step promises to lower the mean loss by less than this.
+        solver: ``lbfgs`` takes any points and any number of weights. ``newton`` needs about a
+            tenth as many iterations when features have outliers, but takes only dense points, and
+            holds a number for every pair of weights. The size of the data never changes the choice.
     """
 
     iterations: int = 200
     tolerance: float = 1e-6
+    solver: str = "lbfgs"
+
+    def __post_init__(self) -> None:
+        if self.solver not in ("lbfgs", "newton"):
+            raise ValueError(f"solver must be lbfgs or newton, not {self.solver!r}")
 
     def fit(self, points: DataFrame, key: str = "line_id") -> ClassScorer:
         """Fit one class per distinct label."""
-        by_class = per_class_and_feature(points, lines=F.count("*"))["label"]
-        labels, weights = by_class[:, 0], np.zeros(by_class.shape)
-        position = count_below(constant_array(labels.tolist()), F.col("label"), len(labels))
-        numbered = points.withColumn("label", position)
-        if weights.size <= _MAX_NEWTON_WEIGHTS:
-            with RowBlocks(matrix_rows(numbered, key, "label")) as blocks:
-                weights = self._newton(blocks, weights)
-        elif len(labels) > 1:
-            weights = self._limited_memory(numbered)
-        return ClassScorer(labels, np.zeros(len(labels)), weights)
+        if self.solver == "newton" and "indices" in points.columns:
+            raise ValueError("Newton steps need dense points")
+        labels, sizes = class_sizes(points)
+        classes = len(labels)
+        with RowBlocks(matrix_rows(points, key, class_number(labels).alias("label"))) as blocks:
+            if self.solver == "lbfgs":
+                settings = classes, self.iterations, self.tolerance * sizes.sum()
+                weights = quasi_newton.minimize(blocks, _gradient_and_loss, *settings)
+            else:
+                require_square_fits(classes * blocks.column_count)
+                found = self._newton(blocks, np.zeros((classes, blocks.column_count))).T.copy()
+                weights = LocalVectors(points.sparkSession, np.arange(len(found)), found)
+        return ClassScorer(labels, np.zeros(classes), weights)
 
     def _newton(self, blocks: RowBlocks, weights: np.ndarray) -> np.ndarray:
         loss = blocks.row_count * np.log(len(weights))
@@ -61,19 +69,24 @@ class MultinomialLogisticRegression:
             weights, loss = trials[losses.argmin()], losses.min()
         return weights
 
-    def _limited_memory(self, numbered: DataFrame) -> np.ndarray:
-        solver = LogisticRegression(
-            family="multinomial", fitIntercept=False, maxIter=self.iterations, tol=self.tolerance
-        )
-        fitted = solver.fit(numbered.select("label", array_to_vector("features").alias("features")))
-        return np.ascontiguousarray(fitted.coefficientMatrix.toArray())
+
+def _log_softmax(scores: np.ndarray) -> np.ndarray:
+    """One row per class and one column per point."""
+    gaps = scores - scores.max(axis=0)
+    return gaps - np.log(np.exp(gaps).sum(axis=0))
 
 
 def _log_probabilities(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One row per class and one column per point."""
-    scores = weights @ points.T
-    scores -= scores.max(axis=0)
-    return scores - np.log(np.exp(scores).sum(axis=0))
+    return _log_softmax(weights @ points.T)
+
+
+def _gradient_and_loss(block: Block, weights: np.ndarray) -> np.ndarray:
+    """Per column its gradient; the first also gets the loss of all points that have features."""
+    logs = _log_softmax(class_scores(block, weights).T)
+    is_own = np.arange(len(logs))[:, None] == block.labels
+    slopes = block.per_entry(np.exp(logs) - is_own) * block.values
+    loss = -logs.sum(where=is_own & (block.lengths > 0)) * np.eye(len(weights), 1)
+    return np.column_stack([*map(block.sum_columns, slopes), loss])
 
 
 def _add_losses(trials: np.ndarray, losses: np.ndarray, block: Block) -> np.ndarray:
