@@ -7,13 +7,13 @@ counted, and the zeros follow from each node's totals, so the cost depends on th
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallframe.errors import NotEnoughData
@@ -23,19 +23,23 @@ from tallframe.linalg.blocks import RowBlocks
 from tallframe.linalg.keyed import KeyedVectors
 from tallframe.linalg.packing import Block, matrix_rows
 from tallframe.models.tree_model import ROOT, Node, Router, TreeModel
+from tallframe.operators.joins import lookup_join
 from tallframe.storage import materialize
 
-# Bounds the tree, which is sent to every task, to 2**17 nodes.
-MAX_DEPTH = 16
+# As in Spark's own trees, a node's id must fit into 32 bits.
+MAX_DEPTH = 30
 
-_QUANTILE_ACCURACY = 1000
+# Values are counted in cells, which are cut by an even grid and by a logarithmic one.
+_EVEN_CELLS_PER_BIN = 8
+_CELLS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """Greedy Gini splits for points with ``indices``, ``entries`` and a ``label``.
+    """Greedy splits for points with ``indices``, ``entries`` and a ``label``.
 
     Attributes:
+        impurity: ``gini`` or ``entropy``.
         bins: The most bins per feature. Edges are quantiles, and 0 has a bin of its own.
         classes: Labels are the whole numbers below this.
         categorical: The arity of each categorical feature (from 0), whose values are the whole
@@ -47,8 +51,11 @@ class DecisionTree:
     bins: int = 32
     classes: int = 2
     categorical: Mapping[int, int] = field(default_factory=dict)
+    impurity: str = "gini"
 
     def __post_init__(self) -> None:
+        if self.impurity not in _GAINS:
+            raise ValueError(f"impurity must be {' or '.join(_GAINS)}, not {self.impurity!r}")
         if not 0 <= self.depth <= MAX_DEPTH:
             raise ValueError(f"depth must lie between 0 and {MAX_DEPTH}, not {self.depth}")
         if self.bins < max([4, *self.categorical.values()]):
@@ -79,27 +86,50 @@ class DecisionTree:
 
     def _binning(self, points: DataFrame) -> KeyedVectors:
         """Per feature, 1 if it is categorical or else 0, and then its bins' upper edges."""
-        entries = points.select("entries", F.posexplode("indices").alias("place", "feature"))
-        value = F.nullif(F.get("entries", "place"), F.lit(0.0))
+        cells, value = self._value_cells(points), F.col("value")
         arity = self._arity(F.col("feature"))
-        is_allowed = arity.isNull() | ((value % 1 == 0) & value.between(0, arity - 1))
         failure = F.format_string("feature %d has a value that is no category", "feature")
 
         # Three edges are fixed: the largest negative value, 0 and infinity.
-        shares = constant_array([step / (self.bins - 2) for step in range(1, self.bins - 2)])
-        quantiles = F.coalesce(F.percentile_approx(value, shares, _QUANTILE_ACCURACY), F.array())
+        in_feature = Window.partitionBy("feature")
+        reached = F.sum("n").over(in_feature.orderBy("value"))
+        share = F.try_divide(F.lit(self.bins - 2), F.sum("n").over(in_feature))
+        before, after = (F.floor(count * share) for count in (reached - F.col("n"), reached))
+        cells = cells.withColumn("is_quantile", before < F.least(after, F.lit(self.bins - 3)))
+        quantiles = F.collect_list(F.when(F.col("is_quantile"), value))
         fixed = F.array(F.max(F.when(value < 0, value)), F.lit(0.0))
         edges = (
-            F.when(~F.every(is_allowed), F.raise_error(failure))
+            F.when(~F.every("is_allowed"), F.raise_error(failure))
             .when(arity.isNotNull(), F.sequence(F.lit(0), arity - 1))
             .otherwise(F.sort_array(F.array_compact(F.array_union(quantiles, fixed))))
         )
         kind = F.array(arity.isNotNull().cast("double"))
         vector = F.concat(kind, edges, F.array_repeat(F.lit(math.inf), self.bins))
-        table = entries.groupBy("feature").agg(F.slice(vector, 1, self.bins + 1).alias("vector"))
+        table = cells.groupBy("feature").agg(F.slice(vector, 1, self.bins + 1).alias("vector"))
         table = materialize(table.select(F.col("feature").cast("long").alias("id"), "vector"))
         return KeyedVectors.hold(table, table.count(), self.bins + 1, stored=True)
 
+    def _value_cells(self, points: DataFrame) -> DataFrame:
+        """Per feature and cell, the number ``n`` of its non-zero values and the largest ``value``.
+
+        Counts add up alike in any order, so the tree never depends on the partitioning. The even
+        grid resolves values that lie close together, and the other those beside huge outliers.
+        """
+        entries = points.select("entries", F.posexplode("indices").alias("place", "feature"))
+        stored = F.nullif(F.get("entries", "place"), F.lit(0.0)).alias("value")
+        entries, value = entries.select("feature", stored), F.col("value")
+        span = (F.max(value) / 2 - F.min(value) / 2).alias("half_span")
+        spans = materialize(entries.groupBy("feature").agg(span))
+        entries = lookup_join(entries, spans, ["feature"], table_values=2 * spans.count())
+
+        even = F.try_divide(value, "half_span") * (_EVEN_CELLS_PER_BIN * self.bins / 2)
+        grids = F.signum(value), F.rint(even), F.rint(F.log2(F.abs(value)) * _CELLS_PER_DOUBLING)
+        arity = self._arity(F.col("feature"))
+        is_allowed = arity.isNull() | ((value % 1 == 0) & value.between(0, arity - 1))
+        figures = {"n": F.count(value), "value": F.max(value), "is_allowed": F.every(is_allowed)}
+        cells = entries.groupBy("feature", *grids).agg(*(f.alias(n) for n, f in figures.items()))
+        return cells.select("feature", *figures)
+
     def _arity(self, feature: Column) -> Column:
         features = constant_array(list(self.categorical), "int")
         arities = constant_array(list(self.categorical.values()), "int")
@@ -111,8 +141,9 @@ class DecisionTree:
         """Those of ``leaves`` whose impurity can be lowered, with their splits and children."""
         count = partial(_histograms, tree.router(), np.array(leaves), self.classes)
         width = len(leaves) * self.bins * self.classes
-        features = binning.beside(blocks.sum_columns(binning, count, width))
-        cuts_of = partial(_cuts, np.array([tree.nodes[leaf].counts for leaf in leaves]), self.bins)
+        features = blocks.sum_columns(binning, count, width, after=binning)
+        totals = np.array([tree.nodes[leaf].counts for leaf in leaves])
+        cuts_of = partial(_cuts, _GAINS[self.impurity], totals, self.bins)
         winners = features.map(lambda rows: cuts_of(rows).gains.max(axis=2)).argmax()
 
         grown = {}
@@ -158,7 +189,7 @@ class _Cuts(NamedTuple):
     left: np.ndarray
 
 
-def _cuts(totals: np.ndarray, bins: int, features: np.ndarray) -> _Cuts:
+def _cuts(gain: Callable, totals: np.ndarray, bins: int, features: np.ndarray) -> _Cuts:
     """All cuts of ``features``, given as their binning followed by their histograms."""
     is_categorical, edges = features[:, None, :1], features[:, None, 1 : bins + 1]
     stored = features[:, bins + 1 :].reshape(-1, len(totals), bins, totals.shape[1])
@@ -167,13 +198,25 @@ def _cuts(totals: np.ndarray, bins: int, features: np.ndarray) -> _Cuts:
 
     line_up = np.argsort(is_categorical * _class_shares(counts)[..., 0], kind="stable")
     left = np.take_along_axis(counts, line_up[..., None], axis=2).cumsum(axis=2)
-    right = totals[:, None] - left
-    # The fall in weighted Gini impurity, times the square of the leaf's size. In this form it is
-    # exactly 0 if a side is empty or both have the same class shares.
-    gaps = ((_class_shares(left) - _class_shares(right)) ** 2).sum(axis=3)
-    gains = left.sum(axis=3) * right.sum(axis=3) * gaps
+    gains = gain(left, totals[:, None] - left)
     return _Cuts(gains, np.take_along_axis(edges, line_up, axis=2), left)
 
 
+def _gini_gain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    gaps = ((_class_shares(left) - _class_shares(right)) ** 2).sum(axis=-1)
+    return left.sum(axis=-1) * right.sum(axis=-1) * gaps
+
+
+def _entropy_gain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    sides, overall = np.stack([left, right]), _class_shares(left + right)
+    ratios = np.divide(_class_shares(sides), overall, out=np.ones(sides.shape), where=sides > 0)
+    return (sides * np.log(ratios)).sum(axis=(0, -1)).clip(0)
+
+
+# The fall in weighted impurity, up to a factor per leaf. In these forms it is exactly 0 if a side
+# is empty or both have the same class shares.
+_GAINS = {"gini": _gini_gain, "entropy": _entropy_gain}
+
+
 def _class_shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)

@@ -74,6 +74,17 @@ class TreeModel(Model):
 
     nodes: dict[int, Node]
 
+    def cut_to(self, depth: int) -> TreeModel:
+        """The top of the tree, which is the tree that a fit of that depth would have grown."""
+        inner = {number: node for number, node in self.nodes.items() if number < 2**depth}
+        last = {n: Node(node.counts) for n, node in self.nodes.items() if n >> depth == 1}
+        return TreeModel(inner | last)
+
+    def training_error(self) -> float:
+        """The share of the training points that are not of their leaf's class."""
+        leaves = [node.counts for node in self.nodes.values() if node.feature is None]
+        return sum(sum(counts) - max(counts) for counts in leaves) / sum(self.nodes[ROOT].counts)
+
     def router(self) -> Router:
         """The splits in the form that tasks use."""
         ids, nodes = zip(*sorted(self.nodes.items()))
