@@ -7,7 +7,7 @@ state between passes is the table of terms by topics, and documents are never sh
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallframe.errors import NotEnoughData
 from tallframe.functions.scalars import constant_array
 from tallframe.functions.vectors import nonzero_positions, nonzero_values
-from tallframe.linalg.arrays import keyed_uniform_vectors
+from tallframe.linalg.arrays import keyed_uniform_vectors, sum_runs
 from tallframe.linalg.blocks import RowBlocks
 from tallframe.linalg.keyed import KeyedVectors
 from tallframe.linalg.packing import Block, matrix_rows
@@ -25,8 +25,7 @@ from tallframe.models.base import Model
 from tallframe.operators.ordering import with_row_index
 from tallframe.storage import Versions, fresh_folder, materialize
 
-# Fixed-point updates of each document's mixture within one pass.
-_MIXTURE_UPDATES = 5
+_TOLERANCE = 1e-3
 
 
 class _Expectation(NamedTuple):
@@ -35,18 +34,39 @@ class _Expectation(NamedTuple):
     mixture_prior: float
     term_prior: float
     smoothed_topic_totals: np.ndarray
+    tolerance: float
 
     def _shares(self, block: Block, counts: np.ndarray) -> np.ndarray:
         """Each entry's count, divided over the topics."""
         topics = ((counts + self.term_prior) / self.smoothed_topic_totals).T
         likelihoods = topics.take(block.places, axis=1)
-        shares = likelihoods * (block.values / likelihoods.sum(axis=0))
-        for _ in range(_MIXTURE_UPDATES):
-            shares = block.per_entry(block.sum_rows(shares) + self.mixture_prior)
-            shares *= likelihoods
-            shares *= block.values / shares.sum(axis=0)
+        tokens = self._settled_tokens(likelihoods, block.values, block.lengths)
+        return self._divided(tokens, likelihoods, block.values, block.lengths)
+
+    def _divided(
+        self, tokens: np.ndarray, likelihoods: np.ndarray, values: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        shares = np.repeat(tokens + self.mixture_prior, lengths, axis=1)
+        shares *= likelihoods
+        shares *= values / shares.sum(axis=0)
         return shares
 
+    def _settled_tokens(
+        self, likelihoods: np.ndarray, values: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """Each document's tokens per topic. It stops by its own test, whatever shares its block."""
+        tokens, moving = np.zeros((len(likelihoods), len(lengths))), np.arange(len(lengths))
+        while len(moving):
+            before = tokens[:, moving]
+            after = sum_runs(self._divided(before, likelihoods, values, lengths), lengths)
+            tokens[:, moving] = after
+            moves = np.abs(after - before).max(axis=0) > self.tolerance * after.sum(axis=0)
+            if not moves.all():
+                entries = np.flatnonzero(np.repeat(moves, lengths))
+                likelihoods, values = likelihoods.take(entries, axis=1), values[entries]
+                moving, lengths = moving[moves], lengths[moves]
+        return tokens
+
     def term_counts(self, block: Block, counts: np.ndarray) -> np.ndarray:
         return np.column_stack([block.sum_columns(topic) for topic in self._shares(block, counts)])
 
@@ -72,6 +92,7 @@ class TopicModel(Model):
     counts: KeyedVectors
     document_concentration: float
     topic_concentration: float
+    tolerance: float = _TOLERANCE
 
     def transform(self, rows: DataFrame, key: str = "line_id") -> DataFrame:
         """Rows ``(key, topic, weight)``: the topics' shares of each non-empty document."""
@@ -108,17 +129,18 @@ class TopicModel(Model):
         """The model after one more pass over its training documents."""
         kernel = self._expectation().term_counts
         counts = documents.sum_columns(self.counts, kernel, self.counts.width)
-        return TopicModel(counts, self.document_concentration, self.topic_concentration)
+        return replace(self, counts=counts)
 
     def _expectation(self) -> _Expectation:
         term_prior = self.topic_concentration - 1
         totals = self.counts.total() + term_prior * self.counts.count
-        return _Expectation(self.document_concentration - 1, term_prior, totals)
+        return _Expectation(self.document_concentration - 1, term_prior, totals, self.tolerance)
 
     def _describe(self) -> dict[str, Any]:
         return {
             "document_concentration": self.document_concentration,
             "topic_concentration": self.topic_concentration,
+            "tolerance": self.tolerance,
         }
 
     def _save_tables(self, path: str) -> None:
@@ -134,18 +156,25 @@ class TopicModel(Model):
 
 @dataclass(frozen=True)
 class LatentDirichletAllocation:
-    """The most probable topics under symmetric Dirichlet priors, whose concentrations exceed 1."""
+    """The most probable topics under symmetric Dirichlet priors, whose concentrations exceed 1.
+
+    Attributes:
+        tolerance: A document's mixture is updated until no topic's share moves by more than this.
+    """
 
     topics: int = 3
     document_concentration: float = 5.0
     topic_concentration: float = 5.0
     iterations: int = 20
     checkpoint_interval: int = 10
+    tolerance: float = _TOLERANCE
     seed: int = 0
 
     def __post_init__(self) -> None:
         if min(self.document_concentration, self.topic_concentration) <= 1:
             raise ValueError("both concentrations must exceed 1")
+        if self.tolerance < 1e-12:
+            raise ValueError(f"tolerance must be at least 1e-12, not {self.tolerance}")
 
     def fit(
         self, documents: DataFrame, key: str = "line_id", checkpoint_path: str | None = None
@@ -162,7 +191,8 @@ class LatentDirichletAllocation:
                 raise NotEnoughData("the documents hold no tokens")
             saved = checkpoints.latest()
             counts = KeyedVectors.load(spark, saved.path) if saved else self._random_counts(blocks)
-            model = TopicModel(counts, self.document_concentration, self.topic_concentration)
+            priors = self.document_concentration, self.topic_concentration
+            model = TopicModel(counts, *priors, self.tolerance)
             for iteration in range(saved.number + 1 if saved else 1, self.iterations + 1):
                 model = model.improved(blocks)
                 if iteration % self.checkpoint_interval == 0:
