@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Self
 
 import numpy as np
-from pyspark.ml import clustering
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallframe.errors import NotEnoughData
 from tallframe.functions.scalars import constant_array
 from tallframe.functions.vectors import squared_distances
+from tallframe.linalg.arrays import keyed_uniform
+from tallframe.linalg.blocks import RowBlocks
+from tallframe.linalg.packing import Block, matrix_rows
 from tallframe.models.base import Model
-from tallframe.operators.partitions import cached
 
-# A partition holds this many times the square root of the number of points.
-_PARTITION_ROWS_PER_ROOT = 40
+STARTS = ("k-means||", "random")
+
+# k-means|| draws twice as many candidates as clusters in each of these passes.
+_DRAWING_PASSES = 3
+# The weighted candidates are then clustered this often, for that many steps each.
+_CANDIDATE_TRIALS, _CANDIDATE_STEPS = 8, 20
 
 
 @dataclass(frozen=True)
@@ -62,26 +66,147 @@ class Centres(Model):
 
 @dataclass(frozen=True)
 class KMeans:
-    """Spark's k-means from a k-means|| start, with centres numbered in ascending order."""
+    """Lloyd's algorithm, with centres numbered in ascending order.
+
+    The start is drawn by the points' keys, so it is the same under any partitioning, and the
+    points are never shuffled.
+
+    Attributes:
+        start: ``k-means||`` (Bahmani et al., 2012), or ``random`` for distinct random points.
+        tolerance: Stop once no centre moves further than this.
+    """
 
     clusters: int = 4
     iterations: int = 100
     seed: int = 0
+    start: str = STARTS[0]
+    tolerance: float = 1e-4
+
+    def __post_init__(self) -> None:
+        if self.start not in STARTS:
+            raise ValueError(f"start must be {' or '.join(STARTS)}, not {self.start!r}")
 
     def fit(self, points: DataFrame, key: str = "line_id") -> Centres:
         """Find the centres; there are fewer if there are too few distinct points."""
-        count = points.count()
-        if count == 0:
+        with RowBlocks(matrix_rows(points, key)) as blocks:
+            return self.fit_blocks(blocks)
+
+    def fit_blocks(self, blocks: RowBlocks) -> Centres:
+        """The same for points that are already packed, and may serve several fits."""
+        if blocks.row_count == 0:
             raise NotEnoughData("there are no points to cluster")
-        # The start draws by position, so a layout fixed by the points alone makes it repeatable.
-        tasks = math.ceil(math.sqrt(count) / _PARTITION_ROWS_PER_ROOT)
-        laid_out = points.select(key, "features").repartition(tasks, key).sortWithinPartitions(key)
-        solver = clustering.KMeans(k=self.clusters, maxIter=self.iterations, seed=self.seed)
-        with cached(laid_out.select(array_to_vector("features").alias("features"))) as vectors:
-            fitted = solver.fit(vectors)
-            sizes = fitted.summary.clusterSizes
-        in_use = [centre for centre, size in zip(fitted.clusterCenters(), sizes) if size > 0]
-        return Centres(np.unique(in_use, axis=0))
+        if self.start == "random":
+            centres = self._draw(blocks, self.clusters, stream=0)
+        else:
+            centres = self._spread_start(blocks)
+        for _ in range(self.iterations):
+            previous, centres = centres, _means(cluster_sums(blocks, centres))
+            if len(previous) == len(centres):
+                if np.linalg.norm(centres - previous, axis=1).max() <= self.tolerance:
+                    break
+        return Centres(np.unique(centres + 0.0, axis=0))
+
+    def _spread_start(self, blocks: RowBlocks) -> np.ndarray:
+        candidates = self._draw(blocks, 1, stream=0)
+        for stream in range(1, _DRAWING_PASSES + 1):
+            drawn = self._draw(blocks, 2 * self.clusters, stream, far_from=candidates)
+            candidates = np.vstack([candidates, drawn])
+        sizes, random = cluster_sums(blocks, candidates)[:, 0], np.random.default_rng(self.seed)
+        trials = (self._cluster(candidates, sizes, random) for _ in range(_CANDIDATE_TRIALS))
+        return min(trials, key=lambda found: distances_to(found, candidates).min(axis=0) @ sizes)
+
+    def _cluster(
+        self, points: np.ndarray, sizes: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
+        """Cluster a few weighted points from a k-means++ start."""
+        centres, odds = points[:0], sizes
+        while len(centres) < self.clusters and odds.any():
+            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
+            odds = sizes * distances_to(centres, points).min(axis=0)
+        for _ in range(_CANDIDATE_STEPS):
+            centres = _means(_sums(centres, points, sizes))
+        return centres
+
+    def _draw(
+        self, blocks: RowBlocks, count: int, stream: int, far_from: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Distinct points, drawn evenly or in proportion to their squared distance from others.
+
+        They are those whose exponential waiting time ends first, which tasks can find separately.
+        """
+        seed = self.seed
+
+        def earliest(*timed: np.ndarray) -> np.ndarray:
+            rows, chosen = np.vstack(timed), {}
+            for row in rows[:, 0].argsort():
+                if len(chosen) == count:
+                    break
+                chosen.setdefault(tuple(rows[row, 1:]), row)
+            return rows[list(chosen.values())]
+
+        def of_block(block: Block) -> np.ndarray:
+            points, rates = dense_points(block), np.ones(len(block.row_ids))
+            if far_from is not None:
+                rates = distances_to(far_from, points).min(axis=0)
+            waits = -np.log1p(-keyed_uniform(block.row_ids, seed, stream))[rates > 0]
+            return earliest(np.column_stack([waits / rates[rates > 0], points[rates > 0]]))
+
+        return blocks.fold(of_block, earliest)[:, 1:]
+
+
+def dense_points(block: Block) -> np.ndarray:
+    """The points of a block as the rows of a matrix."""
+    return block.values.reshape(len(block.row_ids), -1)
+
+
+def distances_to(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """By centre and point, their squared distance."""
+    return np.array([np.einsum("pf,pf->p", gaps, gaps) for gaps in (points - c for c in centres)])
+
+
+def cluster_sums(blocks: RowBlocks, centres: np.ndarray) -> np.ndarray:
+    """Per centre, the sums over its points of 1, their squared distance and their coordinates."""
+    shape = len(centres), 2 + centres.shape[1]
+    return blocks.accumulate(shape, lambda sums, block: sums + _sums(centres, dense_points(block)))
+
+
+def _sums(centres: np.ndarray, points: np.ndarray, sizes: np.ndarray | float = 1.0) -> np.ndarray:
+    distances = distances_to(centres, points)
+    figures, nearest = (np.ones(len(points)), distances.min(axis=0), *points.T), distances.argmin(0)
+    return np.column_stack([np.bincount(nearest, sizes * each, len(centres)) for each in figures])
+
+
+def _means(sums: np.ndarray) -> np.ndarray:
+    filled = sums[sums[:, 0] > 0]
+    return filled[:, 2:] / filled[:, :1]
+
+
+def silhouette(blocks: RowBlocks, model: Centres) -> float | None:
+    """The mean silhouette by squared distance, or None for a single cluster.
+
+    A point's mean squared distance to a cluster is that to its mean plus its variance, so this
+    takes two passes instead of all pairs.
+    """
+    sums = cluster_sums(blocks, model.coordinates)
+    centres, sums = model.coordinates[sums[:, 0] > 0], sums[sums[:, 0] > 0]
+    if len(centres) < 2:
+        return None
+    total = blocks.accumulate((1,), partial(_add_silhouettes, centres, sums))
+    return float(total[0] / blocks.row_count)
+
+
+def _add_silhouettes(
+    centres: np.ndarray, sums: np.ndarray, total: np.ndarray, block: Block
+) -> np.ndarray:
+    points, sizes, means = dense_points(block), sums[:, 0], _means(sums)
+    variances = (sums[:, 1] / sizes - ((means - centres) ** 2).sum(axis=1)).clip(0)
+    to_clusters = distances_to(means, points) + variances[:, None]
+    own = distances_to(centres, points).argmin(axis=0), np.arange(len(points))
+    others = sizes[own[0]] - 1
+    inside = to_clusters[own] * (others + 1) / np.maximum(others, 1)
+    to_clusters[own] = np.inf
+    outside = to_clusters.min(axis=0)
+    return total + ((outside - inside) / np.maximum(inside, outside)).sum(where=others > 0)
 
 
 def first_distinct_points(points: DataFrame, count: int, key: str = "line_id") -> Centres:
