@@ -2,7 +2,8 @@
 
 A tile owns some columns and receives, as packed arrays, the rows that touch them. It adds up each
 of its columns' products in memory, so the pairs within a row never become table rows, and a top-k
-search emits only the winners.
+search emits only the winners. Every further tile means further copies of the rows, so there are
+only as many as memory and idle cores call for.
 
 Nothing is capped. A column that is too crowded for one tile is shared by several, each with part
 of its rows, and their sums are added. Very long rows are cut into stripes of partner columns.
@@ -11,6 +12,7 @@ of its rows, and their sums are added. Very long rows are cut into stripes of pa
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,46 +24,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallframe.limits import Limits
-from tallframe.linalg.arrays import expand_runs, list_lengths, list_values, starts_of
-from tallframe.operators.joins import lookup_join, many_to_many_join
+from tallframe.linalg.arrays import expand_runs, list_lengths, list_values
+from tallframe.operators.joins import broadcast_if_small, lookup_join, many_to_many_join
+from tallframe.operators.rows import where_computed
 from tallframe.storage import materialize
 
-_PAIR_SCHEMA = "col_a long, col_b long, n_common long, dot double, norms double"
-_CELL_FIELDS = ["col_idx", "cell_value", "norm"]
-# Products are cheaper than rows: a tile takes on this many times a task's rows.
+_PAIR_SCHEMA = "col_a long, col_b long, n_common long, dot double"
+_CELL_FIELDS = ["col_idx", "cell_value"]
+# Products and packed cells are cheaper than rows: a tile takes this many times a task's rows.
 _PRODUCTS_PER_ROW = 4
+_CELLS_PER_ROW = 8
 
 
 class Products(NamedTuple):
-    """One column's sums with each partner ``col_b``; ``norms`` is the product of both norms."""
+    """One column's sums with each partner ``col_b``."""
 
     col_b: np.ndarray
     n_common: np.ndarray
     dot: np.ndarray
-    norms: np.ndarray
 
 
-# Given a column, its products and whether these are complete, picks those that are still wanted.
-Selection = Callable[[int, Products, bool], np.ndarray]
+# Given a column's complete products with all others, picks those that are wanted.
+Selection = Callable[[Products], np.ndarray]
 
 
-def with_column_totals(cells: DataFrame) -> DataFrame:
-    """Store the cells and add their column's ``norm`` and ``column_size``."""
-    cells = materialize(cells.select("row_idx", F.col("col_idx").cast("long"), "cell_value"))
-    norm = F.sqrt(F.sum(F.col("cell_value") * F.col("cell_value")))
-    totals = cells.groupBy("col_idx").agg(norm.alias("norm"), F.count("*").alias("column_size"))
-    totals = materialize(totals)
-    return lookup_join(cells, totals, ["col_idx"], "left", table_values=3 * totals.count())
+class ColumnTotals:
+    """The ``norm`` and ``column_size`` of every column, and the stored ``cells`` with both."""
 
+    def __init__(self, cells: DataFrame) -> None:
+        cells = materialize(cells.select("row_idx", F.col("col_idx").cast("long"), "cell_value"))
+        norm = F.sqrt(F.sum(F.col("cell_value") * F.col("cell_value"))).alias("norm")
+        totals = cells.groupBy("col_idx").agg(norm, F.count("*").alias("column_size"))
+        self._totals = materialize(totals)
+        self._values = 3 * self._totals.count()
+        self.cells = lookup_join(cells, self._totals, ["col_idx"], "left", self._values)
 
-def column_products(cells: DataFrame, select: Selection) -> DataFrame:
-    """Rows ``(col_a, col_b, n_common, dot, cosine)`` from cells :func:`with_column_totals`."""
+    def with_norm(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the norm of each row's ``column``."""
+        norms = self._totals.select("col_idx", "norm").toDF(column, name)
+        return rows.join(broadcast_if_small(norms, self._values), column, "left")
+
+
+def column_products(cells: DataFrame, select: Selection | None = None) -> DataFrame:
+    """Rows ``(col_a, col_b, n_common, dot)`` from cells that carry their ``column_size``.
+
+    Args:
+        select: Picks each column's partners. Without it, all ``col_a < col_b`` are returned, and
+            no other product is computed.
+    """
     tiling = _Tiling.of(cells)
-    pairs = _multiply(cells, tiling, select, complete=True)
+    placed = cells.withColumns({"tile": tiling.tile(), "stripe": tiling.stripe()})
+    deal = _deal_stripes(placed) if tiling.stripes > 1 else _deal_rows(placed, tiling)
+    pairs = _multiply(deal(lambda tile: tile >= 0), tiling, select)
     if tiling.has_crowded_columns:
-        parts = _multiply(cells, tiling, select, complete=False).groupBy("col_a", "col_b")
-        pairs = pairs.union(parts.agg(F.sum("n_common"), F.sum("dot"), F.max("norms")))
-    return pairs.withColumn("cosine", F.try_divide("dot", "norms")).drop("norms")
+        keep_all = select and (lambda products: np.arange(len(products.col_b)))
+        parts = _multiply(deal(lambda tile: tile < 0), tiling, keep_all).groupBy("col_a", "col_b")
+        pairs = pairs.union(parts.agg(F.sum("n_common"), F.sum("dot")))
+    return pairs
 
 
 @dataclass(frozen=True)
@@ -81,76 +100,102 @@ class _Tiling:
     @classmethod
     def of(cls, cells: DataFrame) -> _Tiling:
         rows = cells.groupBy("row_idx").agg(
-            F.count("*").cast("double").alias("length"), F.max("column_size").alias("crowding")
+            F.count("*").alias("length"), F.max("column_size").alias("crowding")
         )
-        figures = rows.agg(
-            F.sum("length"), F.sum(F.col("length") ** 2), F.max("length"), F.max("crowding")
+        by_magnitude = rows.groupBy(F.floor(F.log2("length"))).agg(
+            F.sum("length"), F.max("length"), F.max("crowding")
         )
-        entries, products, longest_row, largest_column = (value or 1 for value in figures.first())
-
+        _, entries, lengths, crowding = np.array(by_magnitude.collect() or [[1] * 4], float).T
         limits = Limits.of(cells.sparkSession)
-        tasks = limits.tasks_for(products / _PRODUCTS_PER_ROW)
+
+        def fits(tasks: int) -> bool:
+            received = entries @ (1 - (1 - 1 / tasks) ** lengths)
+            return received <= limits.task_rows * _CELLS_PER_ROW
+
+        for_memory = bisect_left(range(2**31), True, lo=1, key=fits)
+        for_cores = min(limits.tasks_for(entries @ lengths / _PRODUCTS_PER_ROW), limits.cores)
+        tasks = max(for_memory, for_cores)
         # One task makes all copies of a stripe of a row: one for every tile that the row touches.
-        copied = longest_row * min(longest_row, tasks)
+        copied = lengths.max() * min(lengths.max(), tasks)
         stripes = math.ceil(math.sqrt(copied / (limits.task_rows * _PRODUCTS_PER_ROW)))
         tiles = math.ceil(tasks / stripes)
-        return cls(tiles, stripes, entries / tiles, largest_column > entries / tiles)
+        capacity = float(entries.sum()) / tiles
+        return cls(tiles, stripes, capacity, crowding.max() > capacity)
 
-    def tile(self, complete: bool) -> Column:
-        """The tile that owns a cell; null unless its column is of the kind asked for."""
+    def tile(self) -> Column:
+        """The tile that owns a cell. Crowded columns have tiles of their own, below 0."""
         shares = F.least(F.ceil(F.col("column_size") / self.column_capacity), F.lit(self.tiles))
         tile = F.pmod(F.hash("col_idx") + F.pmod(F.xxhash64("row_idx"), shares), F.lit(self.tiles))
-        return F.when(shares == 1 if complete else shares > 1, tile)
+        return (tile - F.when(shares > 1, self.tiles).otherwise(0)).cast("int")
 
     def stripe(self) -> Column:
         """The stripe in which a cell is a partner."""
         return F.pmod(F.xxhash64("col_idx"), F.lit(self.stripes))
 
 
-def _multiply(cells: DataFrame, tiling: _Tiling, select: Selection, complete: bool) -> DataFrame:
-    """The complete products of the ordinary columns, or the partial ones of the crowded columns."""
-    placed = cells.withColumns({"tile": tiling.tile(complete), "stripe": tiling.stripe()})
+# Takes a condition on tiles. Per matrix row, such ``tile`` and ``stripe``, it returns the cells
+# that are ``owned`` and their ``partners``. Both lists ascend.
+_Dealer = Callable[[Callable[[Column], Column]], DataFrame]
+
+
+def _listed(*extra: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_CELL_FIELDS, *extra)))
+
+
+def _deal_rows(placed: DataFrame, tiling: _Tiling) -> _Dealer:
+    """Every row is in one piece, so it is built once and dealt out to its tiles without a join."""
+    rows = placed.groupBy("row_idx", "stripe").agg(_listed("tile").alias("partners"))
+    rows = materialize(rows) if tiling.has_crowded_columns else rows
+
+    def deal(is_wanted: Callable[[Column], Column]) -> DataFrame:
+        tiles = F.filter(F.array_distinct("partners.tile"), is_wanted)
+        owned = F.filter("partners", lambda cell: cell.tile == F.col("tile"))
+        return rows.withColumn("tile", F.explode(tiles)).withColumn("owned", owned)
+
+    return deal
+
+
+def _deal_stripes(placed: DataFrame) -> _Dealer:
+    owned = materialize(placed.groupBy("row_idx", "tile").agg(_listed().alias("owned")))
+    stripes = materialize(placed.groupBy("row_idx", "stripe").agg(_listed().alias("partners")))
+    return lambda wanted: many_to_many_join(owned.where(wanted(owned.tile)), stripes, ["row_idx"])
+
+
+def _multiply(dealt: DataFrame, tiling: _Tiling, select: Selection | None) -> DataFrame:
+    if select is None:
+        first, last = F.col("owned")[0]["col_idx"], F.element_at("partners", -1)["col_idx"]
+        later = F.filter("partners", lambda cell: cell.col_idx > first)
+        dealt = where_computed(dealt, first < last, ["owned"]).withColumn("partners", later)
     task = (F.col("tile") * tiling.stripes + F.col("stripe")).cast("int").alias("task")
     return (
-        _work_items(placed, is_striped=tiling.stripes > 1)
-        .select(task, "owned", *_CELL_FIELDS)
+        dealt.select(task, "owned", *(f"partners.{name}" for name in _CELL_FIELDS))
         .repartitionById(tiling.tiles * tiling.stripes, "task")
         .groupBy("task")
-        .applyInArrow(lambda rows: _multiply_tile(rows, select, complete), _PAIR_SCHEMA)
+        .applyInArrow(lambda rows: _multiply_tile(rows, select), _PAIR_SCHEMA)
     )
 
 
-def _work_items(placed: DataFrame, is_striped: bool) -> DataFrame:
-    """Per matrix row, ``tile`` and ``stripe``: the ``owned`` cells, and their partners' arrays."""
-    listed = F.collect_list(F.struct(*_CELL_FIELDS, "tile"))
-    partners = placed.groupBy("row_idx", "stripe").agg(listed.alias("cells"))
-    partners = partners.withColumns({name: F.col("cells")[name] for name in _CELL_FIELDS})
-    if is_striped:
-        owned = placed.dropna(subset="tile").groupBy("row_idx", "tile").agg(listed.alias("owned"))
-        sides = materialize(owned), materialize(partners.drop("cells"))
-        return many_to_many_join(*sides, ["row_idx"])
-    # Every row is in one piece, so it can be dealt out to its tiles without a join.
-    dealt = partners.withColumn("tile", F.explode(F.array_compact(F.array_distinct("cells.tile"))))
-    return dealt.withColumn("owned", F.filter("cells", lambda cell: cell.tile == F.col("tile")))
-
-
 class _PartnerRows:
-    """The rows that a tile received, with their columns numbered consecutively."""
+    """The rows that a tile received, with their columns numbered in ascending order."""
 
     def __init__(self, rows: pa.Table) -> None:
-        self._lengths = list_lengths(rows["col_idx"])
-        self._starts = starts_of(self._lengths)
+        self.bounds = np.r_[0, np.cumsum(list_lengths(rows["col_idx"]))]
         self._values = list_values(rows["cell_value"])
-        numbered = pa.array(list_values(rows["col_idx"])).dictionary_encode()
-        self._ids, self._codes = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
-        self._norms = np.empty(len(self._ids))
-        self._norms[self._codes] = list_values(rows["norm"])
-
-    def times(self, rows: np.ndarray, values: np.ndarray, norm: float) -> Products:
-        """Multiply with a column that has ``values`` in ``rows``."""
-        entries = expand_runs(self._starts[rows], self._lengths[rows])
+        columns = pc.list_flatten(rows["col_idx"])
+        self._ids = np.sort(columns.unique().to_numpy())
+        self._codes = pc.index_in(columns, pa.array(self._ids)).to_numpy()
+
+    def after(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Where the cells beyond each of ``columns`` begin, in its row."""
+        row_starts = np.arange(len(self.bounds) - 1) * len(self._ids)
+        places = np.repeat(row_starts, np.diff(self.bounds)) + self._codes
+        return places.searchsorted(row_starts[rows] + self._ids.searchsorted(columns, "right"))
+
+    def times(self, starts: np.ndarray, stops: np.ndarray, values: np.ndarray) -> Products:
+        """Multiply ranges of cells with a column that has ``values`` in their rows."""
+        entries = expand_runs(starts, stops - starts)
         codes = self._codes[entries]
-        products = self._values[entries] * np.repeat(values, self._lengths[rows])
+        products = self._values[entries] * np.repeat(values, stops - starts)
         # Few products are cheaper to sort than to count in an array as long as all columns.
         if 16 * len(codes) < len(self._ids):
             met, places, common = np.unique(codes, return_inverse=True, return_counts=True)
@@ -159,21 +204,28 @@ class _PartnerRows:
             counts = np.bincount(codes)
             met = np.flatnonzero(counts > 0)
             common, dots = counts[met], np.bincount(codes, products)[met]
-        return Products(self._ids[met], common, dots, norm * self._norms[met])
+        return Products(self._ids[met], common, dots.astype(float))
 
 
-def _multiply_tile(rows: pa.Table, select: Selection, complete: bool) -> pa.Table:
+def _multiply_tile(rows: pa.Table, select: Selection | None) -> pa.Table:
     partner_rows = _PartnerRows(rows)
     owned = pa.Table.from_struct_array(pc.list_flatten(rows["owned"]))
-    columns, values, norms = (owned[name].to_numpy() for name in _CELL_FIELDS)
+    columns, values = (owned[name].to_numpy() for name in _CELL_FIELDS)
     row_of = np.repeat(np.arange(rows.num_rows), list_lengths(rows["owned"]))
-    by_column = np.argsort(columns, kind="stable")
+    starts = partner_rows.bounds[row_of] if select else partner_rows.after(row_of, columns)
+    stops, by_column = partner_rows.bounds[row_of + 1], np.argsort(columns, kind="stable")
 
     found = []
     for cells in np.split(by_column, np.flatnonzero(np.diff(columns[by_column])) + 1):
         column = columns[cells[0]]
-        products = partner_rows.times(row_of[cells], values[cells], norms[cells[0]])
-        kept = select(column, products, complete)
-        found.append([np.full(len(kept), column), *(figure[kept] for figure in products)])
+        products = partner_rows.times(starts[cells], stops[cells], values[cells])
+        if select:
+            products = _chosen(products, products.col_b != column)
+            products = _chosen(products, select(products))
+        found.append([np.full(len(products.col_b), column), *products])
     names = ["col_a", *Products._fields]
     return pa.table([np.concatenate(parts) for parts in zip(*found)], names=names)
+
+
+def _chosen(products: Products, partners: np.ndarray) -> Products:
+    return Products(*(figure[partners] for figure in products))

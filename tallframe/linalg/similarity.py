@@ -14,24 +14,29 @@ from pyspark.sql import functions as F
 from tallframe.functions import draws
 from tallframe.functions.scalars import constant_array
 from tallframe.linalg.moments import moments_of
-from tallframe.linalg.products import Products, column_products, with_column_totals
+from tallframe.linalg.products import ColumnTotals, Products, column_products
 from tallframe.storage import materialize
 
 # Neighbours are ranked by their cosine at this many decimals, so that noise breaks no ties.
-_RANK_DECIMALS = 9
+RANK_DECIMALS = 9
 # A sampled cosine has a standard deviation of at most the threshold divided by this.
 _SAMPLING_PRECISION = 8
 
 
 def column_cosines(cells: DataFrame) -> DataFrame:
     """Exact ``n_common``, ``dot`` and ``cosine`` of all ``col_a < col_b`` with a common row."""
-    return column_products(with_column_totals(cells), _later_partners)
+    totals = ColumnTotals(cells)
+    pairs = column_products(totals.cells)
+    normed = totals.with_norm(totals.with_norm(pairs, "col_a", "norm_a"), "col_b", "norm_b")
+    cosine = F.try_divide("dot", F.col("norm_a") * F.col("norm_b"))
+    return normed.select(*pairs.columns, cosine.alias("cosine"))
 
 
 def nearest_columns(cells: DataFrame, count: int) -> DataFrame:
     """Each column's ``count`` most similar others, by ``rank`` from 1; ties go to the lower id."""
-    pairs = column_products(with_column_totals(cells), partial(_best_partners, count))
-    closeness = F.round("cosine", _RANK_DECIMALS)
+    pairs = column_products(_normalized(ColumnTotals(cells).cells), partial(_best_partners, count))
+    pairs = pairs.withColumnRenamed("dot", "cosine")
+    closeness = F.round("cosine", RANK_DECIMALS)
     rank = F.row_number().over(Window.partitionBy("col_a").orderBy(closeness.desc(), "col_b"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= count)
 
@@ -48,13 +53,13 @@ def estimated_column_cosines(cells: DataFrame, threshold: float, seed: int = 0)
     thinned = _thinned(F.col("cell_value"), F.col("norm"), threshold, draw)
     expected_at_most = F.try_divide(F.sqrt("column_size") * _SAMPLING_PRECISION, F.lit(threshold))
     sample = (
-        with_column_totals(cells)
-        .withColumn("cell_value", thinned)
+        ColumnTotals(cells)
+        .cells.withColumn("cell_value", thinned)
         .withColumn("column_size", F.least("column_size", expected_at_most))
         .where(F.col("cell_value") != 0)
     )
-    estimates = column_products(materialize(sample), _later_partners)
-    return estimates.select("col_a", "col_b", F.col("cosine").alias("estimate"))
+    estimates = column_products(materialize(_normalized(sample)))
+    return estimates.select("col_a", "col_b", F.col("dot").alias("estimate"))
 
 
 def estimated_dense_cosines(
@@ -83,15 +88,14 @@ def _thinned(value: Column, norm: Column, threshold: float, draw: Column) -> Col
     return F.when(F.abs(value) > floor * draw, raised).otherwise(0.0)
 
 
-def _later_partners(column: int, products: Products, complete: bool) -> np.ndarray:
-    return np.flatnonzero(products.col_b > column)
+def _normalized(cells: DataFrame) -> DataFrame:
+    """Columns of length 1, whose products are their cosines, so that no norm has to travel."""
+    return cells.withColumn("cell_value", F.try_divide("cell_value", "norm")).drop("norm")
 
 
-def _best_partners(count: int, column: int, products: Products, complete: bool) -> np.ndarray:
-    others = np.flatnonzero(products.col_b != column)
-    if not complete or len(others) <= count:
-        return others
-    closeness = np.round(products.dot[others] / products.norms[others], _RANK_DECIMALS)
-    contends = closeness >= np.partition(closeness, -count)[-count]
-    contenders = others[contends]
-    return contenders[np.lexsort((products.col_b[contenders], -closeness[contends]))[:count]]
+def _best_partners(count: int, products: Products) -> np.ndarray:
+    closeness = np.round(products.dot, RANK_DECIMALS)
+    if len(closeness) <= count:
+        return np.arange(len(closeness))
+    contenders = np.flatnonzero(closeness >= np.partition(closeness, -count)[-count])
+    return contenders[np.lexsort((products.col_b[contenders], -closeness[contenders]))[:count]]
