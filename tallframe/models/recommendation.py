@@ -2,8 +2,8 @@
 
 No item can score more than the product of its norm and the user's. Items are therefore cut into
 shards of descending norm. Every user meets the first shard, and after that only the shards that
-could still reach their last place; the same bound ends the search inside a shard early (the length
-pruning of Teflioudi et al., 2015).
+could still reach their last place (the length pruning of Teflioudi et al., 2015). Inside a shard,
+items are grouped by direction as well, and most groups are skipped.
 """
 
 from __future__ import annotations
@@ -22,13 +22,12 @@ from tallframe.functions.vectors import dot
 from tallframe.limits import Limits
 from tallframe.linalg.arrays import as_matrix, list_lengths
 from tallframe.models.factorization import FactorModel
+from tallframe.models.item_tree import ItemTree
 from tallframe.operators.joins import lookup_join
 from tallframe.operators.ordering import with_row_index
 from tallframe.operators.rows import expand_range
 from tallframe.storage import materialize
 
-# Scores exist only in slices of this many users by this many items.
-_SLICE_USERS, _SLICE_ITEMS = 2048, 512
 # A score is far cheaper than a row: a task takes on this many times its number of rows.
 _SCORES_PER_ROW = 256
 # Keeps floating-point error from pruning an item that ties for the last place.
@@ -117,7 +116,7 @@ class _Catalogue:
         users = users.withColumn("task", end - 1 - F.pmod(F.hash("user_id"), copies))
         items = self.items.where(copies > 0)
         items = items.withColumn("task", F.explode(F.sequence(end - copies, end - 1)))
-        partitions = min(max(1, sum(copies_by_shard)), limits.busy_partitions)
+        partitions = max(1, sum(copies_by_shard))
         users, items = (
             side.repartitionById(partitions, "task").groupBy("task") for side in (users, items)
         )
@@ -130,48 +129,16 @@ class _Catalogue:
 
 def _best_in_shard(users: pa.Table, items: pa.Table, rank: int, count: int) -> pa.Table:
     item_vectors, item_ids = as_matrix(items["vector"], rank), items["item_id"].to_numpy()
-    by_norm = np.lexsort((item_ids, -np.linalg.norm(item_vectors, axis=1)))
-    item_vectors, item_ids = item_vectors[by_norm], item_ids[by_norm]
+    user_vectors, user_ids = as_matrix(users["vector"], rank), users["user_id"].to_numpy()
+    names = ["user_id", "item_id", "prediction"]
+    if users.num_rows == 0:
+        return pa.table([user_ids, item_ids[:0], np.empty(0)], names)
     excluded_items = pc.index_in(pc.list_flatten(users["excluded"]), pa.array(item_ids)).to_numpy()
     excluded_users = np.repeat(np.arange(users.num_rows), list_lengths(users["excluded"]))
-    user_vectors, user_ids = as_matrix(users["vector"], rank), users["user_id"].to_numpy()
 
-    found = [(user_ids[:0], item_ids[:0], np.empty(0))]
-    for start in range(0, len(user_ids), _SLICE_USERS):
-        end = start + _SLICE_USERS
-        own = slice(*np.searchsorted(excluded_users, [start, end]))
-        excluded = excluded_users[own] - start, excluded_items[own]
-        rows, places, scores = _contenders(user_vectors[start:end], item_vectors, excluded, count)
-        order = np.lexsort((item_ids[places], -scores, rows))
-        standing = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-        best = order[standing < count]
-        found.append((user_ids[start + rows[best]], item_ids[places[best]], scores[best]))
-    columns = [np.concatenate(parts) for parts in zip(*found)]
-    return pa.table(columns, names=["user_id", "item_id", "prediction"])
-
-
-def _contenders(
-    users: np.ndarray, items: np.ndarray, excluded: tuple[np.ndarray, np.ndarray], count: int
-) -> tuple[np.ndarray, ...]:
-    """User rows, item rows and scores that include each user's best. Item norms must descend."""
-    reach = _SLACK * np.linalg.norm(users, axis=1)
-    # Each user's best scores so far; the last place stands in column 0.
-    leaders = np.full((len(users), count), -np.finfo(float).max)
-    excluded_users, excluded_items = excluded
-    found = []
-    for start in range(0, len(items), _SLICE_ITEMS):
-        is_open = reach * np.linalg.norm(items[start]) >= leaders[:, 0]
-        if not is_open.any():
-            break
-        active, end = np.flatnonzero(is_open), start + _SLICE_ITEMS
-        scores = users[active] @ items[start:end].T
-        barred = is_open[excluded_users] & (start <= excluded_items) & (excluded_items < end)
-        barred_rows = np.searchsorted(active, excluded_users[barred])
-        scores[barred_rows, excluded_items[barred] - start] = -np.inf
-
-        improves = scores.max(axis=1) >= leaders[active, 0]
-        active, scores = active[improves], scores[improves]
-        leaders[active] = np.partition(np.hstack([leaders[active], scores]), -count)[:, -count:]
-        rows, columns = np.nonzero(scores >= leaders[active, :1])
-        found.append((active[rows], start + columns, scores[rows, columns]))
-    return tuple(np.concatenate(parts) for parts in zip(*found))
+    tree = ItemTree(item_vectors, user_vectors)
+    rows, places, scores = tree.contenders(user_vectors, (excluded_users, excluded_items), count)
+    order = np.lexsort((item_ids[places], -scores, rows))
+    standing = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+    best = order[standing < count]
+    return pa.table([user_ids[rows[best]], item_ids[places[best]], scores[best]], names)
