@@ -20,7 +20,7 @@ def stream_score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     source, output, model = CLASSES.job_paths(spark, data_dir)
     NaiveBayes().fit(CLASSES.usable(spark, data_dir)).save(spark, model)
     await_all(scoring.score_lines(spark, source, output, fresh_folder(spark, "progress"), model))
-    return scoring.read_predictions(spark, output)
+    return scoring.read_predictions(spark, output).drop("file_name", "line")
 
 
 STREAM_SCORE_SAVED_MODEL_SQL = f"{naive_bayes_sql('true', 'true')} SELECT * FROM best"

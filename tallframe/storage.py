@@ -127,12 +127,15 @@ class Versions:
         self._retained = retained
         self._written_here: list[str] = []
 
-    def latest(self) -> Version | None:
-        """The complete version with the highest number, if there is any."""
+    def complete(self) -> list[Version]:
+        """All complete versions, in order."""
         file_system, pattern = hadoop_path(self._spark, f"{self._path}/version-*/{self._MARKER}")
         folders = (marker.getPath().getParent() for marker in file_system.globStatus(pattern) or [])
-        versions = (Version(int(f.getName().split("-")[1]), f.toString()) for f in folders)
-        return max(versions, default=None)
+        return sorted(Version(int(f.getName().split("-")[1]), f.toString()) for f in folders)
+
+    def latest(self) -> Version | None:
+        """The complete version with the highest number, if there is any."""
+        return max(self.complete(), default=None)
 
     def publish(self, number: int, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a new folder, and make that version ``number``."""

@@ -3,39 +3,84 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallframe.storage import Versions
+from tallframe.storage import Version, Versions
 
 
 class CurrentTable:
-    """Each batch publishes a whole new version, so readers never see half an update."""
+    """A batch writes only its changes, and every ``compact_every``-th one a whole snapshot.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+    Readers merge the last snapshot with the changes since, and never see half a batch.
+
+    Args:
+        additive: Whether a change is added to its key's values instead of replacing them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        additive: bool = False,
+        compact_every: int = 16,
+    ) -> None:
         self._spark = spark
         self._schema = schema
         self._keys = list(keys)
-        self._versions = Versions(spark, path)
+        self._additive = additive
+        self._compact_every = compact_every
+        self._snapshots = Versions(spark, f"{path}/snapshots", retained=2)
+        self._changes = Versions(spark, f"{path}/changes", retained=2 * compact_every)
 
     def read(self) -> DataFrame:
         """The rows as of the last complete batch."""
-        latest = self._versions.latest()
-        if latest is None:
-            return self._spark.createDataFrame([], self._schema)
-        return self._spark.read.schema(self._schema).parquet(latest.path)
+        return self._merged([self._load(version) for version in self._current()])
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace the rows with the changed keys. Repeating the last batch changes nothing."""
-        rows, latest = changes, self._versions.latest()
-        if latest is not None and latest.number > batch_id:
-            raise ValueError(f"{latest.path} was written by a stream with another checkpoint")
-        if latest is not None:
-            both = changes.withColumn("_is_new", F.lit(True)).unionByName(
-                self.read().withColumn("_is_new", F.lit(False))
-            )
-            values = (name for name in changes.columns if name not in self._keys)
-            newest = (F.max_by(name, "_is_new").alias(name) for name in values)
-            rows = both.groupBy(*self._keys).agg(*newest)
-        self._versions.publish(batch_id, rows.write.parquet)
+        """Take in one row per changed key. Repeating the last batch changes nothing."""
+        current = self._current()
+        if current and current[-1].number > batch_id:
+            raise ValueError(f"{current[-1].path} was written by a stream with another checkpoint")
+        if current and current[-1].number == batch_id:
+            # The stream commits its own state only if the batch is computed.
+            changes.write.format("noop").mode("append").save()
+        elif len(current) < self._compact_every:
+            self._changes.publish(batch_id, changes.write.parquet)
+        else:
+            rows = self._merged([*map(self._load, current), changes])
+            self._snapshots.publish(batch_id, rows.write.parquet)
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs, for a retention job.
+
+        A run removes only those that it wrote itself, so earlier runs' folders are listed here.
+        """
+        unused = {*self._snapshots.complete(), *self._changes.complete()} - {*self._current()}
+        return [version.path for version in sorted(unused)]
+
+    def _current(self) -> list[Version]:
+        snapshot = self._snapshots.complete()[-1:]
+        since = snapshot[0].number if snapshot else -1
+        changes = {each.number: each for each in self._changes.complete() if each.number > since}
+        return [*snapshot, *changes.values()]
+
+    def _load(self, version: Version) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(version.path)
+
+    def _merged(self, oldest_first: list[DataFrame]) -> DataFrame:
+        if not oldest_first:
+            return self._spark.createDataFrame([], self._schema)
+        if len(oldest_first) == 1:
+            return oldest_first[0]
+
+        def merged(name: str) -> Column:
+            return (F.sum(name) if self._additive else F.max_by(name, "_order")).alias(name)
+
+        aged = (rows.withColumn("_order", F.lit(n)) for n, rows in enumerate(oldest_first))
+        values = (name for name in oldest_first[0].columns if name not in self._keys)
+        return reduce(DataFrame.unionByName, aged).groupBy(*self._keys).agg(*map(merged, values))

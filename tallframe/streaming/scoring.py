@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallframe.linalg.keyed import LocalVectors
 from tallframe.models.multiclass import ClassScorer
 from tallframe.sources.formats import OK, LabeledPoints
-from tallframe.sources.ingest import with_text_of_unusable_only
+from tallframe.sources.ingest import without_redundant_text
 from tallframe.streaming.files import Pace, stream_lines
 
-_SCHEMA = "line_id long, label double, prediction double, log_score double, status string"
+_SCHEMA = (
+    "line_id long, file_name string, line string, "
+    "label double, prediction double, log_score double, status string"
+)
 
 
 def score_lines(
@@ -25,12 +29,15 @@ def score_lines(
     """Classify arriving lines of labelled counts with a saved naive Bayes model.
 
     One file sink appends the predictions to ``status=ok`` and the unusable lines to the other
-    status folders, so both are committed together.
+    status folders, so both are committed together. A line of a text file has no id, so its
+    prediction keeps its file name and text instead.
     """
     model = ClassScorer.load(spark, model_path)
-    line_format = LabeledPoints(width=model.weights.shape[1], non_negative=True)
+    if not isinstance(model.weights, LocalVectors):
+        raise ValueError("a stream needs a model within the broadcast limit; score in batches")
+    line_format = LabeledPoints(width=model.weights.count, non_negative=True)
     parsed = line_format.parse(stream_lines(spark, input_path, pace))
-    scored = model.transform(with_text_of_unusable_only(parsed)).drop("features")
+    scored = model.transform(without_redundant_text(parsed)).drop("features", "probabilities")
     writer = pace.writer(scored, checkpoint_path).partitionBy("status")
     return [writer.start(output_path, "parquet")]
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallframe.functions.scalars import is_finite
 from tallframe.limits import Limits
-from tallframe.operators.partitions import distinct_within_batches
 from tallframe.sources.formats import DenseVectors
 from tallframe.sources.tables import SCHEMAS
 from tallframe.stats.summary import dense_summary
@@ -45,10 +44,15 @@ def _stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+class _ItemTotals(CurrentTable):
+    def read(self) -> DataFrame:
+        return super().read().withColumn("rating_mean", F.col("rating_sum") / F.col("n_ratings"))
+
+
 def item_totals_table(spark: SparkSession, output_path: str) -> CurrentTable:
     """The table that :func:`track_item_totals` maintains."""
-    schema = "item_id long, n_ratings long, rating_sum double, rating_mean double"
-    return CurrentTable(spark, output_path, schema, ["item_id"])
+    schema = "item_id long, n_ratings long, rating_sum double"
+    return _ItemTotals(spark, output_path, schema, ["item_id"], additive=True)
 
 
 def track_item_totals(
@@ -61,24 +65,32 @@ def track_item_totals(
     """Keep the count, sum and mean of each item's ratings current.
 
     A copy of a rating may arrive after any delay, so ids are remembered without a watermark.
-    Copies are thinned, and items summed, before their shuffles, so neither becomes a hot key.
+    That is done by an aggregation, which unlike ``dropDuplicates`` thins copies before its shuffle.
+    Items are summed before theirs too, so neither becomes a hot key.
     """
     ratings = (
         stream_table(spark, input_path, SCHEMAS["ratings"], pace)
         .where(F.isnotnull("item_id") & is_finite("rating"))
         .select("rating_id", "item_id", "rating")
     )
-    totals = (
-        distinct_within_batches(ratings)
-        .dropDuplicates(["rating_id"])
-        .groupBy("item_id")
-        .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
-        .withColumn("rating_mean", F.col("rating_sum") / F.col("n_ratings"))
+    # In a stream this is the time of the batch, which stays the same if the batch is repeated.
+    batch_time = F.current_timestamp()
+    first_arrivals = (
+        ratings.withColumn("arrived", batch_time)
+        .groupBy(*ratings.columns)
+        .agg(F.min("arrived").alias("arrived"))
+        .where(F.col("arrived") == batch_time)
     )
-    writer = pace.writer(totals, checkpoint_path).outputMode("update")
+    table = item_totals_table(spark, output_path)
+
+    def add_batch(new: DataFrame, batch_id: int) -> None:
+        totals = F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum")
+        table.upsert(new.groupBy("item_id").agg(*totals), batch_id)
+
+    writer = pace.writer(first_arrivals, checkpoint_path).outputMode("update")
     settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
     with _stream_settings(spark, settings):
-        return [writer.foreachBatch(item_totals_table(spark, output_path).upsert).start()]
+        return [writer.foreachBatch(add_batch).start()]
 
 
 def column_summary_table(spark: SparkSession, output_path: str) -> CurrentTable:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallframe.linalg.keyed import LocalVectors
 from tallframe.models.multiclass import ClassScorer
 from tallframe.sources.tables import SCHEMAS
 from tallframe.storage import Versions
@@ -59,6 +60,8 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, inbox,
     with interruption, pytest.raises(StreamingQueryException):
         await_all(totals.track_item_totals(spark, *paths))
     await_all(totals.track_item_totals(spark, *paths))
+    deliver_ratings(spark, inbox / "c", (3, 10, 2.0))
+    await_all(totals.track_item_totals(spark, *paths))
     assert_rows(totals.item_totals_table(spark, paths[1]).read(), [(10, 2, 6, 3), (11, 1, 1, 1)])
 
 
@@ -69,6 +72,20 @@ def test_a_table_refuses_batches_from_a_stream_that_started_over(spark, tmp_path
         table.upsert(table.read(), batch_id=0)
 
 
+def test_a_small_batch_writes_only_its_changes_and_old_ones_go(spark, tmp_path):
+    def opened():
+        return CurrentTable(spark, str(tmp_path), "id long, value long", ["id"], compact_every=2)
+
+    opened().upsert(spark.range(1000).selectExpr("id", "0L AS value"), batch_id=0)
+    table = opened()
+    for batch in range(1, 12):
+        table.upsert(frame(spark, [(batch % 3, batch)], "id long, value long"), batch)
+    assert_rows(table.read().where("value > 0 OR id = 999"), [(0, 9), (1, 10), (2, 11), (999, 0)])
+    assert spark.read.parquet(f"{tmp_path}/changes/version-11-*").count() == 1
+    assert len(list(tmp_path.glob("*/version-*"))) == 7
+    assert [path.split("-")[-2] for path in table.superseded()] == ["0", "5", "7", "8", "9"]
+
+
 def test_the_column_summary_takes_in_late_files(spark, inbox, paths):
     for name, text in (("b.txt", "1\t-2\nx\ty\n"), ("a.txt", "3\t-2\n5\t-2\n7\n")):
         (inbox / name).write_text(text)
@@ -81,11 +98,13 @@ def test_the_column_summary_takes_in_late_files(spark, inbox, paths):
 
 def test_each_line_is_scored_or_quarantined_exactly_once(spark, tmp_path, inbox, paths):
     model = str(tmp_path / "model")
-    ClassScorer(np.array([3.0, 7.0]), np.zeros(2), np.eye(2)).save(spark, model)
+    weights = LocalVectors(spark, np.arange(2), np.eye(2))
+    ClassScorer(np.array([3.0, 7.0]), np.zeros(2), weights).save(spark, model)
     for name, text in (("a.txt", "3,5 1\n3,-1 1\n"), ("b.txt", "3,0 2\n3,5 1\n")):
         (inbox / name).write_text(text)
         await_all(scoring.score_lines(spark, *paths, model))
     predictions = scoring.read_predictions(spark, paths[1]).drop("line_id")
-    assert_rows(predictions, [(3, 3, 5), (3, 7, 2), (3, 3, 5)])
+    lines = [("a.txt", "3,5 1", 3, 3, 5), ("b.txt", "3,0 2", 3, 7, 2), ("b.txt", "3,5 1", 3, 3, 5)]
+    assert_rows(predictions, lines)
     quarantine = spark.read.parquet(paths[1]).where("status != 'ok'")
     assert_rows(quarantine.select("file_name", "line"), [("a.txt", "3,-1 1")])
