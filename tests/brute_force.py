@@ -72,7 +72,7 @@ def tree_errors(x: np.ndarray, y: np.ndarray, depth: int) -> int:
     return sum(tree_errors(x[side], y[side], depth - 1) for side in (best[1], ~best[1]))
 
 
-def lowest_log_loss(x: np.ndarray, classes: np.ndarray) -> float:
+def lowest_log_loss(x: np.ndarray, classes: np.ndarray, steps: int = 80) -> float:
     """The least mean loss of softmax regression, by damped Newton steps."""
     truth = np.eye(classes.max() + 1)[classes]
 
@@ -82,7 +82,7 @@ def lowest_log_loss(x: np.ndarray, classes: np.ndarray) -> float:
         return -(logs * truth).sum() / len(x), np.exp(logs)
 
     weights, damping = np.zeros((truth.shape[1], x.shape[1])), 1.0
-    for _ in range(80):
+    for _ in range(steps):
         loss, shares = evaluate(weights)
         spread = (shares[:, :, None] * x[:, None, :]).reshape(len(x), -1)
         blocks = np.kron(np.eye(len(weights)), np.ones((x.shape[1],) * 2))

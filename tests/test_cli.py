@@ -24,7 +24,13 @@ MODEL_JOBS = {
     ),
     "logistic-regression": (LIBSVM, "--steps 5", {"micro_precision": 1}, ["predictions"]),
     "linear-svm": (LIBSVM, "--steps 5 --training-share 0.5", {"accuracy": 1}, ["predictions"]),
-    "multinomial-regression": (LABELLED, "--width 2", {"accuracy": 1}, ["predictions"]),
+    "multinomial-regression": (
+        LABELLED,
+        "--width 2 --solver newton",
+        {"accuracy": 1},
+        ["predictions"],
+    ),
+    "sparse-multinomial": (LIBSVM, "--iterations 4", {"micro_precision": 1}, ["predictions"]),
     "naive-bayes": (LABELLED, "--smoothing 0.5", {"accuracy": 1}, ["predictions"]),
     "decision-tree": (LIBSVM, "--categorical 0:2", {"test_error": 0}, ["predictions", "rules.txt"]),
     "kmeans": (VECTORS, "--clusters 2", {"total_cost": 0, "total_points": 20}, ["centres"]),
@@ -35,6 +41,19 @@ MODEL_JOBS = {
         ["predictions"],
     ),
 }
+# Per command: a line without a label, options for scoring it, and a column with its value.
+SCORED = {
+    "linear-regression": ("1 0", "", "prediction", 1),
+    "isotonic-regression": ("0.5", "", "prediction", -0.5),
+    "logistic-regression": ("2:1", "", "prediction", 1),
+    "linear-svm": ("2:1 7:3", "", "prediction", 1),
+    "multinomial-regression": ("1 0", "", "prediction", 1),
+    "sparse-multinomial": ("2:1", "--layout libsvm", "prediction", 1),
+    "naive-bayes": ("1 0", "", "prediction", 1),
+    "decision-tree": ("2:1", "", "prediction", 1),
+    "kmeans": ("1\t2", "", "cluster_id", 1),
+    "factorization": ("0,1", "", "prediction", 5),
+}
 
 
 @pytest.fixture
@@ -68,6 +87,42 @@ def test_jobs_write_their_quarantine_reports_and_model(spark, tmp_path, run, com
     quarantine = spark.read.parquet(f"{output}/lines/status=malformed")
     assert_rows(quarantine.select("file_name", "line_id", "line"), [("input.txt", 1, "header")])
 
+    line, options, column, expected = SCORED[command]
+    (tmp_path / "new.txt").write_text(f"header\n{line}\n{lines[0]}")
+    paths = f"--input {tmp_path}/new.txt --output {tmp_path}/scores --model {tmp_path}/model"
+    cli.main(f"score {paths} {options}".split())
+    scores = spark.read.parquet(f"{tmp_path}/scores/predictions").select("line_id", column)
+    found = dict(scores.collect())
+    assert found.keys() == {2, 3} and found[2] == pytest.approx(expected, abs=1e-3)
+
+
+@pytest.mark.parametrize("command", ["linear-svm", "kmeans"])
+def test_a_command_without_usable_lines_fails(tmp_path, run, command):
+    with pytest.raises(SystemExit, match="no line is usable"):
+        run(command, [], f"--model {tmp_path}/model")
+    assert not (tmp_path / "model").exists()
+
+
+def test_a_diverged_fit_fails_and_saves_nothing(tmp_path, run):
+    with pytest.raises(SystemExit, match="overflowed"):
+        run("linear-regression", [f"{n},{300 + n} 290" for n in range(9)], f"--model {tmp_path}/m")
+    assert not (tmp_path / "m").exists()
+
+
+def test_summaries_take_any_width_and_correlations_say_no_at_once(tmp_path, run):
+    lines = ["\t".join(str(row * column) for column in range(5000)) for row in (1, 3)]
+    with pytest.raises(ValueError, match="4096"):
+        run("column-statistics", lines)
+    assert not (tmp_path / "output").exists()
+    figures = report_lines(run("column-statistics", lines, "--no-correlations") / "statistics")
+    assert len(figures) == 1 + 6 * 5000 and "mean\t4999\t4999\t9998.0" in figures
+
+
+def test_an_inferred_width_is_reported(run):
+    output = run("load", ["1\t2", "3\t4", "5"], "--layout dense")
+    report = json.loads((output / "_inferred.json").read_text())
+    assert (report["width"], report["lines_set_aside"]) == (2, 2)
+
 
 def test_a_used_model_folder_stops_the_job_before_any_work(tmp_path, run):
     with pytest.raises(FileExistsError, match="already in use"):

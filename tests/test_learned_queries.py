@@ -10,6 +10,8 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from tallframe.models import metrics
+from tallframe.models.factorization import AlternatingLeastSquares
 from tallframe.plans import analysis, dataflow, discovery, generation, inputs, supervised
 from tests import brute_force
 from tests.support import columns_of, run_sql
@@ -69,6 +71,18 @@ def test_logistic_regression_job(spark, data_dir, binary):
     assert_allclose(result.micro_precision, np.mean(result.prediction == result.label))
 
 
+def test_svm_roc_job(spark, data_dir, binary, svm_margins):
+    result = columns_of(supervised.svm_roc_job(spark, data_dir), "line_id")
+    assert_allclose(result.margin, svm_margins[~binary.trains], atol=1e-10)
+    margins, positive = result.margin.round(9), result.label == 1
+    flagged = margins >= margins[:, None]
+    assert_allclose(result.true_positive_rate, flagged[:, positive].mean(axis=1))
+    assert_allclose(result.false_positive_rate, flagged[:, ~positive].mean(axis=1))
+    assert_allclose(result.flagged_precision, flagged[:, positive].sum(1) / flagged.sum(1))
+    order = np.sign(margins[positive, None] - margins[~positive])
+    assert_allclose(result.roc_auc, (order.mean() + 1) / 2)
+
+
 def test_linear_svm_job(spark, data_dir, binary, svm_margins):
     result = columns_of(supervised.linear_svm_job(spark, data_dir), "line_id")
     expected = svm_margins[~binary.trains]
@@ -233,6 +247,13 @@ def test_als_rating_job(spark, data_dir):
     assert result.mse[0] < lines.rating.var() / 10
 
 
+def test_the_factorization_error_hardly_depends_on_the_start(spark, data_dir):
+    ratings = inputs.RATINGS.usable(spark, data_dir)
+    models = (AlternatingLeastSquares(seed=seed).fit(ratings) for seed in (0, 1))
+    errors = [m.transform(ratings).agg(metrics.mse(label="rating")).first()[0] for m in models]
+    assert max(errors) < 1.25 * min(errors)
+
+
 def test_als_score_requests(spark, data_dir, training_ratings):
     result = discovery.als_score_requests(spark, data_dir).toPandas()
     requests = run_sql("FROM rating_requests", data_dir).to_pandas()

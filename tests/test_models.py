@@ -15,13 +15,14 @@ from pyspark.mllib.regression import LabeledPoint
 from pyspark.sql import functions as F
 
 from tallframe.linalg.keyed import KeyedVectors, LocalVectors, TableVectors
-from tallframe.models import metrics, recommendation, softmax
+from tallframe.models import item_tree, metrics, recommendation, softmax
 from tallframe.models.bayes import NaiveBayes
 from tallframe.models.factorization import AlternatingLeastSquares, FactorModel
 from tallframe.models.isotonic import IsotonicRegression
 from tallframe.models.itemsets import frequent_itemsets
 from tallframe.models.kmeans import Centres, KMeans, first_distinct_points
 from tallframe.models.linear import LinearModel, LinearRegression, LinearSvm, LogisticRegression
+from tallframe.models.rules import association_rules, suggestions
 from tallframe.models.topics import LatentDirichletAllocation
 from tallframe.models.tree import DecisionTree
 from tallframe.models.vocabulary import Vocabulary
@@ -117,11 +118,11 @@ def test_a_folder_of_another_kind_of_model_is_refused(spark, tmp_path):
         LinearModel.load(spark, str(tmp_path))
 
 
-def test_naive_bayes_keeps_label_codes_and_breaks_ties_downwards(spark, tmp_path):
+def test_naive_bayes_keeps_label_codes_and_breaks_ties_downwards(spark, tmp_path, either_plan):
     points = dense_points(spark, np.vstack([np.eye(3), 2 * np.eye(3)]), [7, 3, 40] * 2)
     model = NaiveBayes().fit(points).save_and_reload(spark, str(tmp_path / "model"))
     assert_allclose(np.exp(model.offsets), 1 / 3)
-    assert_allclose(np.exp(model.weights), np.eye(3)[[1, 0, 2]] / 2 + 1 / 6)
+    assert_allclose(np.exp(values_of(model.weights).T), np.eye(3)[[1, 0, 2]] / 2 + 1 / 6)
     asked = dense_points(spark, [[0, 0, 5], [0, 0, 0]], [40, 99])
     found = model.transform(asked).select("prediction", F.isnull("log_loss"))
     assert_rows(found, [(40, False), (3, True)])
@@ -129,13 +130,12 @@ def test_naive_bayes_keeps_label_codes_and_breaks_ties_downwards(spark, tmp_path
         NaiveBayes().fit(dense_points(spark, [[-1.0]]))
 
 
-@pytest.mark.parametrize("newton_limit", [512, 0])
-def test_both_softmax_solvers_reach_the_lowest_loss(spark, monkeypatch, newton_limit):
-    monkeypatch.setattr(softmax, "_MAX_NEWTON_WEIGHTS", newton_limit)
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_both_softmax_solvers_reach_the_lowest_loss(spark, solver):
     classes = np.arange(150) % 3
     x = np.random.default_rng(2).normal(np.eye(3, 4)[classes]) * [1, 1, 50, 0]
     points = dense_points(spark, x, 10 * classes - 5)
-    scored = softmax.MultinomialLogisticRegression().fit(points).transform(points)
+    scored = softmax.MultinomialLogisticRegression(solver=solver).fit(points).transform(points)
     lowest = brute_force.lowest_log_loss(x, classes)
     assert scored.agg(F.avg("log_loss")).first()[0] == pytest.approx(lowest, abs=1e-4)
 
@@ -143,7 +143,8 @@ def test_both_softmax_solvers_reach_the_lowest_loss(spark, monkeypatch, newton_l
 def test_one_enormous_point_does_not_stall_softmax_regression(spark):
     x = np.array([*([n % 3, n, 1] for n in range(12)), [1e6, 1, 1]])
     points = dense_points(spark, x, np.arange(13) % 3)
-    scored = softmax.MultinomialLogisticRegression(iterations=25).fit(points).transform(points)
+    learner = softmax.MultinomialLogisticRegression(iterations=25, solver="newton")
+    scored = learner.fit(points).transform(points)
     lowest = brute_force.lowest_log_loss(x, np.arange(13) % 3)
     assert scored.agg(F.avg("log_loss")).first()[0] < lowest + 1e-3
 
@@ -292,7 +293,7 @@ def test_dividing_hot_items_and_users_changes_no_prediction(spark, ratings, broa
 
 @pytest.mark.parametrize("task_rows", [12, 60, 2_000_000])
 def test_recommendations_match_a_full_scoring(spark, monkeypatch, task_rows):
-    monkeypatch.setattr(recommendation, "_SLICE_ITEMS", 8)
+    monkeypatch.setattr(item_tree, "LEAF_ITEMS", 3)
     random = np.random.default_rng(6)
     users = random.integers(-3, 4, (30, 3)).astype(float)
     items = random.integers(-3, 4, (90, 3)) * random.choice([0.25, 1, 4], (90, 1))
@@ -329,6 +330,14 @@ def test_itemsets_match_a_count_of_all_subsets(spark, broadcast_values):
     assert_rows(found, [(subset, count) for subset, count in subsets.items() if count >= 7])
 
 
+def test_rules_suggest_only_what_a_basket_lacks(spark, either_plan):
+    contents = [*["abc"] * 8, "ab", "a", "d"]
+    baskets = frame(spark, enumerate(map(list, contents)), "line_id long, basket array<string>")
+    rules = association_rules(frequent_itemsets(baskets, 0.5), len(contents), min_confidence=0.8)
+    expected = [(8, "c", 3, 8 / 9, 11 / 9), (9, "b", 1, 0.9, 1.1), (9, "c", 1, 0.8, 1.1)]
+    assert_rows(suggestions(baskets, rules), expected)
+
+
 def test_metrics_and_the_confusion_matrix(spark):
     scored = frame(spark, [(0, 0), (0, 0), (0, 1), (1, 1)], "label int, prediction int")
     measured = scored.agg(metrics.mse(), metrics.rmse(), metrics.micro_precision())
