@@ -23,10 +23,10 @@ ODD_TEXTS = [
     "a",
     "It's they'll we'VE 'sam ''s don't",
     "two  spaces   three\n\nlines \n end ",
-    "Ünïcödé ß İ 漢字かな 한글 😀 x  y \u0085z",
+    "Ünïcödé ß İ 漢字かな 한글 😀\u00a0x\u2003\u2003y \u0085z",
     "12 3.5e-7 ١٢٣ ½",
     "before<|endoftext|> after <|endoftext|><|endoftext|>'s",
-    "\x00\x1c\x7f﻿�",
+    "\x00\x1c\x7f\ufeff\ufffd",
 ]
 
 

@@ -15,8 +15,10 @@ from tallframe.llm.queries import bpe_round_trip, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, texts_of
 from tests.support import assert_rows, plan_of
 
-TRICKY = [*" \n\t 　'stredvlm1.é漢", "  ", "'re", "'ll", "the", "<|endoftext|>", "<|"]
-any_texts = st.lists(st.one_of(st.text(), st.lists(st.sampled_from(TRICKY)).map("".join)), min_size=1)
+TRICKY = [*" \n\t\u00a0\u3000'stredvlm1.é漢", "  ", "'re", "'ll", "the", "<|endoftext|>", "<|"]
+any_texts = st.lists(
+    st.one_of(st.text(), st.lists(st.sampled_from(TRICKY)).map("".join)), min_size=1
+)
 
 
 def assert_same_ids(codec, tokenizer, texts):
@@ -53,9 +55,17 @@ def test_bytes_are_cut_only_where_no_token_joins_them(codec):
 
 
 def test_odd_rows_make_the_trip_without_a_shuffle(spark, codec, tokenizer):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "twice"), (4, "twice"), (99, "go on " * 400_000)]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (None, "no id"),
+        (4, "twice"),
+        (4, "twice"),
+        (99, "go on " * 400_000),
+    ]
     encoded = documents(spark, rows).withColumn("ids", codec.encode("text"))
-    result = encoded.select("doc_id", token_count("ids"), F.slice(id_array("ids"), 1, 50), codec.decode("ids"))
+    result = encoded.select(
+        "doc_id", token_count("ids"), F.slice(id_array("ids"), 1, 50), codec.decode("ids")
+    )
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for _, text in rows]
     assert_rows(result, [(n, len(i), i[:50], text or "") for (n, text), i in zip(rows, ids)])
     assert "Exchange" not in plan_of(result)

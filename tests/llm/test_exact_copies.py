@@ -35,7 +35,9 @@ def by_grouping(rows):
 def test_chunk_hashes_combine_to_that_of_the_whole_text(spark, chunk_bytes):
     copies = ExactCopies(chunk_bytes=chunk_bytes)
     found = copies.fingerprints(documents(spark, ROWS)).select("row.doc_id", "fingerprint")
-    whole = [(n, int.from_bytes((text or "").encode(), "little") % copies.modulus) for n, text in ROWS]
+    whole = [
+        (n, int.from_bytes((text or "").encode(), "little") % copies.modulus) for n, text in ROWS
+    ]
     assert_rows(found, whole)
 
 
@@ -65,4 +67,6 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
-    assert_matches_sql(exact_duplicate_groups(spark, data_dir), EXACT_DUPLICATE_GROUPS_SQL, data_dir)
+    assert_matches_sql(
+        exact_duplicate_groups(spark, data_dir), EXACT_DUPLICATE_GROUPS_SQL, data_dir
+    )

@@ -51,7 +51,8 @@ def test_decoding_reaches_the_best_total_across_lanes(penalty):
     labels = np.repeat(spans.label, spans.stop - spans.start)
     for start, stop in pairwise(offsets):
         path = labels[start:stop]
-        total = scores[np.arange(start, stop), path].sum() - penalty * np.count_nonzero(np.diff(path))
+        switches = np.count_nonzero(np.diff(path))
+        total = scores[np.arange(start, stop), path].sum() - penalty * switches
         assert total == best_total(scores[start:stop], penalty)
 
 
@@ -75,7 +76,7 @@ def test_odd_rows_have_defined_verdicts(spark, model):
     cases = [
         (1, None, "und", 0.0, False),
         (2, "", "und", 0.0, False),
-        (3, "12 + 3 = 15 ́ 😀", "und", 0.0, False),
+        (3, "12 + 3 = 15 \u0301 😀", "und", 0.0, False),
         (4, "漢字", "aa", 0.0, False),
         (5, "ЖЗ abc", "aa", 0.6, True),
         (6, "жз ab", "aa", 0.5, True),

@@ -16,7 +16,8 @@ VECTORS = "vec_id long, embedding array<double>"
 
 
 def exact_nearest(vectors, row):
-    cosines = vectors @ vectors[row] / np.linalg.norm(vectors, axis=1) / np.linalg.norm(vectors[row])
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = vectors @ vectors[row] / norms / norms[row]
     cosines[row] = -np.inf
     return np.argsort(-cosines, kind="stable")[:5], cosines
 
@@ -27,7 +28,9 @@ def test_few_verifications_give_high_recall(width, clustering):
     centres = random.standard_normal((100, width))[random.integers(0, 100, 5000)]
     vectors = clustering * centres + random.standard_normal((5000, width))
     index = CollisionIndex(NeighbourSearch(), np.arange(5000), vectors)
-    found = [set(index.nearest(n, vectors[n])[0]) & set(exact_nearest(vectors, n)[0]) for n in range(60)]
+    found = [
+        set(index.nearest(n, vectors[n])[0]) & set(exact_nearest(vectors, n)[0]) for n in range(60)
+    ]
     assert sum(map(len, found)) >= 0.95 * 60 * 5
     assert index.verified < 0.1 * 60 * 5000
 
@@ -35,10 +38,24 @@ def test_few_verifications_give_high_recall(width, clustering):
 @pytest.mark.parametrize("shard_values", [400, 4_000_000])
 def test_odd_vectors_and_ties(spark, shard_values):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [(1, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [1e300, 0.0]), (4, [-1.0, 0.0]), (None, [1.0, 0.0])]
-    rows += [*[(5, [3.0, 4.0])] * 6, (5, [0.0, 1.0]), (6, [1.0]), (7, [-2.0]), *enumerate(unusable, 10)]
+    rows = [
+        (1, [1.0, 0.0]),
+        (3, [2.0, 0.0]),
+        (2, [1e300, 0.0]),
+        (4, [-1.0, 0.0]),
+        (None, [1.0, 0.0]),
+    ]
+    rows += [
+        *[(5, [3.0, 4.0])] * 6,
+        (5, [0.0, 1.0]),
+        (6, [1.0]),
+        (7, [-2.0]),
+        *enumerate(unusable, 10),
+    ]
     vectors = frame(spark, rows, VECTORS).selectExpr("*", "0 AS score", "1 AS shard", "2 AS width")
-    found = NeighbourSearch(shard_values=shard_values).search(vectors, vectors.where("vec_id IN (1, 6) OR vec_id > 9"))
+    found = NeighbourSearch(shard_values=shard_values).search(
+        vectors, vectors.where("vec_id IN (1, 6) OR vec_id > 9")
+    )
     expected = [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 5, 0.6), (1, 4, 4, -1.0), (6, 1, 7, -1.0)]
     assert_rows(found, expected)
 
@@ -67,5 +84,7 @@ def test_the_query_has_exact_scores_and_high_recall(spark, data_dir):
         nearest, cosines = exact_nearest(vectors, place[row.query_id])
         assert row.score == pytest.approx(cosines[place[row.vec_id]], abs=1e-14)
         hits.append(place[row.vec_id] in nearest)
-    assert_rows([row[:2] for row in found], [(n, k) for n in place if n % 50 == 0 for k in range(1, 6)])
+    assert_rows(
+        [row[:2] for row in found], [(n, k) for n in place if n % 50 == 0 for k in range(1, 6)]
+    )
     assert np.mean(hits) >= 0.9

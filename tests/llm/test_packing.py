@@ -55,12 +55,15 @@ def test_the_program_finds_the_optimum_that_best_fit_misses():
 
 def test_awkward_lengths_come_within_a_percent_of_the_lower_bound():
     lengths = np.random.default_rng(0).integers(200, 500, 100_000)
-    assert sum(plan_sequences(Counter(lengths.tolist()), 1024).values()) < 1.01 * lengths.sum() / 1024
+    plan = plan_sequences(Counter(lengths.tolist()), 1024)
+    assert sum(plan.values()) < 1.01 * lengths.sum() / 1024
 
 
 def test_pricing_equals_trying_all_patterns():
     lengths, prices = [3, 5, 7, 8], np.random.default_rng(1).random(21) - 0.1
-    fitting = [c for n in range(7) for c in combinations_with_replacement(lengths, n) if sum(c) <= 20]
+    fitting = [
+        c for n in range(7) for c in combinations_with_replacement(lengths, n) if sum(c) <= 20
+    ]
     for length, pattern in zip(lengths, dearest_patterns(np.array(lengths), prices)):
         best = max(prices[list(chosen)].sum() for chosen in fitting if length in chosen)
         assert sum(prices[each] * pieces for each, pieces in pattern) == pytest.approx(best)
@@ -77,7 +80,9 @@ def test_odd_rows_are_cut_packed_and_assembled(spark, codec, tokenizer, either_p
 
     sequences = {row.sequence_id: row.ids for row in assemble(packed).collect()}
     assert len(sequences) == sequence_count(pieces, 16)
-    assert all(sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in pieces)
+    assert all(
+        sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in pieces
+    )
 
 
 def test_no_pieces_give_no_sequences_and_bad_lengths_fail(spark):

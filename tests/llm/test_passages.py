@@ -20,10 +20,12 @@ def shingles(words):
 
 
 def exact_repeats(words):
-    """The words in runs of fifty that an earlier text has, and those where it has them all first."""
+    """Words in runs of fifty that an earlier text has; and those whose shingles all start there."""
     first_holder, repeated, original = {}, set(), set()
     for doc_id, text in sorted(words.items()):
-        holders = [first_holder.setdefault(tuple(text[n : n + 5]), doc_id) for n in range(len(text))]
+        holders = [
+            first_holder.setdefault(tuple(text[n : n + 5]), doc_id) for n in range(len(text))
+        ]
         for start in range(len(text) - 49):
             source = first_holder.setdefault(hash(tuple(text[start : start + 50])), doc_id)
             if source != doc_id:
@@ -34,7 +36,8 @@ def exact_repeats(words):
 
 
 def test_every_long_subsequence_is_in_the_one_window_of_its_minimum():
-    hashes, offsets = np.random.default_rng(0).integers(0, 2**64, 100, np.uint64), np.array([0, 60, 60, 64, 100])
+    hashes = np.random.default_rng(0).integers(0, 2**64, 100, np.uint64)
+    offsets = np.array([0, 60, 60, 64, 100])
     windows = list(zip(*compact_windows(hashes, offsets, 8)))
     for text, values in enumerate(np.split(hashes, offsets[1:-1])):
         for first in range(len(values)):
@@ -62,9 +65,15 @@ def test_edited_passages_count_down_to_the_least_similarity(spark):
         words = prose(n, 95).split()
         light = [*words[:47], *["new", "words"][: n % 3], *words[48:]]
         heavy = [word if place % 16 else "new" for place, word in enumerate(words)]
-        rows += [(3 * n + k, around(" ".join(w), 1000 + 3 * n + k)) for k, w in enumerate([words, light, heavy])]
+        rows += [
+            (3 * n + k, around(" ".join(w), 1000 + 3 * n + k))
+            for k, w in enumerate([words, light, heavy])
+        ]
     found = RepeatedPassages().find(documents(spark, rows)).collect()
-    assert_rows([row[:6] for row in found], [(3 * n + 1, 80, 174 + n % 3, 3 * n, 80, 175) for n in range(30)])
+    assert_rows(
+        [row[:6] for row in found],
+        [(3 * n + 1, 80, 174 + n % 3, 3 * n, 80, 175) for n in range(30)],
+    )
     assert all(0.8 <= row.similarity < 1 for row in found)
 
 

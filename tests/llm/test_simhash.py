@@ -19,7 +19,9 @@ from tests.support import assert_rows, frame
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[n : n + 3]) for n in range(max(1, len(words) - 2)) if words]
-    hashes = np.array([xxhash.xxh64(shingle, seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh64(shingle, seed=42).intdigest() for shingle in shingles], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -58,8 +60,12 @@ def test_anchors_find_every_close_pair_once(spark, checks, distance):
     random, values = Random(checks), [0, 2**64 - 1, 2**63, 2**31 + 1, 2**62 + 2**31]
     while len(values) < 500:
         values.append(random.choice(values) ^ 1 << random.randrange(64) ^ 1 << random.randrange(64))
-        values.append(random.choice([values[-1] ^ 1 << random.randrange(64), random.getrandbits(64)]))
-    near = [pair for pair in combinations(set(values), 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+        values.append(
+            random.choice([values[-1] ^ 1 << random.randrange(64), random.getrandbits(64)])
+        )
+    near = [
+        pair for pair in combinations(set(values), 2) if (pair[0] ^ pair[1]).bit_count() <= distance
+    ]
     table = frame(spark, [(signed(value),) for value in set(values)], "fingerprint long")
     found = close_pairs(table, distance, HammingCode(checks)).collect()
     assert sorted(map(sorted, found)) == sorted(sorted(map(signed, pair)) for pair in near)

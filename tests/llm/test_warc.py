@@ -43,7 +43,8 @@ def described(rows, min_bytes=0):
         payload = (html or "").encode()
         original = first.get(html or "") if len(payload) >= min_bytes else None
         kind = ("response", None) if original in (None, page_id) else ("revisit", original)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        yield page_id, len(payload), digest, *kind
 
 
 def descriptions(records):
@@ -77,8 +78,12 @@ def test_files_are_plain_warc_whose_revisits_name_responses(folder):
             headers.append(dict(re.findall(r"\r\n([\w-]+): ([^\r]*)", header.decode("ascii"))))
             rest = rest[int(headers[-1]["Content-Length"]) + 4 :]
     assert sum(header["WARC-Type"] != "warcinfo" for header in headers) == len(ROWS)
-    responses = {header["WARC-Record-ID"] for header in headers if header["WARC-Type"] == "response"}
-    assert {header["WARC-Refers-To"] for header in headers if header["WARC-Type"] == "revisit"} < responses
+    responses = {
+        header["WARC-Record-ID"] for header in headers if header["WARC-Type"] == "response"
+    }
+    assert {
+        header["WARC-Refers-To"] for header in headers if header["WARC-Type"] == "revisit"
+    } < responses
 
 
 def test_the_index_is_sorted_and_its_directory_sparse(folder):
@@ -88,7 +93,9 @@ def test_the_index_is_sorted_and_its_directory_sparse(folder):
     )
     lines = [line for shard in shards for line in shard]
     assert len(shards) > 3 and len(lines) == len(ROWS) and lines == sorted(lines)
-    assert [[entry.rsplit(b" ", 3)[0] for entry in d] for d in directories] == [s[::4] for s in shards]
+    assert [
+        [entry.rsplit(b" ", 3)[0] for entry in d] for d in directories
+    ] == [s[::4] for s in shards]
 
 
 @pytest.mark.parametrize(
@@ -96,7 +103,10 @@ def test_the_index_is_sorted_and_its_directory_sparse(folder):
     [
         (lambda: url_prefix(F.lit("http://WWW.example.com/hot#top")), range(100, 160)),
         (lambda: capture_prefix(F.lit("https://example.com/hot"), F.lit(123)), [123]),
-        (lambda: F.explode(domain_prefixes(F.lit("example.com"))), [*range(100, 160), *range(200, 230), 301]),
+        (
+            lambda: F.explode(domain_prefixes(F.lit("example.com"))),
+            [*range(100, 160), *range(200, 230), 301],
+        ),
         (lambda: F.explode(F.lit([None, "!", "org,example)/i", "zz"])), []),
     ],
     ids=["url", "capture", "domain", "absent"],

@@ -39,7 +39,9 @@ def test_a_failed_long_match_pops_several_pieces():
 
 def test_any_vocabulary_counts_like_greedy_matching(monkeypatch):
     monkeypatch.setattr(wordpiece, "class_table", lambda classes: None)
-    pieces = st.builds(str.__add__, st.sampled_from(["", "##"]), st.text("ab", min_size=1, max_size=4))
+    pieces = st.builds(
+        str.__add__, st.sampled_from(["", "##"]), st.text("ab", min_size=1, max_size=4)
+    )
 
     @settings(max_examples=200, deadline=None, database=None)
     @given(st.sets(pieces), st.lists(st.text("ab", min_size=1)))
@@ -59,9 +61,17 @@ def test_a_huge_word_takes_linear_time():
 
 def test_odd_rows_are_counted(spark, vocabulary, small_portions):
     counter, builder = WordPieceCounter.of(vocabulary), piece_builder(vocabulary)
-    rows = [*enumerate(ODD_TEXTS), (None, "no id!?"), (4, "twice"), (4, "twice"), (9, prose(1, 5000))]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (None, "no id!?"),
+        (4, "twice"),
+        (4, "twice"),
+        (9, prose(1, 5000)),
+    ]
     counted = documents(spark, rows).withColumn("counts", counter.count("text"))
-    assert_rows(counted.select("doc_id", "counts.*"), [(n, *counts_by(builder, t)) for n, t in rows])
+    assert_rows(
+        counted.select("doc_id", "counts.*"), [(n, *counts_by(builder, t)) for n, t in rows]
+    )
     assert documents(spark, []).select(counter.count("text")).collect() == []
 
 
