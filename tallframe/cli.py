@@ -13,7 +13,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallframe import plans
-from tallframe.jobs import analysis, classification, discovery, loading, regression
+from tallframe.errors import Diverged, NotEnoughData
+from tallframe.jobs import analysis, classification, discovery, loading, regression, selection
+from tallframe.jobs.scoring import score
 from tallframe.session import build_session
 from tallframe.streaming import scoring, totals
 from tallframe.streaming.files import await_all
@@ -33,16 +35,22 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "column-statistics": analysis.column_statistics,
     "row-matrix": analysis.row_matrix,
     "linear-regression": regression.linear_regression,
+    "regression-bootstrap": regression.regression_bootstrap,
     "isotonic-regression": regression.isotonic_regression,
     "logistic-regression": classification.logistic_regression,
     "multinomial-regression": classification.multinomial_regression,
+    "sparse-multinomial": classification.sparse_multinomial_regression,
     "linear-svm": classification.linear_svm,
     "naive-bayes": classification.naive_bayes,
     "decision-tree": classification.decision_tree,
+    "tree-cross-validation": selection.tree_cross_validation,
     "kmeans": discovery.kmeans,
+    "kmeans-selection": selection.kmeans_selection,
     "topics": discovery.topics,
     "factorization": discovery.factorization,
     "itemsets": discovery.itemsets,
+    "association-rules": discovery.rules,
+    "score": score,
     "stream-scores": scoring.score_lines,
     "stream-item-totals": totals.track_item_totals,
     "stream-column-summary": totals.track_column_summary,
@@ -64,6 +72,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: Any, default:
         hint = typing.get_args(hint)[0]
     if hint is bool:
         details = {"action": argparse.BooleanOptionalAction}
+    elif typing.get_origin(hint) is tuple:
+        details = {"type": typing.get_args(hint)[0], "nargs": "+"}
     else:
         details = {"type": integer_pairs if typing.get_origin(hint) is Mapping else hint}
     if default is inspect.Parameter.empty:
@@ -122,7 +132,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = COMMANDS[options["command"]]
     settings = {parameter.name: _argument(parameter, options) for parameter in _parameters(job)}
     spark = SparkSession.getActiveSession() or build_session(f"tallframe {options['command']}")
-    result = job(spark, **settings)
+    try:
+        # Without its wrapper, a job that lacks input fails instead of returning no rows.
+        result = inspect.unwrap(job)(spark, **settings)
+    except (Diverged, NotEnoughData) as reason:
+        raise SystemExit(f"tallframe {options['command']}: {reason}") from reason
     if not isinstance(result, DataFrame):
         await_all(result)
     elif options["show"]:

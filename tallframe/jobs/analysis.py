@@ -10,11 +10,14 @@ from tallframe.errors import empty_without_data
 from tallframe.functions.vectors import is_finite_vector
 from tallframe.jobs.output import JobOutput
 from tallframe.linalg.decompositions import PrincipalComponents, SingularVectors
-from tallframe.linalg.moments import moments_of
+from tallframe.linalg.moments import moments_of, require_square_fits
 from tallframe.linalg.similarity import estimated_dense_cosines
 from tallframe.sources.formats import DenseVectors
+from tallframe.sources.ingest import ParsedLines
 from tallframe.sources.local import from_arrow
 from tallframe.stats.correlation import spearman_matrix
+from tallframe.stats.summary import dense_summary
+from tallframe.storage import materialize
 
 
 def _figures(kind: str, matrix: np.ndarray, wanted: np.ndarray | bool = True) -> pa.Table:
@@ -40,10 +43,34 @@ def column_statistics(
     input_path: str,
     output_path: str,
     line_format: DenseVectors = DenseVectors(),
+    correlations: bool = True,
 ) -> DataFrame:
-    """Summarize each column of numeric lines, and correlate all pairs by value and by rank."""
+    """Summarize each column of numeric lines, and correlate all pairs by value and by rank.
+
+    Without ``correlations``, lines may have any width.
+    """
     output = JobOutput(spark, output_path)
-    lines = output.ingest(input_path, line_format)
+    if correlations:
+        lines = output.ingest(input_path, line_format, require=_require_pairs_fit)
+        figures = _summaries_and_correlations(spark, lines)
+    else:
+        figures = materialize(_summaries(output.ingest(input_path, line_format).rows))
+    output.report("statistics", figures)
+    return figures
+
+
+def _require_pairs_fit(line_format: DenseVectors) -> None:
+    require_square_fits(line_format.width)
+
+
+def _summaries(rows: DataFrame) -> DataFrame:
+    summary = dense_summary(rows).drop("n_lines")
+    summary = summary.toDF(*(name.removesuffix("_value") for name in summary.columns))
+    figures = summary.unpivot("col_index", None, "statistic", "figure")
+    return figures.selectExpr("statistic", "col_index AS col_a", "col_index AS col_b", "figure")
+
+
+def _summaries_and_correlations(spark: SparkSession, lines: ParsedLines) -> DataFrame:
     width = lines.line_format.width
     moments = moments_of(lines.rows, "features", width)
     per_column = {
@@ -59,9 +86,7 @@ def column_statistics(
         _figures("pearson", moments.correlation),
         _figures("spearman", spearman_matrix(lines.rows, "line_id", "features", width)),
     ]
-    figures = _table(spark, parts).toDF("statistic", "col_a", "col_b", "figure")
-    output.report("statistics", figures)
-    return figures
+    return _table(spark, parts).toDF("statistic", "col_a", "col_b", "figure")
 
 
 @empty_without_data("kind string, i int, j int, figure double")
@@ -75,6 +100,7 @@ def row_matrix(
     similarity_threshold: float = 0.5,
 ) -> DataFrame:
     """Analyse Parquet rows ``(row_id, features)``: moments, cosines, PCA and SVD."""
+    require_square_fits(width)
     output = JobOutput(spark, output_path)
     table = spark.read.schema("row_id long, features array<double>").parquet(input_path)
     usable = is_finite_vector("features", width)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallframe.errors import empty_without_data
+from tallframe.functions.scalars import constant_array
 from tallframe.jobs.output import JobOutput
 from tallframe.models import metrics
 from tallframe.models.bayes import NaiveBayes
@@ -17,11 +18,15 @@ from tallframe.sources.formats import LabeledPoints, SparsePoints
 from tallframe.storage import write_small_file
 
 
-def _classified_points(output: JobOutput, input_path: str, classes: int = 2) -> DataFrame:
+def classified_points(output: JobOutput, input_path: str, classes: int = 2) -> DataFrame:
+    """The LIBSVM lines whose label is a whole number below ``classes``."""
     rows = output.ingest(input_path, SparsePoints(labels=tuple(range(classes)))).rows
     return rows.withColumn("label", F.col("label").cast("int"))
 
 
+@empty_without_data(
+    "line_id long, label int, probability double, prediction int, micro_precision double"
+)
 def logistic_regression(
     spark: SparkSession,
     input_path: str,
@@ -32,12 +37,13 @@ def logistic_regression(
 ) -> DataFrame:
     """Fit binary logistic regression to LIBSVM lines and report its held-out precision."""
     output = JobOutput(spark, output_path, model_path)
-    training, test = split.apply(_classified_points(output, input_path))
+    training, test = split.apply(classified_points(output, input_path))
     model = output.keep(learner.fit(training))
     scored = model.transform(test).select("line_id", "label", "probability", "prediction")
     return output.evaluate(scored, micro_precision=metrics.micro_precision())
 
 
+@empty_without_data("line_id long, label int, margin double, prediction int, accuracy double")
 def linear_svm(
     spark: SparkSession,
     input_path: str,
@@ -48,7 +54,7 @@ def linear_svm(
 ) -> DataFrame:
     """Fit a linear support vector machine to LIBSVM lines and report its held-out accuracy."""
     output = JobOutput(spark, output_path, model_path)
-    training, test = split.apply(_classified_points(output, input_path))
+    training, test = split.apply(classified_points(output, input_path))
     model = output.keep(learner.fit(training))
     scored = model.transform(test).select("line_id", "label", "margin", "prediction")
     return output.evaluate(scored, accuracy=metrics.accuracy())
@@ -67,7 +73,7 @@ def decision_tree(
 ) -> DataFrame:
     """Learn a tree from LIBSVM lines, write its rules and report its held-out error."""
     output = JobOutput(spark, output_path, model_path)
-    points = split.mark(_classified_points(output, input_path, learner.classes))
+    points = split.mark(classified_points(output, input_path, learner.classes))
     model = output.keep(learner.fit(points.where("is_train")))
     write_small_file(spark, output.path("rules.txt"), model.rules())
     scored = model.transform(points).select("line_id", "is_train", "label", "leaf_id", "prediction")
@@ -114,3 +120,29 @@ def multinomial_regression(
     columns = ["line_id", "is_train", "label", "prediction", "log_loss"]
     scored = model.transform(points).select(columns)
     return output.evaluate(scored, scored.where("NOT is_train"), accuracy=metrics.accuracy())
+
+
+@empty_without_data(
+    "line_id long, is_train boolean, label int, probabilities array<double>, prediction int, "
+    "micro_precision double"
+)
+def sparse_multinomial_regression(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    model_path: str,
+    classes: int = 10,
+    split: Split = Split(),
+    learner: MultinomialLogisticRegression = MultinomialLogisticRegression(),
+) -> DataFrame:
+    """Fit logistic regression to LIBSVM lines labelled from 0 up, and report its precision."""
+    output = JobOutput(spark, output_path, model_path)
+    points = split.mark(classified_points(output, input_path, classes))
+    model = output.keep(learner.fit(points.where("is_train")))
+    by_label = F.map_from_arrays(constant_array(model.labels.tolist()), "probabilities")
+    every_label = constant_array(list(range(classes)))
+    shares = F.transform(every_label, lambda label: F.coalesce(by_label[label], F.lit(0.0)))
+    predicted = shares.alias("probabilities"), F.col("prediction").cast("int")
+    scored = model.transform(points).select("line_id", "is_train", "label", *predicted)
+    tested = scored.where("NOT is_train")
+    return output.evaluate(scored, tested, micro_precision=metrics.micro_precision())

@@ -12,6 +12,7 @@ from tallframe.models import metrics
 from tallframe.models.factorization import AlternatingLeastSquares
 from tallframe.models.itemsets import frequent_itemsets
 from tallframe.models.kmeans import KMeans
+from tallframe.models.rules import association_rules, suggestions
 from tallframe.models.topics import LatentDirichletAllocation, sparse_documents
 from tallframe.sources.formats import Baskets, DenseVectors, Ratings
 from tallframe.sources.lines import read_lines
@@ -98,3 +99,23 @@ def itemsets(
     found.select(F.concat_ws(", ", bracketed("items"), "freq")).write.text(output.path("itemsets"))
     output.summarize(frequent_itemsets=found.count())
     return found
+
+
+@empty_without_data("line_id long, item string, n_rules long, confidence double, lift double")
+def rules(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    min_support: float = 0.2,
+    min_confidence: float = 0.8,
+) -> DataFrame:
+    """Write the association rules of baskets, and suggest to each basket what it lacks."""
+    output = JobOutput(spark, output_path)
+    baskets = output.ingest(input_path, Baskets()).rows
+    frequent = frequent_itemsets(baskets, min_support)
+    found = materialize(association_rules(frequent, baskets.count(), min_confidence))
+    output.report("rules", found.withColumn("antecedent", F.array_join("antecedent", " ")))
+    suggested = materialize(suggestions(baskets, found))
+    output.report("suggestions", suggested)
+    output.summarize(rules=found.count())
+    return suggested

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallframe.errors import NotEnoughData
 from tallframe.models.base import Model
-from tallframe.sources.formats import LineFormat
+from tallframe.sources.formats import OK, LineFormat
 from tallframe.sources.ingest import ParsedLines, ingest
 from tallframe.sources.reports import write_json, write_tsv
-from tallframe.storage import require_unused
+from tallframe.storage import hadoop_path, require_unused
 
 Fitted = TypeVar("Fitted", bound=Model)
 
@@ -38,21 +40,27 @@ class JobOutput:
         """The path of one result."""
         return f"{self.folder}/{name}"
 
-    def ingest(self, input_path: str, line_format: LineFormat) -> ParsedLines:
+    def ingest(self, input_path: str, line_format: LineFormat, **options: Any) -> ParsedLines:
         """Parse the job's input, and quarantine the lines that it cannot use."""
-        return ingest(self.spark, input_path, self.path("lines"), line_format)
+        lines = ingest(self.spark, input_path, self.path("lines"), line_format, **options)
+        file_system, usable = hadoop_path(self.spark, self.path(f"lines/status={OK}"))
+        if not file_system.exists(usable):
+            raise NotEnoughData(f"no line is usable; they are all in {self.path('lines')}")
+        return lines
 
     def keep(self, model: Fitted) -> Fitted:
         """Save the model and return the reloaded copy, so that reports describe what was saved."""
         return model.save_and_reload(self.spark, self.model_folder)
 
     def report(self, name: str, rows: DataFrame) -> None:
-        """Write a tab-separated report."""
-        write_tsv(rows, self.path(name))
+        """Write a tab-separated report, with arrays as bracketed lists."""
+        arrays = (column for column, kind in rows.dtypes if kind.startswith("array"))
+        write_tsv(rows.withColumns({c: F.col(c).cast("string") for c in arrays}), self.path(name))
 
     def summarize(self, **figures: Any) -> None:
-        """Write the job's headline figures."""
-        write_json(self.spark, self.path("summary.json"), figures)
+        """Write the job's headline figures. JSON has no NaN or infinity, so these are null."""
+        undefined = (n for n, x in figures.items() if isinstance(x, float) and not math.isfinite(x))
+        write_json(self.spark, self.path("summary.json"), figures | dict.fromkeys(undefined))
 
     def evaluate(
         self, scored: DataFrame, measured_on: DataFrame | None = None, **metrics: Column

@@ -11,6 +11,7 @@ from tallframe.models.isotonic import IsotonicRegression
 from tallframe.models.linear import LinearRegression
 from tallframe.operators.sampling import Split
 from tallframe.sources.formats import LabeledPoints, WeightedPoints
+from tallframe.stats.bootstrap import WEIGHT_SCHEMA, Bootstrap
 
 
 @empty_without_data("line_id long, label double, prediction double, rmse double")
@@ -46,3 +47,19 @@ def isotonic_regression(
     output.report("boundaries", model.knots.orderBy("boundary"))
     scored = model.transform(test).select("line_id", "feature", "label", "prediction")
     return output.evaluate(scored, mse=metrics.mse())
+
+
+@empty_without_data(WEIGHT_SCHEMA)
+def regression_bootstrap(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    line_format: LabeledPoints = LabeledPoints(),
+    bootstrap: Bootstrap = Bootstrap(),
+) -> DataFrame:
+    """Estimate the standard errors of least-squares weights by fitting many resamples."""
+    output = JobOutput(spark, output_path)
+    lines = output.ingest(input_path, line_format)
+    weights = bootstrap.least_squares(lines.rows, lines.line_format.width).coalesce(1)
+    output.report("weights", weights)
+    return weights

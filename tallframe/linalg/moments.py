@@ -88,10 +88,15 @@ class Moments:
         return correlation
 
 
+def require_square_fits(width: int) -> None:
+    """Fail unless a result with a number for every pair of columns can be held in one place."""
+    if not 1 <= width <= MAX_WIDTH:
+        raise ValueError(f"width must lie between 1 and {MAX_WIDTH} for all pairs, not {width}")
+
+
 def moments_of(frame: DataFrame, vector: ColumnOrName, width: int, min_rows: int = 1) -> Moments:
     """Summarize a column of finite vectors of ``width`` elements in one scan."""
-    if not 1 <= width <= MAX_WIDTH:
-        raise ValueError(f"width must lie between 1 and {MAX_WIDTH}, not {width}")
+    require_square_fits(width)
 
     # Only the fields travel back from the tasks; an instance would bring its class along.
     def summarize(batches: Batches) -> Iterator[dict]:

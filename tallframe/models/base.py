@@ -14,6 +14,11 @@ _DESCRIPTION_FILE = "model.json"
 _FORMAT_VERSION = 1
 
 
+def saved_kind(spark: SparkSession, path: str) -> str:
+    """The name of the class of the model in ``path``."""
+    return read_json(spark, f"{path}/{_DESCRIPTION_FILE}")["kind"]
+
+
 class Model(ABC):
     """A fitted model that can be saved and loaded again from its folder alone."""
 

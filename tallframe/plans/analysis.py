@@ -15,6 +15,7 @@ from tallframe.jobs import analysis
 from tallframe.linalg import similarity
 from tallframe.linalg.decompositions import LeastSquares, PrincipalComponents, SingularVectors
 from tallframe.linalg.moments import moments_of
+from tallframe.models.item_neighbours import recommend_by_neighbours
 from tallframe.plans.inputs import RESPONSES, SPARSE, VECTORS
 from tallframe.sources.local import local_table
 from tallframe.sources.tables import read_table, table_path
@@ -181,15 +182,19 @@ def sampled_column_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.select(F.col("col_a").cast("int"), F.col("col_b").cast("int"), "estimate")
 
 
-def item_cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's ten most similar items, by the cosine of their users' latest ratings."""
+def _latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.isnotnull("user_id") & F.isnotnull("item_id")
-    cells = (
+    return (
         read_table(spark, data_dir, "ratings")
         .where(known & is_finite("rating") & (F.col("rating") > 0))
-        .groupBy(F.col("user_id").alias("row_idx"), F.col("item_id").alias("col_idx"))
-        .agg(F.max_by("rating", "rating_id").alias("cell_value"))
+        .groupBy("user_id", "item_id")
+        .agg(F.max_by("rating", "rating_id").alias("rating"))
     )
+
+
+def item_cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's ten most similar items, by the cosine of their users' latest ratings."""
+    cells = _latest_ratings(spark, data_dir).toDF("row_idx", "col_idx", "cell_value")
     return similarity.nearest_columns(cells, 10).select(
         F.col("col_a").alias("item_id"),
         F.col("rank").alias("neighbour_rank"),
@@ -199,12 +204,14 @@ def item_cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-ITEM_COSINE_NEIGHBOURS_SQL = """
-WITH latest AS (
+_LATEST_RATINGS_SQL = """
     SELECT user_id, item_id, arg_max(rating, rating_id) AS x FROM ratings
     WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating) AND rating > 0
     GROUP BY ALL
-),
+"""
+
+ITEM_COSINE_NEIGHBOURS_SQL = f"""
+WITH latest AS ({_LATEST_RATINGS_SQL}),
 normed AS (SELECT *, sqrt(sum(x * x) OVER (PARTITION BY item_id)) AS norm FROM latest),
 pairs AS (
     SELECT a.item_id, b.item_id AS neighbour_id,
@@ -217,3 +224,21 @@ FROM pairs
 WINDOW best_first AS (PARTITION BY item_id ORDER BY round(cosine, 9) DESC, neighbour_id)
 QUALIFY neighbour_rank <= 10
 """
+
+
+def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the ten unrated items that their rated items' neighbours vote for most."""
+    return recommend_by_neighbours(_latest_ratings(spark, data_dir))
+
+
+ITEM_BASED_RECOMMENDATIONS_SQL = f"""
+WITH rated AS ({_LATEST_RATINGS_SQL}),
+votes AS (
+    SELECT user_id, neighbour_id AS item_id, sum(x * cosine) AS score, count(*) AS n_votes
+    FROM rated JOIN ({ITEM_COSINE_NEIGHBOURS_SQL}) USING (item_id) GROUP BY user_id, neighbour_id
+)
+SELECT user_id, row_number() OVER best_first::INTEGER AS item_rank, item_id, score, n_votes
+FROM votes ANTI JOIN rated USING (user_id, item_id)
+WINDOW best_first AS (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id)
+QUALIFY item_rank <= 10
+"""

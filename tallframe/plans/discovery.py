@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallframe.errors import empty_without_data
 from tallframe.functions.scalars import constant_array, is_finite
-from tallframe.jobs import discovery
+from tallframe.jobs import discovery, selection
 from tallframe.linalg.decompositions import PrincipalComponents
 from tallframe.linalg.moments import moments_of
 from tallframe.models.factorization import AlternatingLeastSquares
@@ -28,6 +28,12 @@ def kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.kmeans(spark, *VECTORS.job_paths(spark, data_dir), VECTORS.line_format)
 
 
+def kmeans_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two to six clusters of the measurements from both kinds of start, rated by silhouette."""
+    paths = VECTORS.job_paths(spark, data_dir)
+    return selection.kmeans_selection(spark, *paths, VECTORS.line_format)
+
+
 @empty_without_data("line_id long, cluster_id int, squared_distance double, total_cost double")
 def kmeans_assign_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement with the nearest of the first four distinct ones, and the total cost."""
@@ -171,6 +177,28 @@ FREQUENT_ITEMSETS_JOB_SQL = _itemsets_sql(
 )
 
 
+def association_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every basket, the items that it lacks although a confident rule leads to them."""
+    return discovery.rules(spark, BASKETS.path(data_dir), fresh_folder(spark, "output"))
+
+
+ASSOCIATION_RULES_JOB_SQL = f"""
+WITH sets AS (SELECT string_split(itemset, ' ') AS items, freq FROM ({FREQUENT_ITEMSETS_JOB_SQL})),
+baskets AS {BASKETS.usable_sql},
+rules AS (
+    SELECT given.items AS antecedent, item, joint.freq / given.freq AS confidence, single.freq
+    FROM (SELECT *, unnest(items) AS item FROM sets) AS joint
+    JOIN sets AS given ON given.items = list_filter(joint.items, lambda other: other <> item)
+    JOIN sets AS single ON single.items = [item]
+    WHERE 5 * joint.freq >= 4 * given.freq
+)
+SELECT line_id, item, count(*) AS n_rules, max(confidence) AS confidence,
+       max(rules.confidence / freq) * (SELECT count(*) FROM baskets) AS lift
+FROM baskets JOIN rules ON list_has_all(basket, antecedent) AND NOT list_contains(basket, item)
+GROUP BY line_id, item
+"""
+
+
 def order_type_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of part types that at least a fifth of the orders hold."""
     lines = read_table(spark, data_dir, "lineitem").withColumnRenamed("l_partkey", "p_partkey")

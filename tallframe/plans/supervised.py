@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallframe.errors import NotEnoughData, empty_without_data
 from tallframe.functions.scalars import unsigned_zero
-from tallframe.jobs import classification, regression
+from tallframe.jobs import classification, regression, scoring, selection
 from tallframe.models import metrics
 from tallframe.models.bayes import NaiveBayes
 from tallframe.models.isotonic import IsotonicRegression
 from tallframe.models.linear import LinearSvm, LogisticRegression
+from tallframe.models.softmax import MultinomialLogisticRegression
 from tallframe.models.tree import DecisionTree
+from tallframe.operators.joins import lookup_join
 from tallframe.operators.sampling import Split
 from tallframe.plans.inputs import CLASSES, REGRESSION, RESPONSES, SPARSE_BINARY
+from tallframe.session import side_by_side
+from tallframe.stats.roc import roc_curve
 from tallframe.storage import fresh_folder, materialize, write_small_file
 
 _TRAINS_SQL = "('0x' || md5('11:' || line_id)[:8])::BIGINT / pow(2, 32) < 0.6"
@@ -85,7 +87,7 @@ def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priors and likelihoods of a naive Bayes model, as loaded from its saved form."""
     fitted = NaiveBayes().fit(CLASSES.usable(spark, data_dir))
     model = fitted.save_and_reload(spark, fresh_folder(spark, "model"))
-    return model.parameters(spark).select(
+    return model.parameters().select(
         "label",
         (F.col("feature") + 1).alias("feature_index"),
         F.col("offset").alias("log_prior"),
@@ -99,7 +101,9 @@ NAIVE_BAYES_PARAMETERS_SQL = f"{naive_bayes_sql('true', 'false')} SELECT * FROM
 def multiclass_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count vector as classified by softmax regression, with the loss on its own label."""
     paths = CLASSES.job_paths(spark, data_dir)
-    scored = classification.multinomial_regression(spark, *paths, CLASSES.line_format)
+    newton = MultinomialLogisticRegression(solver="newton")
+    settings = CLASSES.line_format, Split(), newton
+    scored = classification.multinomial_regression(spark, *paths, *settings)
     return scored.drop("accuracy")
 
 
@@ -157,6 +161,16 @@ def svm_isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrated.withColumn("mse", F.lit(error).cast("double"))
 
 
+def svm_roc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out margin of a support vector machine as a point of its ROC curve."""
+    training, test = Split().apply(_binary_points(spark, data_dir))
+    margins = LinearSvm().fit(training).with_margin(test).select("line_id", "label", "margin")
+    scored = materialize(margins.withColumn("threshold", F.round("margin", 9)))
+    curve, area = roc_curve(scored, "threshold")
+    points = lookup_join(scored, curve, ["threshold"]).drop("threshold")
+    return points.withColumn("roc_auc", F.lit(area).cast("double"))
+
+
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of logistic regression, a support vector machine and a tree on one split."""
     training, test = Split().apply(_binary_points(spark, data_dir))
@@ -169,7 +183,42 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             scored = test.withColumn("prediction", F.lit(0))
         return metrics.confusion_matrix(scored).select(F.lit(name).alias("model"), "*")
 
-    # Side by side, each fit uses the cores that the others leave idle between their passes.
-    with ThreadPoolExecutor(len(learners)) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(confusion), name) for name in learners]
-        return reduce(DataFrame.unionByName, (fit.result() for fit in fits))
+    tables = side_by_side(spark, confusion, zip(learners))
+    return reduce(DataFrame.unionByName, tables.values())
+
+
+def sparse_multinomial_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sparse line with its probabilities of ten labels under softmax regression."""
+    paths = SPARSE_BINARY.job_paths(spark, data_dir)
+    return classification.sparse_multinomial_regression(spark, *paths)
+
+
+def tree_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of trees of both impurities and two depths, on three folds of the sparse lines."""
+    return selection.tree_cross_validation(spark, *SPARSE_BINARY.job_paths(spark, data_dir))
+
+
+def regression_bootstrap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least-squares weights of a hundred resamples, with their standard errors."""
+    source, output, _ = REGRESSION.job_paths(spark, data_dir)
+    return regression.regression_bootstrap(spark, source, output, REGRESSION.line_format)
+
+
+@empty_without_data(
+    "line_id long, label double, margin double, svm_prediction int, tree_prediction int"
+)
+def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sparse line, labelled or not, as scored by a saved machine and a saved tree."""
+    points = _binary_points(spark, data_dir)
+
+    def scored_by(learner: LinearSvm | DecisionTree, split: Split) -> DataFrame:
+        source, output, model = SPARSE_BINARY.job_paths(spark, data_dir)
+        learner.fit(split.apply(points)[0]).save(spark, model)
+        return scoring.score(spark, source, output, model)
+
+    by_machine = scored_by(LinearSvm(), Split()).withColumnRenamed("prediction", "svm_prediction")
+    try:
+        by_tree = scored_by(DecisionTree(), Split(training_share=0.7))
+    except NotEnoughData:
+        return by_machine.withColumn("tree_prediction", F.lit(None).cast("int"))
+    return by_machine.join(by_tree.selectExpr("line_id", "prediction tree_prediction"), "line_id")

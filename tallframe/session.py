@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+_CONCURRENT_FITS = 4
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -34,3 +41,12 @@ def build_session(
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, fit: Callable[..., Result], settings: Iterable[tuple]
+) -> dict[tuple, Result]:
+    """Run several fits at once, so that each uses the cores that the others leave idle."""
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        fits = {key: pool.submit(inheritable_thread_target(spark)(fit), *key) for key in settings}
+        return {key: running.result() for key, running in fits.items()}

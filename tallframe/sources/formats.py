@@ -141,6 +141,24 @@ class LabeledPoints(DenseVectors):
         return is_finite("label") & super()._is_valid()
 
 
+class MaybeLabeledPoints(LabeledPoints):
+    """The same for scoring, where a line may lack its label and the comma."""
+
+    def _pattern(self) -> str:
+        return f"(?:{_DECIMAL},)?{DenseVectors._pattern(self)}"
+
+    def _fields(self, text: Column) -> dict[str, Column]:
+        features = DenseVectors._fields(self, F.substring_index(text, ",", -1))
+        return {"label": F.try_element_at(F.split(text, ","), F.lit(-2)).cast("double"), **features}
+
+    def _is_valid(self) -> Column:
+        return _is_finite_or_absent("label") & DenseVectors._is_valid(self)
+
+
+def _is_finite_or_absent(name: str) -> Column:
+    return F.isnull(name) | is_finite(name)
+
+
 @dataclass(frozen=True)
 class SparsePoints(LineFormat):
     """LIBSVM lines, ``label index:value ...``, as ``label``, ``indices`` and ``entries``.
@@ -150,20 +168,25 @@ class SparsePoints(LineFormat):
 
     Attributes:
         labels: The labels that are not ``REJECTED``, or None to accept any number.
+        optional_label: Whether a line may start with its first index, and then has a null label.
     """
 
     labels: tuple[float, ...] | None = None
+    optional_label: bool = False
 
     def _is_blank(self, text: Column) -> Column:
         return (text == "") | text.startswith("#")
 
     def _pattern(self) -> str:
-        return rf"{_DECIMAL}(?: ++\+?+0*+[1-9][0-9]*+:{_DECIMAL})*+"
+        pair = rf"\+?+0*+[1-9][0-9]*+:{_DECIMAL}"
+        first = f"(?:{pair}|{_DECIMAL})" if self.optional_label else _DECIMAL
+        return f"{first}(?: ++{pair})*+"
 
     def _fields(self, text: Column) -> dict[str, Column]:
-        written = F.regexp_extract_all(text, F.lit(" ([^ :]++)")).try_cast("array<int>")
+        index = "(?:^| )([^ :]++):" if self.optional_label else " ([^ :]++)"
+        written = F.regexp_extract_all(text, F.lit(index)).try_cast("array<int>")
         return {
-            "label": F.substring_index(text, " ", 1).cast("double"),
+            "label": F.substring_index(text, " ", 1).try_cast("double"),
             "indices": F.transform(written, lambda index: index - 1),
             "entries": F.regexp_extract_all(text, F.lit(":([^ ]++)")).cast("array<double>"),
         }
@@ -172,7 +195,7 @@ class SparsePoints(LineFormat):
         # An index beyond 32 bits is null, which makes array_contains null too.
         fits = ~F.array_contains("indices", -1)
         ascends = F.col("indices") == F.sort_array(F.array_distinct("indices"))
-        return is_finite("label") & fits & ascends & is_finite_vector("entries")
+        return _is_finite_or_absent("label") & fits & ascends & is_finite_vector("entries")
 
     def _status_if_valid(self) -> Column:
         if self.labels is None:
@@ -185,8 +208,18 @@ def sparse_width() -> Column:
     return F.coalesce(F.max(F.array_max("indices")) + 1, F.lit(0))
 
 
+@dataclass(frozen=True)
 class _CommaSeparated(LineFormat):
-    """Fields between commas; commas that end a line are ignored."""
+    """Fields between commas; commas that end a line are ignored.
+
+    Attributes:
+        optional_label: Whether the field that a model predicts may be absent, and is then null.
+    """
+
+    optional_label: bool = False
+
+    def _label(self, pattern: str) -> str:
+        return f"(?:{pattern})?" if self.optional_label else pattern
 
     def _tidy(self, line: Column) -> Column:
         return F.rtrim(trimmed(line), F.lit(","))
@@ -197,18 +230,18 @@ class Ratings(_CommaSeparated):
     """``user,item,rating`` as ``user_id`` and ``item_id``, of 64 bits, and ``rating``."""
 
     def _pattern(self) -> str:
-        return f"{_INTEGER},{_INTEGER},{_DECIMAL}"
+        return f"{_INTEGER},{_INTEGER}" + self._label(f",{_DECIMAL}")
 
     def _fields(self, text: Column) -> dict[str, Column]:
         parts = F.split(text, ",")
         return {
             "user_id": parts[0].try_cast("long"),
             "item_id": parts[1].try_cast("long"),
-            "rating": parts[2].cast("double"),
+            "rating": F.get(parts, 2).cast("double"),
         }
 
     def _is_valid(self) -> Column:
-        return F.isnotnull("user_id") & F.isnotnull("item_id") & is_finite("rating")
+        return F.isnotnull("user_id") & F.isnotnull("item_id") & _is_finite_or_absent("rating")
 
 
 @dataclass(frozen=True)
@@ -216,14 +249,14 @@ class WeightedPoints(_CommaSeparated):
     """``label,feature`` as those two columns and a ``weight`` of 1."""
 
     def _pattern(self) -> str:
-        return f"{_DECIMAL},{_DECIMAL}"
+        return self._label(f"{_DECIMAL},") + _DECIMAL
 
     def _fields(self, text: Column) -> dict[str, Column]:
-        numbers = F.split(text, ",").cast("array<double>")
-        return {"label": numbers[0], "feature": numbers[1], "weight": F.lit(1.0)}
+        backwards = F.reverse(F.split(text, ",")).cast("array<double>")
+        return {"label": F.get(backwards, 1), "feature": backwards[0], "weight": F.lit(1.0)}
 
     def _is_valid(self) -> Column:
-        return is_finite("label") & is_finite("feature")
+        return _is_finite_or_absent("label") & is_finite("feature")
 
 
 @dataclass(frozen=True)

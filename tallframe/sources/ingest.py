@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 from tallframe.errors import MalformedInput
 from tallframe.sources.formats import MALFORMED, OK, LineFormat
 from tallframe.sources.lines import read_lines
+from tallframe.sources.reports import write_json
+
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -32,9 +37,10 @@ class ParsedLines:
         return unusable.select("file_name", "line_id", "line", "status")
 
 
-def with_text_of_unusable_only(parsed: DataFrame) -> DataFrame:
-    """Drop the raw text wherever the typed columns replace it."""
-    return parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
+def without_redundant_text(parsed: DataFrame) -> DataFrame:
+    """Drop the raw text wherever the typed columns and the line's id replace it."""
+    is_needed = (F.col("status") != OK) | F.isnull("line_id")
+    return parsed.withColumn("line", F.when(is_needed, F.col("line")))
 
 
 def ingest(
@@ -43,20 +49,31 @@ def ingest(
     output_path: str,
     line_format: LineFormat,
     strict: bool = False,
+    require: Callable[[LineFormat], None] = lambda line_format: None,
 ) -> ParsedLines:
     """Parse text files, or a table of lines, into the new Parquet folder ``output_path``.
 
     One pass writes the typed table, ``status=ok``, and the quarantine, which is one folder for
-    each other status. Later passes read typed columns and never parse again.
+    each other status. Later passes read typed columns and never parse again. Settings that the
+    format leaves open cost one more pass; they are logged, and written to ``_inferred.json``
+    together with the number of lines that they set aside.
+
+    Args:
+        require: Sees the complete format before anything is written, and may raise.
 
     Raises:
         MalformedInput: If ``strict`` and a line is malformed. The quarantine lists them all.
     """
     lines = read_lines(spark, input_path)
-    line_format = line_format.adapted_to(lines)
-    parsed = with_text_of_unusable_only(line_format.parse(lines))
+    given, line_format = line_format, line_format.adapted_to(lines)
+    require(line_format)
+    parsed = without_redundant_text(line_format.parse(lines))
     parsed.write.partitionBy("status").parquet(output_path)
     stored = ParsedLines(spark.read.schema(parsed.schema).parquet(output_path), line_format)
+    if line_format != given:
+        report = asdict(line_format) | {"lines_set_aside": stored.quarantine.count()}
+        _LOG.warning("the format of %s was inferred: %s", input_path, report)
+        write_json(spark, f"{output_path}/_inferred.json", report)
     if strict:
         first = stored.quarantine.where(F.col("status") == MALFORMED).orderBy("line_id").first()
         if first is not None:
