@@ -1,9 +1,10 @@
 """An exact search for largest inner products that skips whole groups of similar items.
 
-Items are halved again and again along the direction in which the users' scores differ most. No
-item of a group can beat the score of the group's centre by more than its extent allows (Ram and
-Gray, "Maximum Inner-Product Search using Cone Trees", 2012), so a user enters only the groups
-that might improve on their last place. The more items there are, the smaller that share becomes.
+Items stand in bands of descending norm, so that good scores are found early. Each band is halved
+again and again along the direction in which the users' scores differ most. No item of a group
+can beat the score of the group's centre by more than its extent allows (Ram and Gray, "Maximum
+Inner-Product Search using Cone Trees", 2012), so a user enters only the groups that might improve
+on their last place. The more items there are, the smaller that share becomes.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 
 from tallframe.linalg.arrays import expand_runs
 
-LEAF_ITEMS = 32
+LEAF_ITEMS = 16
 # Keeps floating-point error from pruning an item that ties for the last place.
 _SLACK = 1e-9
 
@@ -36,7 +37,9 @@ class ItemTree:
     def __init__(self, items: np.ndarray, users: np.ndarray) -> None:
         spreads, self._axes = np.linalg.eigh(users.T @ users)
         self._items, self._turned = items, items @ self._axes
-        self._root = self._group(np.arange(len(items)), spreads)
+        ends = LEAF_ITEMS * 4 ** np.arange(1, 20)
+        bands = np.split(np.argsort(-np.linalg.norm(items, axis=1)), ends[ends < len(items)])
+        self._bands = [self._group(band, spreads) for band in bands]
         self.scored = 0
 
     def _group(self, items: np.ndarray, spreads: np.ndarray) -> _Group:
@@ -82,13 +85,16 @@ class ItemTree:
             winners, columns = np.nonzero(scores >= leaders[rows, :1])
             found.append((rows[winners], items[columns], scores[winners, columns]))
 
-        def visit(group: _Group, rows: np.ndarray) -> None:
-            if not group.halves:
-                score(group.items, rows)
-            bounded = [(bound(half, rows), half) for half in group.halves]
-            for best, half in sorted(bounded, key=lambda pair: -pair[0].sum()):
-                if len(hopeful := rows[best >= leaders[rows, 0]]):
-                    visit(half, hopeful)
-
-        visit(self._root, np.arange(len(users)))
+        def visit(groups: list[_Group], rows: np.ndarray) -> None:
+            bounded = [(bound(group, rows), group) for group in groups]
+            for best, group in sorted(bounded, key=lambda pair: -pair[0].sum()):
+                if len(hopeful := rows[best >= leaders[rows, 0]]) == 0:
+                    continue
+                if group.halves:
+                    visit(group.halves, hopeful)
+                else:
+                    score(group.items, hopeful)
+
+        for band in self._bands:
+            visit([band], np.arange(len(users)))
         return tuple(np.concatenate(parts) for parts in zip(*found))
