@@ -17,8 +17,13 @@ Pattern = tuple[tuple[int, int], ...]
 
 _PRICINGS = 24
 _UPDATES_PER_PRICING = 40
+# New patterns disturb the others, so they enter ever lighter, and all may settle at the end.
+_FIRST_ENTRY_SHARE, _LAST_ENTRY_SHARE = 3e-2, 1e-3
+_FINAL_UPDATES = 400
 # How fast a pattern's weight follows the gap between its worth and the cost of a sequence.
-_RATE = 20.0
+_RATE = 8.0
+# How fast a price follows a shortage. The product of both rates must be small, or they oscillate.
+_PRICE_RATE = 0.03
 _NEGLIGIBLE_WEIGHT = 1e-7
 
 
@@ -36,6 +41,8 @@ def fractional_plan(histogram: Mapping[int, int], capacity: int) -> dict[Pattern
     pieces are worth more or less than one sequence. A length that is then short of places has its
     price raised and its patterns multiplied up, and one with too many the reverse.
     """
+    if not histogram:
+        return {}
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
     lengths = np.flatnonzero(demand)
@@ -44,15 +51,17 @@ def fractional_plan(histogram: Mapping[int, int], capacity: int) -> dict[Pattern
     singles = {((length, 1),): _NEGLIGIBLE_WEIGHT for length in lengths.tolist()}
     weights: dict[Pattern, float] = dict(best_fit({}, histogram, capacity))
 
-    for _ in range(_PRICINGS if histogram else 0):
+    entry_shares = np.geomspace(_FIRST_ENTRY_SHARE, _LAST_ENTRY_SHARE, _PRICINGS)
+    update_counts = [_UPDATES_PER_PRICING] * (_PRICINGS - 1) + [_FINAL_UPDATES]
+    for entry_share, updates in zip(entry_shares, update_counts):
         for pattern in dearest_patterns(lengths, prices):
             room = min(demand[length] / pieces for length, pieces in pattern)
-            weights[pattern] = max(weights.get(pattern, 0.0), 0.01 * room)
+            weights[pattern] = max(weights.get(pattern, 0.0), entry_share * room)
         weights = singles | weights
         entries = [(n, *entry) for n, pattern in enumerate(weights) for entry in pattern]
         owner, length, pieces = np.array(entries).T.copy()
         copies = np.array(list(weights.values()))
-        for _ in range(_UPDATES_PER_PRICING):
+        for _ in range(updates):
             surplus = np.bincount(owner, pieces * prices[length]) - 1
             copies = np.maximum(copies * np.exp((_RATE * surplus).clip(-2, 2)), 1e-12)
             places = np.bincount(length, pieces * copies[owner])
@@ -60,7 +69,7 @@ def fractional_plan(histogram: Mapping[int, int], capacity: int) -> dict[Pattern
             steps = np.zeros(capacity + 1)
             steps[lengths] = shares[lengths] * np.log(demand[lengths] / places[lengths])
             copies *= np.exp(np.bincount(owner, pieces * steps[length]))
-            prices += steps / _RATE
+            prices += _PRICE_RATE * steps
         weights = {p: w for p, w in zip(weights, copies.tolist()) if w > _NEGLIGIBLE_WEIGHT}
     return weights
 
