@@ -15,6 +15,8 @@ from tallframe.llm.texts import Texts
 # Fragments of up to 2**_PLACE_BITS bytes are merged side by side, longer ones one at a time.
 _PLACE_BITS = 6
 _NO_MERGE = 2**25 - 1
+# A sweep over this many tokens takes about as long as one merge from the heap.
+_TOKENS_PER_HEAP_MERGE = 256
 
 
 class Encoded(NamedTuple):
@@ -102,9 +104,28 @@ class Merges(NamedTuple):
         ranks.put(changed, self._ranks(tokens.take(changed), tokens.take(changed + count)))
         return tokens, ranks
 
+    def _merge_common(self, tokens: np.ndarray) -> np.ndarray:
+        """While the lowest-ranked pair is common, as in repeated patterns, merge all at once."""
+        ranks = self._ranks(tokens[:-1], tokens[1:])
+        while (rank := ranks.min(initial=_NO_MERGE)) < _NO_MERGE:
+            places = np.flatnonzero(ranks == rank)
+            if len(places) * _TOKENS_PER_HEAP_MERGE < len(tokens):
+                break
+            # In a run of one token, every second pair merges.
+            run_starts = np.maximum.accumulate(places * (np.diff(places, prepend=-2) > 1))
+            places = places[(places - run_starts) % 2 == 0]
+            merged = np.delete(tokens, places + 1)
+            merged[places - np.arange(len(places))] = self.products[rank]
+            ranks = self._ranks(merged[:-1], merged[1:])
+            # A new pair of lower rank would have had its turn in between.
+            if ranks.min(initial=_NO_MERGE) < rank:
+                break
+            tokens = merged
+        return tokens
+
     def _merge_long(self, fragment: np.ndarray) -> np.ndarray:
         """The same rule in O(n log n), with a heap over a linked list of tokens."""
-        initial = self.byte_ids[fragment]
+        initial = self._merge_common(self.byte_ids[fragment])
         ranks = [*self._ranks(initial[:-1], initial[1:]).tolist(), _NO_MERGE]
         tokens, end = initial.tolist(), len(initial)
         before, after = list(range(-1, end)), list(range(1, end + 1))

@@ -47,6 +47,10 @@ def test_long_fragments_and_portions_change_no_id(codec, tokenizer, small_portio
     assert_same_ids(codec, tokenizer, [*unspaced, *runs, " ".join(ODD_TEXTS[1:] * 20)])
 
 
+def test_a_huge_text_without_any_cut_is_encoded(codec, tokenizer):
+    assert_same_ids(codec, tokenizer, ["a" * 1_000_001, "ha" * 300_000, " " * 100_000])
+
+
 def test_bytes_are_cut_only_where_no_token_joins_them(codec):
     tokens = codec.spellings.to_arrow().to_pylist()
     inside = {first << 8 | second for token in tokens for first, second in zip(token, token[1:])}
