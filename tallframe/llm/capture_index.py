@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice
+from urllib.parse import unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,8 @@ class CaptureIndex:
                 written = writer.append(b"\n".join(directory) + b"\n")
             yield first_line, *written
 
-        line = F.concat(capture_prefix("url", "page_id"), F.concat_ws(" ", *Location._fields))
+        location = F.concat_ws(" ", F.url_encode("file"), "offset", "length")
+        line = F.concat(capture_prefix("url", "page_id"), location)
         lines = captures.select(line.cast("binary").alias("line"))
         shards = min(Limits.of(self.spark).tasks_for(captures.count()), MAX_RANGES)
         ordered = lines.repartitionByRange(shards, "line").sortWithinPartitions("line")
@@ -157,4 +159,4 @@ def _spelled(location: Location) -> bytes:
 
 def _location_in(line: bytes) -> Location:
     _, file, offset, length = line.rsplit(b" ", 3)
-    return Location(file.decode(), int(offset), int(length))
+    return Location(unquote_plus(file.decode()), int(offset), int(length))

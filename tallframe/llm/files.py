@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple, Self
@@ -11,9 +12,11 @@ from typing import NamedTuple, Self
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+from tallframe.errors import MalformedInput
 from tallframe.storage import hadoop_path
 
 _COMPRESSION_LEVEL = 4
+_SCAN_BYTES = 2**14
 
 
 class Location(NamedTuple):
@@ -65,3 +68,21 @@ def read_members(folder: str, locations: Iterable[Location]) -> Iterator[bytes]:
             for location, repeats in groupby(in_file):
                 content = gzip.decompress(source.read_at(location.length, location.offset))
                 yield from (content for _ in repeats)
+
+
+def scan_members(folder: str, file: str) -> Iterator[tuple[Location, bytes]]:
+    """Every member of a file with its location, by reading it once from start to end."""
+    file_system, path = FileSystem.from_uri(folder)
+    with file_system.open_input_stream(f"{path}/{file}", None, 2**20) as source:
+        start = read = 0
+        unused = b""
+        while unused := unused or source.read(_SCAN_BYTES):
+            inflater, parts = zlib.decompressobj(wbits=31), []
+            while not inflater.eof:
+                if not (data := unused or source.read(_SCAN_BYTES)):
+                    raise MalformedInput(f"{file} ends within the member at {start}")
+                parts.append(inflater.decompress(data))
+                unused = inflater.unused_data
+                read += len(data) - len(unused)
+            yield Location(file, start, read - start), b"".join(parts)
+            start = read

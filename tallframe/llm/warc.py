@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tallframe.limits import Limits
 from tallframe.llm.capture_index import LOCATION_SCHEMA, CaptureIndex
-from tallframe.llm.files import Location, MemberWriter, folder_uri, read_members
+from tallframe.llm.files import Location, MemberWriter, folder_uri, read_members, scan_members
 from tallframe.llm.texts import utf8
 from tallframe.llm.tuples import map_tuples
 from tallframe.llm.warc_records import RECORD_SCHEMA, Page, info_record, page_record, parse_record
 from tallframe.operators.joins import lookup_join
 from tallframe.storage import require_unused, store
 
+_CAPTURE_SCHEMA = f"page_id long, url string, {LOCATION_SCHEMA}"
 # Records within this many bytes of a file are read by the same task.
 _READ_RANGE_BYTES = 2**20
 
@@ -70,8 +71,24 @@ class WebArchive:
                             break
 
         rows = _with_originals(pages, min_revisit_bytes)
-        captures = map_tuples(rows, write_files, f"page_id long, url string, {LOCATION_SCHEMA}")
-        self.index.write(store(captures), block_lines)
+        self.index.write(store(map_tuples(rows, write_files, _CAPTURE_SCHEMA)), block_lines)
+
+    def index_files(self, block_lines: int = 1000) -> None:
+        """Index the ``*.warc.gz`` files that a crawler has put into ``warc/``; each is read once.
+
+        Their responses and revisits are found by URL; a record without a page id has a null one.
+        """
+        folder = folder_uri(self.spark, f"{self.folder}/warc")
+
+        def list_captures(files: Iterator[tuple]) -> Iterator[tuple]:
+            for (file,) in files:
+                for location, content in scan_members(folder, file):
+                    if record := parse_record(content):
+                        yield *record[:2], *location
+
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz")
+        files = reader.load(f"{self.folder}/warc").select(F.substring_index("path", "/", -1))
+        self.index.write(store(map_tuples(files, list_captures, _CAPTURE_SCHEMA)), block_lines)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The records that each ``prefix`` finds in the index, as rows of ``RECORD_SCHEMA``.

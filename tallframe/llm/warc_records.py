@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import string
+import re
 import uuid
 from typing import NamedTuple
 from urllib.parse import quote
@@ -17,6 +17,7 @@ RECORD_SCHEMA = (
 )
 
 _BLANK_LINE = b"\r\n\r\n"
+_URL_PUNCTUATION = "!\"#$%&'()*+,/:;=?@[\\]^`{|}"
 _NO_URL = "about:blank"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -28,8 +29,8 @@ class Page(NamedTuple):
     url: str | None
 
     def target(self) -> str:
-        """The URL with all but printable ASCII percent-encoded, so that it cannot end a header."""
-        return quote(self.url, safe=string.punctuation) if self.url else _NO_URL
+        """The URL, percent-encoded so that it cannot end a header."""
+        return quote(self.url, safe=_URL_PUNCTUATION) if self.url else _NO_URL
 
     def record_id(self, date: str, digest: str) -> str:
         """An id that a revisit can derive without seeing the response."""
@@ -81,22 +82,33 @@ def page_record(page: Page, payload: bytes, original: Page | None, date: str) ->
     return _record(fields, http_header)
 
 
-def parse_record(record: bytes) -> tuple:
-    """A response or revisit as a row of ``RECORD_SCHEMA``, after checking its length and digest."""
+def parse_record(record: bytes) -> tuple | None:
+    """A response or revisit as a row of ``RECORD_SCHEMA``, or None for any other kind of record.
+
+    The record's length is checked, and so is its payload's digest if it states a SHA-1.
+    """
     header, _, rest = record.partition(_BLANK_LINE)
     fields, block = _fields(header), rest.removesuffix(_BLANK_LINE)
-    if not header.startswith(b"WARC/") or fields.get("content-length") != str(len(block)):
+    if not header.startswith(b"WARC/") or _integer(fields, "content-length") != len(block):
         raise MalformedInput(f"not a whole WARC record: {record[:80]!r}")
+    if (kind := fields["warc-type"]) not in ("response", "revisit"):
+        return None
+
     http_header, _, payload = block.partition(_BLANK_LINE)
-    kind, url = fields["warc-type"], fields["warc-target-uri"]
-    size, digest = len(payload), fields["warc-payload-digest"].removeprefix("sha1:")
+    url = fields["warc-target-uri"].removeprefix("<").removesuffix(">")
+    stated = fields.get("warc-payload-digest", "").partition("sha1:")[2] or None
     if kind == "revisit":
-        size, payload = int(_fields(http_header)["content-length"]), None
-    elif payload_digest(payload) != digest:
-        raise MalformedInput(f"the payload of {url} does not match its digest")
-    names = ("warc-page-id", "warc-refers-to-page-id")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in names)
-    return page_id, None if url == _NO_URL else url, kind, refers_to, size, digest, payload
+        content = _integer(_fields(http_header), "content-length"), stated, None
+    else:
+        content = len(payload), payload_digest(payload), payload
+        if stated not in (None, content[1]):
+            raise MalformedInput(f"the payload of {url} does not match its digest")
+    page_id, refers_to = (_integer(fields, n) for n in ("warc-page-id", "warc-refers-to-page-id"))
+    return page_id, None if url == _NO_URL else url, kind, refers_to, *content
+
+
+def _integer(fields: dict[str, str], name: str) -> int | None:
+    return int(fields[name]) if re.fullmatch(r"-?[0-9]+", fields.get(name, "")) else None
 
 
 def _record(fields: dict[str, object], block: bytes) -> bytes:

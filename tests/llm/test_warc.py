@@ -15,7 +15,7 @@ from tallframe.llm.capture_index import capture_prefix, domain_prefixes, url_key
 from tallframe.llm.queries import archived_pages
 from tallframe.llm.warc import WebArchive
 from tallframe.llm.warc_records import Page, page_record, parse_record
-from tests.llm.corpus import stored_rows
+from tests.llm.corpus import prose, stored_rows
 from tests.support import assert_rows, frame, limits
 
 PAGES = "page_id long, url string, html string"
@@ -135,6 +135,24 @@ def test_small_payloads_are_never_revisited(spark, tmp_path):
         archive.write(frame(spark, rows, PAGES))
 
 
+def test_a_crawlers_files_can_be_indexed(spark, tmp_path):
+    def record(kind, url, block):
+        header = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Target-URI: <{url}>\r\n"
+        return gzip.compress(
+            f"{header}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
+        )
+
+    (tmp_path / "warc").mkdir()
+    bodies = {f"http://example.org/{n}": prose(n, 10**n) for n in range(5)}
+    with open(tmp_path / "warc" / "a crawl+1.warc.gz", "wb") as file:
+        for url, body in bodies.items():
+            file.write(record("request", url, "GET / HTTP/1.1\r\n\r\n"))
+            file.write(record("response", url, f"HTTP/1.1 200 OK\r\n\r\n{body}"))
+    archive = WebArchive(spark, str(tmp_path))
+    archive.index_files()
+    assert_rows(archive.read().selectExpr("url", "string(payload)"), bodies.items())
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     archive = WebArchive(spark, str(tmp_path))
     archive.write(frame(spark, [], PAGES))
