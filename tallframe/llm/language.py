@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallframe.functions.scalars import ColumnOrName
@@ -28,6 +28,7 @@ from tallframe.llm.texts import (
     utf8,
 )
 from tallframe.llm.viterbi import best_spans
+from tallframe.models.base import Model
 from tallframe.operators.partitions import Batches
 
 UNDETERMINED = "und"
@@ -129,7 +130,7 @@ class _Words(NamedTuple):
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(Model):
     """Learned languages, the one with the most training text first.
 
     Attributes:
@@ -164,6 +165,10 @@ class LanguageModel:
         verdict = self.identify(text)
         return (verdict["lang"] != UNDETERMINED) & (verdict["score"] >= min_score)
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``verdict`` on each row's ``text``, in place of any earlier one."""
+        return rows.withColumn("verdict", self.identify("text"))
+
     def identify_texts(self, texts: Texts) -> pa.Array:
         """What :meth:`identify` does inside a task."""
         starts, stops, letters, known, scores = map(np.concatenate, zip(*self._scored_words(texts)))
@@ -209,6 +214,17 @@ class LanguageModel:
             yield words.starts + position, words.stops + position, words.letters, known, scores
             position += len(portion.data)
 
+    def _describe(self) -> dict[str, Any]:
+        arrays = {"weights": self.weights.T.tolist(), "candidates": self.candidates.T.tolist()}
+        return {"languages": self.languages, "switch_penalty": self.switch_penalty} | arrays
+
+    @classmethod
+    def _restore(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> Self:
+        weights = np.array(description.pop("weights"), np.int16).T.copy()
+        candidates = np.array(description.pop("candidates"), bool).T
+        arrays = {"weights": weights, "candidates": candidates, "script_table": _script_table()}
+        return cls(**description, **arrays)
+
 
 @dataclass(frozen=True)
 class LanguageTrainer:

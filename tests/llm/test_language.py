@@ -32,8 +32,9 @@ def training():
 
 
 @pytest.fixture(scope="module")
-def model(spark, training):
-    return LanguageTrainer().fit(frame(spark, training, LABELLED))
+def model(spark, training, tmp_path_factory):
+    fitted = LanguageTrainer().fit(frame(spark, training, LABELLED))
+    return fitted.save_and_reload(spark, str(tmp_path_factory.mktemp("languages")))
 
 
 def best_total(scores, penalty):
