@@ -38,7 +38,11 @@ PASSAGE_SCHEMA = (
     "source_doc_id long, source_start long, source_stop long, similarity double"
 )
 
-_WINDOW_SCHEMA = "min_hash long, doc_id long, centre int, lead int, starts int, earliest boolean"
+# A window's shortest passages begin at ``starts`` places from ``centre - lead`` on. Its document
+# has the same min-hash first ``since`` places earlier, and last ``until`` places later.
+_WINDOW_SCHEMA = (
+    "min_hash long, doc_id long, centre int, lead int, starts int, since int, until int"
+)
 _WORD = r"[^ \t-\r]+"
 # Excerpts of a source begin and end on this grid, so that many candidates share the same one.
 _GRID_WORDS = 16
@@ -109,7 +113,6 @@ class RepeatedPassages:
         return marked.select("doc_id", cleaned.alias("text"))
 
     def _windows(self, batches: Batches) -> Batches:
-        """A window's shortest passages begin at ``starts`` places from ``centre - lead`` on."""
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for group in Texts.of(batch["text"]).groups():
@@ -132,9 +135,10 @@ class RepeatedPassages:
         first, last = np.maximum(start, centre - width + 1), np.minimum(centre, stop - width)
         places = {"centre": centre, "lead": centre - first, "starts": last - first + 1}
         columns = {"min_hash": min_hash, "doc_id": ids[text]}
-        earliest = ~pd.DataFrame(columns).duplicated().to_numpy()
-        columns |= {name: values.astype(np.int32) for name, values in places.items()}
-        return pa.record_batch(columns | {"earliest": earliest})
+        recurrences = pd.Series(centre).groupby([text, min_hash], sort=False)
+        places["since"] = centre - recurrences.transform("first").to_numpy()
+        places["until"] = recurrences.transform("last").to_numpy() - centre
+        return pa.record_batch(columns | {name: n.astype(np.int32) for name, n in places.items()})
 
     def _overlapping(self, ties: DataFrame) -> DataFrame:
         """The ties whose interval has a place in common with those of enough hash functions.
@@ -152,6 +156,9 @@ class RepeatedPassages:
     def _candidates(self, ties: DataFrame) -> DataFrame:
         """Chain ties that lie close in both documents into a pair of word ranges."""
         margin, pair = self.min_words, ["doc_id", "source_doc_id"]
+        # Where both documents repeat themselves, the matching repeat is tried beside the first.
+        skips = F.explode(F.array_distinct(F.array(F.lit(0), "skip")))
+        ties = ties.withColumn("skip", skips).withColumn("source_centre", F.expr("anchor + skip"))
         ties = ties.withColumn("shift", F.col("source_centre") - F.col("centre"))
         ties = ties.withColumn("band", _run_number(pair, "shift", margin))
         ties = ties.withColumn("chain", _run_number([*pair, "band"], "centre", 2 * margin))
@@ -200,16 +207,18 @@ class RepeatedPassages:
 
 def _ties(windows: DataFrame) -> DataFrame:
     """The windows whose min-hash an earlier document has, with its first place in the corpus."""
-    first_centre = F.min_by("centre", F.when(F.col("earliest"), F.col("doc_id")))
+    holder = F.when(F.col("since") == 0, F.col("doc_id"))
     holders = windows.groupBy("min_hash").agg(
         F.min("doc_id").alias("source_doc_id"),
-        first_centre.alias("source_centre"),
-        F.count_if("earliest").alias("holders"),
+        F.min_by("centre", holder).alias("anchor"),
+        F.min_by("until", holder).alias("reach"),
+        F.count(holder).alias("holders"),
     )
     tied = windows.join(holders.where("holders > 1").hint("shuffle_hash"), "min_hash")
     interval = "centre - lead AS first", "centre - lead + starts - 1 AS last"
     later = tied.where("doc_id > source_doc_id")
-    return later.selectExpr("doc_id", "centre", *interval, "source_doc_id", "source_centre")
+    source = "source_doc_id", "anchor", "least(since, reach) AS skip"
+    return later.selectExpr("doc_id", "centre", *interval, *source)
 
 
 def _run_number(group: list[str], position: str, max_gap: int) -> Column:
