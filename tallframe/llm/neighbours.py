@@ -24,7 +24,7 @@ from tallframe.linalg.arrays import as_matrix
 _FIRST_RADIUS = 1 / 8
 _DIAMETER = 2.0
 # Half a window, in standard deviations of the projection of a difference as long as the radius.
-_HALF_WINDOW = 1.0
+_HALF_WINDOW = 1.2
 _CALIBRATION_DRAWS = 4096
 # A block of fewer queries would not repay sorting a shard once more.
 _MIN_BLOCK_QUERIES = 64
@@ -142,7 +142,7 @@ class CollisionIndex:
             needed = math.sqrt(np.clip(2 - 2 * scores[-1], 0, 4)) if is_full else _DIAMETER
             if needed <= radius:
                 return ids, scores
-            radius = min(2 * radius, needed)
+            radius = min(_next_radius(radius), needed)
 
     def _count_between(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         entered = [self._rows[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
@@ -154,6 +154,11 @@ class CollisionIndex:
         return ids[order[firsts[: self._wanted]]], scores[order[firsts[: self._wanted]]]
 
 
+def _next_radius(radius: float) -> float:
+    """Doubles at first, but slows down towards √2, where all unrelated unit vectors crowd."""
+    return radius + min(radius, max((math.sqrt(2) - radius) / 3, 0.1))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(is_finite(x), F.lit(False)))
