@@ -29,7 +29,6 @@ from tallframe.storage import fresh_folder
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "embeddings": "vec_id long, embedding array<float>",
     "pages": "page_id long, url string, html string",
 }
 
