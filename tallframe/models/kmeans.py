@@ -104,7 +104,8 @@ class KMeans:
             if len(previous) == len(centres):
                 if np.linalg.norm(centres - previous, axis=1).max() <= self.tolerance:
                     break
-        return Centres(np.unique(centres + 0.0, axis=0))
+        centres = np.unique(centres + 0.0, axis=0)
+        return Centres(centres[cluster_sums(blocks, centres)[:, 0] > 0])
 
     def _spread_start(self, blocks: RowBlocks) -> np.ndarray:
         candidates = self._draw(blocks, 1, stream=0)

@@ -98,6 +98,10 @@ class ClassScorer(Model):
     @classmethod
     def _restore(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> Self:
         labels, offsets = np.array(description["labels"]), np.array(description["offsets"])
+        if "weights" in description:
+            # Version 0.1 of the library kept the weights in the description, class by class.
+            by_feature = np.transpose(description["weights"])
+            return cls(labels, offsets, LocalVectors(spark, np.arange(len(by_feature)), by_feature))
         return cls(labels, offsets, KeyedVectors.load(spark, f"{path}/weights"))
 
 
