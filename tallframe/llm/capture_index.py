@@ -100,8 +100,8 @@ class CaptureIndex:
         """The locations of all captures whose line starts with a ``prefix`` of ``requests``.
 
         Each different prefix is answered once; null and unknown ones find nothing. Three binary
-        searches narrow it to shards, to blocks and to lines. Before each step, requests travel to
-        the task of the member they need, so that it is read once and a broad prefix is spread out.
+        searches narrow it to shards, to blocks and to lines. Requests are sorted, so a task needs
+        few directories, and then dealt out by block, so a broad prefix is read by many tasks.
         """
         listed = self.spark.read.schema(_SHARD_SCHEMA).parquet(f"{self.folder}/shards")
         shards = sorted(listed.collect())
@@ -115,7 +115,7 @@ class CaptureIndex:
                     yield prefix, *directory
 
         def to_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for prefix, entries in _with_lines(folder, rows):
+            for prefix, entries in _with_lines(folder, to_directories(rows)):
                 for entry in entries[_units_with(entries, prefix)]:
                     yield prefix, *_location_in(entry)
 
@@ -124,15 +124,14 @@ class CaptureIndex:
                 yield from map(_location_in, lines[_lines_with(lines, prefix)])
 
         prefixes = requests.select(F.col("prefix").cast("binary")).dropna().distinct()
-        pointer_schema = f"prefix binary, {LOCATION_SCHEMA}"
-        in_shards = map_tuples(prefixes, to_directories, pointer_schema)
-        in_blocks = map_tuples(_by_member(in_shards), to_blocks, pointer_schema)
-        return map_tuples(_by_member(in_blocks), to_captures, LOCATION_SCHEMA)
-
-
-def _by_member(pointers: DataFrame) -> DataFrame:
-    tasks = Limits.of(pointers.sparkSession).busy_partitions
-    return pointers.repartition(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+        tasks = Limits.of(self.spark).busy_partitions
+        in_order = prefixes.repartitionByRange(tasks, "prefix").sortWithinPartitions("prefix")
+        pointers = map_tuples(in_order, to_blocks, f"prefix binary, {LOCATION_SCHEMA}")
+        # Even a block that very many requests point to stays divided, by their range.
+        dealt = pointers.withColumn("range", F.spark_partition_id())
+        dealt = dealt.repartition(tasks, "file", "offset", "range").drop("range")
+        by_block = dealt.sortWithinPartitions("file", "offset")
+        return map_tuples(by_block, to_captures, LOCATION_SCHEMA)
 
 
 def _with_lines(folder: str, pointers: Iterable[tuple]) -> Iterator[tuple[bytes, list[bytes]]]:
