@@ -151,9 +151,8 @@ def _pool_mean() -> Column:
 
 
 def _of_range(values: np.ndarray) -> Column:
-    """The row of ``values`` that belongs to a pool's range."""
-    element_type = "double" if values.ndim == 1 else "array<double>"
-    return constant_array(values.tolist(), element_type)[F.col(RANGE)]
+    """The value that belongs to a pool's range."""
+    return constant_array(values.tolist())[F.col(RANGE)]
 
 
 def _pool_violators(totals: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -198,9 +197,10 @@ def _fit_range(pieces_per_doubling: float, batches: Batches) -> Batches:
 def _range_limits(pools: DataFrame, range_count: int) -> tuple[np.ndarray, np.ndarray]:
     """The overall fit at the first and at the last point of every range."""
     limits = np.full((range_count, 2), [-np.inf, np.inf])
-    cuts = np.empty((range_count, 0))
+    cuts: list[list[float]] = [[] for _ in range(range_count)]
     while range_count > 1:
-        cuts_passed = F.size(F.filter(_of_range(cuts), lambda cut: cut < _pool_mean()))
+        own_cuts = constant_array(cuts, "array<double>")[F.col(RANGE)]
+        cuts_passed = F.size(F.filter(own_cuts, lambda cut: cut < _pool_mean()))
         outline = (
             pools.groupBy(RANGE, (F.col("piece") + cuts_passed).alias("piece"))
             .agg(
@@ -217,7 +217,10 @@ def _range_limits(pools: DataFrame, range_count: int) -> tuple[np.ndarray, np.nd
         levels = np.repeat(pooled_totals / pooled_weights, sizes)
         present, firsts, lengths = np.unique(ranges, return_index=True, return_counts=True)
         limits[present] = np.column_stack([levels[firsts], levels[firsts + lengths - 1]])
-        if not ((lowest[:, None] < limits[ranges]) & (limits[ranges] < highest[:, None])).any():
+        divides = (lowest[:, None] < limits[ranges]) & (limits[ranges] < highest[:, None])
+        if not divides.any():
             break
-        cuts = np.hstack([cuts, limits])
+        # Only a limit that falls inside a piece refines the outline, so settled ranges add nothing.
+        for piece, end in zip(*divides.nonzero()):
+            cuts[ranges[piece]].append(limits[ranges[piece], end])
     return limits[:, 0], limits[:, 1]
