@@ -21,11 +21,16 @@ from tallframe.functions.scalars import is_finite
 from tallframe.limits import Limits
 from tallframe.linalg.arrays import as_matrix
 
-_FIRST_RADIUS = 1 / 8
+_LEAST_RADIUS = 1 / 32
+# Searches start a little below the median radius that this many of a shard's own vectors need.
+_PROBES = 9
 _DIAMETER = 2.0
 # Half a window, in standard deviations of the projection of a difference as long as the radius.
 _HALF_WINDOW = 1.2
 _CALIBRATION_DRAWS = 4096
+# Counting a vector that enters a window costs as much as testing this many for lying in one.
+_TESTS_PER_ENTRY = 6
+_PROJECTIONS_AT_ONCE = 8
 # A block of fewer queries would not repay sorting a shard once more.
 _MIN_BLOCK_QUERIES = 64
 
@@ -101,6 +106,7 @@ class CollisionIndex:
 
     def __init__(self, search: NeighbourSearch, ids: np.ndarray, vectors: np.ndarray) -> None:
         self._wanted, self._ids, self.verified = search.neighbours, ids, 0
+        self._repeats = len(ids) - len(np.unique(ids))
         self._vectors, self._norms = _scaled(vectors)
         random, width = np.random.default_rng(search.seed), vectors.shape[1]
         self._directions = _directions(random, search.projections, width)
@@ -117,39 +123,65 @@ class CollisionIndex:
         order = projected.argsort(axis=1)
         self._sorted = np.take_along_axis(projected, order, axis=1).ravel()
         self._rows = order.ravel().astype(np.min_scalar_type(len(ids)))
+        self._places = np.empty(order.shape, self._rows.dtype)
+        np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
+
+        self._first_radius = _LEAST_RADIUS
+        probed = (self.nearest(ids[n], vectors[n])[1] for n in random.choice(len(ids), _PROBES))
+        usual = np.median([self._radius_of(scores) for scores in probed])
+        self._first_radius, self.verified = max(0.95 * usual, _LEAST_RADIUS), 0
 
     def nearest(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the nearest vectors found, nearest first."""
         query, norm = _scaled(query)
         centres = self._directions @ query / norm
-        low = high = self._sorted.searchsorted(self._lanes + centres)
+        windows = self._windows(centres, 0.0)
         collisions, unverified = np.zeros(len(self._ids), np.intp), self._ids != query_id
-        ids, scores, radius = self._ids[:0], np.empty(0), _FIRST_RADIUS
+        ids, scores, radius = self._ids[:0], np.empty(0), self._first_radius
         while True:
-            reach = self._reach * radius if radius < _DIAMETER else math.inf
-            edges = self._lanes + np.clip([centres - reach, centres + reach], -1.5, 1.5)
-            wider_low, wider_high = self._sorted.searchsorted(edges)
-            collisions += self._count_between(np.r_[wider_low, high], np.r_[low, wider_high])
-            low, high = wider_low, wider_high
+            narrower, windows = windows, self._windows(centres, radius)
+            collisions = self._recounted(collisions, narrower, windows)
 
             rows = np.flatnonzero(unverified & (collisions >= self._threshold))
             unverified[rows] = False
             self.verified += len(rows)
-            cosines = (self._vectors[rows] * query).sum(axis=1) / (self._norms[rows] * norm)
+            cosines = np.einsum("rw,w->r", self._vectors[rows], query) / (self._norms[rows] * norm)
             ids, scores = self._best(np.r_[ids, self._ids[rows]], np.r_[scores, cosines])
 
-            is_full = len(ids) == self._wanted
-            needed = math.sqrt(np.clip(2 - 2 * scores[-1], 0, 4)) if is_full else _DIAMETER
-            if needed <= radius:
+            if (needed := self._radius_of(scores)) <= radius:
                 return ids, scores
             radius = min(_next_radius(radius), needed)
 
-    def _count_between(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        entered = [self._rows[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
-        return np.bincount(np.concatenate(entered), minlength=len(self._ids))
+    def _radius_of(self, scores: np.ndarray) -> float:
+        """The distance within which enough neighbours are known to lie."""
+        if len(scores) < self._wanted:
+            return _DIAMETER
+        return math.sqrt(np.clip(2 - 2 * scores[-1], 0, 4))
+
+    def _windows(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """Where each window starts, and where it stops, in the sorted projections."""
+        reach = self._reach * radius if radius < _DIAMETER else math.inf
+        edges = np.clip([centres - reach, centres + reach], -1.5, 1.5)
+        return self._sorted.searchsorted(self._lanes + edges)
+
+    def _recounted(self, counts: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """Each vector's collisions once the ``old`` windows have widened to the ``new`` ones."""
+        starts, stops = np.r_[new[0], old[1]], np.r_[old[0], new[1]]
+        if (stops - starts).sum() * _TESTS_PER_ENTRY < self._places.size:
+            entered = [self._rows[a:b] for a, b in zip(starts.tolist(), stops.tolist())]
+            return counts + np.bincount(np.concatenate(entered), minlength=len(counts))
+
+        low, size = np.array([new[0] % len(counts), new[1] - new[0]], self._places.dtype)[..., None]
+        counts = np.zeros(len(counts), np.min_scalar_type(len(low)))
+        for first in range(0, len(low), _PROJECTIONS_AT_ONCE):
+            some = slice(first, first + _PROJECTIONS_AT_ONCE)
+            # Places are unsigned, so those before a window wrap around to beyond its size.
+            inside = self._places[some] - low[some] < size[some]
+            counts += inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return counts
 
     def _best(self, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.lexsort((ids, -scores))
+        order = np.lexsort((ids, -scores))[: self._wanted + self._repeats]
         firsts = np.sort(np.unique(ids[order], return_index=True)[1])
         return ids[order[firsts[: self._wanted]]], scores[order[firsts[: self._wanted]]]
 
