@@ -37,6 +37,14 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return staying.select("doc.*")
 
 
+def sealed(docs: DataFrame) -> DataFrame:
+    """The same rows behind a generator, so that later steps cannot absorb their expressions.
+
+    Spark fails on a Python function whose argument has absorbed nested array functions.
+    """
+    return docs.select(F.inline(F.array(F.struct("*"))))
+
+
 def one_text_per_id(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id, with the greatest text of each."""
     named = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallframe.functions.scalars import bind
 from tallframe.llm.alignment import similar_stretches
 from tallframe.llm.compact_windows import compact_windows, rehash, shingle_hashes
-from tallframe.llm.documents import one_text_per_id
+from tallframe.llm.documents import one_text_per_id, sealed
 from tallframe.llm.texts import Texts, limit_batch_bytes, offsets_of, utf8
 from tallframe.operators.joins import broadcast_if_small
 from tallframe.operators.partitions import Batches
@@ -110,7 +110,7 @@ class RepeatedPassages:
         repeated = self.find(docs).groupBy("doc_id").agg(ranges)
         marked = one_text_per_id(docs).join(repeated, "doc_id", "left")
         cleaned = F.when(F.isnull("ranges"), F.col("text")).otherwise(_without("text", "ranges"))
-        return marked.select("doc_id", cleaned.alias("text"))
+        return sealed(marked.select("doc_id", cleaned.alias("text")))
 
     def _windows(self, batches: Batches) -> Batches:
         for batch in batches:

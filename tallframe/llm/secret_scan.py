@@ -66,7 +66,10 @@ class SecretScanner(Model):
         return F.coalesce(self._with_candidates(text, path, describe), F.array())
 
     def redacted(self, text: ColumnOrName, path: ColumnOrName, mask: str = "[SECRET]") -> Column:
-        """The text with ``mask`` in place of each secret, and otherwise unchanged; null stays."""
+        """The text with ``mask`` in place of each secret, and otherwise unchanged; null stays.
+
+        Write the result, or pass it through ``documents.sealed``, before Python code reads it.
+        """
 
         def rejoin(values: Column, gaps: Column, scores: Column) -> Column:
             def shown(value: Column, score: Column) -> Column:

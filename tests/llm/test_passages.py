@@ -90,6 +90,12 @@ def test_removal_keeps_first_occurrences_and_all_else(spark, small_portions):
     assert_rows(RepeatedPassages().remove(docs), [*kept, *((n, left) for n, _, left in repeats)])
 
 
+def test_cleaned_texts_can_be_tokenized_in_the_same_query(spark, codec):
+    docs = documents(spark, [(1, prose(1, 60)), (2, f"{prose(1, 60)} tail")])
+    decoded = RepeatedPassages().remove(docs).select(codec.decode(codec.encode("text")))
+    assert_rows(decoded, [(prose(1, 60),), ("tail",)])
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert RepeatedPassages().find(documents(spark, [])).collect() == []
 
