@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallframe.llm.documents import sealed
 from tallframe.llm.language import LanguageTrainer
 from tallframe.llm.queries import EXACT_COPIES, NEAR_COPIES, packing_manifest, starter_scanner
 from tallframe.operators.partitions import spread
@@ -45,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and recount ``n_chars`` there. Everything else stays, nulls included."""
     redacted = starter_scanner(spark).redacted("text", "source")
-    boxed = docs.select(F.struct("*").alias("doc"), redacted.alias("text"))
+    boxed = sealed(docs.select(F.struct("*").alias("doc"), redacted.alias("text")))
     doc, text = F.col("doc"), F.col("text")
     n_chars = F.when(text != doc["text"], F.length(text)).otherwise(doc["n_chars"])
     updated = doc.withField("text", text).withField("n_chars", n_chars)
