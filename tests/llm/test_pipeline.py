@@ -64,6 +64,11 @@ def test_decisions_take_effect_from_stage_to_stage(spark):
     assert_rows(found, [(doc_id, text, len(text), "my score") for doc_id, text in expected])
 
 
+def test_redacted_texts_can_be_packed_without_being_written(spark):
+    redacted = corpus_pipeline.redact_secrets(spark, store(full_documents(spark, [(4, LEAK)])), "")
+    assert_rows(corpus_pipeline.pack_sequences(spark, redacted, "").select("doc_id"), [(4,)])
+
+
 def test_the_whole_pipeline_packs_most_documents_and_no_copies(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(data_dir, "documents")}
     packed = corpus_pipeline.run(spark, data_dir).where("piece = 0").collect()
