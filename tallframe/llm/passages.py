@@ -6,15 +6,15 @@
 3. A window is an interval of passage starts. Where the tied intervals of enough hash functions
    overlap, a passage is a candidate.
 4. Only the candidates' excerpts are fetched and compared.
-
-A passage whose min-hashes all occur still earlier, in documents that hold only parts of it, is
-compared with those documents. Its parts are then found only if they are long enough themselves.
+5. Where the first holders have only parts of a passage, it is looked for among all other
+   candidates (:mod:`~tallframe.llm.unsettled_runs`), so no exact repeat is lost at any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,7 @@ from tallframe.llm.alignment import similar_stretches
 from tallframe.llm.compact_windows import compact_windows, rehash, shingle_hashes
 from tallframe.llm.documents import one_text_per_id, sealed
 from tallframe.llm.texts import Texts, limit_batch_bytes, offsets_of, utf8
+from tallframe.llm.unsettled_runs import RUN_COLUMNS, Excerpt, repeats_among, unsettled_runs
 from tallframe.operators.joins import broadcast_if_small
 from tallframe.operators.partitions import Batches
 from tallframe.sources.local import as_schema, batch_of_tuples
@@ -43,6 +44,8 @@ PASSAGE_SCHEMA = (
 _WINDOW_SCHEMA = (
     "min_hash long, doc_id long, centre int, lead int, starts int, since int, until int"
 )
+# A comparison gives passages, which have no digest, and unsettled runs, which have no stop.
+_COMPARED_SCHEMA = f"{PASSAGE_SCHEMA}, digest long, wanted long"
 _WORD = r"[^ \t-\r]+"
 # Excerpts of a source begin and end on this grid, so that many candidates share the same one.
 _GRID_WORDS = 16
@@ -56,6 +59,9 @@ class RepeatedPassages:
     have no passage, and repeats within one document do not count. Rows without an id take no
     part, and rows that share one are one document, with the greatest of their texts.
 
+    Every word of an exact repeat lies in a reported passage. An inexact repeat is found if its
+    source is the first to hold one of their common min-hashes.
+
     Attributes:
         min_words: The shortest passage.
         min_similarity: The least Jaccard similarity of two passages' sets of shingles.
@@ -96,7 +102,11 @@ class RepeatedPassages:
         sources = _with_excerpts(wanted, docs, count).select(
             F.struct(*wanted.columns).alias("source"), F.col("excerpt").alias("source_excerpt")
         )
-        passages = own.join(sources, "source").mapInArrow(self._verifier(), PASSAGE_SCHEMA)
+        pairs = own.join(sources, "source")
+        compared = generations.store(pairs.mapInArrow(self._verifier(), _COMPARED_SCHEMA))
+        similar = compared.where(F.isnull("digest")).drop("digest", "wanted")
+        unsettled = compared.where(F.isnotnull("digest")).select(*RUN_COLUMNS)
+        passages = similar.unionByName(repeats_among(unsettled, self.min_words))
 
         order = "start", F.desc("stop"), "source_doc_id", "source_start", "source_stop"
         in_doc = Window.partitionBy("doc_id").orderBy(*order)
@@ -145,13 +155,17 @@ class RepeatedPassages:
 
         The intervals of one function are disjoint and short, so this interval join is a sweep that
         looks at a few neighbours. The deepest overlaps are always at the beginning of an interval.
+        If all functions overlap there, they do so up to ``crowded_last``.
         """
         width, in_doc = self._min_shingles, Window.partitionBy("doc_id").orderBy("first")
         ends = F.collect_list("last").over(in_doc.rangeBetween(-width, 0))
-        depth = F.size(F.filter("ends", lambda end: end >= F.col("first")))
+        ties = ties.withColumn("ends", F.filter(ends, lambda end: end >= F.col("first")))
+        depth = F.size("ends")
         deep = F.when(depth >= self.min_collisions, F.col("first"))
         next_deep = F.min(deep).over(in_doc.rangeBetween(0, width))
-        return ties.withColumn("ends", ends).withColumn("deep", next_deep).where("deep <= last")
+        crowded_last = F.when(depth >= self.hash_functions, F.array_min("ends"))
+        marked = ties.withColumns({"deep": next_deep, "crowded_last": crowded_last})
+        return marked.where("deep <= last")
 
     def _candidates(self, ties: DataFrame) -> DataFrame:
         """Chain ties that lie close in both documents into a pair of word ranges."""
@@ -175,38 +189,56 @@ class RepeatedPassages:
             F.greatest(F.min("centre") - margin, F.lit(0)).alias("start"),
             (F.max("centre") + margin).alias("stop"),
             F.mode("shift", deterministic=True).alias("shift"),
+            F.min(F.when(F.isnotnull("crowded_last"), F.col("first"))).alias("crowded_start"),
+            (F.max("crowded_last") + 1).alias("crowded_stop"),
             source.alias("source"),
         )
-        return chains.select("doc_id", "start", "stop", "shift", "source")
+        return chains.drop("source_doc_id", "band", "chain").fillna(0)
 
     def _verifier(self) -> Callable[[Batches], Batches]:
-        schema = to_arrow_schema(as_schema(PASSAGE_SCHEMA))
+        schema = to_arrow_schema(as_schema(_COMPARED_SCHEMA))
 
         def verify(batches: Batches) -> Batches:
-            for batch in batches:
-                found = [row for pair in batch.to_pylist() for row in self._passages_in(pair)]
-                yield batch_of_tuples(found, schema)
+            for batch in filter(len, batches):
+                passages, runs = zip(*map(self._compare, batch.to_pylist()))
+                yield batch_of_tuples([(*row, None, None) for row in chain(*passages)], schema)
+                listed = dict(zip(RUN_COLUMNS, np.concatenate(runs).T))
+                absent = pa.nulls(len(listed["digest"]))
+                yield pa.record_batch([listed.get(name, absent) for name in schema.names], schema)
 
         return verify
 
-    def _passages_in(self, pair: dict) -> Iterator[tuple]:
-        size, origin, source_origin = self.shingle_words, pair["start"], pair["source"]["start"]
-        own, source = (shingle_hashes(pair[name], size) for name in ("excerpt", "source_excerpt"))
-        shift = pair["shift"] + origin - source_origin
-        for match in similar_stretches(own, source, shift, self._min_shingles, self.min_similarity):
-            yield (
-                pair["doc_id"],
-                origin + match.start,
-                origin + match.stop + size - 1,
-                pair["source"]["doc_id"],
-                source_origin + match.source_start,
-                source_origin + match.source_stop + size - 1,
+    def _compare(self, pair: dict) -> tuple[list[tuple], np.ndarray]:
+        """A candidate's passages and unsettled runs. Its own document is no source for either."""
+        size, width = self.shingle_words, self._min_shingles
+        source_id, source_origin = pair["source"]["doc_id"], pair["source"]["start"]
+        source_text = b"" if source_id == pair["doc_id"] else pair["source_excerpt"]
+        own = Excerpt(pair["doc_id"], pair["start"], shingle_hashes(pair["excerpt"], size))
+        source = Excerpt(source_id, source_origin, shingle_hashes(source_text, size))
+
+        sides = own.shingles, source.shingles, pair["shift"] + own.origin - source.origin
+        matches = list(similar_stretches(*sides, width, self.min_similarity))
+        passages = [
+            (
+                own.doc_id,
+                own.origin + match.start,
+                own.origin + match.stop + size - 1,
+                source.doc_id,
+                source.origin + match.source_start,
+                source.origin + match.source_stop + size - 1,
                 match.similarity,
             )
+            for match in matches
+        ]
+        crowded = range(pair["crowded_start"], pair["crowded_stop"])
+        return passages, unsettled_runs(own, source, matches, crowded, width)
 
 
 def _ties(windows: DataFrame) -> DataFrame:
-    """The windows whose min-hash an earlier document has, with its first place in the corpus."""
+    """The windows of each min-hash that documents share, but the first, and the place of that one.
+
+    Later windows of the first holder are tied to themselves, as they may start crowded runs too.
+    """
     holder = F.when(F.col("since") == 0, F.col("doc_id"))
     holders = windows.groupBy("min_hash").agg(
         F.min("doc_id").alias("source_doc_id"),
@@ -216,9 +248,10 @@ def _ties(windows: DataFrame) -> DataFrame:
     )
     tied = windows.join(holders.where("holders > 1").hint("shuffle_hash"), "min_hash")
     interval = "centre - lead AS first", "centre - lead + starts - 1 AS last"
-    later = tied.where("doc_id > source_doc_id")
-    source = "source_doc_id", "anchor", "least(since, reach) AS skip"
-    return later.selectExpr("doc_id", "centre", *interval, *source)
+    later = tied.where("doc_id > source_doc_id OR since > 0")
+    anchor = "if(doc_id > source_doc_id, anchor, centre) AS anchor"
+    skip = "if(doc_id > source_doc_id, least(since, reach), 0) AS skip"
+    return later.selectExpr("doc_id", "centre", *interval, "source_doc_id", anchor, skip)
 
 
 def _run_number(group: list[str], position: str, max_gap: int) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import numpy as np
 
 from tallframe.llm.compact_windows import compact_windows
@@ -20,19 +22,26 @@ def shingles(words):
 
 
 def exact_repeats(words):
-    """Words in runs of fifty that an earlier text has; and those whose shingles all start there."""
-    first_holder, repeated, original = {}, set(), set()
+    """The places of all words in runs of fifty that an earlier text has."""
+    first_holder, repeated = {}, set()
     for doc_id, text in sorted(words.items()):
-        holders = [
-            first_holder.setdefault(tuple(text[n : n + 5]), doc_id) for n in range(len(text))
-        ]
         for start in range(len(text) - 49):
-            source = first_holder.setdefault(hash(tuple(text[start : start + 50])), doc_id)
-            if source != doc_id:
-                run = {(doc_id, place) for place in range(start, start + 50)}
-                repeated |= run
-                original |= run if set(holders[start : start + 46]) == {source} else set()
-    return repeated, original
+            if first_holder.setdefault(hash(tuple(text[start : start + 50])), doc_id) != doc_id:
+                repeated |= {(doc_id, place) for place in range(start, start + 50)}
+    return repeated
+
+
+def assert_sound_and_complete(passages, rows):
+    words = {doc_id: (text or "").encode().lower().split() for doc_id, text in rows}
+    covered = set()
+    for row in passages.collect():
+        own = shingles(words[row.doc_id][row.start : row.stop])
+        source = shingles(words[row.source_doc_id][row.source_start : row.source_stop])
+        assert row.source_doc_id < row.doc_id and row.stop - row.start >= 50
+        assert row.similarity == len(own & source) / len(own | source) >= 0.8
+        covered |= {(row.doc_id, place) for place in range(row.start, row.stop)}
+    repeated = exact_repeats(words)
+    assert repeated and not repeated - covered
 
 
 def test_every_long_subsequence_is_in_the_one_window_of_its_minimum():
@@ -100,17 +109,21 @@ def test_an_empty_table_has_no_passages(spark):
     assert RepeatedPassages().find(documents(spark, [])).collect() == []
 
 
-def test_the_query_is_sound_and_covers_the_exact_repeats(spark, data_dir):
-    rows = stored_rows(data_dir, "documents")
-    words = {row["doc_id"]: (row["text"] or "").encode().lower().split() for row in rows}
-    covered = set()
-    for row in repeated_passages(spark, data_dir).collect():
-        own = shingles(words[row.doc_id][row.start : row.stop])
-        source = shingles(words[row.source_doc_id][row.source_start : row.source_stop])
-        assert row.source_doc_id < row.doc_id and row.stop - row.start >= 50
-        assert row.similarity == len(own & source) / len(own | source) >= 0.8
-        covered |= {(row.doc_id, place) for place in range(row.start, row.stop)}
+def test_a_repeat_is_found_although_all_its_phrases_are_older(spark):
+    words = prose(1, 60).split()
+    phrases = [(n, around(" ".join(words[n : n + 5]), 10 + n)) for n in range(56)]
+    holders = [(100 + n, around(" ".join(words), 100 + n, before=10 * n)) for n in range(3)]
+    found = RepeatedPassages().find(documents(spark, phrases + holders))
+    assert_rows(found, [(101, 10, 70, 100, 0, 60, 1.0), (102, 20, 80, 100, 0, 60, 1.0)])
+
+
+def test_no_exact_repeat_is_lost_among_texts_made_of_the_same_few_sentences(spark):
+    random = Random(0)
+    sentences = [prose(n, random.randint(3, 25)) for n in range(7)]
+    rows = [(n, " ".join(random.choices(sentences, k=random.randint(1, 25)))) for n in range(80)]
+    assert_sound_and_complete(RepeatedPassages().find(documents(spark, rows)), rows)
 
-    repeated, original = exact_repeats(words)
-    assert original and original <= covered
-    assert len(repeated & covered) > 0.995 * len(repeated)
+
+def test_the_query_is_sound_and_covers_the_exact_repeats(spark, data_dir):
+    rows = [(row["doc_id"], row["text"]) for row in stored_rows(data_dir, "documents")]
+    assert_sound_and_complete(repeated_passages(spark, data_dir), rows)
