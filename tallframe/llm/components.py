@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallframe.operators.joins import lookup_join
 from tallframe.storage import Generations
 
 
@@ -15,24 +16,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     below it. The link to the parent moves up to the grandparent, and every other link moves to
     the parents of its ends, until only stars are left (Liu and Tarjan, "Simple Concurrent
     Labeling Algorithms for Connected Components", 2019). Nothing gathers a node's neighbours:
-    minima are taken before the shuffle, and adaptive execution splits the joins of a hub.
+    minima are taken before the shuffle, and the links of a hub are salted over many tasks.
     """
     generations = Generations()
     edges = generations.store(links.select(*_ends(*links.columns)).where("high > low"))
-    while True:
-        parents = edges.groupBy("high").agg(F.min("low"))
-        with_parents = edges.join(parents.toDF("high", "above_high"), "high").join(
-            parents.toDF("low", "above_low"), "low", "left"
-        )
+    # A step may merge links, but it neither adds any nor removes the last one of a component.
+    count = edges.count()
+    while count:
         to_parent = F.col("low") == F.col("above_high")
         upper = F.when(to_parent, F.col("high")).otherwise(F.col("above_high"))
         moves = F.count_if(~to_parent | F.isnotnull("above_low")).alias("moves")
         progress = Observation()
-        moved = with_parents.observe(progress, moves)
+        moved = _with_parents(edges, count).observe(progress, moves)
         moved = moved.select(*_ends(upper, F.coalesce("above_low", "low"))).where("high > low")
         edges = generations.store(moved.distinct())
-        if edges.isEmpty() or progress.get["moves"] == 0:
-            return edges.toDF("node", "root")
+        if progress.get["moves"] == 0:
+            break
+    return edges.toDF("node", "root")
+
+
+def _with_parents(edges: DataFrame, max_count: int) -> DataFrame:
+    """Add the parent of each end as ``above_high`` and ``above_low``, which is null for a root."""
+    parents, joined = edges.groupBy("high").agg(F.min("low")), edges
+    for end in ("high", "low"):
+        above = parents.toDF(end, f"above_{end}")
+        joined = lookup_join(joined, above, [end], "left", keyed_like=edges, frame_rows=max_count)
+    return joined
 
 
 def _ends(one: Column | str, other: Column | str) -> list[Column]:

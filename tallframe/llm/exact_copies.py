@@ -144,6 +144,8 @@ def _variants(disputed: DataFrame) -> DataFrame:
     Each reading of a chunk is named after the first row that has it.
     """
     reading = [*_CHUNK, "chunk"]
-    named = disputed.join(disputed.groupBy(*reading).agg(F.min(ROW).alias("witness")), reading)
+    # Adaptive execution splits a frequent key's join with a table, but not with an aggregation.
+    witnesses = store(disputed.groupBy(*reading).agg(F.min(ROW).alias("witness")))
+    named = disputed.join(witnesses, reading)
     readings = F.sort_array(F.collect_set(F.struct("offset", "witness")))
     return named.groupBy(ROW).agg(F.to_json(readings).alias("variant"))

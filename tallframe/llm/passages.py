@@ -29,7 +29,7 @@ from tallframe.llm.compact_windows import compact_windows, rehash, shingle_hashe
 from tallframe.llm.documents import one_text_per_id, sealed
 from tallframe.llm.texts import Texts, limit_batch_bytes, offsets_of, utf8
 from tallframe.llm.unsettled_runs import RUN_COLUMNS, Excerpt, repeats_among, unsettled_runs
-from tallframe.operators.joins import broadcast_if_small
+from tallframe.operators.joins import broadcast_if_small, lookup_join
 from tallframe.operators.partitions import Batches
 from tallframe.sources.local import as_schema, batch_of_tuples
 from tallframe.storage import Generations
@@ -102,7 +102,7 @@ class RepeatedPassages:
         sources = _with_excerpts(wanted, docs, count).select(
             F.struct(*wanted.columns).alias("source"), F.col("excerpt").alias("source_excerpt")
         )
-        pairs = own.join(sources, "source")
+        pairs = lookup_join(own, sources, ["source"], keyed_like=candidates, frame_rows=count)
         compared = generations.store(pairs.mapInArrow(self._verifier(), _COMPARED_SCHEMA))
         similar = compared.where(F.isnull("digest")).drop("digest", "wanted")
         unsettled = compared.where(F.isnotnull("digest")).select(*RUN_COLUMNS)

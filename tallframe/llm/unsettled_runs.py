@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallframe.llm.alignment import Match
+from tallframe.operators.joins import lookup_join
 
 # ``wanted`` is 1 if the run still needs a source, and 0 if it can only serve as one.
 RUN_COLUMNS = ("doc_id", "start", "digest", "wanted")
@@ -63,12 +64,12 @@ def unsettled_runs(
 def repeats_among(runs: DataFrame, words: int) -> DataFrame:
     """Passages made of the wanted runs, of ``words`` words each, that an earlier document lists.
 
-    Each digest is reduced to its first place before the shuffle, so no group of copies is gathered.
+    Each digest is reduced to its first place before the shuffle, and a frequent one is salted.
     """
     first_place = F.min(F.struct("doc_id", "start")).alias("source")
     sources = runs.groupBy("digest").agg(first_place)
-    repeats = runs.where("wanted = 1").join(sources, "digest").where("doc_id > source.doc_id")
-    repeats = repeats.selectExpr(
+    repeats = lookup_join(runs.where("wanted = 1"), sources, ["digest"])
+    repeats = repeats.where("doc_id > source.doc_id").selectExpr(
         "doc_id", "start", "source.doc_id AS source_doc_id", "source.start - start AS shift"
     )
 

@@ -117,7 +117,7 @@ def test_a_repeat_is_found_although_all_its_phrases_are_older(spark):
     assert_rows(found, [(101, 10, 70, 100, 0, 60, 1.0), (102, 20, 80, 100, 0, 60, 1.0)])
 
 
-def test_no_exact_repeat_is_lost_among_texts_made_of_the_same_few_sentences(spark):
+def test_no_exact_repeat_is_lost_among_texts_of_the_same_few_sentences(spark, either_plan):
     random = Random(0)
     sentences = [prose(n, random.randint(3, 25)) for n in range(7)]
     rows = [(n, " ".join(random.choices(sentences, k=random.randint(1, 25)))) for n in range(80)]

@@ -107,3 +107,9 @@ def test_the_query_equals_comparing_all_pairs(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(data_dir, "documents")]
     expected = [(doc_id, f"{value:016x}", root) for doc_id, value, root in by_all_pairs(rows)]
     assert_rows(near_duplicate_groups(spark, data_dir), expected)
+
+
+def test_hubs_with_more_links_than_a_task_holds_join_one_component(spark, tight):
+    links = [(1, 2), *((2, n) for n in range(10, 700)), *((5000, n) for n in range(699, 1400))]
+    roots = connected_components(frame(spark, links, "one long, other long"))
+    assert_rows(roots, [(node, 1) for node in (2, *range(10, 1400), 5000)])
