@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallframe.functions.scalars import bind
+from tallframe.limits import Limits
 from tallframe.llm.alignment import similar_stretches
 from tallframe.llm.compact_windows import compact_windows, rehash, shingle_hashes
 from tallframe.llm.documents import one_text_per_id, sealed
@@ -31,6 +32,7 @@ from tallframe.llm.texts import Texts, limit_batch_bytes, offsets_of, utf8
 from tallframe.llm.unsettled_runs import RUN_COLUMNS, Excerpt, repeats_among, unsettled_runs
 from tallframe.operators.joins import broadcast_if_small, lookup_join
 from tallframe.operators.partitions import Batches
+from tallframe.operators.skew import UNSHARDED, HotKeys
 from tallframe.sources.local import as_schema, batch_of_tuples
 from tallframe.storage import Generations
 
@@ -59,8 +61,8 @@ class RepeatedPassages:
     have no passage, and repeats within one document do not count. Rows without an id take no
     part, and rows that share one are one document, with the greatest of their texts.
 
-    Every word of an exact repeat lies in a reported passage. An inexact repeat is found if its
-    source is the first to hold one of their common min-hashes.
+    Every word of an exact repeat lies in a reported passage. An inexact repeat is compared only
+    with the first holders of its min-hashes.
 
     Attributes:
         min_words: The shortest passage.
@@ -239,19 +241,37 @@ def _ties(windows: DataFrame) -> DataFrame:
 
     Later windows of the first holder are tied to themselves, as they may start crowded runs too.
     """
-    holder = F.when(F.col("since") == 0, F.col("doc_id"))
-    holders = windows.groupBy("min_hash").agg(
-        F.min("doc_id").alias("source_doc_id"),
-        F.min_by("centre", holder).alias("anchor"),
-        F.min_by("until", holder).alias("reach"),
-        F.count(holder).alias("holders"),
+    tied = _with_holders(windows).where("last_holder > source.doc_id")
+    later = tied.where("doc_id > source.doc_id OR since > 0")
+    return later.selectExpr(
+        "doc_id",
+        "centre",
+        "centre - lead AS first",
+        "centre - lead + starts - 1 AS last",
+        "source.doc_id AS source_doc_id",
+        "if(doc_id > source.doc_id, source.centre, centre) AS anchor",
+        "if(doc_id > source.doc_id, least(since, source.until), 0) AS skip",
+    )
+
+
+def _with_holders(windows: DataFrame) -> DataFrame:
+    """Add the first window of the same min-hash as ``source``, and its last document's id.
+
+    This takes one shuffle. A frequent min-hash is cut into shards, which each get a copy of its
+    first window.
+    """
+    hot = HotKeys.find(windows, ["min_hash"], Limits.of(windows.sparkSession).task_rows)
+    sharded = hot.scatter(windows.withColumn("last_holder", F.col("doc_id")), "shard")
+    if hot:
+        frequent = sharded.where(F.col("shard") != UNSHARDED).groupBy("min_hash")
+        first, last = F.min(F.struct(*windows.columns)), F.max("doc_id").alias("last_holder")
+        firsts = frequent.agg(first.alias("window"), last).select("window.*", "last_holder")
+        sharded = sharded.unionByName(hot.replicate(firsts, "shard"))
+    in_shard = Window.partitionBy("min_hash", "shard")
+    source, last_holder = F.min(F.struct("doc_id", "centre", "until")), F.max("last_holder")
+    return sharded.withColumns(
+        {"source": source.over(in_shard), "last_holder": last_holder.over(in_shard)}
     )
-    tied = windows.join(holders.where("holders > 1").hint("shuffle_hash"), "min_hash")
-    interval = "centre - lead AS first", "centre - lead + starts - 1 AS last"
-    later = tied.where("doc_id > source_doc_id OR since > 0")
-    anchor = "if(doc_id > source_doc_id, anchor, centre) AS anchor"
-    skip = "if(doc_id > source_doc_id, least(since, reach), 0) AS skip"
-    return later.selectExpr("doc_id", "centre", *interval, "source_doc_id", anchor, skip)
 
 
 def _run_number(group: list[str], position: str, max_gap: int) -> Column:
