@@ -52,6 +52,11 @@ class Limits:
         worth_starting = math.ceil(full_tasks / _SMALLEST_TASK_SHARE)
         return max(1, math.ceil(full_tasks), min(self.cores, worth_starting))
 
+    def even_share(self, rows: int) -> int:
+        """How many of ``rows`` shuffled rows one task should get. A key with more is hot."""
+        smallest = self.task_rows * _SMALLEST_TASK_SHARE
+        return math.ceil(min(max(smallest, rows / self.busy_partitions), self.task_rows))
+
     def can_broadcast(self, values: int) -> bool:
         """Whether that many numbers may be held in one process and sent to every executor."""
         return values <= self.broadcast_values

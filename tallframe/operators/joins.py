@@ -35,19 +35,20 @@ def lookup_join(
         table_values: How many values ``table`` holds, if that is known. A table within the
             session's limit is broadcast; otherwise hot keys are salted and both sides shuffled.
         keyed_like: A frame with the same keys as ``frame`` that is cheaper to search for hot ones.
-        frame_rows: How many rows ``frame`` has, if that is known. If they all fit one task, no
-            key can be hot and the search is skipped.
+        frame_rows: How many rows ``frame`` has, if that is known. A key is then hot from an even
+            share of them, and a small frame is not searched at all.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
     limits = Limits.of(frame.sparkSession)
     if table_values is not None and limits.can_broadcast(table_values):
         return frame.join(F.broadcast(table), list(keys), how)
-    if frame_rows is not None and frame_rows <= limits.task_rows:
+    shard_rows = limits.task_rows if frame_rows is None else limits.even_share(frame_rows)
+    if frame_rows is not None and frame_rows <= shard_rows:
         return frame.join(table, list(keys), how)
     # A left join keeps the rows with a null key, which would otherwise all meet in one task.
     searched = frame if keyed_like is None else keyed_like
-    hot = HotKeys.find(searched, keys, limits.task_rows, with_nulls=how == "left")
+    hot = HotKeys.find(searched, keys, shard_rows, with_nulls=how == "left")
     if not hot:
         return frame.join(table, list(keys), how)
     frame, table = hot.scatter(frame, "_shard"), hot.replicate(table, "_shard")

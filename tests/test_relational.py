@@ -149,3 +149,12 @@ def test_generators_follow_their_parameters(spark):
 
     blob = columns_of(generators.cluster_points(spark, 10, clusters=2, width=4, spread=0), "row_id")
     assert np.stack(blob.centre).tolist() == [[0] * 4] * 10
+
+
+def test_a_lookup_spreads_a_key_that_has_more_than_an_even_share_of_the_rows(spark):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(90_000).selectExpr("id AS key", "-id AS value").hint("merge")
+    joined = joins.lookup_join(rows, table, ["key"], frame_rows=90_000)
+    assert joined.where("value = -key").select("id").distinct().count() == joined.count() == 90_000
+    assert not joined.sameSemantics(rows.join(table, ["key"]))
+    assert joins.lookup_join(rows, table, ["key"]).sameSemantics(rows.join(table, ["key"]))
