@@ -260,7 +260,8 @@ def _with_holders(windows: DataFrame) -> DataFrame:
     This takes one shuffle. A frequent min-hash is cut into shards, which each get a copy of its
     first window.
     """
-    hot = HotKeys.find(windows, ["min_hash"], Limits.of(windows.sparkSession).task_rows)
+    shard_rows = Limits.of(windows.sparkSession).even_share(windows.count())
+    hot = HotKeys.find(windows, ["min_hash"], shard_rows)
     sharded = hot.scatter(windows.withColumn("last_holder", F.col("doc_id")), "shard")
     if hot:
         frequent = sharded.where(F.col("shard") != UNSHARDED).groupBy("min_hash")
