@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallframe.operators.joins import broadcast_if_small
+from tallframe.operators.sieve import sieved_join
 from tallframe.storage import store
 
 ROW = "row"
@@ -22,15 +23,15 @@ def row_key() -> Column:
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows that are ``kept``, with all their columns; a repeated row stays once.
 
-    ``decisions`` has the :func:`row_key` of every row of ``docs``. The texts are shuffled only
-    if too many rows leave for their keys to be broadcast.
+    ``decisions`` has the :func:`row_key` of every row of ``docs``. No text is shuffled while the
+    keys of the rows that leave can be broadcast, and then only those that their sieve lets through.
     """
     per_key = decisions.groupBy(ROW).agg(F.every("kept").alias("kept"), F.count("*").alias("rows"))
     affected = store(per_key.where(~F.col("kept") | (F.col("rows") > 1)))
     count, repeated = affected.agg(F.count("*"), F.count_if("kept")).first()
 
     keyed = docs.select(row_key(), F.struct("*").alias("doc"))
-    staying = keyed.join(broadcast_if_small(affected, count * ROW_VALUES), ROW, "left_anti")
+    staying = sieved_join(keyed, affected, [ROW], "left_anti", count, count * ROW_VALUES)
     if repeated:
         once = broadcast_if_small(affected.where("kept"), repeated * ROW_VALUES)
         staying = staying.union(keyed.join(once, ROW, "left_semi").dropDuplicates([ROW]))

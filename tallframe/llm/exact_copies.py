@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tallframe.functions.scalars import ColumnOrName
 from tallframe.llm.documents import ROW, ROW_VALUES, keep_rows, row_key
 from tallframe.llm.texts import Texts, limit_batch_bytes, map_texts, utf8
-from tallframe.operators.joins import broadcast_if_small, lookup_join
+from tallframe.operators.joins import lookup_join
+from tallframe.operators.sieve import sieved_join
 from tallframe.storage import store
 
 # A safe prime below 2**62: the powers of 256 do not repeat within any text.
@@ -110,8 +111,8 @@ class ExactCopies:
         prints = self.fingerprints(docs, carry)
         grouped, suspect_count = _with_groups(prints, _FINGERPRINT)
         suspects = grouped.where(F.col("group_size") > 1).select(ROW, *_FINGERPRINT).distinct()
-        suspects = broadcast_if_small(suspects, suspect_count * (ROW_VALUES + len(_FINGERPRINT)))
-        texts = docs.select(row_key(), "text").join(suspects, ROW)
+        size = suspect_count, suspect_count * (ROW_VALUES + len(_FINGERPRINT))
+        texts = sieved_join(docs.select(row_key(), "text"), suspects, [ROW], "inner", *size)
         chunks = self._chunks(texts.withColumn("data", self.normalized("text")), ROW, *_FINGERPRINT)
 
         # Equal chunks cancel as they stream through a task, so at most one of them is shuffled.

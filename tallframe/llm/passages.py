@@ -30,8 +30,9 @@ from tallframe.llm.compact_windows import compact_windows, rehash, shingle_hashe
 from tallframe.llm.documents import one_text_per_id, sealed
 from tallframe.llm.texts import Texts, limit_batch_bytes, offsets_of, utf8
 from tallframe.llm.unsettled_runs import RUN_COLUMNS, Excerpt, repeats_among, unsettled_runs
-from tallframe.operators.joins import broadcast_if_small, lookup_join
+from tallframe.operators.joins import lookup_join
 from tallframe.operators.partitions import Batches
+from tallframe.operators.sieve import sieved_join
 from tallframe.operators.skew import UNSHARDED, HotKeys
 from tallframe.sources.local import as_schema, batch_of_tuples
 from tallframe.storage import Generations
@@ -284,7 +285,7 @@ def _run_number(group: list[str], position: str, max_gap: int) -> Column:
 def _with_excerpts(ranges: DataFrame, docs: DataFrame, count: int) -> DataFrame:
     """Add the words from ``start`` to ``stop`` to up to ``count`` rows, splitting texts once."""
     per_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("ranges"))
-    wanted = docs.join(broadcast_if_small(per_doc, 2 * count * len(ranges.columns)), "doc_id")
+    wanted = sieved_join(docs, per_doc, ["doc_id"], "inner", count, 2 * count * len(ranges.columns))
     split = wanted.select("ranges", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
     excerpt = _joined(F.col("words"), F.col("start"), F.col("stop"), " ").cast("binary")
     each = split.select("words", F.inline("ranges"))

@@ -20,7 +20,7 @@ from tallframe.llm.files import Location, MemberWriter, folder_uri, read_members
 from tallframe.llm.texts import utf8
 from tallframe.llm.tuples import map_tuples
 from tallframe.llm.warc_records import RECORD_SCHEMA, Page, info_record, page_record, parse_record
-from tallframe.operators.joins import lookup_join
+from tallframe.operators.sieve import sieved_join
 from tallframe.storage import require_unused, store
 
 _CAPTURE_SCHEMA = f"page_id long, url string, {LOCATION_SCHEMA}"
@@ -114,7 +114,7 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """``page_id``, ``url``, ``payload`` and the page that each row revisits, if any.
 
     Payloads are told apart by SHA-256, because SHA-1 collisions can be manufactured. Only digests
-    are aggregated, and the pages stay in place while those that recur can be broadcast.
+    are aggregated, and a page stays in place while a sieve of those that recur can rule it out.
     """
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -125,8 +125,9 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     eligible = rows.where(F.length("payload") >= min_bytes).groupBy("content")
     counted = eligible.agg(F.min(page).alias("first"), F.count("*").alias("n"))
     recurring = store(counted.where("n > 1"))
-    values = recurring.agg(F.sum(8 + F.length(utf8("first.url")) / 8)).first()[0]
+    values = F.ceil(F.sum(8 + F.length(utf8("first.url")) / 8))
+    size = recurring.agg(F.count("*"), F.coalesce(values, F.lit(0))).first()
 
-    marked = lookup_join(rows, recurring, ["content"], "left", int(values or 0))
+    marked = sieved_join(rows, recurring, ["content"], "left", *size, hot_keys=True)
     original = F.when(~F.col("page_id").eqNullSafe(F.col("first.page_id")), F.col("first"))
     return marked.select("page_id", "url", "payload", original.alias("original"))
