@@ -2,11 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given, whatever further ones there are, and every stage
-turns no rows into no rows.
+turns no rows into no rows. As a script, this file calls :func:`prepare`.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from tallframe.llm.documents import sealed
 from tallframe.llm.language import LanguageTrainer
 from tallframe.llm.queries import EXACT_COPIES, NEAR_COPIES, packing_manifest, starter_scanner
 from tallframe.operators.partitions import spread
+from tallframe.session import build_session
+from tallframe.sources.reports import read_json, write_json
 from tallframe.sources.tables import table_path
-from tallframe.storage import Generations
+from tallframe.storage import Generations, Versions, require_unused
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +73,55 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, through Parquet on shared storage."""
-    docs = spread(spark.read.parquet(table_path(sf_dir, "documents")), "doc_id")
-    outputs = Generations()
+    docs, outputs = _documents(spark, sf_dir), Generations()
     for _, stage in STAGES:
         docs = outputs.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def prepare(spark: SparkSession, sf_dir: str, output_path: str) -> dict[str, str]:
+    """Like :func:`run`, but keep all stages below ``output_path``, and return their folders.
+
+    Called again after a failure, this goes on behind the last stage that was written completely.
+    It refuses a folder that was begun for another input path or another number of rows.
+    """
+    docs, folders = _documents(spark, sf_dir), {}
+    _claim(spark, output_path, {"input": str(sf_dir).rstrip("/"), "rows": docs.count()})
+    for name, stage in STAGES:
+        written = Versions(spark, f"{output_path}/{name}")
+        if not written.complete():
+            written.publish(0, stage(spark, docs, sf_dir).write.parquet)
+        folders[name] = written.latest().path
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread(spark.read.parquet(table_path(sf_dir, "documents")), "doc_id")
+
+
+def _claim(spark: SparkSession, output_path: str, source: dict[str, str | int]) -> None:
+    record = f"{output_path}/source.json"
+    try:
+        earlier = read_json(spark, record)
+    except FileNotFoundError:
+        require_unused(spark, output_path)
+        write_json(spark, record, source)
+    else:
+        if earlier != source:
+            raise FileExistsError(f"{output_path} was begun for {earlier}, not for {source}")
+
+
+def main() -> None:
+    """Prepare the corpus that the command line names, and print each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a run to resume")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    for name, folder in prepare(spark, options.data_dir, options.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
