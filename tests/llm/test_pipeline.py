@@ -73,3 +73,27 @@ def test_the_whole_pipeline_packs_most_documents_and_no_copies(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(data_dir, "documents")}
     packed = corpus_pipeline.run(spark, data_dir).where("piece = 0").collect()
     assert len({texts[row.doc_id] for row in packed}) == len(packed) > 0.85 * len(texts)
+
+
+def test_a_failed_run_resumes_behind_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    def all_but_the_first(spark, docs, sf_dir):
+        return docs.where("doc_id > 1")
+
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("interrupted on purpose").cast("string"))
+
+    def prepare(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("one", "two"), stages)))
+        return corpus_pipeline.prepare(spark, str(tmp_path), f"{tmp_path}/output")
+
+    writer = full_documents(spark, ROWS[:4]).write.mode("append")
+    writer.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="on purpose"):
+        prepare(all_but_the_first, failing)
+    folders = prepare(failing, corpus_pipeline.drop_near_copies)
+    assert_rows(spark.read.parquet(folders["one"]).select("doc_id"), [(2,), (3,), (4,)])
+    assert_rows(spark.read.parquet(folders["two"]).select("doc_id"), [(2,), (4,)])
+
+    writer.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(FileExistsError, match="was begun for"):
+        prepare(failing, failing)
