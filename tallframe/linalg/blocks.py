@@ -130,16 +130,17 @@ class RowBlocks:
         """Add up over all blocks the vectors, of ``width``, that ``kernel`` gives each column.
 
         ``vectors`` must have exactly the ids of :meth:`column_vectors`. With ``after``, which is of
-        the same kind and ids, each sum is appended to its vector there, within the same shuffle.
+        the same kind and ids, each sum is appended to its vector there, within the same query.
         """
         if not isinstance(vectors, LocalVectors):
             parts = self._emit(vectors, lambda b, given: [(b.column_ids, kernel(b, given))])
-            vector = vector_sum(width)
+            sums = parts.groupBy("id").agg(vector_sum(width))
             if after is not None:
-                parts = parts.unionByName(after.to_frame().toDF("id", "head"), True)
-                vector, width = F.concat(F.first("head", True), vector), after.width + width
-            sums = self._results.store(parts.groupBy("id").agg(vector.alias("vector")))
-            return TableVectors(sums, vectors.count, width)
+                # An array among the aggregates would make Spark sort all parts instead of hashing.
+                heads = after.to_frame().toDF("id", "head").hint("shuffle_hash")
+                sums = sums.join(heads, "id").selectExpr("id", "concat(head, vector) AS vector")
+                width += after.width
+            return TableVectors(sums, vectors.count, width).stored_in(self._results)
         ids, values = vectors.ids, vectors.values
 
         def add_block(sums: np.ndarray, block: Block) -> np.ndarray:

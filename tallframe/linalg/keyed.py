@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
@@ -20,7 +20,7 @@ from tallframe.linalg.arrays import as_lists, as_matrix
 from tallframe.operators.partitions import Batches
 from tallframe.sources.local import from_arrow
 from tallframe.sources.reports import read_json, write_json
-from tallframe.storage import materialize
+from tallframe.storage import Generations, materialize
 
 VECTOR_SCHEMA = StructType(
     [StructField("id", LongType()), StructField("vector", ArrayType(DoubleType()))]
@@ -30,6 +30,8 @@ VECTOR_SCHEMA = StructType(
 RowWise = Callable[[np.ndarray], np.ndarray]
 
 _SHAPE_FILE = "_shape.json"
+# The Gramian of vectors this narrow costs less to sum while they are written than to plan a scan.
+_MAX_OBSERVED_WIDTH = 3
 
 
 def vector_batch(ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
@@ -66,6 +68,13 @@ def vector_sum(width: int) -> Column:
     return F.expr(f"array({sums})").alias("vector")
 
 
+def _product_sums(width: int) -> Column:
+    """An aggregate: :meth:`KeyedVectors.gramian` of column ``vector``, row after row."""
+    terms = [*(f"vector[{index}]" for index in range(width)), "1D"]
+    sums = ", ".join(f"coalesce(sum({a} * {b}), 0D)" for a in terms for b in terms)
+    return F.expr(f"array({sums})").alias("sums")
+
+
 class KeyedVectors(ABC):
     """``count`` vectors of ``width`` numbers, each under its own 64-bit id."""
 
@@ -118,12 +127,9 @@ class KeyedVectors(ABC):
         """Vectors of one number each: the sum of the leading elements times ``factors``."""
         return self.map(lambda values: (values[:, : len(factors)] * factors).sum(1, keepdims=True))
 
+    @abstractmethod
     def gramian(self) -> np.ndarray:
         """The sums over all ids of the products of two elements, where a 1 follows each vector."""
-        terms = [*(f"vector[{index}]" for index in range(self.width)), "1D"]
-        sums = ", ".join(f"coalesce(sum({a} * {b}), 0D)" for a in terms for b in terms)
-        totals = self.to_frame().agg(F.expr(f"array({sums})")).first()[0]
-        return np.reshape(totals, (len(terms), len(terms)))
 
     @abstractmethod
     def beside(self, other: KeyedVectors) -> KeyedVectors:
@@ -200,6 +206,17 @@ class TableVectors(KeyedVectors):
         self._frame = frame
         self.count = count
         self.width = width
+        self._observed: Observation | None = None
+
+    def stored_in(self, generations: Generations) -> TableVectors:
+        """The same vectors, computed once as the next of ``generations``."""
+        frame, observed = self._frame, None
+        if self.count and self.width <= _MAX_OBSERVED_WIDTH:
+            observed = Observation()
+            frame = frame.observe(observed, _product_sums(self.width))
+        stored = TableVectors(generations.store(frame), self.count, self.width)
+        stored._observed = observed
+        return stored
 
     def to_frame(self) -> DataFrame:
         return self._frame
@@ -212,6 +229,13 @@ class TableVectors(KeyedVectors):
         total = sum(F.col("vector")[index] * factor for index, factor in enumerate(factors))
         return TableVectors(self._frame.select("id", F.array(total).alias("vector")), self.count, 1)
 
+    def gramian(self) -> np.ndarray:
+        if self._observed is None:
+            totals = self._frame.agg(_product_sums(self.width)).first()
+        else:
+            totals = self._observed.get
+        return np.reshape(totals["sums"], (self.width + 1, self.width + 1))
+
     def beside(self, other: TableVectors) -> TableVectors:
         # A checkpoint keeps its size estimate, and a join multiplies those of its sides. Repeated
         # in a loop, that number would soon have billions of digits. A union only adds them.

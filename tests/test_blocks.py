@@ -55,6 +55,19 @@ def test_passes_add_up_parts_of_rows_and_blocks_of_columns(spark, vectors):
         assert_allclose(by_column.take(np.array([-3, 7, 2**40])), [[8, 10], [45, 0], [4, 20]])
 
 
+@pytest.mark.parametrize("width", [1, 2])
+def test_sums_follow_their_vectors_and_enter_the_gramian(spark, vectors, width):
+    def totals(block, given):
+        return np.tile(block.sum_columns(block.values)[:, None], width)
+
+    rows = [(n, [-3, 7, 2**40], [1.0, n, 0.5], False) for n in range(10)]
+    with RowBlocks(frame(spark, rows, ROW_SCHEMA)) as blocks:
+        summed = blocks.sum_columns(vectors, totals, width, after=vectors)
+    extended = np.column_stack([[4, 9, 1], [5, 0, 5], *[[10, 45, 5]] * width, np.ones(3)])
+    assert_array_equal(summed.take(np.array([-3, 7, 2**40])), extended[:, :-1])
+    assert_array_equal(summed.gramian(), extended.T @ extended)
+
+
 def test_a_pass_survives_the_loss_of_everything_cached(spark, vectors):
     def totals(block, given):
         return block.sum_columns(block.values)[:, None]
