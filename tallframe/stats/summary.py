@@ -23,6 +23,24 @@ def dense_summary(rows: DataFrame, vector: str = "features") -> DataFrame:
     )
 
 
+def merged_summary(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The :func:`dense_summary` of two tables' rows together, from that of each table."""
+    count, mean = F.col("n_lines"), F.col("mean_value")
+    total = F.sum(count)
+    within = F.sum((count - 1) * F.coalesce("variance", F.lit(0.0)))
+    between = (F.max(mean) - F.min(mean)) ** 2 * (F.min(count) / total * F.max(count))
+    both = one.unionByName(other).groupBy("col_index")
+    return both.agg(
+        total.alias("n_lines"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        (F.sum(count * mean) / total).alias("mean_value"),
+        F.try_divide(within + between, total - 1).alias("variance"),
+        F.sum("norm_l1").alias("norm_l1"),
+        F.sqrt(F.sum(F.col("norm_l2") ** 2)).alias("norm_l2"),
+    )
+
+
 def sparse_summary(rows: DataFrame) -> DataFrame:
     """The same figures per ``index`` of rows with ``indices`` and ``entries``.
 

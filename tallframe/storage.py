@@ -116,20 +116,21 @@ class Versions:
     """Numbered versions of a folder, of which readers only ever see complete ones.
 
     Nothing is overwritten: each attempt writes a folder of its own and then marks it as complete.
-    Of the versions that this object wrote itself, the newest ``retained`` stay.
+    Of the versions that this object wrote itself, the newest ``retained`` stay, or all for None.
     """
 
     _MARKER = "_COMPLETE"
 
-    def __init__(self, spark: SparkSession, path: str, retained: int = 3) -> None:
+    def __init__(self, spark: SparkSession, path: str, retained: int | None = 3) -> None:
         self._spark = spark
         self._path = path
         self._retained = retained
         self._written_here: list[str] = []
 
-    def complete(self) -> list[Version]:
-        """All complete versions, in order."""
-        file_system, pattern = hadoop_path(self._spark, f"{self._path}/version-*/{self._MARKER}")
+    def complete(self, number: int | None = None) -> list[Version]:
+        """All complete versions in order, or only those with that number."""
+        name = "version-*" if number is None else f"version-{number}-*"
+        file_system, pattern = hadoop_path(self._spark, f"{self._path}/{name}/{self._MARKER}")
         folders = (marker.getPath().getParent() for marker in file_system.globStatus(pattern) or [])
         return sorted(Version(int(f.getName().split("-")[1]), f.toString()) for f in folders)
 
@@ -142,6 +143,8 @@ class Versions:
         folder = f"{self._path}/version-{number}-{uuid.uuid4().hex}"
         write(folder)
         write_small_file(self._spark, f"{folder}/{self._MARKER}", "")
+        if self._retained is None:
+            return
         self._written_here.append(folder)
         while len(self._written_here) > self._retained:
             file_system, superseded = hadoop_path(self._spark, self._written_here.pop(0))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallframe.functions.scalars import is_finite
-from tallframe.limits import Limits
-from tallframe.sources.formats import DenseVectors
-from tallframe.sources.tables import SCHEMAS
-from tallframe.stats.summary import dense_summary
+from tallframe.operators.partitions import cached
+from tallframe.sources.formats import OK, DenseVectors
+from tallframe.sources.tables import LINE_SCHEMA, SCHEMAS
+from tallframe.stats.summary import dense_summary, merged_summary
+from tallframe.storage import Versions
 from tallframe.streaming.current_table import CurrentTable
 from tallframe.streaming.files import Pace, stream_lines, stream_table
 
@@ -111,14 +112,30 @@ def track_column_summary(
     delimiter: str = "\t",
     pace: Pace = Pace(),
 ) -> list[StreamingQuery]:
-    """Keep a summary of each column of numeric lines current, and quarantine the other lines."""
-    line_format = DenseVectors(width, delimiter)
-    lines = stream_lines(spark, input_path, pace)
-    summary = pace.writer(dense_summary(line_format.usable(lines)), f"{checkpoint_path}/summary")
-    quarantine = pace.writer(line_format.unusable(lines), f"{checkpoint_path}/quarantine")
-    table = column_summary_table(spark, output_path)
-    # The state is one row per column, and every state partition writes files in every batch.
-    partitions = Limits.of(spark).tasks_for(width)
-    with _stream_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        summarizing = summary.outputMode("update").foreachBatch(table.upsert).start()
-    return [summarizing, quarantine.start(f"{output_path}/quarantine", "parquet")]
+    """Keep a summary of each column of numeric lines current, and quarantine the other lines.
+
+    Each line is read and parsed once for both. The table is all the state that there is, and a
+    repeated batch writes only what its first attempt did not complete.
+    """
+    table, quarantine = column_summary_table(spark, output_path), _quarantine(spark, output_path)
+
+    def add_batch(parsed: DataFrame, batch_id: int) -> None:
+        is_usable = F.col("status") == OK
+        with cached(parsed.withColumn("line", F.when(~is_usable, F.col("line")))) as lines:
+            summary = merged_summary(dense_summary(lines.where(is_usable)), table.read())
+            table.upsert(summary, batch_id)
+            if not quarantine.complete(batch_id):
+                quarantine.publish(batch_id, lines.where(~is_usable).drop("features").write.parquet)
+
+    parsed = DenseVectors(width, delimiter).parse(stream_lines(spark, input_path, pace))
+    return [pace.writer(parsed, checkpoint_path).foreachBatch(add_batch).start()]
+
+
+def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
+    """The lines that :func:`track_column_summary` set aside, each once, with their ``status``."""
+    folders = (version.path for version in _quarantine(spark, output_path).complete())
+    return spark.read.schema(f"{LINE_SCHEMA}, status string").parquet(*folders)
+
+
+def _quarantine(spark: SparkSession, output_path: str) -> Versions:
+    return Versions(spark, f"{output_path}/quarantine", retained=None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import count
 from unittest.mock import patch
 
 import numpy as np
@@ -92,10 +93,34 @@ def test_the_column_summary_takes_in_late_files(spark, inbox, paths):
         await_all(totals.track_column_summary(spark, *paths, width=2))
     expected = [(0, 3, 1, 5, 3, 4, 9, 35**0.5), (1, 3, -2, -2, -2, 0, 6, 12**0.5)]
     assert_rows(totals.column_summary_table(spark, paths[1]).read(), expected)
-    quarantine = spark.read.parquet(f"{paths[1]}/quarantine").select("file_name", "line")
+    quarantine = totals.read_quarantine(spark, paths[1]).select("file_name", "line")
     assert_rows(quarantine, [("b.txt", "x\ty"), ("a.txt", "7")])
 
 
+@pytest.mark.parametrize("completed_writes", [1, 2])
+def test_an_interrupted_column_summary_takes_each_line_once(spark, inbox, paths, completed_writes):
+    publish, writes = Versions.publish, count(1)
+
+    def publish_then_fail(*arguments):
+        publish(*arguments)
+        if next(writes) == completed_writes:
+            raise OSError("interrupted on purpose")
+
+    def catch_up_with(name, text):
+        (inbox / name).write_text(text)
+        await_all(totals.track_column_summary(spark, *paths, width=1))
+
+    assert totals.read_quarantine(spark, paths[1]).collect() == []
+    catch_up_with("a.txt", "1000000001\n")
+    interruption = patch.object(Versions, "publish", publish_then_fail)
+    with interruption, pytest.raises(StreamingQueryException):
+        catch_up_with("b.txt", "1000000003\nx\n1000000005\n")
+    catch_up_with("c.txt", "y\n")
+    summary = totals.column_summary_table(spark, paths[1]).read()
+    assert_rows(summary.select("n_lines", "mean_value", "variance"), [(3, 1_000_000_003, 4)])
+    assert_rows(totals.read_quarantine(spark, paths[1]).select("line"), [("x",), ("y",)])
+
+
 def test_each_line_is_scored_or_quarantined_exactly_once(spark, tmp_path, inbox, paths):
     model = str(tmp_path / "model")
     weights = LocalVectors(spark, np.arange(2), np.eye(2))
