@@ -42,6 +42,14 @@ def shingle_hashes(text: bytes, size: int) -> np.ndarray:
     return hashes
 
 
+def previous_places(hashes: np.ndarray) -> np.ndarray:
+    """For each place, the nearest earlier one with the same hash, or -1."""
+    order, previous = hashes.argsort(kind="stable"), np.full(len(hashes), -1)
+    recurs = hashes[order[1:]] == hashes[order[:-1]]
+    previous[order[1:][recurs]] = order[:-1][recurs]
+    return previous
+
+
 def rehash(hashes: np.ndarray, function: int) -> np.ndarray:
     """The values of hash function number ``function``, a multiply-add with its own constants."""
     factor, shift = (xxh3_64_intdigest(name, function) for name in (b"factor", b"shift"))

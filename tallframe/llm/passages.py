@@ -8,6 +8,8 @@
 4. Only the candidates' excerpts are fetched and compared.
 5. Where the first holders have only parts of a passage, it is looked for among all other
    candidates (:mod:`~tallframe.llm.unsettled_runs`), so no exact repeat is lost at any size.
+6. Words that are still in no passage are compared with all other documents that share a pair of
+   their min-hashes and could be their source (:mod:`~tallframe.llm.later_holders`).
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from tallframe.limits import Limits
 from tallframe.llm.alignment import similar_stretches
 from tallframe.llm.compact_windows import compact_windows, rehash, shingle_hashes
 from tallframe.llm.documents import one_text_per_id, sealed
+from tallframe.llm.later_holders import LaterHolders
 from tallframe.llm.texts import Texts, limit_batch_bytes, offsets_of, utf8
 from tallframe.llm.unsettled_runs import RUN_COLUMNS, Excerpt, repeats_among, unsettled_runs
 from tallframe.operators.joins import lookup_join
@@ -35,7 +38,7 @@ from tallframe.operators.partitions import Batches
 from tallframe.operators.sieve import sieved_join
 from tallframe.operators.skew import UNSHARDED, HotKeys
 from tallframe.sources.local import as_schema, batch_of_tuples
-from tallframe.storage import Generations
+from tallframe.storage import Generations, store
 
 PASSAGE_SCHEMA = (
     "doc_id long, start long, stop long, "
@@ -62,8 +65,9 @@ class RepeatedPassages:
     have no passage, and repeats within one document do not count. Rows without an id take no
     part, and rows that share one are one document, with the greatest of their texts.
 
-    Every word of an exact repeat lies in a reported passage. An inexact repeat is compared only
-    with the first holders of its min-hashes.
+    A passage begins and ends with a shingle of its source. Every word of an exact repeat lies in
+    a reported passage. An inexact repeat is looked for in all earlier documents that share enough
+    of its min-hashes, however many others have them too.
 
     Attributes:
         min_words: The shortest passage.
@@ -97,25 +101,9 @@ class RepeatedPassages:
         docs, generations = one_text_per_id(docs), Generations()
         texts = docs.select("doc_id", utf8("text").alias("text"))
         windows = generations.store(texts.mapInArrow(self._windows, _WINDOW_SCHEMA))
-        candidates = generations.store(self._candidates(self._overlapping(_ties(windows))))
-        count = candidates.count()
-
-        own = _with_excerpts(candidates, docs, count)
-        wanted = candidates.select("source.*").distinct()
-        sources = _with_excerpts(wanted, docs, count).select(
-            F.struct(*wanted.columns).alias("source"), F.col("excerpt").alias("source_excerpt")
-        )
-        pairs = lookup_join(own, sources, ["source"], keyed_like=candidates, frame_rows=count)
-        compared = generations.store(pairs.mapInArrow(self._verifier(), _COMPARED_SCHEMA))
-        similar = compared.where(F.isnull("digest")).drop("digest", "wanted")
-        unsettled = compared.where(F.isnotnull("digest")).select(*RUN_COLUMNS)
-        passages = similar.unionByName(repeats_among(unsettled, self.min_words))
-
-        order = "start", F.desc("stop"), "source_doc_id", "source_start", "source_stop"
-        in_doc = Window.partitionBy("doc_id").orderBy(*order)
-        covered = F.max("stop").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
-        marked = passages.withColumn("covered", F.coalesce(covered, F.lit(0)))
-        return marked.where("stop > covered").drop("covered")
+        shared = generations.store(_shared(windows))
+        passages = self._in_first_holders(docs, shared)
+        return _outermost(passages.unionByName(self._in_later_holders(docs, shared, passages)))
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``text``, less each repeated passage and the white space after it."""
@@ -125,6 +113,37 @@ class RepeatedPassages:
         cleaned = F.when(F.isnull("ranges"), F.col("text")).otherwise(_without("text", "ranges"))
         return sealed(marked.select("doc_id", cleaned.alias("text")))
 
+    def _in_first_holders(self, docs: DataFrame, shared: DataFrame) -> DataFrame:
+        """The passages that the first holders of their min-hashes have, and all exact repeats."""
+        generations = Generations()
+        candidates = generations.store(self._candidates(self._overlapping(_ties(shared))))
+        compared = generations.store(self._compared(docs, candidates))
+        similar = compared.where(F.isnull("digest")).drop("digest", "wanted")
+        unsettled = compared.where(F.isnotnull("digest")).select(*RUN_COLUMNS)
+        passages = similar.unionByName(repeats_among(unsettled, self.min_words))
+        return generations.store(_outermost(passages))
+
+    def _in_later_holders(self, docs: DataFrame, shared: DataFrame, found: DataFrame) -> DataFrame:
+        """Passages for the words that those ``found`` so far leave out."""
+        settings = self.min_words, self.shingle_words, self.min_similarity, self.min_collisions
+        search = LaterHolders(*settings)
+        regions = store(search.regions(shared, found))
+        candidates = store(search.candidates(_with_excerpts(regions, docs, regions.count()), found))
+        no_runs = {"crowded_start": F.lit(0), "crowded_stop": F.lit(0)}
+        compared = self._compared(docs, candidates.withColumns(no_runs))
+        return compared.where(F.isnull("digest")).drop("digest", "wanted")
+
+    def _compared(self, docs: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Fetch both excerpts of each candidate, and give rows of ``_COMPARED_SCHEMA``."""
+        count = candidates.count()
+        own = _with_excerpts(candidates, docs, count)
+        wanted = candidates.select("source.*").distinct()
+        sources = _with_excerpts(wanted, docs, count).select(
+            F.struct(*wanted.columns).alias("source"), F.col("excerpt").alias("source_excerpt")
+        )
+        pairs = lookup_join(own, sources, ["source"], keyed_like=candidates, frame_rows=count)
+        return pairs.mapInArrow(self._verifier(), _COMPARED_SCHEMA)
+
     def _windows(self, batches: Batches) -> Batches:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
@@ -237,18 +256,33 @@ class RepeatedPassages:
         return passages, unsettled_runs(own, source, matches, crowded, width)
 
 
-def _ties(windows: DataFrame) -> DataFrame:
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other; of equal ones, that with the earliest source."""
+    order = "start", F.desc("stop"), "source_doc_id", "source_start", "source_stop"
+    in_doc = Window.partitionBy("doc_id").orderBy(*order)
+    covered = F.max("stop").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
+    marked = passages.withColumn("covered", F.coalesce(covered, F.lit(0)))
+    return marked.where("stop > covered").drop("covered")
+
+
+def _shared(windows: DataFrame) -> DataFrame:
+    """The windows whose min-hash documents share, with their ``first`` and ``last`` start."""
+    shared = _with_holders(windows).where("last_holder > source.doc_id")
+    starts = "centre - lead AS first", "centre - lead + starts - 1 AS last"
+    return shared.selectExpr("min_hash", "doc_id", "centre", *starts, "since", "source")
+
+
+def _ties(shared: DataFrame) -> DataFrame:
     """The windows of each min-hash that documents share, but the first, and the place of that one.
 
     Later windows of the first holder are tied to themselves, as they may start crowded runs too.
     """
-    tied = _with_holders(windows).where("last_holder > source.doc_id")
-    later = tied.where("doc_id > source.doc_id OR since > 0")
+    later = shared.where("doc_id > source.doc_id OR since > 0")
     return later.selectExpr(
         "doc_id",
         "centre",
-        "centre - lead AS first",
-        "centre - lead + starts - 1 AS last",
+        "first",
+        "last",
         "source.doc_id AS source_doc_id",
         "if(doc_id > source.doc_id, source.centre, centre) AS anchor",
         "if(doc_id > source.doc_id, least(since, source.until), 0) AS skip",

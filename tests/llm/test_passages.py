@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -31,7 +33,33 @@ def exact_repeats(words):
     return repeated
 
 
-def assert_sound_and_complete(passages, rows):
+def similar_repeats(words):
+    """The places of words in ranges that begin and end like a similar one in an earlier text."""
+    holders, repeated = defaultdict(list), set()
+    for doc_id, text in sorted(words.items()):
+        meetings = defaultdict(list)
+        for place in range(len(text) - 4):
+            known = holders[tuple(text[place : place + 5])]
+            for source_id, source_place in known:
+                meetings[source_id].append((place, source_place))
+            known.append((doc_id, place))
+        meetings.pop(doc_id, None)
+        for source_id, places in meetings.items():
+            for (start, source_start), (last, source_last) in combinations(places, 2):
+                if min(last - start, source_last - source_start) >= 45:
+                    own = shingles(text[start : last + 5])
+                    source = shingles(words[source_id][source_start : source_last + 5])
+                    if len(own & source) / len(own | source) >= 0.8:
+                        repeated |= {(doc_id, place) for place in range(start, last + 5)}
+    return repeated
+
+
+def edited(words, places):
+    """A copy with made-up words at ``places``."""
+    return " ".join(f"new{place}" if place in places else word for place, word in enumerate(words))
+
+
+def assert_sound_and_complete(passages, rows, repeats=exact_repeats):
     words = {doc_id: (text or "").encode().lower().split() for doc_id, text in rows}
     covered = set()
     for row in passages.collect():
@@ -40,7 +68,7 @@ def assert_sound_and_complete(passages, rows):
         assert row.source_doc_id < row.doc_id and row.stop - row.start >= 50
         assert row.similarity == len(own & source) / len(own | source) >= 0.8
         covered |= {(row.doc_id, place) for place in range(row.start, row.stop)}
-    repeated = exact_repeats(words)
+    repeated = repeats(words)
     assert repeated and not repeated - covered
 
 
@@ -117,6 +145,17 @@ def test_a_repeat_is_found_although_all_its_phrases_are_older(spark):
     assert_rows(found, [(101, 10, 70, 100, 0, 60, 1.0), (102, 20, 80, 100, 0, 60, 1.0)])
 
 
+def test_edited_repeats_are_found_although_all_their_phrases_are_older(spark, either_plan):
+    rows = []
+    for family in range(3):
+        words, first = prose(family, 80).split(), 1000 * (family + 1)
+        texts = [" ".join(words[n : n + 10] + [f"pad{first + n}"] * 50) for n in range(76)]
+        texts += [edited(words, [40]), edited(words, []), " ".join(words[:38] + words[39:])]
+        rows += [(first + n, around(text, first + n, before=n)) for n, text in enumerate(texts)]
+    found = RepeatedPassages().find(documents(spark, rows))
+    assert_sound_and_complete(found, rows, similar_repeats)
+
+
 def test_no_exact_repeat_is_lost_among_texts_of_the_same_few_sentences(spark, either_plan):
     random = Random(0)
     sentences = [prose(n, random.randint(3, 25)) for n in range(7)]
