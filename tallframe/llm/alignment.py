@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
+from tallframe.linalg.arrays import expand_runs
+from tallframe.llm.compact_windows import previous_places
+
+_PAIRS_AT_ONCE = 2**20
+_OUTLOOKS_CACHED = 1024
+
 
 class Match(NamedTuple):
     """Two ranges of shingles, without their stops, and the Jaccard similarity of their sets."""
@@ -21,12 +29,121 @@ class Match(NamedTuple):
 def similar_stretches(
     own: np.ndarray, source: np.ndarray, shift: int, min_length: int, min_similarity: float
 ) -> Iterator[Match]:
-    """Disjoint stretches of ``own`` that resemble one of ``source``, about ``shift`` further on.
+    """Stretches of ``own`` that resemble one of ``source``. They may overlap.
 
-    The range of all shared shingles is tried first. A range that is not similar enough is split
-    where the two sides part most, so an exact repeat is never split and always found.
+    Together they cover every range that is similar to one with the same first and last shingle.
+    The range of all shared shingles, about ``shift`` further on, is tried first.
     """
     places, partners = _nearest_partners(own, source, shift)
+    if not len(places) or places[-1] + 1 - places[0] < min_length:
+        return
+    matches = list(_by_splitting(own, source, places, partners, min_length, min_similarity))
+    yield from matches
+    if not matches or matches[0][:2] != (places[0], places[-1] + 1):
+        yield from _by_ends(_Side.of(own), _Side.of(source), matches, min_length, min_similarity)
+
+
+class _Side(NamedTuple):
+    """An excerpt in which each run of equal shingles, from ``starts`` to ``stops``, counts once."""
+
+    shingles: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    previous: np.ndarray
+
+    @staticmethod
+    def of(shingles: np.ndarray) -> _Side:
+        borders = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1], [True]]))
+        starts, stops = borders[:-1], borders[1:]
+        return _Side(shingles[starts], starts, stops, previous_places(shingles[starts]))
+
+    def outlook(self, is_shared: np.ndarray, min_share: float) -> Callable:
+        """By first place: where each different shingle comes, and what no similar range reaches."""
+
+        @lru_cache(_OUTLOOKS_CACHED)
+        def from_place(first: int) -> tuple[np.ndarray, int]:
+            places = first + np.flatnonzero(self.previous[first:] < first)
+            shares = is_shared[places].cumsum() / np.arange(1, len(places) + 1)
+            count = np.flatnonzero(shares >= min_share)[-1] + 1
+            return places[:count], places[count] if count < len(places) else len(self.shingles)
+
+        return from_place
+
+
+def _by_ends(
+    own: _Side, source: _Side, known: list[Match], min_length: int, min_similarity: float
+) -> Iterator[Match]:
+    """From each beginning of a common run, the longest similar range, if it lies within no other.
+
+    Adding one shingle to both sides never lowers the similarity, so other ends need no test.
+    """
+    firsts, lasts = _run_borders(own.shingles, source.shingles)
+    kinds, codes = np.unique(np.append(own.shingles, source.shingles), return_inverse=True)
+    own_codes, source_codes = codes[: len(own.shingles)], codes[len(own.shingles) :]
+    in_own, in_source = (np.bincount(c, None, len(kinds)) > 0 for c in (own_codes, source_codes))
+    own_outlook = own.outlook(in_source[own_codes], min_similarity)
+    source_outlook = source.outlook(in_own[source_codes], min_similarity)
+    stops, least_stops, reached = own.stops[lasts[0]].tolist(), own.starts + min_length, 0
+    for match in known:
+        inside = slice(*own.starts.searchsorted([match.start, match.stop]))
+        least_stops[inside] = least_stops[inside].clip(match.stop + 1)
+
+    for first, source_first, least_stop in zip(*firsts.tolist(), least_stops[firsts[0]].tolist()):
+        nearest = bisect_left(stops, max(least_stop, reached + 1))
+        if nearest == len(stops):
+            return
+        places, limit = own_outlook(first)
+        if lasts[0, nearest] >= limit:
+            continue
+        start, source_start = own.starts[first], source.starts[source_first]
+        offered, source_limit = source_outlook(source_first)
+        ends = lasts[:, nearest : lasts[0].searchsorted(limit)]
+        fits = (ends[1] < source_limit) & (source.stops[ends[1]] >= source_start + min_length)
+        if not fits.any():
+            continue
+        last, source_last = ends[:, fits]
+        sizes = places.searchsorted(last, "right") + offered.searchsorted(source_last, "right")
+        partner_of = np.full(len(kinds), -1)
+        partner_of[source_codes[offered]] = offered
+        partners = partner_of[own_codes[places]]
+        places, partners = places[partners >= 0], partners[partners >= 0]
+
+        held = places.searchsorted(last, "right")
+        at_most = np.minimum(held, np.sort(partners).searchsorted(source_last, "right"))
+        for end in np.flatnonzero(at_most / (sizes - at_most) >= min_similarity)[::-1]:
+            common = np.count_nonzero(partners[: held[end]] <= source_last[end])
+            if (similarity := common / (sizes[end] - common)) >= min_similarity:
+                reached, source_stop = own.stops[last[end]], source.stops[source_last[end]]
+                yield Match(start, reached, source_start, source_stop, similarity)
+                break
+
+
+def _run_borders(own: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of places, as columns, at which the common runs begin and at which they end."""
+    order = source.argsort(kind="stable")
+    low, high = (source.searchsorted(own, side, order) for side in ("left", "right"))
+    firsts, lasts, counts = [], [], high - low
+    step = max(1, _PAIRS_AT_ONCE // counts.max())
+    for origin in range(0, len(own), step):
+        block = np.arange(origin, min(origin + step, len(own)))
+        place, partner = block.repeat(counts[block]), order[expand_runs(low[block], counts[block])]
+        begins = (place == 0) | (partner == 0) | (own[place - 1] != source[partner - 1])
+        ends = (place == len(own) - 1) | (partner == len(source) - 1)
+        ends |= own.take(place + 1, mode="clip") != source.take(partner + 1, mode="clip")
+        firsts.append([place[begins], partner[begins]])
+        lasts.append([place[ends], partner[ends]])
+    return np.hstack(firsts), np.hstack(lasts)
+
+
+def _by_splitting(
+    own: np.ndarray,
+    source: np.ndarray,
+    places: np.ndarray,
+    partners: np.ndarray,
+    min_length: int,
+    min_similarity: float,
+) -> Iterator[Match]:
+    """Split a dissimilar range where the two sides part most. This also finds reordered text."""
     breaks = np.maximum(np.diff(places) - 1, np.abs(np.diff(partners) - 1))
     pending = [(0, len(places))] if len(places) else []
     while pending:

@@ -8,7 +8,8 @@ from random import Random
 
 import numpy as np
 
-from tallframe.llm.compact_windows import compact_windows
+from tallframe.llm.alignment import similar_stretches
+from tallframe.llm.compact_windows import compact_windows, shingle_hashes
 from tallframe.llm.passages import RepeatedPassages
 from tallframe.llm.queries import repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
@@ -114,6 +115,29 @@ def test_edited_passages_count_down_to_the_least_similarity(spark):
     assert all(0.8 <= row.similarity < 1 for row in found)
 
 
+def test_a_similar_range_may_cross_the_middle_one_of_several_edits():
+    words = prose(1, 83).split()
+    own, source = (shingle_hashes(edited(words, at).encode(), 5) for at in ([10, 41, 72], []))
+    assert list(similar_stretches(own, source, 0, 46, 0.8)) == [(11, 68, 11, 68, 52 / 62)]
+
+
+def test_verification_covers_every_similar_range_of_edited_and_repetitive_texts():
+    random = Random(0)
+    pieces = [prose(n, 6 + 4 * n) for n in range(5)] + ["la " * 12, "tra la " * 7]
+    for seed in range(60):
+        words = (prose(seed, 160) if seed % 2 else " ".join(random.choices(pieces, k=9))).split()
+        copy = edited(words, random.sample(range(len(words)), 5)).split()
+        del copy[random.randrange(len(copy))]
+        own, source = (shingle_hashes(" ".join(text).encode(), 5) for text in (copy, words))
+        covered = set()
+        for match in similar_stretches(own, source, 0, 46, 0.8):
+            one = set(own[match.start : match.stop])
+            other = set(source[match.source_start : match.source_stop])
+            assert match.similarity == len(one & other) / len(one | other) >= 0.8
+            covered |= {(1, place) for place in range(match.start, match.stop + 4)}
+        assert covered >= similar_repeats({0: words, 1: copy})
+
+
 def test_removal_keeps_first_occurrences_and_all_else(spark, small_portions):
     passage, long, own = prose(1, 70), prose(2, 20_000), prose(3, 30)
     kept = [*enumerate(ODD_TEXTS), (20, f"start {passage} end"), (21, long), (22, "la " * 3000)]
