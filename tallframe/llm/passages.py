@@ -74,13 +74,13 @@ class RepeatedPassages:
         min_similarity: The least Jaccard similarity of two passages' sets of shingles.
         hash_functions: Two passages share each min-hash with a chance equal to their similarity.
         min_collisions: How many min-hashes a candidate must share. With the defaults, this test
-            fails 3% of the shortest and least similar passages, and no exact repeat.
+            fails 0.16% of the shortest and least similar passages, and no exact repeat.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     min_similarity: float = 0.8
-    hash_functions: int = 4
+    hash_functions: int = 6
     min_collisions: int = 2
 
     def __post_init__(self) -> None:

@@ -138,6 +138,11 @@ def test_verification_covers_every_similar_range_of_edited_and_repetitive_texts(
         assert covered >= similar_repeats({0: words, 1: copy})
 
 
+def test_hardly_any_of_the_shortest_and_least_similar_passages_is_missed(spark):
+    texts = [edited(prose(n, 50).split(), places) for n in range(1000) for places in ([], [25])]
+    assert RepeatedPassages().find(documents(spark, enumerate(texts))).count() >= 995
+
+
 def test_removal_keeps_first_occurrences_and_all_else(spark, small_portions):
     passage, long, own = prose(1, 70), prose(2, 20_000), prose(3, 30)
     kept = [*enumerate(ODD_TEXTS), (20, f"start {passage} end"), (21, long), (22, "la " * 3000)]
