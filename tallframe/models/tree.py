@@ -13,7 +13,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallframe.errors import NotEnoughData
@@ -114,6 +114,7 @@ class DecisionTree:
 
         Counts add up alike in any order, so the tree never depends on the partitioning. The even
         grid resolves values that lie close together, and the other those beside huge outliers.
+        Where both fail, the cell is divided further.
         """
         entries = points.select("entries", F.posexplode("indices").alias("place", "feature"))
         stored = F.nullif(F.get("entries", "place"), F.lit(0.0)).alias("value")
@@ -126,9 +127,27 @@ class DecisionTree:
         grids = F.signum(value), F.rint(even), F.rint(F.log2(F.abs(value)) * _CELLS_PER_DOUBLING)
         arity = self._arity(F.col("feature"))
         is_allowed = arity.isNull() | ((value % 1 == 0) & value.between(0, arity - 1))
-        figures = {"n": F.count(value), "value": F.max(value), "is_allowed": F.every(is_allowed)}
-        cells = entries.groupBy("feature", *grids).agg(*(f.alias(n) for n, f in figures.items()))
-        return cells.select("feature", *figures)
+        cells = entries.withColumn("is_allowed", is_allowed).groupBy("feature", *grids)
+        return self._refined(_counted(cells), entries)
+
+    def _refined(self, cells: DataFrame, entries: DataFrame) -> DataFrame:
+        """Recount cells over their own span until each has one value or at most one bin's share."""
+        value, least, most = F.col("value"), F.col("cell.least"), F.col("cell.value")
+        share = F.sum("n").over(Window.partitionBy("feature")) / self.bins
+        is_crowded = (F.col("n") > share) & (F.col("least") < value) & F.col("is_allowed")
+        while True:
+            cells = materialize(cells.withColumn("is_crowded", is_crowded))
+            crowded, done = cells.where("is_crowded"), cells.where("NOT is_crowded")
+            if not (count := crowded.count()):
+                return cells.drop("is_crowded")
+            spans = F.collect_list(F.struct("least", "value")).alias("spans")
+            table = crowded.groupBy("feature").agg(spans)
+            inside = lookup_join(entries, table, ["feature"], table_values=3 * count)
+            holding = F.filter("spans", lambda span: value.between(span["least"], span["value"]))
+            inside = inside.withColumn("cell", F.explode(holding))
+            part = F.floor((value - least) / (most - least) * (_EVEN_CELLS_PER_BIN * self.bins))
+            parts = inside.withColumn("is_allowed", F.lit(True)).groupBy("feature", "cell", part)
+            cells = done.drop("is_crowded").unionByName(_counted(parts))
 
     def _arity(self, feature: Column) -> Column:
         features = constant_array(list(self.categorical), "int")
@@ -162,6 +181,16 @@ class DecisionTree:
         return grown
 
 
+def _counted(cells: GroupedData) -> DataFrame:
+    figures = {
+        "n": F.count("value"),
+        "least": F.min("value"),
+        "value": F.max("value"),
+        "is_allowed": F.every("is_allowed"),
+    }
+    return cells.agg(*(f.alias(n) for n, f in figures.items())).select("feature", *figures)
+
+
 def _histograms(
     router: Router, leaves: np.ndarray, classes: int, block: Block, binning: np.ndarray
 ) -> np.ndarray:

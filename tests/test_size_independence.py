@@ -72,6 +72,13 @@ def test_bins_resolve_close_values_and_those_beside_an_outlier(spark):
         assert tree.training_error() == 0
 
 
+def test_bins_resolve_close_values_that_also_have_outliers(spark, either_plan):
+    steps = np.arange(64.0)
+    for values in (np.r_[1000 + steps[:-1] / 2, 1e9], np.r_[1000 + steps[:-2] / 1e6, 1050, 1e9]):
+        tree = DecisionTree(depth=1, bins=34).fit(sparse_points(spark, values[:, None], steps > 31))
+        assert tree.training_error() == 0
+
+
 def test_a_tree_can_be_deeper_than_sixteen(spark):
     points = sparse_points(spark, np.eye(40, 18), np.arange(40) < 18)
     tree = DecisionTree(depth=30, impurity="entropy").fit(points)
