@@ -14,6 +14,7 @@ from tallframe.llm.compact_windows import previous_places
 
 _PAIRS_AT_ONCE = 2**20
 _OUTLOOKS_CACHED = 1024
+_ROUNDING = 1e-6
 
 
 class Match(NamedTuple):
@@ -37,10 +38,21 @@ def similar_stretches(
     places, partners = _nearest_partners(own, source, shift)
     if not len(places) or places[-1] + 1 - places[0] < min_length:
         return
-    matches = list(_by_splitting(own, source, places, partners, min_length, min_similarity))
+    reach, bounds = _reach(own, places, min_similarity), (min_length, min_similarity)
+    if (reach[places] - places).max() < min_length:
+        return
+    matches = list(_by_splitting(own, source, places, partners, reach, *bounds))
     yield from matches
     if not matches or matches[0][:2] != (places[0], places[-1] + 1):
-        yield from _by_ends(_Side.of(own), _Side.of(source), matches, min_length, min_similarity)
+        yield from _by_ends(_Side.of(own), _Side.of(source), matches, reach, *bounds)
+
+
+def _reach(own: np.ndarray, shared_places: np.ndarray, min_similarity: float) -> np.ndarray:
+    """For each start, the last stop up to which enough of the different shingles may be shared."""
+    gains = np.where(previous_places(own) < 0, -min_similarity, 0.0)
+    gains[shared_places] = 1 - min_similarity + _ROUNDING
+    surplus = np.concatenate([[0.0], gains.cumsum()])
+    return len(own) - np.maximum.accumulate(surplus[::-1]).searchsorted(surplus)
 
 
 class _Side(NamedTuple):
@@ -71,7 +83,12 @@ class _Side(NamedTuple):
 
 
 def _by_ends(
-    own: _Side, source: _Side, known: list[Match], min_length: int, min_similarity: float
+    own: _Side,
+    source: _Side,
+    known: list[Match],
+    reach: np.ndarray,
+    min_length: int,
+    min_similarity: float,
 ) -> Iterator[Match]:
     """From each beginning of a common run, the longest similar range, if it lies within no other.
 
@@ -88,10 +105,13 @@ def _by_ends(
         inside = slice(*own.starts.searchsorted([match.start, match.stop]))
         least_stops[inside] = least_stops[inside].clip(match.stop + 1)
 
+    last_stops = reach[own.starts].tolist()
     for first, source_first, least_stop in zip(*firsts.tolist(), least_stops[firsts[0]].tolist()):
         nearest = bisect_left(stops, max(least_stop, reached + 1))
         if nearest == len(stops):
             return
+        if stops[nearest] > last_stops[first]:
+            continue
         places, limit = own_outlook(first)
         if lasts[0, nearest] >= limit:
             continue
@@ -140,6 +160,7 @@ def _by_splitting(
     source: np.ndarray,
     places: np.ndarray,
     partners: np.ndarray,
+    reach: np.ndarray,
     min_length: int,
     min_similarity: float,
 ) -> Iterator[Match]:
@@ -152,8 +173,8 @@ def _by_splitting(
         source_start, source_stop = partners[first:end].min(), partners[first:end].max() + 1
         if min(stop - start, source_stop - source_start) < min_length:
             continue
-        similarity = _jaccard(own[start:stop], source[source_start:source_stop])
-        if similarity >= min_similarity:
+        sides = own[start:stop], source[source_start:source_stop]
+        if stop <= reach[start] and (similarity := _jaccard(*sides)) >= min_similarity:
             yield Match(start, stop, source_start, source_stop, similarity)
         else:
             inner = breaks[first : end - 1]

@@ -24,11 +24,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallframe.llm.compact_windows import previous_places, shingle_hashes
 from tallframe.operators.joins import lookup_join, many_to_many_join
 from tallframe.operators.partitions import Batches
+from tallframe.scratch import Scratch, Share
 from tallframe.sources.local import as_schema, batch_of_tuples
-from tallframe.storage import store
 
 # A shingle, its first place, and the range of words around it.
 _INDEX_SCHEMA = "shingle long, doc_id long, place long, start long, stop long"
+_PROBE_SCHEMA = f"{_INDEX_SCHEMA}, holders long"
 _ROUNDING = 1e-6
 
 
@@ -45,15 +46,57 @@ class LaterHolders:
     def _min_shingles(self) -> int:
         return self.min_words - self.shingle_words + 1
 
-    def regions(self, shared: DataFrame, passages: DataFrame) -> DataFrame:
+    def regions(self, shared: DataFrame, passages: DataFrame, scratch: Scratch) -> DataFrame:
         """Disjoint word ranges around every holder of an open key of the ``shared`` windows."""
         keys = self._keys(shared, passages)
         holders = keys.groupBy("key").agg(
             F.min("doc_id").alias("first_holder"),
             F.max(F.when(F.col("wanted"), F.col("doc_id"))).alias("last_wanting"),
         )
-        unsettled = store(holders.where("last_wanting > first_holder").select("key"))
-        held = lookup_join(keys, unsettled, ["key"], table_values=unsettled.count())
+        unsettled = scratch.store(holders.where("last_wanting > first_holder").select("key"))
+        count = unsettled.count()
+
+        def regions_in(share: Share) -> DataFrame:
+            some = self._keys(share(shared, "doc_id"), share(passages, "doc_id"))
+            return self._around(lookup_join(some, unsettled, ["key"], table_values=count))
+
+        regions = scratch.store_in_passes(regions_in, scratch.passes_for(shared.count()))
+        scratch.release(unsettled)
+        return regions
+
+    def candidates(self, excerpts: DataFrame, passages: DataFrame, scratch: Scratch) -> DataFrame:
+        """The pairs of word ranges, among the regions' ``excerpts``, that may add a passage."""
+        excerpts = scratch.store(excerpts.withColumn("digest", F.xxhash64("excerpt")))
+        firsts = excerpts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+        distinct = excerpts.join(firsts, ["digest", "doc_id"], "left_semi").drop("digest")
+        index = scratch.store(distinct.mapInArrow(self._index, _INDEX_SCHEMA))
+        indexed = index.count()
+        passes = scratch.passes_for(indexed)
+        probes = self._probes(distinct, index, passages, scratch, passes)
+        scratch.release(excerpts)
+        count, meetings = probes.agg(F.count("*"), F.sum("holders")).first()
+
+        def offered_in(share: Share) -> DataFrame:
+            source = F.struct("doc_id", "start", "stop").alias("source")
+            places = index.select("shingle", source, F.col("place").alias("source_place"))
+            probed = share(probes, "shingle").select("shingle").distinct()
+            return lookup_join(share(places, "shingle"), probed, ["shingle"], table_values=count)
+
+        offered = scratch.store_in_passes(offered_in, passes)
+        scratch.release(index)
+
+        def pairs_in(share: Share) -> DataFrame:
+            met = many_to_many_join(share(probes, "doc_id").drop("holders"), offered, ["shingle"])
+            earlier = met.where("source.doc_id < doc_id")
+            shift = F.min(F.col("source_place") - F.col("place")).alias("shift")
+            return earlier.groupBy("doc_id", "start", "stop", "source").agg(shift)
+
+        # Meetings grow with the square of a family of variants, but those of a pass with the index.
+        pairs = scratch.store_in_passes(pairs_in, scratch.passes_for(meetings or 0, indexed))
+        scratch.release(probes, offered)
+        return pairs
+
+    def _around(self, held: DataFrame) -> DataFrame:
         ranges = held.select(
             "doc_id",
             F.greatest(F.col("first") - self.min_words, F.lit(0)).alias("start"),
@@ -66,22 +109,6 @@ class LaterHolders:
         ends = F.min("start").alias("start"), F.max("stop").alias("stop")
         return ranges.groupBy("doc_id", "region").agg(*ends).drop("region")
 
-    def candidates(self, excerpts: DataFrame, passages: DataFrame) -> DataFrame:
-        """The pairs of word ranges, among the regions' ``excerpts``, that may add a passage."""
-        excerpts = store(excerpts.withColumn("digest", F.xxhash64("excerpt")))
-        firsts = excerpts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-        distinct = excerpts.join(firsts, ["digest", "doc_id"], "left_semi").drop("digest")
-        index = store(distinct.mapInArrow(self._index, _INDEX_SCHEMA))
-        probes = store(self._probes(distinct, index, passages))
-
-        source = F.struct("doc_id", "start", "stop").alias("source")
-        offered = index.select("shingle", source, F.col("place").alias("source_place"))
-        probed = probes.select("shingle").distinct()
-        offered = store(lookup_join(offered, probed, ["shingle"], table_values=probes.count()))
-        met = many_to_many_join(probes, offered, ["shingle"]).where("source.doc_id < doc_id")
-        shift = F.min(F.col("source_place") - F.col("place")).alias("shift")
-        return met.groupBy("doc_id", "start", "stop", "source").agg(shift)
-
     def _keys(self, shared: DataFrame, passages: DataFrame) -> DataFrame:
         """Per pair of windows, the starts that they have in common and whether any is uncovered."""
         found = passages.selectExpr("doc_id", "int(start) AS first", "stop")
@@ -114,29 +141,36 @@ class LaterHolders:
             columns = [shingle, doc_id, place, start, stop]
             yield pa.record_batch(columns, ["shingle", "doc_id", "place", "start", "stop"])
 
-    def _probes(self, excerpts: DataFrame, index: DataFrame, passages: DataFrame) -> DataFrame:
-        """Rows of ``_INDEX_SCHEMA``: any source of a new passage in a range has one of these."""
-        counts = index.groupBy("shingle").agg(
-            F.min("doc_id").alias("first_holder"),
-            F.max("doc_id").alias("last_holder"),
-            F.count("*").alias("n"),
-        )
-        counts = store(counts.where("last_holder > first_holder").drop("last_holder"))
-        old = lookup_join(index, counts, ["shingle"], table_values=3 * counts.count())
-        old = old.where("doc_id > first_holder").groupBy("doc_id", "start")
-        old = old.agg(F.sort_array(F.collect_list(F.struct("place", "n"))).alias("old"))
-        old = old.selectExpr("doc_id", "start", "old.place AS places", "old.n AS counts")
-        ranges = F.collect_list(F.array("start", "stop")).alias("covered")
-        regions = excerpts.join(old, ["doc_id", "start"])
-        regions = regions.join(passages.groupBy("doc_id").agg(ranges), "doc_id", "left")
-        schema = to_arrow_schema(as_schema(_INDEX_SCHEMA))
+    def _probes(
+        self,
+        excerpts: DataFrame,
+        index: DataFrame,
+        passages: DataFrame,
+        scratch: Scratch,
+        passes: int,
+    ) -> DataFrame:
+        """Rows of ``_PROBE_SCHEMA``: any source of a new passage in a range has one of these."""
+        counts = scratch.store_in_passes(lambda share: _repeated(share(index, "shingle")), passes)
+        values, schema = 3 * counts.count(), to_arrow_schema(as_schema(_PROBE_SCHEMA))
 
         def probe(batches: Batches) -> Batches:
             for batch in batches:
                 rows = [row for region in batch.to_pylist() for row in self._probes_of(region)]
                 yield batch_of_tuples(rows, schema)
 
-        return regions.mapInArrow(probe, _INDEX_SCHEMA)
+        def probes_in(share: Share) -> DataFrame:
+            old = lookup_join(share(index, "doc_id"), counts, ["shingle"], table_values=values)
+            old = old.where("doc_id > first_holder").groupBy("doc_id", "start")
+            old = old.agg(F.sort_array(F.collect_list(F.struct("place", "n"))).alias("old"))
+            old = old.selectExpr("doc_id", "start", "old.place AS places", "old.n AS counts")
+            ranges = F.collect_list(F.array("start", "stop")).alias("covered")
+            covered = share(passages, "doc_id").groupBy("doc_id").agg(ranges)
+            regions = share(excerpts, "doc_id").join(old, ["doc_id", "start"])
+            return regions.join(covered, "doc_id", "left").mapInArrow(probe, _PROBE_SCHEMA)
+
+        probes = scratch.store_in_passes(probes_in, passes)
+        scratch.release(counts)
+        return probes
 
     def _probes_of(self, region: dict) -> Iterator[tuple]:
         size, origin = self.shingle_words, region["start"]
@@ -161,7 +195,7 @@ class LaterHolders:
             probes = start + np.flatnonzero(is_probe[start:stop])
             for place in probes[np.unique(shingles[probes], return_index=True)[1]]:
                 words = origin + place, origin + start, origin + stop + size - 1
-                yield shingles[place], region["doc_id"], *words
+                yield shingles[place], region["doc_id"], *words, holders[place]
 
     def _possible(self, usable: np.ndarray, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Where a source of all ``usable`` shingles could give a passage with one of ``words``."""
@@ -179,6 +213,16 @@ class LaterHolders:
         return possible
 
 
+def _repeated(index: DataFrame) -> DataFrame:
+    """The ``first_holder`` and the number ``n`` of holders of each shingle of several documents."""
+    counts = index.groupBy("shingle").agg(
+        F.min("doc_id").alias("first_holder"),
+        F.max("doc_id").alias("last_holder"),
+        F.count("*").alias("n"),
+    )
+    return counts.where("last_holder > first_holder").drop("last_holder")
+
+
 def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and stops of the runs of true values."""
     padded = np.concatenate([[False], marks, [False]])

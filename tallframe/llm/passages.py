@@ -37,8 +37,9 @@ from tallframe.operators.joins import lookup_join
 from tallframe.operators.partitions import Batches
 from tallframe.operators.sieve import sieved_join
 from tallframe.operators.skew import UNSHARDED, HotKeys
+from tallframe.scratch import Scratch, Share
 from tallframe.sources.local import as_schema, batch_of_tuples
-from tallframe.storage import Generations, store
+from tallframe.storage import store
 
 PASSAGE_SCHEMA = (
     "doc_id long, start long, stop long, "
@@ -55,6 +56,9 @@ _COMPARED_SCHEMA = f"{PASSAGE_SCHEMA}, digest long, wanted long"
 _WORD = r"[^ \t-\r]+"
 # Excerpts of a source begin and end on this grid, so that many candidates share the same one.
 _GRID_WORDS = 16
+# In a shuffle, an excerpt takes about as much room as this many rows of numbers.
+_ROWS_PER_EXCERPT = 32
+_RANGE = ["doc_id", "start", "stop"]
 
 
 @dataclass(frozen=True)
@@ -98,12 +102,15 @@ class RepeatedPassages:
         stays. Documents without a passage have no row, so no rows give no rows.
         """
         limit_batch_bytes(docs.sparkSession)
-        docs, generations = one_text_per_id(docs), Generations()
+        docs = one_text_per_id(docs)
         texts = docs.select("doc_id", utf8("text").alias("text"))
-        windows = generations.store(texts.mapInArrow(self._windows, _WINDOW_SCHEMA))
-        shared = generations.store(_shared(windows))
-        passages = self._in_first_holders(docs, shared)
-        return _outermost(passages.unionByName(self._in_later_holders(docs, shared, passages)))
+        with Scratch(docs.sparkSession) as scratch:
+            windows = scratch.store(texts.mapInArrow(self._windows, _WINDOW_SCHEMA))
+            shared = _shared(windows, scratch)
+            scratch.release(windows)
+            passages = self._in_first_holders(docs, shared, scratch)
+            further = self._in_later_holders(docs, shared, passages, scratch)
+            return store(_outermost(passages.unionByName(further)))
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``text``, less each repeated passage and the white space after it."""
@@ -113,36 +120,59 @@ class RepeatedPassages:
         cleaned = F.when(F.isnull("ranges"), F.col("text")).otherwise(_without("text", "ranges"))
         return sealed(marked.select("doc_id", cleaned.alias("text")))
 
-    def _in_first_holders(self, docs: DataFrame, shared: DataFrame) -> DataFrame:
+    def _in_first_holders(self, docs: DataFrame, shared: DataFrame, scratch: Scratch) -> DataFrame:
         """The passages that the first holders of their min-hashes have, and all exact repeats."""
-        generations = Generations()
-        candidates = generations.store(self._candidates(self._overlapping(_ties(shared))))
-        compared = generations.store(self._compared(docs, candidates))
+        candidates = scratch.store(self._candidates(self._overlapping(_ties(shared))))
+        compared = self._compared(docs, candidates, scratch, with_runs=True)
         similar = compared.where(F.isnull("digest")).drop("digest", "wanted")
         unsettled = compared.where(F.isnotnull("digest")).select(*RUN_COLUMNS)
         passages = similar.unionByName(repeats_among(unsettled, self.min_words))
-        return generations.store(_outermost(passages))
-
-    def _in_later_holders(self, docs: DataFrame, shared: DataFrame, found: DataFrame) -> DataFrame:
-        """Passages for the words that those ``found`` so far leave out."""
+        found = scratch.store(_outermost(passages))
+        scratch.release(candidates, compared)
+        return found
+
+    def _in_later_holders(
+        self, docs: DataFrame, shared: DataFrame, found: DataFrame, scratch: Scratch
+    ) -> DataFrame:
+        """Passages for the words that those ``found`` so far leave out. Releases ``shared``."""
         settings = self.min_words, self.shingle_words, self.min_similarity, self.min_collisions
         search = LaterHolders(*settings)
-        regions = store(search.regions(shared, found))
-        candidates = store(search.candidates(_with_excerpts(regions, docs, regions.count()), found))
-        no_runs = {"crowded_start": F.lit(0), "crowded_stop": F.lit(0)}
-        compared = self._compared(docs, candidates.withColumns(no_runs))
-        return compared.where(F.isnull("digest")).drop("digest", "wanted")
-
-    def _compared(self, docs: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Fetch both excerpts of each candidate, and give rows of ``_COMPARED_SCHEMA``."""
+        regions = search.regions(shared, found, scratch)
+        scratch.release(shared)
+        excerpts = _with_excerpts(regions, docs, regions.count())
+        candidates = search.candidates(excerpts, found, scratch)
+        return self._compared(docs, candidates, scratch, with_runs=False).drop("digest", "wanted")
+
+    def _compared(
+        self, docs: DataFrame, candidates: DataFrame, scratch: Scratch, with_runs: bool
+    ) -> DataFrame:
+        """Fetch both excerpts of each candidate, and store rows of ``_COMPARED_SCHEMA``.
+
+        Each excerpt is stored once. The copies that a pass makes are bounded by their number, even
+        if a family of variants gives far more candidates.
+        """
         count = candidates.count()
-        own = _with_excerpts(candidates, docs, count)
-        wanted = candidates.select("source.*").distinct()
-        sources = _with_excerpts(wanted, docs, count).select(
-            F.struct(*wanted.columns).alias("source"), F.col("excerpt").alias("source_excerpt")
+        ranges = candidates.select(*_RANGE, F.lit(False).alias("is_source"))
+        ranges = ranges.union(candidates.select("source.*", F.lit(True)))
+        ranges = scratch.store(ranges.distinct())
+        fetched = ranges.count()
+        excerpts = scratch.store(_with_excerpts(ranges, docs, fetched))
+        own = excerpts.where("NOT is_source").drop("is_source")
+        sources = excerpts.where("is_source").select(
+            F.struct(*_RANGE).alias("source"), F.col("excerpt").alias("source_excerpt")
         )
-        pairs = lookup_join(own, sources, ["source"], keyed_like=candidates, frame_rows=count)
-        return pairs.mapInArrow(self._verifier(), _COMPARED_SCHEMA)
+        passes = scratch.passes_for(count * _ROWS_PER_EXCERPT, fetched * _ROWS_PER_EXCERPT // 2)
+
+        def compare(share: Share) -> DataFrame:
+            some, rows = share(candidates, "doc_id"), count // passes
+            pairs = some.join(share(own, "doc_id"), _RANGE)
+            pairs = lookup_join(pairs, sources, ["source"], keyed_like=some, frame_rows=rows)
+            compared = pairs.mapInArrow(self._verifier(with_runs), _COMPARED_SCHEMA)
+            return compared if with_runs else _outermost(compared)
+
+        compared = scratch.store_in_passes(compare, passes)
+        scratch.release(ranges, excerpts)
+        return compared
 
     def _windows(self, batches: Batches) -> Batches:
         for batch in batches:
@@ -217,12 +247,12 @@ class RepeatedPassages:
         )
         return chains.drop("source_doc_id", "band", "chain").fillna(0)
 
-    def _verifier(self) -> Callable[[Batches], Batches]:
+    def _verifier(self, with_runs: bool) -> Callable[[Batches], Batches]:
         schema = to_arrow_schema(as_schema(_COMPARED_SCHEMA))
 
         def verify(batches: Batches) -> Batches:
             for batch in filter(len, batches):
-                passages, runs = zip(*map(self._compare, batch.to_pylist()))
+                passages, runs = zip(*(self._compare(row, with_runs) for row in batch.to_pylist()))
                 yield batch_of_tuples([(*row, None, None) for row in chain(*passages)], schema)
                 listed = dict(zip(RUN_COLUMNS, np.concatenate(runs).T))
                 absent = pa.nulls(len(listed["digest"]))
@@ -230,7 +260,7 @@ class RepeatedPassages:
 
         return verify
 
-    def _compare(self, pair: dict) -> tuple[list[tuple], np.ndarray]:
+    def _compare(self, pair: dict, with_runs: bool) -> tuple[list[tuple], np.ndarray]:
         """A candidate's passages and unsettled runs. Its own document is no source for either."""
         size, width = self.shingle_words, self._min_shingles
         source_id, source_origin = pair["source"]["doc_id"], pair["source"]["start"]
@@ -252,6 +282,8 @@ class RepeatedPassages:
             )
             for match in matches
         ]
+        if not with_runs:
+            return passages, np.empty((0, len(RUN_COLUMNS)), np.int64)
         crowded = range(pair["crowded_start"], pair["crowded_stop"])
         return passages, unsettled_runs(own, source, matches, crowded, width)
 
@@ -265,11 +297,19 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return marked.where("stop > covered").drop("covered")
 
 
-def _shared(windows: DataFrame) -> DataFrame:
+def _shared(windows: DataFrame, scratch: Scratch) -> DataFrame:
     """The windows whose min-hash documents share, with their ``first`` and ``last`` start."""
-    shared = _with_holders(windows).where("last_holder > source.doc_id")
+    count = windows.count()
+    passes = scratch.passes_for(count)
+    shard_rows = Limits.of(windows.sparkSession).even_share(count // passes)
+    hot = HotKeys.find(windows, ["min_hash"], shard_rows)
     starts = "centre - lead AS first", "centre - lead + starts - 1 AS last"
-    return shared.selectExpr("min_hash", "doc_id", "centre", *starts, "since", "source")
+
+    def shared_in(share: Share) -> DataFrame:
+        shared = _with_holders(share(windows, "min_hash"), hot).where("last_holder > source.doc_id")
+        return shared.selectExpr("min_hash", "doc_id", "centre", *starts, "since", "source")
+
+    return scratch.store_in_passes(shared_in, passes)
 
 
 def _ties(shared: DataFrame) -> DataFrame:
@@ -289,14 +329,12 @@ def _ties(shared: DataFrame) -> DataFrame:
     )
 
 
-def _with_holders(windows: DataFrame) -> DataFrame:
+def _with_holders(windows: DataFrame, hot: HotKeys) -> DataFrame:
     """Add the first window of the same min-hash as ``source``, and its last document's id.
 
     This takes one shuffle. A frequent min-hash is cut into shards, which each get a copy of its
     first window.
     """
-    shard_rows = Limits.of(windows.sparkSession).even_share(windows.count())
-    hot = HotKeys.find(windows, ["min_hash"], shard_rows)
     sharded = hot.scatter(windows.withColumn("last_holder", F.col("doc_id")), "shard")
     if hot:
         frequent = sharded.where(F.col("shard") != UNSHARDED).groupBy("min_hash")

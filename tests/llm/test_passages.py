@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 
+from tallframe import scratch
 from tallframe.llm.alignment import similar_stretches
 from tallframe.llm.compact_windows import compact_windows, shingle_hashes
 from tallframe.llm.passages import RepeatedPassages
 from tallframe.llm.queries import repeated_passages
+from tallframe.storage import shared_folder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, limits
 
 
 def around(passage, seed, before=80, after=80):
@@ -192,6 +197,31 @@ def test_no_exact_repeat_is_lost_among_texts_of_the_same_few_sentences(spark, ei
     assert_sound_and_complete(RepeatedPassages().find(documents(spark, rows)), rows)
 
 
+def test_a_search_in_passes_finds_the_same_and_leaves_only_its_result(spark, monkeypatch):
+    random, words = Random(0), prose(1, 200).split()
+    variants = [(n, edited(words, random.sample(range(200), 6))) for n in range(20)]
+    docs, tables = documents(spark, variants), Path(urlparse(shared_folder(spark)).path)
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    local = [Path(folder.getPath()) for folder in blocks.localDirs()]
+
+    def shuffles():
+        return {file.name.split("_")[1] for folder in local for file in folder.glob("*/shuffle_*")}
+
+    old_tables, old_shuffles = set(tables.iterdir()), shuffles()
+    expected = RepeatedPassages().find(docs).collect()
+    assert len(set(tables.iterdir()) - old_tables) == 1
+    # Files go asynchronously. The two small shuffles that look for repeated ids stay.
+    deadline = time.monotonic() + 10
+    while len(shuffles() - old_shuffles) > 2:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+    monkeypatch.setattr(scratch, "_MIN_PASS_ROWS", 1)
+    with limits(spark, task_rows=50):
+        assert scratch.Scratch(spark).passes_for(10_000, at_once=1000) == 10
+        assert_rows(RepeatedPassages().find(docs), expected)
+
+
 def test_the_query_is_sound_and_covers_the_exact_repeats(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(data_dir, "documents")]
     assert_sound_and_complete(repeated_passages(spark, data_dir), rows)
