@@ -1,27 +1,29 @@
 """Sparse rows packed into blocks, for fits that pass over the same matrix many times.
 
 A pass hands each block the model vectors of its columns. Small models are broadcast, and a pass
-is one stage over cached blocks. Large ones travel along routes that are fixed once, each vector
-once to every task that needs it, so even a column that occurs in every row is never a hot key.
+is one stage over cached blocks. It is so too while tasks can scan a stored model for the vectors
+that they need. Other models travel along routes that are fixed once, each vector once to every task
+that needs it, so even a column that occurs in every row is never a hot key.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import starmap
 from operator import itemgetter
 from typing import TypeVar
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallframe.limits import Limits
-from tallframe.linalg.arrays import as_matrix
+from tallframe.linalg.arrays import as_matrix, list_lengths
 from tallframe.linalg.keyed import (
     VECTOR_SCHEMA,
     KeyedVectors,
@@ -29,12 +31,13 @@ from tallframe.linalg.keyed import (
     RowWise,
     TableVectors,
     finder,
-    map_vectors,
+    make_vectors,
     vector_batch,
     vector_sum,
 )
 from tallframe.linalg.packing import Block, pack, unpack
 from tallframe.operators.partitions import Batches
+from tallframe.side_tables import SideTable, tasks_can_scan
 from tallframe.storage import Generations, materialize
 
 Cacheable = TypeVar("Cacheable", DataFrame, RDD)
@@ -96,16 +99,23 @@ class RowBlocks:
         """Starting values: the vectors that ``make`` gives the ids of the columns."""
         return KeyedVectors.create(self._column_ids, self.column_count, width, make)
 
+    def row_vectors(
+        self, width: int, make: Callable[[np.ndarray], np.ndarray], share: float = 1.0
+    ) -> KeyedVectors:
+        """Starting values for the rows; ``share`` is as in :meth:`KeyedVectors.hold`."""
+        return self._hold_rows(make_vectors(self.row_ids, make), width, share)
+
     def map_rows(self, vectors: KeyedVectors, kernel: Kernel) -> DataFrame:
         """The vector that ``kernel`` gives each row, as a table of ``VECTOR_SCHEMA``."""
         return self._emit(vectors, lambda block, given: [(block.row_ids, kernel(block, given))])
 
     def reduce_rows(
-        self, vectors: KeyedVectors, kernel: Kernel, width: int, finish: RowWise
+        self, vectors: KeyedVectors, kernel: Kernel, width: int, finish: RowWise, share: float = 1.0
     ) -> KeyedVectors:
         """Add up the ``width`` numbers that ``kernel`` gives each part of a row, and finish them.
 
-        ``finish`` must return narrower vectors. Whole rows are finished where they lie.
+        ``finish`` must return narrower vectors. Whole rows are finished where they lie. The result
+        stays distributed if it exceeds ``share`` of the broadcast limit.
         """
 
         def emit(block: Block, given: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -114,15 +124,15 @@ class RowBlocks:
 
         final_width = finish(np.empty((0, width))).shape[1]
         gathered = self._size.whole * final_width + self._size.parts * width
-        if isinstance(vectors, LocalVectors) and 0 < gathered <= self._limits.broadcast_values:
+        allowed = share * self._limits.broadcast_values
+        if isinstance(vectors, LocalVectors) and 0 < gathered <= allowed:
             return self._gather_rows(vectors, emit, finish)
 
-        rows = self._results.store(self._emit(vectors, emit))
+        rows = self._emit(vectors, emit)
         if self._size.parts:
-            is_sum = F.size("vector") != final_width
-            sums = rows.where(is_sum).groupBy("id").agg(vector_sum(width))
-            rows = rows.where(~is_sum).union(map_vectors(sums, width, finish))
-        return KeyedVectors.hold(rows, self.row_count, final_width, stored=True)
+            by_id = rows.repartition(self._limits.tasks_for(gathered / _ENTRIES_PER_ROW), "id")
+            rows = by_id.mapInArrow(partial(_finish_parts, width, finish), VECTOR_SCHEMA)
+        return self._hold_rows(rows, final_width, share)
 
     def sum_columns(
         self, vectors: KeyedVectors, kernel: Kernel, width: int, after: KeyedVectors | None = None
@@ -222,15 +232,20 @@ class RowBlocks:
     def _by_bundle(self, frame: DataFrame) -> DataFrame:
         return frame.repartitionById(self._bundle_count, "bundle").sortWithinPartitions("bundle")
 
+    def _hold_rows(self, rows: DataFrame, width: int, share: float) -> KeyedVectors:
+        stored = self._results.store(rows)
+        vectors = KeyedVectors.hold(stored, self.row_count, width, stored=True, share=share)
+        if isinstance(vectors, TableVectors) and tasks_can_scan(rows.sparkSession, vectors.count):
+            vectors.side_table = SideTable.of(stored)
+        return vectors
+
     def _gather_rows(self, vectors: LocalVectors, emit: _Emitter, finish: RowWise) -> LocalVectors:
         find = vectors.finder()
         emitted = self._unpacked.map(lambda block: emit(block, find(block.column_ids))).collect()
         (whole_ids, finished), (part_ids, parts) = (
             map(np.concatenate, zip(*kind)) for kind in zip(*emitted)
         )
-        long_ids, places = np.unique(part_ids, return_inverse=True)
-        sums = np.zeros((len(long_ids), parts.shape[1]))
-        np.add.at(sums, places, parts)
+        long_ids, sums = _add_parts(part_ids, parts)
         ids, values = np.concatenate([whole_ids, long_ids]), np.vstack([finished, finish(sums)])
         ascending = np.argsort(ids)
         return LocalVectors(self._blocks.sparkSession, ids[ascending], values[ascending])
@@ -239,6 +254,8 @@ class RowBlocks:
         """One pass as a table of ``VECTOR_SCHEMA``. Columns without a vector get zeros."""
         if isinstance(vectors, LocalVectors):
             return self._broadcast_pass(vectors, emit)
+        if vectors.side_table is not None:
+            return self._scanning_pass(vectors.side_table, vectors.width, emit)
         return self._joined_pass(vectors, emit)
 
     def _broadcast_pass(self, vectors: LocalVectors, emit: _Emitter) -> DataFrame:
@@ -251,6 +268,21 @@ class RowBlocks:
 
         return self._arrays.mapInArrow(apply, VECTOR_SCHEMA)
 
+    def _scanning_pass(self, table: SideTable, width: int, emit: _Emitter) -> DataFrame:
+        def apply(batches: Batches) -> Batches:
+            blocks = [unpack(packed.as_py()) for batch in batches for packed in batch["arrays"]]
+            if not blocks:
+                return
+            codes, wanted = pd.factorize(np.concatenate([block.column_ids for block in blocks]))
+            values = np.zeros((len(wanted), width))
+            for places, batch in table.matches("id", wanted):
+                values[places] = as_matrix(batch["vector"], width)
+            for block in blocks:
+                own, codes = np.split(codes, [len(block.column_ids)])
+                yield from starmap(vector_batch, emit(block, values.take(own, axis=0)))
+
+        return self._arrays_by_bundle.mapInArrow(apply, VECTOR_SCHEMA)
+
     def _joined_pass(self, vectors: KeyedVectors, emit: _Emitter) -> DataFrame:
         width = vectors.width
 
@@ -266,3 +298,23 @@ class RowBlocks:
         deliveries = self._by_bundle(deliveries).groupBy("bundle")
         together = self._arrays_by_bundle.groupBy("bundle").cogroup(deliveries)
         return together.applyInArrow(apply, VECTOR_SCHEMA)
+
+
+def _add_parts(ids: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    long_ids, places = np.unique(ids, return_inverse=True)
+    sums = np.zeros((len(long_ids), parts.shape[1]))
+    np.add.at(sums, places, parts)
+    return long_ids, sums
+
+
+def _finish_parts(width: int, finish: RowWise, batches: Batches) -> Batches:
+    """Add up and finish the vectors of ``width``. Narrower ones are finished already."""
+    ids, sums = np.empty(0, np.int64), np.empty((0, width))
+    for batch in batches:
+        is_part = list_lengths(batch["vector"]) == width
+        yield batch.filter(~is_part)
+        parts = batch.filter(is_part)
+        ids = np.concatenate([ids, parts["id"].to_numpy()])
+        ids, sums = _add_parts(ids, np.vstack([sums, as_matrix(parts["vector"], width)]))
+    if len(ids):
+        yield vector_batch(ids, finish(sums)).cast(batch.schema)

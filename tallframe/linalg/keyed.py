@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from tallframe.limits import Limits
 from tallframe.linalg.arrays import as_lists, as_matrix
 from tallframe.operators.partitions import Batches
+from tallframe.side_tables import SideTable
 from tallframe.sources.local import from_arrow
 from tallframe.sources.reports import read_json, write_json
 from tallframe.storage import Generations, materialize
@@ -62,6 +63,15 @@ def map_vectors(frame: DataFrame, width: int, function: RowWise) -> DataFrame:
     return frame.mapInArrow(apply, VECTOR_SCHEMA)
 
 
+def make_vectors(ids: DataFrame, make: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The vectors that ``make`` gives the values of column ``id``, as rows of ``VECTOR_SCHEMA``."""
+
+    def apply(batches: Batches) -> Batches:
+        return (vector_batch(batch["id"], make(batch["id"].to_numpy())) for batch in batches)
+
+    return ids.mapInArrow(apply, VECTOR_SCHEMA)
+
+
 def vector_sum(width: int) -> Column:
     """An aggregate: the element-wise sum of column ``vector``."""
     sums = ", ".join(f"coalesce(sum(vector[{index}]), 0D)" for index in range(width))
@@ -82,9 +92,16 @@ class KeyedVectors(ABC):
     width: int
 
     @staticmethod
-    def hold(frame: DataFrame, count: int, width: int, stored: bool = False) -> KeyedVectors:
-        """Compute a table of ``VECTOR_SCHEMA`` once and keep it where its size allows."""
-        if Limits.of(frame.sparkSession).can_broadcast(count * width):
+    def hold(
+        frame: DataFrame, count: int, width: int, stored: bool = False, share: float = 1.0
+    ) -> KeyedVectors:
+        """Compute a table of ``VECTOR_SCHEMA`` once and keep it where its size allows.
+
+        Args:
+            stored: Whether ``frame`` lies on shared storage already.
+            share: The part of the broadcast limit up to which the vectors become arrays.
+        """
+        if count * width <= share * Limits.of(frame.sparkSession).broadcast_values:
             table = frame.toArrow().sort_by("id")
             values = as_matrix(table["vector"], width)
             return LocalVectors(frame.sparkSession, table["id"].to_numpy(), values)
@@ -95,18 +112,14 @@ class KeyedVectors(ABC):
         ids: DataFrame, count: int, width: int, make: Callable[[np.ndarray], np.ndarray]
     ) -> KeyedVectors:
         """The vectors that ``make`` gives the ``count`` distinct values of column ``id``."""
-
-        def apply(batches: Batches) -> Batches:
-            return (vector_batch(batch["id"], make(batch["id"].to_numpy())) for batch in batches)
-
-        return KeyedVectors.hold(ids.mapInArrow(apply, VECTOR_SCHEMA), count, width)
+        return KeyedVectors.hold(make_vectors(ids, make), count, width)
 
     @staticmethod
-    def load(spark: SparkSession, path: str) -> KeyedVectors:
-        """Read what :meth:`save` wrote."""
+    def load(spark: SparkSession, path: str, share: float = 1.0) -> KeyedVectors:
+        """Read what :meth:`save` wrote; ``share`` is as in :meth:`hold`."""
         shape = read_json(spark, f"{path}/{_SHAPE_FILE}")
         frame = spark.read.schema(VECTOR_SCHEMA).parquet(path)
-        return KeyedVectors.hold(frame, shape["count"], shape["width"], stored=True)
+        return KeyedVectors.hold(frame, shape["count"], shape["width"], stored=True, share=share)
 
     def save(self, path: str) -> None:
         """Write the vectors to a new Parquet folder."""
@@ -200,12 +213,13 @@ class LocalVectors(KeyedVectors):
 
 
 class TableVectors(KeyedVectors):
-    """Vectors that stay distributed."""
+    """Vectors that stay distributed. If tasks may scan them, they have a ``side_table``."""
 
     def __init__(self, frame: DataFrame, count: int, width: int) -> None:
         self._frame = frame
         self.count = count
         self.width = width
+        self.side_table: SideTable | None = None
         self._observed: Observation | None = None
 
     def stored_in(self, generations: Generations) -> TableVectors:

@@ -82,7 +82,7 @@ class AlternatingLeastSquares:
             _grouped(ratings, "item_id", "user_id", part_size) as by_item,
         ):
             start = partial(_random_directions, self.rank, self.seed)
-            users = KeyedVectors.create(by_user.row_ids, by_user.row_count, self.rank, start)
+            users = by_user.row_vectors(self.rank, start)
             for _ in range(self.iterations):
                 items = self._best_factors(by_item, users)
                 users = self._best_factors(by_user, items)
