@@ -53,16 +53,25 @@ class ItemTree:
         return _Group(centre, (high - low) / 2, radius, top_norm, items, halves)
 
     def contenders(
-        self, users: np.ndarray, excluded: tuple[np.ndarray, np.ndarray], count: int
+        self,
+        users: np.ndarray,
+        excluded: tuple[np.ndarray, np.ndarray],
+        count: int,
+        floors: np.ndarray | None = None,
     ) -> tuple[np.ndarray, ...]:
-        """User rows, item rows and scores that include each user's ``count`` best, with ties."""
+        """User rows, item rows and scores that include each user's ``count`` best, with ties.
+
+        Scores below a user's entry of ``floors`` are not wanted; NaN is no floor.
+        """
         turned, norms = users @ self._axes, np.linalg.norm(users, axis=1)
         # Each user's best scores so far; the last place stands in column 0.
         leaders = np.full((len(users), count), -np.finfo(float).max)
+        if floors is not None:
+            leaders = np.fmax(leaders, floors[:, None])
         by_item = excluded[1].argsort()
         barred_users = excluded[0][by_item]
         barred_starts = excluded[1][by_item].searchsorted(np.arange(len(self._items) + 1))
-        found = []
+        found = [(*np.empty((2, 0), np.intp), np.empty(0))]
 
         def bound(group: _Group, rows: np.ndarray) -> np.ndarray:
             some, norm = turned[rows], norms[rows]
@@ -97,4 +106,6 @@ class ItemTree:
 
         for band in self._bands:
             visit([band], np.arange(len(users)))
-        return tuple(np.concatenate(parts) for parts in zip(*found))
+        rows, items, scores = map(np.concatenate, zip(*found))
+        stays = scores >= leaders[rows, 0]
+        return rows[stays], items[stays], scores[stays]

@@ -28,8 +28,11 @@ from tallframe.operators.ordering import with_row_index
 from tallframe.operators.rows import expand_range
 from tallframe.storage import materialize
 
-# A score is far cheaper than a row: a task takes on this many times its number of rows.
+# This many scores keep a core about as busy as one row.
 _SCORES_PER_ROW = 256
+# Packed numbers are cheaper than rows: a task holds this many times its number of rows.
+_VALUES_PER_ROW = 8
+_USERS_AT_ONCE = 2**15
 # Keeps floating-point error from pruning an item that ties for the last place.
 _SLACK = 1 + 1e-9
 
@@ -42,10 +45,11 @@ def recommend(model: FactorModel, rated: DataFrame, count: int = 10) -> DataFram
     """
     catalogue = _Catalogue.of(model, rated)
     users = model.users.to_frame().withColumnRenamed("id", "user_id")
-    finalists = catalogue.search(users.withColumn("shard", F.lit(0)), {0: model.users.count}, count)
+    first_visits = users.withColumns({"shard": F.lit(0), "last_place": F.lit(-math.inf)})
+    finalists = catalogue.search(first_visits, {0: model.users.count}, count)
     if len(catalogue.top_norms) > 1:
         finalists = materialize(finalists)
-        visits = materialize(catalogue.further_visits(users, finalists, count))
+        visits = catalogue.further_visits(users, finalists, count)
         visitors = dict(visits.groupBy("shard").count().collect())
         finalists = finalists.union(catalogue.search(visits, visitors, count))
 
@@ -55,6 +59,14 @@ def recommend(model: FactorModel, rated: DataFrame, count: int = 10) -> DataFram
     return ranked.where(F.col("item_rank") <= count)
 
 
+def shard_copies(limits: Limits, visitors: int, shard_size: int, values_per_visit: float) -> int:
+    """How many tasks get a copy of a shard: only as many as memory and idle cores call for."""
+    for_memory = math.ceil(visitors * values_per_visit / (limits.task_rows * _VALUES_PER_ROW))
+    for_work = limits.tasks_for(visitors * (values_per_visit + shard_size / _SCORES_PER_ROW))
+    busy = min(for_work, limits.cores)
+    return busy * math.ceil(for_memory / busy)
+
+
 @dataclass(frozen=True)
 class _Catalogue:
     """The items in shards that each fit into a task.
@@ -63,6 +75,7 @@ class _Catalogue:
         items: Rows ``(item_id, vector, shard)``.
         exclusions: Per ``user_id`` and ``shard``, the ``excluded`` items; a shard bounds the list.
         top_norms: The largest norm of each shard, descending.
+        mean_rated: The rated pairs per user.
     """
 
     items: DataFrame
@@ -70,6 +83,7 @@ class _Catalogue:
     top_norms: list[float]
     shard_size: int
     rank: int
+    mean_rated: float
 
     @classmethod
     def of(cls, model: FactorModel, rated: DataFrame) -> _Catalogue:
@@ -77,6 +91,7 @@ class _Catalogue:
         size = min(item_count, math.ceil(Limits.of(rated.sparkSession).task_rows / rank))
         items = model.items.to_frame().withColumnRenamed("id", "item_id")
         rated = rated.select("user_id", "item_id")
+        mean_rated = rated.count() / max(1, model.users.count)
         if size == item_count:
             items, rated = (table.withColumn("shard", F.lit(0)) for table in (items, rated))
             top_norms = [math.inf]
@@ -89,30 +104,31 @@ class _Catalogue:
             shards = items.select("item_id", "shard")
             rated = lookup_join(rated, shards, ["item_id"], table_values=2 * item_count)
         excluded = rated.groupBy("user_id", "shard").agg(F.collect_set("item_id").alias("excluded"))
-        return cls(items.select("item_id", "vector", "shard"), excluded, top_norms, size, rank)
+        items = items.select("item_id", "vector", "shard")
+        return cls(items, excluded, top_norms, size, rank, mean_rated)
 
     def further_visits(self, users: DataFrame, finalists: DataFrame, count: int) -> DataFrame:
-        """Each user once for every later shard that might improve on their finalists."""
+        """Each user once for every later shard that might improve on their ``last_place``."""
         last_place = F.when(F.count("*") >= count, F.min("prediction")).alias("last_place")
         least_norm = F.try_divide("last_place", _SLACK * F.sqrt(dot("vector", "vector")))
         later = self.top_norms[:0:-1]
         last_shard = len(later) - count_below(constant_array(later), least_norm, len(later))
         bounded = users.join(finalists.groupBy("user_id").agg(last_place), "user_id", "left")
-        reaching = bounded.select("user_id", "vector", last_shard.alias("last_shard"))
+        reaching = materialize(bounded.withColumn("last_shard", last_shard))
         return expand_range(reaching, F.lit(1), "last_shard", "shard").drop("last_shard")
 
     def search(self, visits: DataFrame, visitors: dict[int, int], count: int) -> DataFrame:
         """The best items of each visit; ``visitors`` says how many users come to each shard."""
         limits = Limits.of(visits.sparkSession)
-        work_per_visit = self.rank + self.shard_size / _SCORES_PER_ROW
+        values_per_visit = self.rank + count + self.mean_rated
         copies_by_shard = [
-            limits.tasks_for(visitors[shard] * work_per_visit) if shard in visitors else 0
+            shard_copies(limits, visitors.get(shard, 0), self.shard_size, values_per_visit)
             for shard in range(len(self.top_norms))
         ]
         copies = constant_array(copies_by_shard, "int")[F.col("shard")]
         end = constant_array(np.cumsum(copies_by_shard).tolist(), "int")[F.col("shard")]
 
-        users = visits.join(self.exclusions, ["user_id", "shard"], "left")
+        users = visits.join(self.exclusions.where(copies > 0), ["user_id", "shard"], "left")
         users = users.withColumn("task", end - 1 - F.pmod(F.hash("user_id"), copies))
         items = self.items.where(copies > 0)
         items = items.withColumn("task", F.explode(F.sequence(end - copies, end - 1)))
@@ -133,12 +149,16 @@ def _best_in_shard(users: pa.Table, items: pa.Table, rank: int, count: int) -> p
     names = ["user_id", "item_id", "prediction"]
     if users.num_rows == 0:
         return pa.table([user_ids, item_ids[:0], np.empty(0)], names)
-    excluded_items = pc.index_in(pc.list_flatten(users["excluded"]), pa.array(item_ids)).to_numpy()
-    excluded_users = np.repeat(np.arange(users.num_rows), list_lengths(users["excluded"]))
-
-    tree = ItemTree(item_vectors, user_vectors)
-    rows, places, scores = tree.contenders(user_vectors, (excluded_users, excluded_items), count)
-    order = np.lexsort((item_ids[places], -scores, rows))
-    standing = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-    best = order[standing < count]
-    return pa.table([user_ids[rows[best]], item_ids[places[best]], scores[best]], names)
+    tree, found = ItemTree(item_vectors, user_vectors), []
+    for start in range(0, users.num_rows, _USERS_AT_ONCE):
+        some = slice(start, start + _USERS_AT_ONCE)
+        lists, floors = users["excluded"][some], users["last_place"][some].to_numpy()
+        excluded_items = pc.index_in(pc.list_flatten(lists), pa.array(item_ids)).to_numpy()
+        excluded = np.repeat(np.arange(len(lists)), list_lengths(lists)), excluded_items
+        rows, places, scores = tree.contenders(user_vectors[some], excluded, count, floors)
+        order = np.lexsort((item_ids[places], -scores, rows))
+        standing = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        best = order[standing < count]
+        columns = [user_ids[some][rows[best]], item_ids[places[best]], scores[best]]
+        found.append(pa.table(columns, names))
+    return pa.concat_tables(found)
