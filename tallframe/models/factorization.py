@@ -27,6 +27,9 @@ from tallframe.models.base import Model
 from tallframe.operators.joins import lookup_join
 from tallframe.operators.skew import UNSHARDED, HotKeys
 
+# Factors are applied by joins, so only those far below the broadcast limit are loaded as arrays.
+_LOADED_SHARE = 1 / 16
+
 
 @dataclass(frozen=True)
 class FactorModel(Model):
@@ -54,7 +57,8 @@ class FactorModel(Model):
 
     @classmethod
     def _restore(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> Self:
-        return cls(*(KeyedVectors.load(spark, f"{path}/{side}") for side in ("users", "items")))
+        folders = (f"{path}/{side}" for side in ("users", "items"))
+        return cls(*(KeyedVectors.load(spark, folder, _LOADED_SHARE) for folder in folders))
 
 
 @dataclass(frozen=True)
@@ -70,6 +74,11 @@ class AlternatingLeastSquares:
         if min(self.rank, self.iterations, self.penalty) <= 0:
             raise ValueError("rank, iterations and penalty must be positive")
 
+    @property
+    def _share(self) -> float:
+        """The factors of all iterations together must fit the broadcast limit to be collected."""
+        return 1 / self.iterations
+
     def fit(self, ratings: DataFrame) -> FactorModel:
         """Fit non-null, finite ratings, which are read several times. Repeated pairs all count."""
         count = ratings.count()
@@ -82,7 +91,7 @@ class AlternatingLeastSquares:
             _grouped(ratings, "item_id", "user_id", part_size) as by_item,
         ):
             start = partial(_random_directions, self.rank, self.seed)
-            users = by_user.row_vectors(self.rank, start)
+            users = by_user.row_vectors(self.rank, start, self._share)
             for _ in range(self.iterations):
                 items = self._best_factors(by_item, users)
                 users = self._best_factors(by_user, items)
@@ -91,7 +100,8 @@ class AlternatingLeastSquares:
     def _best_factors(self, groups: RowBlocks, fixed: KeyedVectors) -> KeyedVectors:
         """One side's optimal vectors while those of the other side stay fixed."""
         equations, solve = partial(_normal_equations, self.penalty), partial(_solve, self.rank)
-        return groups.reduce_rows(fixed, equations, self.rank * (self.rank + 1), solve)
+        width = self.rank * (self.rank + 1)
+        return groups.reduce_rows(fixed, equations, width, solve, self._share)
 
 
 def _grouped(ratings: DataFrame, key: str, other: str, part_size: int) -> RowBlocks:

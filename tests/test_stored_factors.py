@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallframe.linalg import blocks
+from tallframe.linalg.keyed import TableVectors
 from tallframe.models.factorization import AlternatingLeastSquares
 from tests.support import assert_rows, frame, limits
 
@@ -25,3 +26,13 @@ def test_tasks_scan_the_factors_and_routes_give_the_same(spark, monkeypatch, rat
             assert_rows(learner.fit(ratings).transform(ratings), expected)
         monkeypatch.setattr(blocks, "tasks_can_scan", lambda spark, rows: False)
         assert_rows(learner.fit(ratings).transform(ratings), expected)
+
+
+def test_factors_that_fit_the_limit_only_once_are_never_collected(spark, tmp_path, ratings):
+    learner = AlternatingLeastSquares(rank=2, iterations=3)
+    with limits(spark, task_rows=2_000_000, broadcast_values=100):
+        fitted = learner.fit(ratings)
+        loaded = fitted.save_and_reload(spark, str(tmp_path / "model"))
+    for factors in (fitted.users, fitted.items, loaded.users, loaded.items):
+        assert factors.count * factors.width <= 100 and isinstance(factors, TableVectors)
+    assert_rows(loaded.transform(ratings), learner.fit(ratings).transform(ratings).collect())
