@@ -7,6 +7,9 @@ only as many as memory and idle cores call for.
 
 Nothing is capped. A column that is too crowded for one tile is shared by several, each with part
 of its rows, and their sums are added. Very long rows are cut into stripes of partner columns.
+
+A matrix of more than one task's cells is multiplied without those copies, by
+:mod:`~tallframe.linalg.column_groups`, as long as scanning it once per group is the cheaper way.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,14 +26,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallframe.limits import Limits
 from tallframe.linalg.arrays import expand_runs, list_lengths, list_values
+from tallframe.linalg.column_groups import PAIR_SCHEMA, grouped_products
+from tallframe.linalg.tallies import RANK_DECIMALS
 from tallframe.operators.joins import broadcast_if_small, lookup_join, many_to_many_join
 from tallframe.operators.rows import where_computed
+from tallframe.side_tables import SCANNED_PER_ROW, tasks_can_scan
 from tallframe.storage import materialize
 
-_PAIR_SCHEMA = "col_a long, col_b long, n_common long, dot double"
 _CELL_FIELDS = ["col_idx", "cell_value"]
 # Products and packed cells are cheaper than rows: a tile takes this many times a task's rows.
 _PRODUCTS_PER_ROW = 4
@@ -56,7 +63,8 @@ class ColumnTotals:
         norm = F.sqrt(F.sum(F.col("cell_value") * F.col("cell_value"))).alias("norm")
         totals = cells.groupBy("col_idx").agg(norm, F.count("*").alias("column_size"))
         self._totals = materialize(totals)
-        self._values = 3 * self._totals.count()
+        self.column_count = self._totals.count()
+        self._values = 3 * self.column_count
         self.cells = lookup_join(cells, self._totals, ["col_idx"], "left", self._values)
 
     def with_norm(self, rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -65,14 +73,20 @@ class ColumnTotals:
         return rows.join(broadcast_if_small(norms, self._values), column, "left")
 
 
-def column_products(cells: DataFrame, select: Selection | None = None) -> DataFrame:
+def column_products(cells: DataFrame, count: int | None = None, columns: int = 0) -> DataFrame:
     """Rows ``(col_a, col_b, n_common, dot)`` from cells that carry their ``column_size``.
 
     Args:
-        select: Picks each column's partners. Without it, all ``col_a < col_b`` are returned, and
-            no other product is computed.
+        count: The rows include each column's partners with that many largest products. Without it,
+            all ``col_a < col_b`` are returned.
+        columns: How many columns need room for such partners.
     """
-    tiling = _Tiling.of(cells)
+    shape = _Shape.of(cells)
+    if group_count := shape.group_count(cells, (count or 0) * columns):
+        if (pairs := grouped_products(cells, group_count, count)) is not None:
+            return pairs
+    tiling = _Tiling.of(shape, Limits.of(cells.sparkSession))
+    select = None if count is None else partial(_best_partners, count)
     placed = cells.withColumns({"tile": tiling.tile(), "stripe": tiling.stripe()})
     deal = _deal_stripes(placed) if tiling.stripes > 1 else _deal_rows(placed, tiling)
     pairs = _multiply(deal(lambda tile: tile >= 0), tiling, select)
@@ -83,6 +97,43 @@ def column_products(cells: DataFrame, select: Selection | None = None) -> DataFr
     return pairs
 
 
+def _best_partners(count: int, products: Products) -> np.ndarray:
+    closeness = np.round(products.dot, RANK_DECIMALS)
+    if len(closeness) <= count:
+        return np.arange(len(closeness))
+    contenders = np.flatnonzero(closeness >= np.partition(closeness, -count)[-count])
+    return contenders[np.lexsort((products.col_b[contenders], -closeness[contenders]))[:count]]
+
+
+class _Shape(NamedTuple):
+    """Per magnitude of rows: their cells, longest one, largest column, and rows without an id."""
+
+    entries: np.ndarray
+    lengths: np.ndarray
+    crowding: np.ndarray
+    unnamed: np.ndarray
+
+    @classmethod
+    def of(cls, cells: DataFrame) -> _Shape:
+        rows = cells.groupBy("row_idx").agg(
+            F.count("*").alias("length"), F.max("column_size").alias("crowding")
+        )
+        by_magnitude = rows.groupBy(F.floor(F.log2("length"))).agg(
+            F.sum("length"), F.max("length"), F.max("crowding"), F.count_if(F.isnull("row_idx"))
+        )
+        return cls(*np.array(by_magnitude.collect() or [[1] * 5], float).T[1:])
+
+    def group_count(self, cells: DataFrame, kept_pairs: int) -> int:
+        """Into how many groups of columns to divide the cells, or 0 if tiles serve better."""
+        limits, size = Limits.of(cells.sparkSession), self.entries.sum()
+        groups = limits.tasks_for(size + kept_pairs)
+        numbered = isinstance(cells.schema["row_idx"].dataType, IntegralType)
+        pays = groups * size <= SCANNED_PER_ROW * (self.entries @ self.lengths)
+        if size <= limits.task_rows or self.unnamed.any() or not (numbered and pays):
+            return 0
+        return groups if tasks_can_scan(cells.sparkSession, self.crowding.max()) else 0
+
+
 @dataclass(frozen=True)
 class _Tiling:
     """How the product is divided: ``tiles`` groups of columns times ``stripes`` of partners.
@@ -98,15 +149,8 @@ class _Tiling:
     has_crowded_columns: bool
 
     @classmethod
-    def of(cls, cells: DataFrame) -> _Tiling:
-        rows = cells.groupBy("row_idx").agg(
-            F.count("*").alias("length"), F.max("column_size").alias("crowding")
-        )
-        by_magnitude = rows.groupBy(F.floor(F.log2("length"))).agg(
-            F.sum("length"), F.max("length"), F.max("crowding")
-        )
-        _, entries, lengths, crowding = np.array(by_magnitude.collect() or [[1] * 4], float).T
-        limits = Limits.of(cells.sparkSession)
+    def of(cls, shape: _Shape, limits: Limits) -> _Tiling:
+        entries, lengths, crowding, _ = shape
 
         def fits(tasks: int) -> bool:
             received = entries @ (1 - (1 - 1 / tasks) ** lengths)
@@ -171,7 +215,7 @@ def _multiply(dealt: DataFrame, tiling: _Tiling, select: Selection | None) -> Da
         dealt.select(task, "owned", *(f"partners.{name}" for name in _CELL_FIELDS))
         .repartitionById(tiling.tiles * tiling.stripes, "task")
         .groupBy("task")
-        .applyInArrow(lambda rows: _multiply_tile(rows, select), _PAIR_SCHEMA)
+        .applyInArrow(lambda rows: _multiply_tile(rows, select), PAIR_SCHEMA)
     )
 
 

@@ -5,8 +5,6 @@ A sparse matrix is given as one row ``(row_idx, col_idx, cell_value)`` per non-z
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +12,10 @@ from pyspark.sql import functions as F
 from tallframe.functions import draws
 from tallframe.functions.scalars import constant_array
 from tallframe.linalg.moments import moments_of
-from tallframe.linalg.products import ColumnTotals, Products, column_products
+from tallframe.linalg.products import ColumnTotals, column_products
+from tallframe.linalg.tallies import RANK_DECIMALS
 from tallframe.storage import materialize
 
-# Neighbours are ranked by their cosine at this many decimals, so that noise breaks no ties.
-RANK_DECIMALS = 9
 # A sampled cosine has a standard deviation of at most the threshold divided by this.
 _SAMPLING_PRECISION = 8
 
@@ -34,7 +31,8 @@ def column_cosines(cells: DataFrame) -> DataFrame:
 
 def nearest_columns(cells: DataFrame, count: int) -> DataFrame:
     """Each column's ``count`` most similar others, by ``rank`` from 1; ties go to the lower id."""
-    pairs = column_products(_normalized(ColumnTotals(cells).cells), partial(_best_partners, count))
+    totals = ColumnTotals(cells)
+    pairs = column_products(_normalized(totals.cells), count, totals.column_count)
     pairs = pairs.withColumnRenamed("dot", "cosine")
     closeness = F.round("cosine", RANK_DECIMALS)
     rank = F.row_number().over(Window.partitionBy("col_a").orderBy(closeness.desc(), "col_b"))
@@ -91,11 +89,3 @@ def _thinned(value: Column, norm: Column, threshold: float, draw: Column) -> Col
 def _normalized(cells: DataFrame) -> DataFrame:
     """Columns of length 1, whose products are their cosines, so that no norm has to travel."""
     return cells.withColumn("cell_value", F.try_divide("cell_value", "norm")).drop("norm")
-
-
-def _best_partners(count: int, products: Products) -> np.ndarray:
-    closeness = np.round(products.dot, RANK_DECIMALS)
-    if len(closeness) <= count:
-        return np.arange(len(closeness))
-    contenders = np.flatnonzero(closeness >= np.partition(closeness, -count)[-count])
-    return contenders[np.lexsort((products.col_b[contenders], -closeness[contenders]))[:count]]
