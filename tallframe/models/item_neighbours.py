@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallframe.linalg.similarity import RANK_DECIMALS, nearest_columns
+from tallframe.limits import Limits
+from tallframe.linalg.arrays import expand_runs, list_lengths, starts_of
+from tallframe.linalg.similarity import nearest_columns
+from tallframe.linalg.tallies import (
+    RANK_DECIMALS,
+    RANK_SLACK,
+    contenders,
+    portions,
+    standings,
+    sum_by_key,
+)
 from tallframe.operators.joins import lookup_join
-from tallframe.storage import materialize
+from tallframe.operators.partitions import Batches
+from tallframe.side_tables import SideTable, tasks_can_scan
+from tallframe.sources.local import as_schema
+from tallframe.storage import materialize, store
+
+_TALLY_SCHEMA = "item_id long, score double, n_votes long"
 
 
 def recommend_by_neighbours(ratings: DataFrame, neighbours: int = 10, count: int = 10) -> DataFrame:
@@ -19,8 +40,24 @@ def recommend_by_neighbours(ratings: DataFrame, neighbours: int = 10, count: int
     ratings = materialize(ratings.select("user_id", "item_id", "rating"))
     similar = nearest_columns(ratings.toDF("row_idx", "col_idx", "cell_value"), neighbours)
     listed = F.collect_list(F.struct(F.col("col_b").alias("item_id"), "cosine")).alias("near")
-    lists = materialize(similar.groupBy(F.col("col_a").alias("item_id")).agg(listed))
-    voters = lookup_join(ratings, lists, ["item_id"], table_values=2 * neighbours * lists.count())
+    lists = store(similar.groupBy(F.col("col_a").alias("item_id")).agg(listed))
+    spark, list_count = ratings.sparkSession, lists.count()
+    if tasks_can_scan(spark, list_count):
+        tasks = Limits.of(spark).tasks_for(ratings.count())
+        tally = partial(_best_tallies, SideTable.of(lists), count)
+        schema = StructType([ratings.schema["user_id"], *as_schema(_TALLY_SCHEMA)])
+        tallies = ratings.repartition(tasks, "user_id").mapInArrow(tally, schema)
+    else:
+        tallies = _joined_tallies(ratings, lists, 2 * neighbours * list_count)
+    best_first = Window.partitionBy("user_id").orderBy(-F.round("score", RANK_DECIMALS), "item_id")
+    rank = F.row_number().over(best_first).alias("item_rank")
+    ranked = tallies.select("user_id", rank, "item_id", "score", "n_votes")
+    return ranked.where(F.col("item_rank") <= count)
+
+
+def _joined_tallies(ratings: DataFrame, lists: DataFrame, list_values: int) -> DataFrame:
+    """The votes for each user's unrated items, for any number of neighbour ``lists``."""
+    voters = lookup_join(ratings, lists, ["item_id"], table_values=list_values)
 
     # A rating also sends its own item an empty vote, which marks it as rated without a join.
     own = F.struct("item_id", F.lit(None).cast("double").alias("cosine"))
@@ -30,7 +67,50 @@ def recommend_by_neighbours(ratings: DataFrame, neighbours: int = 10, count: int
         F.count("*").alias("n_votes"),
         F.every(F.isnotnull("cosine")).alias("is_new"),
     )
-    best_first = Window.partitionBy("user_id").orderBy(-F.round("score", RANK_DECIMALS), "item_id")
-    rank = F.row_number().over(best_first).alias("item_rank")
-    ranked = tallies.where("is_new").select("user_id", rank, "item_id", "score", "n_votes")
-    return ranked.where(F.col("item_rank") <= count)
+    return tallies.where("is_new")
+
+
+def _best_tallies(lists: SideTable, count: int, batches: Batches) -> Batches:
+    """The best candidates, with ties, of users whose ratings are all here. No vote is shuffled."""
+    if not (batches := list(batches)):
+        return
+    ratings = pa.Table.from_batches(batches).sort_by("user_id")
+    users = ratings["user_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    voters, values = users.indices.to_numpy(), ratings["rating"].cast(pa.float64()).to_numpy()
+    rated, items = pd.factorize(ratings["item_id"].cast(pa.int64()).to_numpy())
+    starts, lengths, near_ids, cosines = _lists_of(items, lists)
+
+    for some in portions(voters, lengths[rated] + 1):
+        own, first = rated[some], voters[some.start]
+        entries, sizes = expand_runs(starts[own], lengths[own]), lengths[own]
+        codes, ids = pd.factorize(np.concatenate([items[own], near_ids[entries]]))
+        origins = (voters[some] - first).astype(np.int64) * len(ids)
+        votes = values[some].repeat(sizes) * cosines[entries]
+        keys, n_votes, scores = sum_by_key(origins.repeat(sizes) + codes[len(own) :], votes)
+        new = np.flatnonzero(~pd.Index(keys).isin(origins + codes[: len(own)]))
+        best = new[_best_places(keys[new] // len(ids), scores[new], count)]
+        user, item = np.divmod(keys[best], len(ids))
+        columns = [users.dictionary.take(user + first), ids[item], scores[best], n_votes[best]]
+        yield pa.record_batch(columns, ["user_id", "item_id", "score", "n_votes"])
+
+
+def _lists_of(items: np.ndarray, lists: SideTable) -> tuple[np.ndarray, ...]:
+    """The start and length of each item's list, and the ids and cosines of these lists."""
+    found = [(*np.empty((3, 0), np.int64), np.empty(0))]
+    for places, batch in lists.matches("item_id", items):
+        fields = batch["near"].flatten().flatten()
+        found.append((places, list_lengths(batch["near"]), *map(np.asarray, fields)))
+    places, sizes, ids, cosines = map(np.concatenate, zip(*found))
+    starts, lengths = np.zeros((2, len(items)), np.int64)
+    starts[places], lengths[places] = starts_of(sizes), sizes
+    return starts, lengths, ids, cosines
+
+
+def _best_places(users: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """Where the ``count`` best scores of the ascending ``users`` are, and those that may tie."""
+    places = contenders(users, scores, count)
+    places = places[np.lexsort((-scores[places], users[places]))]
+    last = places[standings(users[places]) == count - 1]
+    floors = np.full(users.max(initial=0) + 1, -np.inf)
+    floors[users[last]] = scores[last] - RANK_SLACK
+    return places[~(scores[places] < floors[users[places]])]
