@@ -12,6 +12,11 @@ import numpy as np
 from tallframe.linalg.arrays import expand_runs
 from tallframe.llm.compact_windows import previous_places
 
+PASSAGE_SCHEMA = (
+    "doc_id long, start long, stop long, "
+    "source_doc_id long, source_start long, source_stop long, similarity double"
+)
+
 _PAIRS_AT_ONCE = 2**20
 _OUTLOOKS_CACHED = 1024
 _ROUNDING = 1e-6
@@ -26,33 +31,109 @@ class Match(NamedTuple):
     source_stop: int
     similarity: float
 
+    def as_passage(self, own: tuple[int, int], source: tuple[int, int], size: int) -> tuple:
+        """A row of ``PASSAGE_SCHEMA``, from each excerpt's document and first word."""
+        (doc_id, origin), (source_id, source_origin) = own, source
+        return (
+            doc_id,
+            origin + self.start,
+            origin + self.stop + size - 1,
+            source_id,
+            source_origin + self.source_start,
+            source_origin + self.source_stop + size - 1,
+            self.similarity,
+        )
+
 
 def similar_stretches(
-    own: np.ndarray, source: np.ndarray, shift: int, min_length: int, min_similarity: float
+    own: np.ndarray,
+    source: np.ndarray,
+    shift: int,
+    min_length: int,
+    min_similarity: float,
+    wanted_stops: np.ndarray | int = 0,
 ) -> Iterator[Match]:
     """Stretches of ``own`` that resemble one of ``source``. They may overlap.
 
     Together they cover every range that is similar to one with the same first and last shingle.
-    The range of all shared shingles, about ``shift`` further on, is tried first.
+    The range of all shared shingles, about ``shift`` further on, is tried first. ``wanted_stops``
+    ascend with the start, and a stretch that stops before that of its start may be left out.
     """
-    places, partners = _nearest_partners(own, source, shift)
+    order = source.argsort(kind="stable")
+    ascending = source[order]
+    low, high = ascending.searchsorted(own), ascending.searchsorted(own, "right")
+    places = (low < high).nonzero()[0]
     if not len(places) or places[-1] + 1 - places[0] < min_length:
         return
-    reach, bounds = _reach(own, places, min_similarity), (min_length, min_similarity)
-    if (reach[places] - places).max() < min_length:
+    start, stop = places[0], places[-1] + 1
+    if start + shift >= 0 and np.array_equal(own[start:stop], source[start + shift : stop + shift]):
+        yield Match(start, stop, start + shift, stop + shift, 1.0)
         return
-    matches = list(_by_splitting(own, source, places, partners, reach, *bounds))
+    low, high, is_new = low[places], high[places], previous_places(own) < 0
+    reach = _reach_in_source(is_new, places, order, ascending, low, high, min_similarity)
+    least_stops = np.maximum(np.arange(min_length, min_length + len(own)), wanted_stops)
+    if not (reach >= least_stops).any():
+        return
+    reach = np.minimum(reach, reach_by_share(is_new, places, min_similarity)[:-1])
+    partners = _nearest_partners(order, ascending, low, high, places + shift)
+    bounds = min_length, min_similarity
+    matches = list(_by_splitting(own, source, places, partners, least_stops, reach, *bounds))
     yield from matches
-    if not matches or matches[0][:2] != (places[0], places[-1] + 1):
-        yield from _by_ends(_Side.of(own), _Side.of(source), matches, reach, *bounds)
+    for match in matches:
+        inside = least_stops[match.start : match.stop]
+        np.maximum(inside, match.stop + 1, out=inside)
+    if (reach >= least_stops).any():
+        yield from _by_ends(_Side.of(own), _Side.of(source), least_stops, reach, *bounds)
+
+
+def balances(
+    is_new: np.ndarray, before: np.ndarray, through: np.ndarray, min_similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """An opening and a closing balance per place. No similar range closes below its opening.
 
+    Shared shingles are gains, and each shingle that the union must hold costs ``min_similarity``.
+    The counts may have a row for each of several sources.
 
-def _reach(own: np.ndarray, shared_places: np.ndarray, min_similarity: float) -> np.ndarray:
+    Args:
+        is_new: Whether a place is the first with its shingle.
+        before: How many different shingles the source has before it last has this one.
+        through: How many it has once it first has this one, or 0 if it never does.
+    """
+    is_shared = through > 0
+    gains = np.where(is_shared, 1 + _ROUNDING, is_new * -min_similarity)
+    total = gains.cumsum(axis=-1)
+    opening = np.where(is_shared, total - gains - min_similarity * before, np.inf)
+    return opening, np.where(is_shared, total - min_similarity * through, -np.inf)
+
+
+def reach_by_share(is_new: np.ndarray, shared: np.ndarray, min_similarity: float) -> np.ndarray:
     """For each start, the last stop up to which enough of the different shingles may be shared."""
-    gains = np.where(previous_places(own) < 0, -min_similarity, 0.0)
-    gains[shared_places] = 1 - min_similarity + _ROUNDING
+    gains = is_new * -float(min_similarity)
+    gains[shared] = 1 - min_similarity + _ROUNDING
     surplus = np.concatenate([[0.0], gains.cumsum()])
-    return len(own) - np.maximum.accumulate(surplus[::-1]).searchsorted(surplus)
+    return len(gains) - np.maximum.accumulate(surplus[::-1]).searchsorted(surplus)
+
+
+def _reach_in_source(
+    is_new: np.ndarray,
+    places: np.ndarray,
+    order: np.ndarray,
+    ascending: np.ndarray,
+    low: np.ndarray,
+    high: np.ndarray,
+    min_similarity: float,
+) -> np.ndarray:
+    """For each start, the last stop that :func:`balances` allows.
+
+    The shingles at ``places`` stand from ``low`` to ``high`` in the sorted source.
+    """
+    is_first = np.ones(len(order), bool)
+    is_first[order[1:]] = ascending[1:] != ascending[:-1]
+    different, last = is_first.cumsum(), order[high - 1]
+    before, through = np.zeros((2, len(is_new)), np.int64)
+    before[places], through[places] = different[last] - is_first[last], different[order[low]]
+    opening, closing = balances(is_new, before, through, min_similarity)
+    return len(is_new) - np.maximum.accumulate(closing[::-1]).searchsorted(opening)
 
 
 class _Side(NamedTuple):
@@ -70,14 +151,15 @@ class _Side(NamedTuple):
         return _Side(shingles[starts], starts, stops, previous_places(shingles[starts]))
 
     def outlook(self, is_shared: np.ndarray, min_share: float) -> Callable:
-        """By first place: where each different shingle comes, and what no similar range reaches."""
+        """By first place: where new shingles come, which are shared, and what no match reaches."""
 
         @lru_cache(_OUTLOOKS_CACHED)
-        def from_place(first: int) -> tuple[np.ndarray, int]:
+        def from_place(first: int) -> tuple[np.ndarray, bytes, int]:
             places = first + np.flatnonzero(self.previous[first:] < first)
             shares = is_shared[places].cumsum() / np.arange(1, len(places) + 1)
             count = np.flatnonzero(shares >= min_share)[-1] + 1
-            return places[:count], places[count] if count < len(places) else len(self.shingles)
+            limit = places[count] if count < len(places) else len(self.shingles)
+            return places[:count], is_shared[places[:count]].tobytes(), limit
 
         return from_place
 
@@ -85,7 +167,7 @@ class _Side(NamedTuple):
 def _by_ends(
     own: _Side,
     source: _Side,
-    known: list[Match],
+    least_stops: np.ndarray,
     reach: np.ndarray,
     min_length: int,
     min_similarity: float,
@@ -100,23 +182,27 @@ def _by_ends(
     in_own, in_source = (np.bincount(c, None, len(kinds)) > 0 for c in (own_codes, source_codes))
     own_outlook = own.outlook(in_source[own_codes], min_similarity)
     source_outlook = source.outlook(in_own[source_codes], min_similarity)
-    stops, least_stops, reached = own.stops[lasts[0]].tolist(), own.starts + min_length, 0
-    for match in known:
-        inside = slice(*own.starts.searchsorted([match.start, match.stop]))
-        least_stops[inside] = least_stops[inside].clip(match.stop + 1)
-
+    stops, least_stops, reached = own.stops[lasts[0]].tolist(), least_stops[own.starts], 0
     last_stops = reach[own.starts].tolist()
+    nearest_in_source = source.stops.searchsorted(source.starts + min_length)
+    greatest_similarity = lru_cache(_OUTLOOKS_CACHED)(_greatest_similarity)
+
     for first, source_first, least_stop in zip(*firsts.tolist(), least_stops[firsts[0]].tolist()):
         nearest = bisect_left(stops, max(least_stop, reached + 1))
         if nearest == len(stops):
             return
         if stops[nearest] > last_stops[first]:
             continue
-        places, limit = own_outlook(first)
+        places, marks, limit = own_outlook(first)
         if lasts[0, nearest] >= limit:
             continue
         start, source_start = own.starts[first], source.starts[source_first]
-        offered, source_limit = source_outlook(source_first)
+        offered, source_marks, source_limit = source_outlook(source_first)
+        # Periodic texts have very many ends for each beginning, but few different outlooks.
+        fewest = places.searchsorted(lasts[0, nearest], "right")
+        source_fewest = offered.searchsorted(nearest_in_source[source_first], "right")
+        if greatest_similarity(marks, fewest, source_marks, source_fewest) < min_similarity:
+            continue
         ends = lasts[:, nearest : lasts[0].searchsorted(limit)]
         fits = (ends[1] < source_limit) & (source.stops[ends[1]] >= source_start + min_length)
         if not fits.any():
@@ -138,6 +224,15 @@ def _by_ends(
                 break
 
 
+def _greatest_similarity(own: bytes, fewest: int, source: bytes, source_fewest: int) -> float:
+    """A bound for ranges with at least so many different shingles, each marked if it is shared."""
+    ranks = [np.frombuffer(marks, bool).nonzero()[0] + 1 for marks in (own, source)]
+    common = np.arange(1, min(map(len, ranks)) + 1)
+    sizes = np.maximum(ranks[0][: len(common)], fewest)
+    source_sizes = np.maximum(ranks[1][: len(common)], source_fewest)
+    return (common / (sizes + source_sizes - common)).max()
+
+
 def _run_borders(own: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of places, as columns, at which the common runs begin and at which they end."""
     order = source.argsort(kind="stable")
@@ -160,18 +255,22 @@ def _by_splitting(
     source: np.ndarray,
     places: np.ndarray,
     partners: np.ndarray,
+    least_stops: np.ndarray,
     reach: np.ndarray,
     min_length: int,
     min_similarity: float,
 ) -> Iterator[Match]:
     """Split a dissimilar range where the two sides part most. This also finds reordered text."""
     breaks = np.maximum(np.diff(places) - 1, np.abs(np.diff(partners) - 1))
-    pending = [(0, len(places))] if len(places) else []
+    hopeful = np.concatenate([[0], (reach >= least_stops)[places].cumsum()])
+    pending = [(0, len(places))]
     while pending:
         first, end = pending.pop()
         start, stop = places[first], places[end - 1] + 1
+        if stop - start < min_length or hopeful[first] == hopeful[end]:
+            continue
         source_start, source_stop = partners[first:end].min(), partners[first:end].max() + 1
-        if min(stop - start, source_stop - source_start) < min_length:
+        if source_stop - source_start < min_length:
             continue
         sides = own[start:stop], source[source_start:source_stop]
         if stop <= reach[start] and (similarity := _jaccard(*sides)) >= min_similarity:
@@ -184,19 +283,16 @@ def _by_splitting(
 
 
 def _nearest_partners(
-    own: np.ndarray, source: np.ndarray, shift: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The places of shared shingles, and each one's occurrence nearest to the expected."""
-    order = source.argsort(kind="stable")
-    ascending = source[order]
-    low, high = ascending.searchsorted(own), ascending.searchsorted(own, "right")
-    places = np.flatnonzero(low < high)
-    low, high, expected = low[places], high[places], (places + shift).clip(0, len(source) - 1)
-
-    by_shingle_and_place = ascending.searchsorted(ascending) * len(source) + order
-    found = by_shingle_and_place.searchsorted(low * len(source) + expected)
+    order: np.ndarray, ascending: np.ndarray, low: np.ndarray, high: np.ndarray, near: np.ndarray
+) -> np.ndarray:
+    """Of the occurrences from ``low`` to ``high`` in the sorted source, the nearest to ``near``."""
+    if (high - low).max() == 1:
+        return order[low]
+    expected = near.clip(0, len(order) - 1)
+    by_shingle_and_place = ascending.searchsorted(ascending) * len(order) + order
+    found = by_shingle_and_place.searchsorted(low * len(order) + expected)
     before, after = order[np.maximum(found - 1, low)], order[np.minimum(found, high - 1)]
-    return places, np.where(abs(before - expected) < abs(after - expected), before, after)
+    return np.where(abs(before - expected) < abs(after - expected), before, after)
 
 
 def _jaccard(left: np.ndarray, right: np.ndarray) -> float:

@@ -8,13 +8,17 @@ Wang and Deng, "Near-Duplicate Sequence Search at Scale", 2023). Tokens here are
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from tallframe.linalg.arrays import expand_runs
-from tallframe.llm.texts import word_lists
+from tallframe.llm.texts import Texts, offsets_of, word_lists
 
 _SHINGLE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLE = np.uint32(0x9E3779B1)
@@ -34,7 +38,35 @@ class Windows(NamedTuple):
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:
     """64 bits for each run of ``size`` words, in order."""
     portions = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64) for words in word_lists(text)]
-    words = np.concatenate(portions)
+    return _rolled(np.concatenate(portions), size)
+
+
+def shingles_of_all(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`shingle_hashes` of many texts, end to end, and their offsets.
+
+    Each different word is hashed only once.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.to_arrow().view(pa.large_string())))
+    encoded = split.flatten().view(pa.large_binary()).dictionary_encode()
+    different, codes = encoded.dictionary, encoded.indices.to_numpy()
+    hashes = np.fromiter(map(xxh3_64_intdigest, different.to_numpy(False)), np.uint64)
+    # White space at either end of a text leaves an empty word there.
+    is_word = (pc.binary_length(different).to_numpy() > 0)[codes]
+    offsets = offsets_of(is_word)[split.offsets.to_numpy()]
+    counts = np.maximum(np.diff(offsets) - size + 1, 0)
+    shingles = _rolled(hashes[codes[is_word]], size)
+    return shingles[expand_runs(offsets[:-1], counts)], offsets_of(counts)
+
+
+def shingles_of_each(texts: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.ndarray]:
+    """The :func:`shingle_hashes` of each text of a column; null is empty."""
+    for piece in filter(len, texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]):
+        for group in Texts.of(piece).groups():
+            shingles, offsets = shingles_of_all(group, size)
+            yield from (shingles[start:stop] for start, stop in pairwise(offsets.tolist()))
+
+
+def _rolled(words: np.ndarray, size: int) -> np.ndarray:
     count = max(0, len(words) - size + 1)
     hashes = words[:count]
     for place in range(1, size):
@@ -44,9 +76,10 @@ def shingle_hashes(text: bytes, size: int) -> np.ndarray:
 
 def previous_places(hashes: np.ndarray) -> np.ndarray:
     """For each place, the nearest earlier one with the same hash, or -1."""
-    order, previous = hashes.argsort(kind="stable"), np.full(len(hashes), -1)
-    recurs = hashes[order[1:]] == hashes[order[:-1]]
-    previous[order[1:][recurs]] = order[:-1][recurs]
+    ascending, previous = np.sort(hashes), np.full(len(hashes), -1)
+    if (recurs := ascending[1:] == ascending[:-1]).any():
+        order = hashes.argsort(kind="stable")
+        previous[order[1:][recurs]] = order[:-1][recurs]
     return previous
 
 

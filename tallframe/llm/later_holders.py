@@ -5,32 +5,39 @@
 2. The excerpts of all holders of open keys are indexed by shingle, identical excerpts once.
 3. A passage begins and ends with a shingle of its source, and most between are the source's too.
    So only a range made mostly of older shingles can be one. Its rarest shingles become probes
-   until the others could not make a passage, and it is compared with all their earlier holders.
+   until the others could not make a passage, and it is compared with all their earlier holders
+   (:mod:`~tallframe.llm.families`).
 
 The third step loses no pair, but spares comparing all documents that merely share a common line.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallframe.llm.compact_windows import previous_places, shingle_hashes
-from tallframe.operators.joins import lookup_join, many_to_many_join
-from tallframe.operators.partitions import Batches
-from tallframe.scratch import Scratch, Share
+from tallframe.llm.alignment import reach_by_share
+from tallframe.llm.compact_windows import previous_places, shingles_of_each
+from tallframe.llm.families import REGION_SCHEMA, FamilyComparison
+from tallframe.llm.holders import NO_HOLDER, Columns, Rows, Totals, in_chunks, with_holders
+from tallframe.llm.shared_windows import ROW_SPAN, by_first_start, overlaps
+from tallframe.llm.texts import offsets_of
+from tallframe.scratch import Scratch
 from tallframe.sources.local import as_schema, batch_of_tuples
 
-# A shingle, its first place, and the range of words around it.
-_INDEX_SCHEMA = "shingle long, doc_id long, place long, start long, stop long"
-_PROBE_SCHEMA = f"{_INDEX_SCHEMA}, holders long"
-_ROUNDING = 1e-6
+_AROUND_SCHEMA = "chunk long, doc_id long, start long, stop long"
+_KNOWN = ("start", "stop", "source_doc_id", "source_start", "source_stop")
+_PAIR_FACTOR = 0x5851F42D4C957F2D
 
 
 @dataclass(frozen=True)
@@ -40,6 +47,7 @@ class LaterHolders:
     min_words: int
     shingle_words: int
     min_similarity: float
+    hash_functions: int
     min_collisions: int
 
     @property
@@ -47,142 +55,112 @@ class LaterHolders:
         return self.min_words - self.shingle_words + 1
 
     def regions(self, shared: DataFrame, passages: DataFrame, scratch: Scratch) -> DataFrame:
-        """Disjoint word ranges around every holder of an open key of the ``shared`` windows."""
-        keys = self._keys(shared, passages)
-        holders = keys.groupBy("key").agg(
-            F.min("doc_id").alias("first_holder"),
-            F.max(F.when(F.col("wanted"), F.col("doc_id"))).alias("last_wanting"),
-        )
-        unsettled = scratch.store(holders.where("last_wanting > first_holder").select("key"))
-        count = unsettled.count()
-
-        def regions_in(share: Share) -> DataFrame:
-            some = self._keys(share(shared, "doc_id"), share(passages, "doc_id"))
-            return self._around(lookup_join(some, unsettled, ["key"], table_values=count))
-
-        regions = scratch.store_in_passes(regions_in, scratch.passes_for(shared.count()))
-        scratch.release(unsettled)
+        """Disjoint word ranges around every holder of an open key. Releases ``shared``."""
+        columns = "chunk", "doc_id", "size", "min_hash", "centre", "lead", "starts"
+        rows = scratch.store(_with_known(shared.select(*columns), passages))
+        scratch.release(shared)
+        steps = self._tally_keys, self._around, _AROUND_SCHEMA
+        regions = with_holders(rows, F.col("size") * self.hash_functions, *steps, scratch)
+        scratch.release(rows)
         return regions
 
-    def candidates(self, excerpts: DataFrame, passages: DataFrame, scratch: Scratch) -> DataFrame:
-        """The pairs of word ranges, among the regions' ``excerpts``, that may add a passage."""
+    def passages(self, excerpts: DataFrame, known: DataFrame, scratch: Scratch) -> DataFrame:
+        """The passages, among the regions' ``excerpts``, that may add to the ``known`` ones."""
         excerpts = scratch.store(excerpts.withColumn("digest", F.xxhash64("excerpt")))
         firsts = excerpts.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-        distinct = excerpts.join(firsts, ["digest", "doc_id"], "left_semi").drop("digest")
-        index = scratch.store(distinct.mapInArrow(self._index, _INDEX_SCHEMA))
-        indexed = index.count()
-        passes = scratch.passes_for(indexed)
-        probes = self._probes(distinct, index, passages, scratch, passes)
+        distinct = excerpts.join(firsts, ["digest", "doc_id"], "left_semi")
+        distinct = scratch.store(_with_known(distinct, known))
         scratch.release(excerpts)
-        count, meetings = probes.agg(F.count("*"), F.sum("holders")).first()
-
-        def offered_in(share: Share) -> DataFrame:
-            source = F.struct("doc_id", "start", "stop").alias("source")
-            places = index.select("shingle", source, F.col("place").alias("source_place"))
-            probed = share(probes, "shingle").select("shingle").distinct()
-            return lookup_join(share(places, "shingle"), probed, ["shingle"], table_values=count)
-
-        offered = scratch.store_in_passes(offered_in, passes)
-        scratch.release(index)
-
-        def pairs_in(share: Share) -> DataFrame:
-            met = many_to_many_join(share(probes, "doc_id").drop("holders"), offered, ["shingle"])
-            earlier = met.where("source.doc_id < doc_id")
-            shift = F.min(F.col("source_place") - F.col("place")).alias("shift")
-            return earlier.groupBy("doc_id", "start", "stop", "source").agg(shift)
-
-        # Meetings grow with the square of a family of variants, but those of a pass with the index.
-        pairs = scratch.store_in_passes(pairs_in, scratch.passes_for(meetings or 0, indexed))
-        scratch.release(probes, offered)
-        return pairs
-
-    def _around(self, held: DataFrame) -> DataFrame:
-        ranges = held.select(
-            "doc_id",
-            F.greatest(F.col("first") - self.min_words, F.lit(0)).alias("start"),
-            (F.col("last") + 2 * self.min_words).alias("stop"),
-        )
-        in_doc = Window.partitionBy("doc_id").orderBy("start")
-        reached = F.max("stop").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
-        ranges = ranges.withColumn("apart", F.col("start") > reached)
-        ranges = ranges.withColumn("region", F.count_if("apart").over(in_doc))
-        ends = F.min("start").alias("start"), F.max("stop").alias("stop")
-        return ranges.groupBy("doc_id", "region").agg(*ends).drop("region")
-
-    def _keys(self, shared: DataFrame, passages: DataFrame) -> DataFrame:
-        """Per pair of windows, the starts that they have in common and whether any is uncovered."""
-        found = passages.selectExpr("doc_id", "int(start) AS first", "stop")
-        rows = shared.select("doc_id", "first", "last", "min_hash")
-        rows = rows.unionByName(found, allowMissingColumns=True)
-        in_doc = Window.partitionBy("doc_id").orderBy("first")
-        rows = rows.withColumn("covered", F.coalesce(F.max("stop").over(in_doc), F.lit(0)))
-
-        nearby = in_doc.rangeBetween(-self._min_shingles, 0)
-        others = F.collect_list(F.struct("min_hash", "last")).over(nearby)
-        rows = rows.where(F.isnotnull("min_hash")).withColumn("others", others)
-        pairs = rows.withColumn("other", F.explode("others")).where("other.last >= first")
-        is_same = F.col("other.min_hash") == F.col("min_hash")
-        both, last = ("min_hash", "other.min_hash"), F.least("last", "other.last")
-        return pairs.where(~is_same if self.min_collisions > 1 else is_same).select(
-            F.xxhash64(F.least(*both), F.greatest(*both)).alias("key"),
-            "doc_id",
-            "first",
-            last.alias("last"),
-            (last + self.min_words > F.col("covered")).alias("wanted"),
-        )
-
-    def _index(self, batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            hashed = (shingle_hashes(e, self.shingle_words) for e in batch["excerpt"].to_pylist())
-            shingles, places = zip(*(np.unique(each, return_index=True) for each in hashed))
-            sizes, names = [*map(len, places)], ("doc_id", "start", "stop")
-            doc_id, start, stop = (np.repeat(batch[n].cast(pa.int64()), sizes) for n in names)
-            shingle, place = np.concatenate(shingles).view(np.int64), start + np.concatenate(places)
-            columns = [shingle, doc_id, place, start, stop]
-            yield pa.record_batch(columns, ["shingle", "doc_id", "place", "start", "stop"])
-
-    def _probes(
+
+        probed = partial(self._probed, to_arrow_schema(as_schema(REGION_SCHEMA)))
+        steps, summed = (self._tally_shingles, probed, REGION_SCHEMA), ("holders", "holder_set")
+        regions = with_holders(distinct, F.expr("stop - start"), *steps, scratch, summed)
+        comparison = FamilyComparison(self._min_shingles, self.shingle_words, self.min_similarity)
+        found = comparison.passages(regions, distinct, scratch)
+        scratch.release(distinct, regions)
+        return found
+
+    def _keys(self, windows: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per pair of overlapping windows: a key, the later one, and their last common start."""
+        one, other = overlaps(windows)
+        is_same = windows["min_hash"][one] == windows["min_hash"][other]
+        kept = np.flatnonzero(~is_same if self.min_collisions > 1 else is_same)
+        one, other = one[kept], other[kept]
+        both, lasts = ([windows[name][one], windows[name][other]] for name in ("min_hash", "last"))
+        return np.minimum(*both) * _PAIR_FACTOR + np.maximum(*both), one, np.minimum(*lasts)
+
+    def _tally_keys(self, rows: Rows) -> Columns:
+        """Only a document with uncovered words at a key can be its last holder."""
+        windows, known = by_first_start(rows), rows["known"]
+        starts, stops, *_ = pc.list_flatten(known, True).to_numpy().reshape(-1, len(_KNOWN)).T
+        sizes = pc.list_value_length(known).fill_null(0).to_numpy()
+        origins, lines = np.arange(len(rows)).repeat(sizes) * ROW_SPAN, windows["row"] * ROW_SPAN
+        reached = np.maximum.accumulate(np.append(0, origins + stops))
+        begun = (origins + starts).searchsorted(lines + windows["first"], "right")
+
+        keys, later, last = self._keys(windows)
+        doc_id, covered = windows["doc_id"][later], (reached[begun] - lines)[later]
+        wanting = np.where(last + self.min_words > covered, doc_id, NO_HOLDER)
+        return {"key": keys, "first_holder": doc_id, "last_holder": wanting}
+
+    def _around(self, rows: pa.Table, open_keys: Totals) -> pa.Table:
+        windows = by_first_start(rows)
+        keys, later, last = self._keys(windows)
+        (held, _), stops = open_keys.of(keys), np.zeros_like(windows["last"])
+        np.maximum.at(stops, later[held], last[held] + 2 * self.min_words)
+        lines = windows["row"][stops > 0] * ROW_SPAN
+        starts = lines + np.maximum(windows["first"][stops > 0] - self.min_words, 0)
+        reached = np.maximum.accumulate(lines + stops[stops > 0])
+        apart = starts[1:] > reached[:-1]
+        row, start = np.divmod(starts[np.append(True, apart)], ROW_SPAN)
+        ends = {"start": start, "stop": reached[np.append(apart, True)] % ROW_SPAN}
+        return pa.table({name: rows[name].take(row) for name in ("chunk", "doc_id")} | ends)
+
+    def _tally_shingles(self, regions: Rows) -> Columns:
+        """The sum of the digests of a shingle's holders names the set of them."""
+        ascending = [np.sort(s) for s in shingles_of_each(regions["excerpt"], self.shingle_words)]
+        row, keys = np.arange(len(regions)).repeat([*map(len, ascending)]), np.hstack(ascending)
+        is_new = np.ones(len(keys), bool)
+        is_new[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])
+        doc_id, digest = (regions[name].to_numpy()[row[is_new]] for name in ("doc_id", "digest"))
+        sums = {"holders": np.ones_like(doc_id), "holder_set": digest}
+        return {"key": keys[is_new], "first_holder": doc_id, "last_holder": doc_id} | sums
+
+    def _probed(self, schema: pa.Schema, regions: pa.Table, repeated: Totals) -> pa.Table:
+        """Rows of ``REGION_SCHEMA``: any source of a new passage in a range has a probe of it."""
+        each = list(shingles_of_each(regions["excerpt"], self.shingle_words))
+        shingles, offsets = np.concatenate(each).view(np.int64), offsets_of([*map(len, each)])
+        places, totals = repeated.of(shingles)
+        by_place, rows = np.zeros((4, len(shingles)), np.int64), []
+        for line, name in zip(by_place, ("holders", "first_holder", "holder_set", "last_holder")):
+            line[places] = totals[name]
+        described = regions.select(["doc_id", "start", "known"]).to_pylist()
+        for region, (first, end) in zip(described, pairwise(offsets.tolist())):
+            holders, first_holders, sets, last_holders = by_place[:, first:end]
+            offered = np.unique(sets[(holders > 0) & (last_holders > region["doc_id"])])
+            older = holders * (first_holders < region["doc_id"])
+            ranges = self._ranges_of(region, shingles[first:end], older, first_holders, sets)
+            rows.append((region["doc_id"], region["start"], end - first, offered, list(ranges)))
+        return pa.Table.from_batches([batch_of_tuples(rows, schema)])
+
+    def _ranges_of(
         self,
-        excerpts: DataFrame,
-        index: DataFrame,
-        passages: DataFrame,
-        scratch: Scratch,
-        passes: int,
-    ) -> DataFrame:
-        """Rows of ``_PROBE_SCHEMA``: any source of a new passage in a range has one of these."""
-        counts = scratch.store_in_passes(lambda share: _repeated(share(index, "shingle")), passes)
-        values, schema = 3 * counts.count(), to_arrow_schema(as_schema(_PROBE_SCHEMA))
-
-        def probe(batches: Batches) -> Batches:
-            for batch in batches:
-                rows = [row for region in batch.to_pylist() for row in self._probes_of(region)]
-                yield batch_of_tuples(rows, schema)
-
-        def probes_in(share: Share) -> DataFrame:
-            old = lookup_join(share(index, "doc_id"), counts, ["shingle"], table_values=values)
-            old = old.where("doc_id > first_holder").groupBy("doc_id", "start")
-            old = old.agg(F.sort_array(F.collect_list(F.struct("place", "n"))).alias("old"))
-            old = old.selectExpr("doc_id", "start", "old.place AS places", "old.n AS counts")
-            ranges = F.collect_list(F.array("start", "stop")).alias("covered")
-            covered = share(passages, "doc_id").groupBy("doc_id").agg(ranges)
-            regions = share(excerpts, "doc_id").join(old, ["doc_id", "start"])
-            return regions.join(covered, "doc_id", "left").mapInArrow(probe, _PROBE_SCHEMA)
-
-        probes = scratch.store_in_passes(probes_in, passes)
-        scratch.release(counts)
-        return probes
-
-    def _probes_of(self, region: dict) -> Iterator[tuple]:
-        size, origin = self.shingle_words, region["start"]
-        shingles = shingle_hashes(region["excerpt"], size).view(np.int64)
-        _, firsts, codes = np.unique(shingles, return_index=True, return_inverse=True)
-        holders = np.zeros(len(shingles), np.int64)
-        holders[np.array(region["places"]) - origin] = region["counts"]
-        holders, previous = holders[firsts[codes]], previous_places(shingles)
+        region: dict,
+        shingles: np.ndarray,
+        holders: np.ndarray,
+        first_holders: np.ndarray,
+        holder_sets: np.ndarray,
+    ) -> Iterator[tuple]:
+        """The ranges of a region. ``holders`` is 0 at a shingle that no earlier document has."""
+        size, origin, known = self.shingle_words, region["start"], region["known"] or []
         is_open = np.ones(len(shingles) + size - 1, bool)
-        for start, stop in region["covered"] or []:
+        for start, stop, *_ in known:
             is_open[max(start - origin, 0) : max(stop - origin, 0)] = False
+        old = holders.nonzero()[0]
+        if not len(old) or old[-1] + 1 - old[0] < self._min_shingles or not is_open.any():
+            return
 
+        previous = previous_places(shingles)
         is_probe, usable = np.zeros(len(shingles), bool), holders > 0
         left = possible = self._possible(usable, previous, is_open)
         while left.any():
@@ -192,35 +170,37 @@ class LaterHolders:
             left = self._possible(usable, previous, is_open)
 
         for start, stop in zip(*_runs(possible)):
-            probes = start + np.flatnonzero(is_probe[start:stop])
-            for place in probes[np.unique(shingles[probes], return_index=True)[1]]:
-                words = origin + place, origin + start, origin + stop + size - 1
-                yield shingles[place], region["doc_id"], *words, holders[place]
+            own, probes = shingles[start:stop], np.flatnonzero(is_probe[start:stop])
+            probes = probes[np.unique(own[probes], return_index=True)[1]]
+            elders = first_holders[start:stop][holders[start:stop] > 0]
+            families, votes = np.unique(elders, return_counts=True)
+            near = [each for each in known if each[0] < origin + stop and each[1] > origin + start]
+            family, wanted = families[votes.argmax()], np.unique(holder_sets[start + probes])
+            yield region["doc_id"], origin + start, family, own, probes, wanted, near
 
     def _possible(self, usable: np.ndarray, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Where a source of all ``usable`` shingles could give a passage with one of ``words``."""
         possible, (starts, stops) = np.zeros(len(usable), bool), _runs(usable)
-        words_before, reached = np.append(0, words.cumsum()), 0
-        for start in starts:
-            ends = stops[stops >= max(start + self._min_shingles, reached + 1)]
-            ends = ends[words_before[ends + self.shingle_words - 1] > words_before[start]]
+        reach = reach_by_share(previous < 0, usable, self.min_similarity)[starts]
+        open_words = np.append(words.nonzero()[0], len(words))
+        to_next_word = open_words[open_words.searchsorted(starts)] + 2 - self.shingle_words
+        least = np.maximum(starts + self._min_shingles, to_next_word)
+        borders, reached = stops.tolist(), 0
+        for start, low, high in np.array([starts, least, reach]).T[least <= reach].tolist():
+            ends = stops[bisect_left(borders, max(low, reached + 1)) : bisect_right(borders, high)]
             if not len(ends):
-                break
-            is_first, lasts = previous[start:] < start, ends - start - 1
-            share = (is_first & usable[start:]).cumsum()[lasts] / is_first.cumsum()[lasts]
+                continue
+            is_first, lasts = previous[start:high] < start, ends - start - 1
+            share = (is_first & usable[start:high]).cumsum()[lasts] / is_first.cumsum()[lasts]
             reached = ends[share >= self.min_similarity].max(initial=reached)
             possible[start:reached] = True
         return possible
 
 
-def _repeated(index: DataFrame) -> DataFrame:
-    """The ``first_holder`` and the number ``n`` of holders of each shingle of several documents."""
-    counts = index.groupBy("shingle").agg(
-        F.min("doc_id").alias("first_holder"),
-        F.max("doc_id").alias("last_holder"),
-        F.count("*").alias("n"),
-    )
-    return counts.where("last_holder > first_holder").drop("last_holder")
+def _with_known(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add the document's passages as ``known``, in order, and bring each chunk together again."""
+    known = F.sort_array(F.collect_list(F.array(*_KNOWN))).alias("known")
+    return in_chunks(rows.join(passages.groupBy("doc_id").agg(known), "doc_id", "left"))
 
 
 def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,49 +16,52 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallframe.functions.scalars import bind
-from tallframe.limits import Limits
-from tallframe.llm.alignment import similar_stretches
-from tallframe.llm.compact_windows import compact_windows, rehash, shingle_hashes
+from tallframe.llm.alignment import PASSAGE_SCHEMA, similar_stretches
+from tallframe.llm.compact_windows import compact_windows, rehash, shingles_of_all, shingles_of_each
 from tallframe.llm.documents import one_text_per_id, sealed
+from tallframe.llm.holders import packed, run_borders
 from tallframe.llm.later_holders import LaterHolders
-from tallframe.llm.texts import Texts, limit_batch_bytes, offsets_of, utf8
-from tallframe.llm.unsettled_runs import RUN_COLUMNS, Excerpt, repeats_among, unsettled_runs
+from tallframe.llm.shared_windows import (
+    CHAIN_SCHEMA,
+    WINDOWS_SCHEMA,
+    chains,
+    overlapping_ties,
+    shared_windows,
+)
+from tallframe.llm.texts import PORTION_BYTES, Texts, limit_batch_bytes, offsets_of, utf8
+from tallframe.llm.unsettled_runs import (
+    PACKED_RUNS_SCHEMA,
+    Excerpt,
+    packed_runs,
+    recurring_runs,
+    repeats_among,
+    unsettled_runs,
+)
 from tallframe.operators.joins import lookup_join
 from tallframe.operators.partitions import Batches
 from tallframe.operators.sieve import sieved_join
-from tallframe.operators.skew import UNSHARDED, HotKeys
 from tallframe.scratch import Scratch, Share
 from tallframe.sources.local import as_schema, batch_of_tuples
 from tallframe.storage import store
 
-PASSAGE_SCHEMA = (
-    "doc_id long, start long, stop long, "
-    "source_doc_id long, source_start long, source_stop long, similarity double"
-)
-
-# A window's shortest passages begin at ``starts`` places from ``centre - lead`` on. Its document
-# has the same min-hash first ``since`` places earlier, and last ``until`` places later.
-_WINDOW_SCHEMA = (
-    "min_hash long, doc_id long, centre int, lead int, starts int, since int, until int"
-)
-# A comparison gives passages, which have no digest, and unsettled runs, which have no stop.
-_COMPARED_SCHEMA = f"{PASSAGE_SCHEMA}, digest long, wanted long"
+# A comparison gives passages, which have no chunk, and unsettled runs, which have no stop.
+_COMPARED_SCHEMA = f"{PASSAGE_SCHEMA}, {PACKED_RUNS_SCHEMA}"
 _WORD = r"[^ \t-\r]+"
 # Excerpts of a source begin and end on this grid, so that many candidates share the same one.
 _GRID_WORDS = 16
 # In a shuffle, an excerpt takes about as much room as this many rows of numbers.
 _ROWS_PER_EXCERPT = 32
 _RANGE = ["doc_id", "start", "stop"]
+_TEXT_FACTOR = 0x2545F4914F6CDD1D
 
 
 @dataclass(frozen=True)
@@ -105,8 +108,8 @@ class RepeatedPassages:
         docs = one_text_per_id(docs)
         texts = docs.select("doc_id", utf8("text").alias("text"))
         with Scratch(docs.sparkSession) as scratch:
-            windows = scratch.store(texts.mapInArrow(self._windows, _WINDOW_SCHEMA))
-            shared = _shared(windows, scratch)
+            windows = scratch.store(texts.mapInArrow(self._windows, WINDOWS_SCHEMA))
+            shared = shared_windows(windows, scratch)
             scratch.release(windows)
             passages = self._in_first_holders(docs, shared, scratch)
             further = self._in_later_holders(docs, shared, passages, scratch)
@@ -122,30 +125,27 @@ class RepeatedPassages:
 
     def _in_first_holders(self, docs: DataFrame, shared: DataFrame, scratch: Scratch) -> DataFrame:
         """The passages that the first holders of their min-hashes have, and all exact repeats."""
-        candidates = scratch.store(self._candidates(self._overlapping(_ties(shared))))
-        compared = self._compared(docs, candidates, scratch, with_runs=True)
-        similar = compared.where(F.isnull("digest")).drop("digest", "wanted")
-        unsettled = compared.where(F.isnotnull("digest")).select(*RUN_COLUMNS)
+        candidates = scratch.store(self._candidates(shared))
+        compared = self._compared(docs, candidates, scratch)
+        packing = as_schema(PACKED_RUNS_SCHEMA).names
+        similar = compared.where(F.isnull("chunk")).drop(*packing)
+        unsettled = recurring_runs(compared.where(F.isnotnull("chunk")).select(packing), scratch)
         passages = similar.unionByName(repeats_among(unsettled, self.min_words))
         found = scratch.store(_outermost(passages))
-        scratch.release(candidates, compared)
+        scratch.release(candidates, compared, unsettled)
         return found
 
     def _in_later_holders(
         self, docs: DataFrame, shared: DataFrame, found: DataFrame, scratch: Scratch
     ) -> DataFrame:
         """Passages for the words that those ``found`` so far leave out. Releases ``shared``."""
-        settings = self.min_words, self.shingle_words, self.min_similarity, self.min_collisions
-        search = LaterHolders(*settings)
+        settings = self.min_words, self.shingle_words, self.min_similarity
+        search = LaterHolders(*settings, self.hash_functions, self.min_collisions)
         regions = search.regions(shared, found, scratch)
-        scratch.release(shared)
         excerpts = _with_excerpts(regions, docs, regions.count())
-        candidates = search.candidates(excerpts, found, scratch)
-        return self._compared(docs, candidates, scratch, with_runs=False).drop("digest", "wanted")
+        return search.passages(excerpts, found, scratch)
 
-    def _compared(
-        self, docs: DataFrame, candidates: DataFrame, scratch: Scratch, with_runs: bool
-    ) -> DataFrame:
+    def _compared(self, docs: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
         """Fetch both excerpts of each candidate, and store rows of ``_COMPARED_SCHEMA``.
 
         Each excerpt is stored once. The copies that a pass makes are bounded by their number, even
@@ -167,8 +167,7 @@ class RepeatedPassages:
             some, rows = share(candidates, "doc_id"), count // passes
             pairs = some.join(share(own, "doc_id"), _RANGE)
             pairs = lookup_join(pairs, sources, ["source"], keyed_like=some, frame_rows=rows)
-            compared = pairs.mapInArrow(self._verifier(with_runs), _COMPARED_SCHEMA)
-            return compared if with_runs else _outermost(compared)
+            return pairs.mapInArrow(self._verifier(), _COMPARED_SCHEMA)
 
         compared = scratch.store_in_passes(compare, passes)
         scratch.release(ranges, excerpts)
@@ -178,13 +177,13 @@ class RepeatedPassages:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for group in Texts.of(batch["text"]).groups():
-                texts = group.to_arrow().to_pylist()
-                yield self._windows_of(ids[: len(texts)], texts)
-                ids = ids[len(texts) :]
+                count = len(group.offsets) - 1
+                yield self._windows_of(ids[:count], group)
+                ids = ids[count:]
 
-    def _windows_of(self, ids: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
-        per_text = [shingle_hashes(text, self.shingle_words) for text in texts]
-        shingles, offsets = np.concatenate(per_text), offsets_of([len(each) for each in per_text])
+    def _windows_of(self, ids: np.ndarray, texts: Texts) -> pa.RecordBatch:
+        """One chunk of ``WINDOWS_SCHEMA``, named after its first document."""
+        shingles, offsets = shingles_of_all(texts, self.shingle_words)
         width, found, min_hashes = self._min_shingles, [], []
         for function in range(self.hash_functions):
             hashes = rehash(shingles, function)
@@ -196,94 +195,79 @@ class RepeatedPassages:
         text, start, centre, stop, min_hash = windows[:, in_reading_order]
         first, last = np.maximum(start, centre - width + 1), np.minimum(centre, stop - width)
         places = {"centre": centre, "lead": centre - first, "starts": last - first + 1}
-        columns = {"min_hash": min_hash, "doc_id": ids[text]}
-        recurrences = pd.Series(centre).groupby([text, min_hash], sort=False)
-        places["since"] = centre - recurrences.transform("first").to_numpy()
-        places["until"] = recurrences.transform("last").to_numpy() - centre
-        return pa.record_batch(columns | {name: n.astype(np.int32) for name, n in places.items()})
-
-    def _overlapping(self, ties: DataFrame) -> DataFrame:
-        """The ties whose interval has a place in common with those of enough hash functions.
-
-        The intervals of one function are disjoint and short, so this interval join is a sweep that
-        looks at a few neighbours. The deepest overlaps are always at the beginning of an interval.
-        If all functions overlap there, they do so up to ``crowded_last``.
-        """
-        width, in_doc = self._min_shingles, Window.partitionBy("doc_id").orderBy("first")
-        ends = F.collect_list("last").over(in_doc.rangeBetween(-width, 0))
-        ties = ties.withColumn("ends", F.filter(ends, lambda end: end >= F.col("first")))
-        depth = F.size("ends")
-        deep = F.when(depth >= self.min_collisions, F.col("first"))
-        next_deep = F.min(deep).over(in_doc.rangeBetween(0, width))
-        crowded_last = F.when(depth >= self.hash_functions, F.array_min("ends"))
-        marked = ties.withColumns({"deep": next_deep, "crowded_last": crowded_last})
-        return marked.where("deep <= last")
-
-    def _candidates(self, ties: DataFrame) -> DataFrame:
-        """Chain ties that lie close in both documents into a pair of word ranges."""
-        margin, pair = self.min_words, ["doc_id", "source_doc_id"]
-        # Where both documents repeat themselves, the matching repeat is tried beside the first.
-        skips = F.explode(F.array_distinct(F.array(F.lit(0), "skip")))
-        ties = ties.withColumn("skip", skips).withColumn("source_centre", F.expr("anchor + skip"))
-        ties = ties.withColumn("shift", F.col("source_centre") - F.col("centre"))
-        ties = ties.withColumn("band", _run_number(pair, "shift", margin))
-        ties = ties.withColumn("chain", _run_number([*pair, "band"], "centre", 2 * margin))
+        recurring = min_hash + text * _TEXT_FACTOR
+        order = recurring.argsort()
+        borders, centres = run_borders(recurring[order]), centre[order]
+        for name, extreme in (("since", np.minimum), ("until", np.maximum)):
+            farthest = extreme.reduceat(centres, borders[:-1]).repeat(np.diff(borders))
+            places[name] = np.empty_like(centre)
+            places[name][order] = abs(farthest - centres)
+
+        sizes = np.bincount(text, minlength=len(ids))
+        columns = {"min_hash": min_hash} | {name: n.astype(np.int32) for name, n in places.items()}
+        labels = {"chunk": np.full(len(ids), ids[0]), "doc_id": ids, "size": sizes}
+        return pa.record_batch(labels | packed(offsets_of(sizes), columns)).filter(sizes > 0)
+
+    def _chains(self, batches: Batches) -> Batches:
+        for batch in batches:
+            for first, end in pairwise(run_borders(batch["chunk"].to_numpy())):
+                ties = overlapping_ties(batch[first:end], self.min_collisions, self.hash_functions)
+                if len(ties["doc_id"]):
+                    yield pa.record_batch(chains(ties, self.min_words))
+
+    def _candidates(self, shared: DataFrame) -> DataFrame:
+        """A pair of word ranges around each chain of ties."""
+        margin = self.min_words
 
         def on_grid(word: Column) -> Column:
             return F.greatest(word - word % _GRID_WORDS, F.lit(0))
 
         source = F.struct(
             F.col("source_doc_id").alias("doc_id"),
-            on_grid(F.min("source_centre") - margin).alias("start"),
-            on_grid(F.max("source_centre") + margin + _GRID_WORDS).alias("stop"),
+            on_grid(F.col("min_source_centre") - margin).alias("start"),
+            on_grid(F.col("max_source_centre") + margin + _GRID_WORDS).alias("stop"),
         )
-        chains = ties.groupBy(*pair, "band", "chain").agg(
-            F.greatest(F.min("centre") - margin, F.lit(0)).alias("start"),
-            (F.max("centre") + margin).alias("stop"),
-            F.mode("shift", deterministic=True).alias("shift"),
-            F.min(F.when(F.isnotnull("crowded_last"), F.col("first"))).alias("crowded_start"),
-            (F.max("crowded_last") + 1).alias("crowded_stop"),
+        chained = shared.drop("min_hash").mapInArrow(self._chains, CHAIN_SCHEMA)
+        return chained.select(
+            "doc_id",
+            F.greatest(F.col("min_centre") - margin, F.lit(0)).alias("start"),
+            (F.col("max_centre") + margin).alias("stop"),
+            "shift",
+            "crowded_start",
+            "crowded_stop",
             source.alias("source"),
         )
-        return chains.drop("source_doc_id", "band", "chain").fillna(0)
 
-    def _verifier(self, with_runs: bool) -> Callable[[Batches], Batches]:
+    def _verifier(self) -> Callable[[Batches], Batches]:
         schema = to_arrow_schema(as_schema(_COMPARED_SCHEMA))
 
         def verify(batches: Batches) -> Batches:
             for batch in filter(len, batches):
-                passages, runs = zip(*(self._compare(row, with_runs) for row in batch.to_pylist()))
-                yield batch_of_tuples([(*row, None, None) for row in chain(*passages)], schema)
-                listed = dict(zip(RUN_COLUMNS, np.concatenate(runs).T))
-                absent = pa.nulls(len(listed["digest"]))
+                sides = ["excerpt", "source_excerpt"]
+                shingles = (shingles_of_each(batch[side], self.shingle_words) for side in sides)
+                pairs = batch.drop_columns(sides).to_pylist()
+                passages, runs = zip(*map(self._compare, pairs, *shingles))
+                rows = [(*row, None, None, None) for row in chain(*passages)]
+                yield batch_of_tuples(rows, schema)
+                listed = packed_runs(np.concatenate(runs))
+                absent = pa.nulls(len(listed["chunk"]))
                 yield pa.record_batch([listed.get(name, absent) for name in schema.names], schema)
 
         return verify
 
-    def _compare(self, pair: dict, with_runs: bool) -> tuple[list[tuple], np.ndarray]:
+    def _compare(
+        self, pair: dict, shingles: np.ndarray, source_shingles: np.ndarray
+    ) -> tuple[list[tuple], np.ndarray]:
         """A candidate's passages and unsettled runs. Its own document is no source for either."""
         size, width = self.shingle_words, self._min_shingles
         source_id, source_origin = pair["source"]["doc_id"], pair["source"]["start"]
-        source_text = b"" if source_id == pair["doc_id"] else pair["source_excerpt"]
-        own = Excerpt(pair["doc_id"], pair["start"], shingle_hashes(pair["excerpt"], size))
-        source = Excerpt(source_id, source_origin, shingle_hashes(source_text, size))
+        offered = source_shingles[:0] if source_id == pair["doc_id"] else source_shingles
+        own = Excerpt(pair["doc_id"], pair["start"], shingles)
+        source = Excerpt(source_id, source_origin, offered)
 
         sides = own.shingles, source.shingles, pair["shift"] + own.origin - source.origin
         matches = list(similar_stretches(*sides, width, self.min_similarity))
-        passages = [
-            (
-                own.doc_id,
-                own.origin + match.start,
-                own.origin + match.stop + size - 1,
-                source.doc_id,
-                source.origin + match.source_start,
-                source.origin + match.source_stop + size - 1,
-                match.similarity,
-            )
-            for match in matches
-        ]
-        if not with_runs:
-            return passages, np.empty((0, len(RUN_COLUMNS)), np.int64)
+        passages = [match.as_passage(own[:2], source[:2], size) for match in matches]
         crowded = range(pair["crowded_start"], pair["crowded_stop"])
         return passages, unsettled_runs(own, source, matches, crowded, width)
 
@@ -297,76 +281,33 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return marked.where("stop > covered").drop("covered")
 
 
-def _shared(windows: DataFrame, scratch: Scratch) -> DataFrame:
-    """The windows whose min-hash documents share, with their ``first`` and ``last`` start."""
-    count = windows.count()
-    passes = scratch.passes_for(count)
-    shard_rows = Limits.of(windows.sparkSession).even_share(count // passes)
-    hot = HotKeys.find(windows, ["min_hash"], shard_rows)
-    starts = "centre - lead AS first", "centre - lead + starts - 1 AS last"
-
-    def shared_in(share: Share) -> DataFrame:
-        shared = _with_holders(share(windows, "min_hash"), hot).where("last_holder > source.doc_id")
-        return shared.selectExpr("min_hash", "doc_id", "centre", *starts, "since", "source")
-
-    return scratch.store_in_passes(shared_in, passes)
-
-
-def _ties(shared: DataFrame) -> DataFrame:
-    """The windows of each min-hash that documents share, but the first, and the place of that one.
-
-    Later windows of the first holder are tied to themselves, as they may start crowded runs too.
-    """
-    later = shared.where("doc_id > source.doc_id OR since > 0")
-    return later.selectExpr(
-        "doc_id",
-        "centre",
-        "first",
-        "last",
-        "source.doc_id AS source_doc_id",
-        "if(doc_id > source.doc_id, source.centre, centre) AS anchor",
-        "if(doc_id > source.doc_id, least(since, source.until), 0) AS skip",
-    )
-
-
-def _with_holders(windows: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add the first window of the same min-hash as ``source``, and its last document's id.
-
-    This takes one shuffle. A frequent min-hash is cut into shards, which each get a copy of its
-    first window.
-    """
-    sharded = hot.scatter(windows.withColumn("last_holder", F.col("doc_id")), "shard")
-    if hot:
-        frequent = sharded.where(F.col("shard") != UNSHARDED).groupBy("min_hash")
-        first, last = F.min(F.struct(*windows.columns)), F.max("doc_id").alias("last_holder")
-        firsts = frequent.agg(first.alias("window"), last).select("window.*", "last_holder")
-        sharded = sharded.unionByName(hot.replicate(firsts, "shard"))
-    in_shard = Window.partitionBy("min_hash", "shard")
-    source, last_holder = F.min(F.struct("doc_id", "centre", "until")), F.max("last_holder")
-    return sharded.withColumns(
-        {"source": source.over(in_shard), "last_holder": last_holder.over(in_shard)}
-    )
-
-
-def _run_number(group: list[str], position: str, max_gap: int) -> Column:
-    """Numbers the runs of a group's rows in which each is within ``max_gap`` of the one before."""
-    in_order = Window.partitionBy(*group).orderBy(position)
-    return F.count_if(F.col(position) - F.lag(position).over(in_order) > max_gap).over(in_order)
-
-
 def _with_excerpts(ranges: DataFrame, docs: DataFrame, count: int) -> DataFrame:
     """Add the words from ``start`` to ``stop`` to up to ``count`` rows, splitting texts once."""
     per_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("ranges"))
     wanted = sieved_join(docs, per_doc, ["doc_id"], "inner", count, 2 * count * len(ranges.columns))
-    split = wanted.select("ranges", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
-    excerpt = _joined(F.col("words"), F.col("start"), F.col("stop"), " ").cast("binary")
-    each = split.select("words", F.inline("ranges"))
-    return each.select(*ranges.columns, excerpt.alias("excerpt"))
+    schema = ranges.withColumn("excerpt", F.lit(None).cast("binary")).schema
 
-
-def _joined(words: Column, start: Column, stop: Column, separator: str = "") -> Column:
+    def cut(batches: Batches) -> Batches:
+        excerpts, size = [], 0
+        for batch in batches:
+            rows = pa.RecordBatch.from_struct_array(batch["ranges"].flatten())
+            starts, stops = (rows[end].to_numpy().tolist() for end in ("start", "stop"))
+            offsets = offsets_of(batch["ranges"].value_lengths().to_numpy()).tolist()
+            for text, (first, end) in zip(batch["text"].to_numpy(False), pairwise(offsets)):
+                words = text.split(None, max(stops[first:end]))
+                for start, stop in zip(starts[first:end], stops[first:end]):
+                    excerpts.append(b" ".join(words[start:stop]))
+                    size += len(excerpts[-1])
+                    if size >= PORTION_BYTES or len(excerpts) == len(rows):
+                        yield rows[: len(excerpts)].append_column("excerpt", pa.array(excerpts))
+                        rows, excerpts, size = rows[len(excerpts) :], [], 0
+
+    return wanted.select("ranges", utf8("text").alias("text")).mapInArrow(cut, schema)
+
+
+def _joined(words: Column, start: Column, stop: Column) -> Column:
     length = F.greatest(stop - start, F.lit(0))
-    return F.array_join(F.slice(words, (start + 1).cast("int"), length.cast("int")), separator)
+    return F.array_join(F.slice(words, (start + 1).cast("int"), length.cast("int")), "")
 
 
 def _without(text: str, ranges: str) -> Column:

@@ -8,19 +8,24 @@ by a 64-bit digest, and equal digests are joined. Runs that the source has cost
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tallframe.llm.alignment import Match
+from tallframe.llm.holders import NO_HOLDER, Columns, Rows, Totals, packed, unpacked, with_holders
 from tallframe.operators.joins import lookup_join
+from tallframe.scratch import Scratch
 
 # ``wanted`` is 1 if the run still needs a source, and 0 if it can only serve as one.
 RUN_COLUMNS = ("doc_id", "start", "digest", "wanted")
+PACKED_RUNS_SCHEMA = "chunk long, size long, runs binary"
 
+_RUNS_PER_ROW, _RUNS_PER_CHUNK = 128, 2**18
 _RUN_FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -42,12 +47,19 @@ class Excerpt(NamedTuple):
 
 
 def unsettled_runs(
-    own: Excerpt, source: Excerpt, matches: Iterable[Match], crowded: range, width: int
+    own: Excerpt, source: Excerpt, matches: list[Match], crowded: range, width: int
 ) -> np.ndarray:
     """The runs that start in ``crowded`` and that the source lacks, as rows of ``RUN_COLUMNS``.
 
     Where repetitive text has kept a common run out of all ``matches``, both its places are listed.
     """
+    if not matches:
+        # A common run would have given some match, so the source lacks them all.
+        first, end = (max(0, place - own.origin) for place in (crowded.start, crowded.stop))
+        shingles = own.shingles[first : end + width - 1]
+        lacking = Excerpt(own.doc_id, own.origin + first, shingles).runs(width)
+        lacking[:, RUN_COLUMNS.index("wanted")] = 1
+        return lacking
     runs, offered = own.runs(width), source.runs(width)
     (_, start, digest, wanted), (_, _, offered_digest, _) = runs.T, offered.T
     wanted[:] = 1
@@ -61,6 +73,35 @@ def unsettled_runs(
     return np.concatenate([runs[lacking | overlooked], offered[order[low[overlooked]]]])
 
 
+def packed_runs(runs: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """Rows of ``RUN_COLUMNS`` as the columns of ``PACKED_RUNS_SCHEMA``."""
+    offsets = np.append(np.arange(0, len(runs), _RUNS_PER_ROW), len(runs))
+    chunk = xxh3_64_intdigest(runs.tobytes()) // 4 + offsets[:-1] // _RUNS_PER_CHUNK
+    labels = {"chunk": chunk, "size": np.diff(offsets)}
+    return labels | packed(offsets * len(RUN_COLUMNS), {"runs": runs.ravel()})
+
+
+def recurring_runs(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Of stored :func:`packed_runs`, those whose digest is wanted after its first document."""
+
+    def columns_of(some: Rows) -> Columns:
+        runs = unpacked(some, ["runs"])["runs"]
+        return dict(zip(RUN_COLUMNS, runs.reshape(-1, len(RUN_COLUMNS)).T))
+
+    def tally(some: Rows) -> Columns:
+        runs = columns_of(some)
+        wanting = np.where(runs["wanted"] == 1, runs["doc_id"], NO_HOLDER)
+        return {"key": runs["digest"], "first_holder": runs["doc_id"], "last_holder": wanting}
+
+    def recurring(some: pa.Table, totals: Totals) -> pa.Table:
+        runs = columns_of(some)
+        places, _ = totals.of(runs["digest"])
+        return pa.table({name: values[places] for name, values in runs.items()})
+
+    schema = ", ".join(f"{name} long" for name in RUN_COLUMNS)
+    return with_holders(rows, F.col("size"), tally, recurring, schema, scratch)
+
+
 def repeats_among(runs: DataFrame, words: int) -> DataFrame:
     """Passages made of the wanted runs, of ``words`` words each, that an earlier document lists.
 

@@ -10,12 +10,15 @@ from random import Random
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 
 from tallframe import scratch
+from tallframe.llm import families
 from tallframe.llm.alignment import similar_stretches
-from tallframe.llm.compact_windows import compact_windows, shingle_hashes
+from tallframe.llm.compact_windows import compact_windows, shingle_hashes, shingles_of_each
 from tallframe.llm.passages import RepeatedPassages
 from tallframe.llm.queries import repeated_passages
+from tallframe.llm.unsettled_runs import RUN_COLUMNS
 from tallframe.storage import shared_folder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import assert_rows, limits
@@ -143,6 +146,50 @@ def test_verification_covers_every_similar_range_of_edited_and_repetitive_texts(
         assert covered >= similar_repeats({0: words, 1: copy})
 
 
+def test_periodic_texts_that_are_nearly_similar_are_told_apart_quickly():
+    words = prose(1, 31).split()
+    own, source = (shingle_hashes(f"{edited(words, at)} ".encode() * 300, 5) for at in ([15], []))
+    began = time.process_time()
+    assert list(similar_stretches(own, source, 0, 46, 0.8)) == []
+    assert time.process_time() - began < 10
+
+
+def test_texts_hashed_together_have_the_shingles_of_each_alone():
+    texts = [text and text.encode() for text in [*ODD_TEXTS, f" {prose(1, 9).upper()}\x0b\r\n"]]
+    expected = [shingle_hashes(text or b"", 2).tolist() for text in texts]
+    assert [each.tolist() for each in shingles_of_each(pa.array(texts, pa.binary()), 2)] == expected
+
+
+def test_a_variant_is_aligned_with_few_of_its_family_and_loses_no_passage(monkeypatch):
+    def outermost(found):
+        kept, reached = [], 0
+        for number, match in sorted(found, key=lambda f: (f[1].start, -f[1].stop, f[0], f[1])):
+            if match.stop > reached:
+                kept.append((number, match))
+                reached = match.stop
+        return kept
+
+    def counted(*arguments):
+        aligned.append(arguments)
+        return similar_stretches(*arguments)
+
+    monkeypatch.setattr(families, "similar_stretches", counted)
+    random, words = Random(0), prose(1, 200).split()
+    texts = [edited(words, random.sample(range(200), 6)) for _ in range(200)]
+    variants = [shingle_hashes(text.encode(), 5) for text in texts]
+    sources = families.Sources([(n, 0) for n in range(200)], variants)
+    for doc_id in range(195, 200):
+        own, aligned = variants[doc_id], []
+        each = (similar_stretches(own, source, 0, 46, 0.8) for source in variants[:doc_id])
+        pairwise = [(n, match) for n, matches in enumerate(each) for match in matches]
+        known = outermost((n, match) for n, match in pairwise if n % 10 == 9)
+        row = {"doc_id": doc_id, "start": 0, "shingles": own.view(np.int64), "probes": range(196)}
+        row["known"] = [match.as_passage((doc_id, 0), (n, 0), 5)[1:6] for n, match in known]
+        found = families.FamilyComparison(46, 5, 0.8).matches(row, sources)
+        assert outermost([*known, *found]) == outermost(pairwise) != []
+        assert len(aligned) < 40
+
+
 def test_hardly_any_of_the_shortest_and_least_similar_passages_is_missed(spark):
     texts = [edited(prose(n, 50).split(), places) for n in range(1000) for places in ([], [25])]
     assert RepeatedPassages().find(documents(spark, enumerate(texts))).count() >= 995
@@ -222,6 +269,22 @@ def test_a_search_in_passes_finds_the_same_and_leaves_only_its_result(spark, mon
         assert_rows(RepeatedPassages().find(docs), expected)
 
 
+def test_a_family_of_variants_needs_no_row_per_pair_or_window(spark, monkeypatch):
+    def counted(self, build, passes):
+        table = store_in_passes(self, build, passes)
+        # Exact runs recur word by word, not pair by pair.
+        if tuple(table.columns) != RUN_COLUMNS:
+            sizes.append(table.count())
+        return table
+
+    random, words = Random(0), prose(1, 200).split()
+    variants = [(n, edited(words, random.sample(range(200), 6))) for n in range(300)]
+    sizes, store_in_passes = [], scratch.Scratch.store_in_passes
+    monkeypatch.setattr(scratch.Scratch, "store_in_passes", counted)
+    assert_sound_and_complete(RepeatedPassages().find(documents(spark, variants)), variants)
+    assert max(sizes) < 300 * 299 / 2 / 4
+
+
 def test_the_query_is_sound_and_covers_the_exact_repeats(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(data_dir, "documents")]
     assert_sound_and_complete(repeated_passages(spark, data_dir), rows)
