item_based_recommendations: rank candidates where they are tallied

Symptom: The query shuffled 165 MB for 42 MB of ratings.
Evidence: Each user's tallies were complete in one task, but Spark forgets the partitioning after mapInArrow, so the ranking window shuffled all 996,783 result rows by user again (23 MB).
Fix: The tallying task now ranks its users' candidates itself, with Spark's rounding and the same tie-break, and the window is left to the joined plan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 760 -> 827 s, shuffle 1.73 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5110 -> 4649 s, shuffle 13.77 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 51 -> 61 s, peak JVM execution memory of a task 873 -> 570 MB; with hot keys, at 1 GB of input CPU 2306 -> 2199 s, shuffle 1.28 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 162 -> 157 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import pairwise, starmap
 
 import numpy as np
@@ -65,3 +66,20 @@ def contenders(owners: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray
     maxima = np.maximum.reduceat(np.append(scores, 0.0), cuts.ravel()).reshape(cuts.shape)
     floors[long] = maxima[:, :-1].min(axis=1, initial=np.inf) - RANK_SLACK
     return np.flatnonzero(~(scores < floors.repeat(lengths)))
+
+
+def ranked(owners: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All places by owner and best first, and their ranks from 1; ties go to the lower id."""
+    order = np.lexsort((ids, -_rounded(scores), owners))
+    return order, standings(owners[order]).astype(np.int32) + 1
+
+
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    """Like Spark's ``round``. NumPy's differs from it at halves and on very large numbers."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        rounded, scaled = scores.round(RANK_DECIMALS), np.abs(scores) * 10.0**RANK_DECIMALS
+        is_clear = np.abs(scaled % 1 - 0.5) > 4 * np.spacing(scaled)
+    for place in np.flatnonzero(~is_clear):
+        exact = Decimal(str(scores[place])).scaleb(RANK_DECIMALS)
+        rounded[place] = exact.to_integral_value(ROUND_HALF_UP).scaleb(-RANK_DECIMALS)
+    return rounded

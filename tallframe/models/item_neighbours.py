@@ -14,21 +14,14 @@ from pyspark.sql.types import StructType
 from tallframe.limits import Limits
 from tallframe.linalg.arrays import expand_runs, list_lengths, starts_of
 from tallframe.linalg.similarity import nearest_columns
-from tallframe.linalg.tallies import (
-    RANK_DECIMALS,
-    RANK_SLACK,
-    contenders,
-    portions,
-    standings,
-    sum_by_key,
-)
+from tallframe.linalg.tallies import RANK_DECIMALS, contenders, portions, ranked, sum_by_key
 from tallframe.operators.joins import lookup_join
 from tallframe.operators.partitions import Batches
 from tallframe.side_tables import SideTable, tasks_can_scan
 from tallframe.sources.local import as_schema
 from tallframe.storage import materialize, store
 
-_TALLY_SCHEMA = "item_id long, score double, n_votes long"
+_TALLY_SCHEMA = "item_rank int not null, item_id long, score double, n_votes long"
 
 
 def recommend_by_neighbours(ratings: DataFrame, neighbours: int = 10, count: int = 10) -> DataFrame:
@@ -46,13 +39,12 @@ def recommend_by_neighbours(ratings: DataFrame, neighbours: int = 10, count: int
         tasks = Limits.of(spark).tasks_for(ratings.count())
         tally = partial(_best_tallies, SideTable.of(lists), count)
         schema = StructType([ratings.schema["user_id"], *as_schema(_TALLY_SCHEMA)])
-        tallies = ratings.repartition(tasks, "user_id").mapInArrow(tally, schema)
-    else:
-        tallies = _joined_tallies(ratings, lists, 2 * neighbours * list_count)
+        return ratings.repartition(tasks, "user_id").mapInArrow(tally, schema)
+    tallies = _joined_tallies(ratings, lists, 2 * neighbours * list_count)
     best_first = Window.partitionBy("user_id").orderBy(-F.round("score", RANK_DECIMALS), "item_id")
     rank = F.row_number().over(best_first).alias("item_rank")
-    ranked = tallies.select("user_id", rank, "item_id", "score", "n_votes")
-    return ranked.where(F.col("item_rank") <= count)
+    numbered = tallies.select("user_id", rank, "item_id", "score", "n_votes")
+    return numbered.where(F.col("item_rank") <= count)
 
 
 def _joined_tallies(ratings: DataFrame, lists: DataFrame, list_values: int) -> DataFrame:
@@ -71,7 +63,7 @@ def _joined_tallies(ratings: DataFrame, lists: DataFrame, list_values: int) -> D
 
 
 def _best_tallies(lists: SideTable, count: int, batches: Batches) -> Batches:
-    """The best candidates, with ties, of users whose ratings are all here. No vote is shuffled."""
+    """The ranked candidates of users whose ratings are all here. No vote or tally is shuffled."""
     if not (batches := list(batches)):
         return
     ratings = pa.Table.from_batches(batches).sort_by("user_id")
@@ -88,10 +80,12 @@ def _best_tallies(lists: SideTable, count: int, batches: Batches) -> Batches:
         votes = values[some].repeat(sizes) * cosines[entries]
         keys, n_votes, scores = sum_by_key(origins.repeat(sizes) + codes[len(own) :], votes)
         new = np.flatnonzero(~pd.Index(keys).isin(origins + codes[: len(own)]))
-        best = new[_best_places(keys[new] // len(ids), scores[new], count)]
+        places, ranks = _best_places(keys[new], scores[new], ids, count)
+        best = new[places]
         user, item = np.divmod(keys[best], len(ids))
-        columns = [users.dictionary.take(user + first), ids[item], scores[best], n_votes[best]]
-        yield pa.record_batch(columns, ["user_id", "item_id", "score", "n_votes"])
+        user_ids = users.dictionary.take(user + first)
+        columns = [user_ids, ranks, ids[item], scores[best], n_votes[best]]
+        yield pa.record_batch(columns, ["user_id", "item_rank", "item_id", "score", "n_votes"])
 
 
 def _lists_of(items: np.ndarray, lists: SideTable) -> tuple[np.ndarray, ...]:
@@ -106,11 +100,11 @@ def _lists_of(items: np.ndarray, lists: SideTable) -> tuple[np.ndarray, ...]:
     return starts, lengths, ids, cosines
 
 
-def _best_places(users: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
-    """Where the ``count`` best scores of the ascending ``users`` are, and those that may tie."""
-    places = contenders(users, scores, count)
-    places = places[np.lexsort((-scores[places], users[places]))]
-    last = places[standings(users[places]) == count - 1]
-    floors = np.full(users.max(initial=0) + 1, -np.inf)
-    floors[users[last]] = scores[last] - RANK_SLACK
-    return places[~(scores[places] < floors[users[places]])]
+def _best_places(
+    keys: np.ndarray, scores: np.ndarray, ids: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each user's ``count`` best places, and their ranks. ``keys`` ascend by user, then item."""
+    places = contenders(keys // len(ids), scores, count)
+    users, items = np.divmod(keys[places], len(ids))
+    order, ranks = ranked(users, scores[places], ids[items])
+    return places[order[ranks <= count]], ranks[ranks <= count]

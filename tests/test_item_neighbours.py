@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from tallframe.linalg import tallies
 from tallframe.models import item_neighbours
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, limits, plan_of
+
+RATINGS = "user_id long, item_id long, rating double"
 
 
 def test_votes_never_become_rows_and_agree_with_joined_ones(spark, monkeypatch, either_plan):
@@ -14,9 +19,34 @@ def test_votes_never_become_rows_and_agree_with_joined_ones(spark, monkeypatch,
     x[:, 0], x[0], x[:, 5], x[:, 6] = 1, 2, x[:, 4], x[:, 4]
     rows = [(user - 3, 2**60 + item, float(x[user, item])) for user, item in zip(*x.nonzero())]
     rows += [(99, -1, 4.0), (None, 2**60, 2.0)]
-    ratings = frame(spark, rows, "user_id long, item_id long, rating double")
+    ratings = frame(spark, rows, RATINGS)
     tallied = item_neighbours.recommend_by_neighbours(ratings, neighbours=6, count=2)
     monkeypatch.setattr(item_neighbours, "tasks_can_scan", lambda spark, rows: False)
     joined = item_neighbours.recommend_by_neighbours(ratings, neighbours=6, count=2)
     assert "Generate" in plan_of(joined) and "Generate" not in plan_of(tallied)
     assert_rows(tallied, joined.collect())
+
+
+def test_tallies_are_ranked_without_a_second_shuffle(spark):
+    rows = [(1, item, 1.0) for item in (9, 7, 8, 5)] + [(None, 5, 2.0), (None, 5, 2.0)]
+    with limits(spark, task_rows=16):
+        found = item_neighbours.recommend_by_neighbours(frame(spark, rows, RATINGS), count=2)
+    assert_rows(found, [(None, 1, 7, 4 / 3, 2), (None, 2, 8, 4 / 3, 2)])
+    assert plan_of(found.select("*"), "simple").count("Exchange") == 1
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 5, 2.0), (1, 6, 3.0)]])
+def test_users_without_candidates_get_no_row(spark, rows):
+    assert_rows(item_neighbours.recommend_by_neighbours(frame(spark, rows, RATINGS)), [])
+
+
+def test_a_task_ranks_halves_and_extremes_as_spark_does(spark):
+    random = np.random.default_rng(4)
+    halves = (np.floor(10 ** random.uniform(0, 17, 300)) + 0.5) / 1e9
+    near = [halves, np.nextafter(halves, 0), np.nextafter(halves, np.inf), halves + 4e-10]
+    scores = np.concatenate([*near, -halves, [0.0, -0.0, 1e300, 2e300, np.inf, np.nan, np.nan]])
+    ids = random.permutation(len(scores))
+    table = frame(spark, zip(ids, scores), "id long, score double")
+    expected = table.orderBy(-F.round("score", tallies.RANK_DECIMALS), "id").collect()
+    order, _ = tallies.ranked(np.zeros_like(ids), scores, ids)
+    assert ids[order].tolist() == [row.id for row in expected]
