@@ -10,7 +10,7 @@ from tallframe.functions.text import bracketed
 from tallframe.jobs.output import JobOutput
 from tallframe.models import metrics
 from tallframe.models.factorization import AlternatingLeastSquares
-from tallframe.models.itemsets import frequent_itemsets
+from tallframe.models.itemsets import cached_baskets, frequent_itemsets
 from tallframe.models.kmeans import KMeans
 from tallframe.models.rules import association_rules, suggestions
 from tallframe.models.topics import LatentDirichletAllocation, sparse_documents
@@ -112,10 +112,11 @@ def rules(
     """Write the association rules of baskets, and suggest to each basket what it lacks."""
     output = JobOutput(spark, output_path)
     baskets = output.ingest(input_path, Baskets()).rows
-    frequent = frequent_itemsets(baskets, min_support)
-    found = materialize(association_rules(frequent, baskets.count(), min_confidence))
-    output.report("rules", found.withColumn("antecedent", F.array_join("antecedent", " ")))
-    suggested = materialize(suggestions(baskets, found))
+    with cached_baskets(baskets) as held:
+        frequent = frequent_itemsets(held, min_support)
+        found = materialize(association_rules(frequent, held.count, min_confidence))
+        output.report("rules", found.withColumn("antecedent", F.array_join("antecedent", " ")))
+        suggested = materialize(suggestions(held.rows, found))
     output.report("suggestions", suggested)
     output.summarize(rules=found.count())
     return suggested

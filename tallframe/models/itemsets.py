@@ -10,6 +10,8 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -39,8 +41,24 @@ def minimum_count(share: float, total: int) -> int:
     return math.ceil(Fraction(str(share)) * total)
 
 
+@dataclass(frozen=True)
+class CachedBaskets:
+    """Cached ``rows`` whose ``basket`` has distinct, non-null items, and their number."""
+
+    rows: DataFrame
+    count: int
+
+
+@contextmanager
+def cached_baskets(baskets: DataFrame) -> Iterator[CachedBaskets]:
+    """Read the rows that have a ``basket`` once, for the search and for whatever follows it."""
+    distinct = F.array_except("basket", F.array(F.lit(None)))
+    with cached(baskets.where(F.isnotnull("basket")).withColumn("basket", distinct)) as rows:
+        yield CachedBaskets(rows, rows.count())
+
+
 def frequent_itemsets(
-    baskets: DataFrame, min_support: float = 0.2, items: str = "basket"
+    baskets: DataFrame | CachedBaskets, min_support: float = 0.2, items: str = "basket"
 ) -> DataFrame:
     """Every set of ``items`` (ascending) in at least ``min_support`` of the baskets, with ``freq``.
 
@@ -48,17 +66,19 @@ def frequent_itemsets(
     """
     if not 0.0 < min_support <= 1.0:
         raise ValueError(f"min_support must lie in (0, 1], not {min_support}")
-    distinct = F.array_except(items, F.array(F.lit(None))).alias("items")
-    with cached(baskets.where(F.isnotnull(items)).select(distinct)) as sets:
-        total = sets.count()
-        needed = minimum_count(min_support, total)
-        found = _search_by_levels(sets, needed)
-        if found is not None:
-            schema = f"items {sets.schema[0].dataType.simpleString()}, freq long"
-            return local_table(sets.sparkSession, found, schema)
-        tasks = Limits.of(sets.sparkSession).busy_partitions
-        trees = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=tasks).fit(sets)
-        return materialize(trees.freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
+    if not isinstance(baskets, CachedBaskets):
+        with cached_baskets(baskets.select(F.col(items).alias("basket"))) as held:
+            return frequent_itemsets(held, min_support)
+    sets = baskets.rows.select(F.col(items).alias("items"))
+    needed = minimum_count(min_support, baskets.count)
+    found = _search_by_levels(sets, needed)
+    if found is not None:
+        schema = f"items {sets.schema[0].dataType.simpleString()}, freq long"
+        return local_table(sets.sparkSession, found, schema)
+    support, tasks = (needed - 0.5) / baskets.count, Limits.of(sets.sparkSession).busy_partitions
+    # Given anything but the cached frame itself, FP-growth would cache a copy of its own.
+    trees = FPGrowth(itemsCol=items, minSupport=support, numPartitions=tasks).fit(baskets.rows)
+    return materialize(trees.freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
 
 
 def _search_by_levels(sets: DataFrame, needed: int) -> list[tuple[list, int]] | None:
