item_cosine_neighbours: scale columns after the shuffle

Symptom: The query shuffled 110 MB for 42 MB of ratings; item_based_recommendations pays the same.
Evidence: Sending the cells to their column groups took 46 MB. Each had been joined to its norm and divided by it, which leaves a double that does not compress, and carried its group number.
Fix: Cells travel as they are. A group holds whole columns, so the task computes the norms, and this step needs no broadcast or join at any size. The group number is derived after the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 573 -> 538 s, shuffle 1.17 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4316 -> 3575 s, shuffle 10.36 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 873 -> 570 MB; with hot keys, at 1 GB of input CPU 2266 -> 2699 s, shuffle 0.89 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 163 -> 199 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -32,16 +32,19 @@ from tallframe.storage import fresh_folder
 PAIR_SCHEMA = "col_a long, col_b long, n_common long, dot double"
 
 
-def grouped_products(cells: DataFrame, group_count: int, count: int | None) -> DataFrame | None:
+def grouped_products(
+    cells: DataFrame, group_count: int, count: int | None, normalize: bool = False
+) -> DataFrame | None:
     """Each column's ``count`` best partners, or all ``col_a < col_b``, as rows of ``PAIR_SCHEMA``.
 
-    The result is None if crowded columns make a group too large for a task.
+    With ``normalize``, tasks first scale the columns to length 1. The result is None if crowded
+    columns make a group too large for a task.
     """
     spark, folder = cells.sparkSession, fresh_folder(cells.sparkSession, "table")
-    group = F.pmod(F.hash("col_idx"), F.lit(group_count)).alias("group")
-    grouped = cells.select("row_idx", "col_idx", F.col("cell_value").cast("double"), group)
-    grouped = grouped.repartitionById(group_count, "group").sortWithinPartitions("group", "row_idx")
-    grouped.write.partitionBy("group").parquet(folder)
+    group = F.pmod(F.hash("col_idx"), F.lit(group_count))
+    cells = cells.select("row_idx", "col_idx", F.col("cell_value").cast("double"))
+    grouped = cells.repartitionById(group_count, group).withColumn("group", group)
+    grouped.sortWithinPartitions("group", "row_idx").write.partitionBy("group").parquet(folder)
     stored = spark.read.schema(grouped.schema).parquet(folder)
     largest = stored.groupBy("group").count().agg(F.max("count")).first()[0]
     if not tasks_can_scan(spark, largest):
@@ -51,15 +54,17 @@ def grouped_products(cells: DataFrame, group_count: int, count: int | None) -> D
     def multiply(batches: Batches) -> Batches:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                yield from multiply_group(groups[number], groups, count)
+                yield from multiply_group(groups[number], groups, count, normalize)
 
     return spark.range(len(groups), numPartitions=len(groups)).mapInArrow(multiply, PAIR_SCHEMA)
 
 
-def multiply_group(group: SideTable, groups: list[SideTable], count: int | None) -> Batches:
+def multiply_group(
+    group: SideTable, groups: list[SideTable], count: int | None, normalize: bool = False
+) -> Batches:
     """One task's part of :func:`grouped_products`: the rows whose ``col_a`` is in ``group``."""
-    own = _Columns(_Rows(group))
-    found = (pairs for other in groups for pairs in own.times(_Rows(other)))
+    own = _Columns(_Rows(group, normalize))
+    found = (pairs for other in groups for pairs in own.times(_Rows(other, normalize)))
     for pairs in found if count is None else [_best_of(found, own.ids, count)]:
         named = pairs._replace(col_a=own.ids[pairs.col_a])
         wanted = named.take(named.col_a < named.col_b) if count is None else named
@@ -81,16 +86,25 @@ class _Pairs(NamedTuple):
 class _Rows:
     """A group by ascending ``rows``. Each cell has its column's place in ``ids`` as its code."""
 
-    def __init__(self, group: SideTable) -> None:
-        pieces = ([c.to_numpy(zero_copy_only=False) for c in b.columns] for b in group.batches())
-        rows, columns, values = map(np.concatenate, zip(*pieces))
+    def __init__(self, group: SideTable, normalize: bool) -> None:
+        rows, columns, values = pa.Table.from_batches(group.batches()).columns
+        rows, columns = rows.to_numpy(), columns.to_numpy()
+        columns, self.ids = pd.factorize(columns)
+        values = _unit_columns(columns, values) if normalize else values.to_numpy()
         if (rows[1:] < rows[:-1]).any():
             order = rows.argsort(kind="stable")
             rows, columns, values = rows[order], columns[order], values[order]
         self.starts, self.lengths = equal_runs(rows)
         self.rows, self.values = rows[self.starts], values
-        codes, self.ids = pd.factorize(columns)
-        self.codes = codes.astype(np.min_scalar_type(len(self.ids)))
+        self.codes = columns.astype(np.min_scalar_type(len(self.ids)))
+
+
+def _unit_columns(codes: np.ndarray, values: pa.ChunkedArray) -> np.ndarray:
+    """The cells of whole columns over their norms. Nulls and columns of length 0 become NaN."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        norms = np.sqrt(np.bincount(codes, values.fill_null(0).to_numpy() ** 2))
+        divisors = np.where(norms == 0, np.nan, norms)[codes]
+        return np.divide(values.to_numpy(), divisors, out=divisors)
 
 
 class _Columns:

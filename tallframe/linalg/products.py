@@ -56,7 +56,10 @@ Selection = Callable[[Products], np.ndarray]
 
 
 class ColumnTotals:
-    """The ``norm`` and ``column_size`` of every column, and the stored ``cells`` with both."""
+    """The ``norm`` and ``column_size`` of every column, and the stored ``cells`` with both.
+
+    ``bare_cells`` are the same cells without them, which can be read without a join.
+    """
 
     def __init__(self, cells: DataFrame) -> None:
         cells = materialize(cells.select("row_idx", F.col("col_idx").cast("long"), "cell_value"))
@@ -65,6 +68,7 @@ class ColumnTotals:
         self._totals = materialize(totals)
         self.column_count = self._totals.count()
         self._values = 3 * self.column_count
+        self.bare_cells = cells
         self.cells = lookup_join(cells, self._totals, ["col_idx"], "left", self._values)
 
     def with_norm(self, rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -73,17 +77,24 @@ class ColumnTotals:
         return rows.join(broadcast_if_small(norms, self._values), column, "left")
 
 
-def column_products(cells: DataFrame, count: int | None = None, columns: int = 0) -> DataFrame:
+def column_products(
+    cells: DataFrame, count: int | None = None, unscaled: ColumnTotals | None = None
+) -> DataFrame:
     """Rows ``(col_a, col_b, n_common, dot)`` from cells that carry their ``column_size``.
 
     Args:
         count: The rows include each column's partners with that many largest products. Without it,
             all ``col_a < col_b`` are returned.
-        columns: How many columns need room for such partners.
+        unscaled: The matrix whose columns were scaled to length 1 to give ``cells``. Groups hold
+            whole columns, so they scale its cells themselves. These need no join, and ratings or
+            counts compress far better than their quotients.
     """
+    kept_pairs = count * unscaled.column_count if count and unscaled else 0
     shape = _Shape.of(cells)
-    if group_count := shape.group_count(cells, (count or 0) * columns):
-        if (pairs := grouped_products(cells, group_count, count)) is not None:
+    if group_count := shape.group_count(cells, kept_pairs):
+        sent = unscaled.bare_cells if unscaled else cells
+        pairs = grouped_products(sent, group_count, count, normalize=unscaled is not None)
+        if pairs is not None:
             return pairs
     tiling = _Tiling.of(shape, Limits.of(cells.sparkSession))
     select = None if count is None else partial(_best_partners, count)

@@ -32,7 +32,7 @@ def column_cosines(cells: DataFrame) -> DataFrame:
 def nearest_columns(cells: DataFrame, count: int) -> DataFrame:
     """Each column's ``count`` most similar others, by ``rank`` from 1; ties go to the lower id."""
     totals = ColumnTotals(cells)
-    pairs = column_products(_normalized(totals.cells), count, totals.column_count)
+    pairs = column_products(_normalized(totals.cells), count, totals)
     pairs = pairs.withColumnRenamed("dot", "cosine")
     closeness = F.round("cosine", RANK_DECIMALS)
     rank = F.row_number().over(Window.partitionBy("col_a").orderBy(closeness.desc(), "col_b"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tracemalloc
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from tallframe.linalg.column_groups import multiply_group
 from tallframe.side_tables import SideTable
 from tests.support import assert_rows, frame, limits, plan_of
 
+CELLS = "row_idx long, col_idx long, cell_value double"
+
 
 @pytest.mark.parametrize("task_rows", [16, 64])
 @pytest.mark.parametrize(
@@ -25,7 +28,7 @@ def test_groups_copy_no_rows_and_agree_with_tiles(spark, monkeypatch, cosines, t
     x = random.integers(-3, 4, (40, 24)) * (random.random((40, 24)) < 0.12)
     x[:, 0], x[0], x[:, 5] = random.integers(1, 4, 40), 1, x[:, 4]
     rows = [(row - 9, 2**60 + column, float(x[row, column])) for row, column in zip(*x.nonzero())]
-    cells = frame(spark, rows, "row_idx long, col_idx long, cell_value double")
+    cells = frame(spark, rows, CELLS)
     with limits(spark, task_rows):
         grouped = cosines(cells)
         monkeypatch.setattr(products, "tasks_can_scan", lambda spark, rows: False)
@@ -47,3 +50,29 @@ def test_the_memory_of_a_task_does_not_grow_with_the_number_of_groups(tmp_path):
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
     assert peaks[1] < 1.2 * peaks[0]
+
+
+def full_matrix(rows: int, columns: int) -> list[tuple]:
+    x = np.random.default_rng(5).integers(1, 6, (rows, columns))
+    return [(row, column, float(value)) for (row, column), value in np.ndenumerate(x)]
+
+
+def test_a_search_shuffles_the_cells_as_they_are_without_a_join(spark, monkeypatch):
+    grouped_products = Mock(wraps=products.grouped_products)
+    monkeypatch.setattr(products, "grouped_products", grouped_products)
+    with limits(spark, task_rows=16, broadcast_values=2):
+        similarity.nearest_columns(frame(spark, full_matrix(8, 6), CELLS), 2)
+    sent = grouped_products.call_args.args[0]
+    assert "Join" not in plan_of(sent)
+    assert_rows(sent, full_matrix(8, 6))
+
+
+def test_groups_scale_odd_columns_as_tiles_do(spark):
+    odd = [(None, 3.0), (np.nan, 3.0), (np.inf, 3.0), (0.0, 0.0), (1e-200, 1e-200), (1e200, 1.0)]
+    rows = [(9 * row, 10 + n, pair[1 - row]) for n, pair in enumerate(odd) for row in (0, 1)]
+    cells = frame(spark, full_matrix(6, 4) + full_matrix(1, 4) + rows, CELLS)
+    tiled = similarity.nearest_columns(cells, 10)
+    with limits(spark, task_rows=16):
+        grouped = similarity.nearest_columns(cells, 10)
+    assert "FlatMapGroups" in plan_of(tiled) and "FlatMapGroups" not in plan_of(grouped)
+    assert_rows(grouped, tiled.collect())
