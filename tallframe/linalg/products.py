item_cosine_neighbours: choose column groups from the mean row length

Symptom: The query shuffled 96 MB for 42 MB of ratings, and 31 MB for 3.6 MB.
Evidence: Choosing the plan joined the column sizes to all cells and shuffled a count per user and task (7 MB). Below two million cells it then always took tiles, which copy each user's ratings to every tile they touch.
Fix: A neighbour search takes column groups at any size if they already pay at the mean row length, which needs one aggregate and no join. Other matrices, and those with odd cells or a column too large for a task, are measured as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 573 -> 538 s, shuffle 1.17 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4316 -> 3575 s, shuffle 10.36 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 873 -> 570 MB; with hot keys, at 1 GB of input CPU 2266 -> 2699 s, shuffle 0.89 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 163 -> 199 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -10,6 +10,7 @@ of its rows, and their sums are added. Very long rows are cut into stripes of pa
 
 A matrix of more than one task's cells is multiplied without those copies, by
 :mod:`~tallframe.linalg.column_groups`, as long as scanning it once per group is the cheaper way.
+A top-k search does so for smaller matrices too, as the copies would be nearly all it shuffles.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallframe.functions.scalars import is_finite
 from tallframe.limits import Limits
 from tallframe.linalg.arrays import expand_runs, list_lengths, list_values
 from tallframe.linalg.column_groups import PAIR_SCHEMA, grouped_products
@@ -66,7 +68,8 @@ class ColumnTotals:
         norm = F.sqrt(F.sum(F.col("cell_value") * F.col("cell_value"))).alias("norm")
         totals = cells.groupBy("col_idx").agg(norm, F.count("*").alias("column_size"))
         self._totals = materialize(totals)
-        self.column_count = self._totals.count()
+        extent = self._totals.agg(F.count("*"), F.max("column_size"))
+        self.column_count, self.largest_column = extent.first()
         self._values = 3 * self.column_count
         self.bare_cells = cells
         self.cells = lookup_join(cells, self._totals, ["col_idx"], "left", self._values)
@@ -90,13 +93,14 @@ def column_products(
             counts compress far better than their quotients.
     """
     kept_pairs = count * unscaled.column_count if count and unscaled else 0
-    shape = _Shape.of(cells)
-    if group_count := shape.group_count(cells, kept_pairs):
+    shape = cache(partial(_Shape.of, cells))
+    evident = _evident_group_count(unscaled, kept_pairs) if kept_pairs else 0
+    if group_count := evident or shape().group_count(cells, kept_pairs):
         sent = unscaled.bare_cells if unscaled else cells
         pairs = grouped_products(sent, group_count, count, normalize=unscaled is not None)
         if pairs is not None:
             return pairs
-    tiling = _Tiling.of(shape, Limits.of(cells.sparkSession))
+    tiling = _Tiling.of(shape(), Limits.of(cells.sparkSession))
     select = None if count is None else partial(_best_partners, count)
     placed = cells.withColumns({"tile": tiling.tile(), "stripe": tiling.stripe()})
     deal = _deal_stripes(placed) if tiling.stripes > 1 else _deal_rows(placed, tiling)
@@ -108,6 +112,25 @@ def column_products(
     return pairs
 
 
+def _evident_group_count(matrix: ColumnTotals, kept_pairs: int) -> int:
+    """Into how many groups to divide a top-k search, or 0 if only a ``_Shape`` can tell.
+
+    A shape shuffles a count per row and task. Equally long rows have the fewest products, so
+    groups that pay at the mean length pay at any. Cells whose cosines may be undefined, and rows
+    without an id, leave the choice to the shape.
+    """
+    cells, square = matrix.bare_cells, F.col("cell_value") * F.col("cell_value")
+    is_regular = F.isnotnull("row_idx") & is_finite(square) & (square > 0)
+    counts = cells.agg(F.count("*"), F.count_if(is_regular), F.approx_count_distinct("row_idx"))
+    size, regular, rows = counts.first()
+    groups = Limits.of(cells.sparkSession).tasks_for(size + kept_pairs)
+    numbered = isinstance(cells.schema["row_idx"].dataType, IntegralType)
+    pays = groups > 1 and groups * rows <= SCANNED_PER_ROW * size
+    if regular < size or not (numbered and pays):
+        return 0
+    return groups if tasks_can_scan(cells.sparkSession, matrix.largest_column) else 0
+
+
 def _best_partners(count: int, products: Products) -> np.ndarray:
     closeness = np.round(products.dot, RANK_DECIMALS)
     if len(closeness) <= count:

@@ -76,3 +76,30 @@ def test_groups_scale_odd_columns_as_tiles_do(spark):
         grouped = similarity.nearest_columns(cells, 10)
     assert "FlatMapGroups" in plan_of(tiled) and "FlatMapGroups" not in plan_of(grouped)
     assert_rows(grouped, tiled.collect())
+
+
+@pytest.mark.parametrize("task_rows", [16, 1000])
+def test_a_search_in_long_rows_neither_measures_nor_copies_them(spark, monkeypatch, task_rows):
+    cells = frame(spark, full_matrix(8, 6) + full_matrix(1, 6), CELLS)
+    tiled = similarity.nearest_columns(cells, 2)
+    monkeypatch.setattr(products._Shape, "of", Mock(side_effect=AssertionError))
+    with limits(spark, task_rows):
+        grouped = similarity.nearest_columns(cells, 2)
+    assert "FlatMapGroups" in plan_of(tiled) and "FlatMapGroups" not in plan_of(grouped)
+    assert_rows(grouped, tiled.collect())
+
+
+@pytest.mark.parametrize(
+    ("more_cells", "task_rows"),
+    [
+        pytest.param([(None, 0, 1.0), (None, 1, 2.0)], 1000, id="row without an id"),
+        pytest.param([(0, 9, 1e-200)], 1000, id="column of length 0"),
+        pytest.param(full_matrix(600, 6)[48:], 64, id="crowded column"),
+    ],
+)
+def test_a_search_keeps_its_tiles_for_odd_matrices(spark, monkeypatch, more_cells, task_rows):
+    cells = frame(spark, full_matrix(8, 6) + more_cells, CELLS)
+    in_one_tile = similarity.nearest_columns(cells, 10).collect()
+    monkeypatch.setattr(products, "grouped_products", Mock(side_effect=AssertionError))
+    with limits(spark, task_rows):
+        assert_rows(similarity.nearest_columns(cells, 10), in_one_tile)
