item_cosine_neighbours: rank neighbours inside their column group

Symptom: The query shuffled 89 MB for 42 MB of ratings.
Evidence: A group's task already held each item's ten neighbours, yet the ranking window shuffled all 243,660 result rows by item again (6 MB).
Fix: The task numbers them itself, with Spark's rounding and the same tie-break. Tiles, which can split an item over tasks, keep the window.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 573 -> 538 s, shuffle 1.17 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4316 -> 3575 s, shuffle 10.36 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 873 -> 570 MB; with hot keys, at 1 GB of input CPU 2266 -> 2699 s, shuffle 0.89 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 163 -> 199 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -22,6 +22,7 @@ from tallframe.linalg.tallies import (
     contenders,
     equal_runs,
     portions,
+    ranked,
     standings,
     sum_by_key,
 )
@@ -30,12 +31,13 @@ from tallframe.side_tables import SideTable, tasks_can_scan
 from tallframe.storage import fresh_folder
 
 PAIR_SCHEMA = "col_a long, col_b long, n_common long, dot double"
+_RANKED_SCHEMA = f"{PAIR_SCHEMA}, rank int not null"
 
 
 def grouped_products(
     cells: DataFrame, group_count: int, count: int | None, normalize: bool = False
 ) -> DataFrame | None:
-    """Each column's ``count`` best partners, or all ``col_a < col_b``, as rows of ``PAIR_SCHEMA``.
+    """Rows of ``PAIR_SCHEMA``: all ``col_a < col_b``, or each column's ``count`` best by ``rank``.
 
     With ``normalize``, tasks first scale the columns to length 1. The result is None if crowded
     columns make a group too large for a task.
@@ -56,7 +58,8 @@ def grouped_products(
             for number in batch["id"].to_pylist():
                 yield from multiply_group(groups[number], groups, count, normalize)
 
-    return spark.range(len(groups), numPartitions=len(groups)).mapInArrow(multiply, PAIR_SCHEMA)
+    schema = PAIR_SCHEMA if count is None else _RANKED_SCHEMA
+    return spark.range(len(groups), numPartitions=len(groups)).mapInArrow(multiply, schema)
 
 
 def multiply_group(
@@ -67,8 +70,13 @@ def multiply_group(
     found = (pairs for other in groups for pairs in own.times(_Rows(other, normalize)))
     for pairs in found if count is None else [_best_of(found, own.ids, count)]:
         named = pairs._replace(col_a=own.ids[pairs.col_a])
-        wanted = named.take(named.col_a < named.col_b) if count is None else named
-        yield pa.record_batch(wanted._asdict())
+        if count is None:
+            yield pa.record_batch(named.take(named.col_a < named.col_b)._asdict())
+        else:
+            # NaN ranks above every number, as it does in Spark.
+            dots = np.where(np.isnan(named.dot), np.inf, named.dot)
+            order, ranks = ranked(named.col_a, dots, named.col_b)
+            yield pa.record_batch(named.take(order)._asdict() | {"rank": ranks})
 
 
 class _Pairs(NamedTuple):

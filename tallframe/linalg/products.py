@@ -25,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -86,8 +86,8 @@ def column_products(
     """Rows ``(col_a, col_b, n_common, dot)`` from cells that carry their ``column_size``.
 
     Args:
-        count: The rows include each column's partners with that many largest products. Without it,
-            all ``col_a < col_b`` are returned.
+        count: Each column gets the partners with that many largest products, by ``rank`` from 1;
+            ties go to the lower id. Without it, all ``col_a < col_b`` are returned.
         unscaled: The matrix whose columns were scaled to length 1 to give ``cells``. Groups hold
             whole columns, so they scale its cells themselves. These need no join, and ratings or
             counts compress far better than their quotients.
@@ -109,7 +109,7 @@ def column_products(
         keep_all = select and (lambda products: np.arange(len(products.col_b)))
         parts = _multiply(deal(lambda tile: tile < 0), tiling, keep_all).groupBy("col_a", "col_b")
         pairs = pairs.union(parts.agg(F.sum("n_common"), F.sum("dot")))
-    return pairs
+    return pairs if count is None else _best_across_tiles(pairs, count)
 
 
 def _evident_group_count(matrix: ColumnTotals, kept_pairs: int) -> int:
@@ -131,6 +131,12 @@ def _evident_group_count(matrix: ColumnTotals, kept_pairs: int) -> int:
     return groups if tasks_can_scan(cells.sparkSession, matrix.largest_column) else 0
 
 
+def _best_across_tiles(pairs: DataFrame, count: int) -> DataFrame:
+    closeness = F.round("dot", RANK_DECIMALS)
+    rank = F.row_number().over(Window.partitionBy("col_a").orderBy(closeness.desc(), "col_b"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
 def _best_partners(count: int, products: Products) -> np.ndarray:
     closeness = np.round(products.dot, RANK_DECIMALS)
     if len(closeness) <= count:

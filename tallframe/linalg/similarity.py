@@ -6,14 +6,13 @@ A sparse matrix is given as one row ``(row_idx, col_idx, cell_value)`` per non-z
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallframe.functions import draws
 from tallframe.functions.scalars import constant_array
 from tallframe.linalg.moments import moments_of
 from tallframe.linalg.products import ColumnTotals, column_products
-from tallframe.linalg.tallies import RANK_DECIMALS
 from tallframe.storage import materialize
 
 # A sampled cosine has a standard deviation of at most the threshold divided by this.
@@ -33,10 +32,7 @@ def nearest_columns(cells: DataFrame, count: int) -> DataFrame:
     """Each column's ``count`` most similar others, by ``rank`` from 1; ties go to the lower id."""
     totals = ColumnTotals(cells)
     pairs = column_products(_normalized(totals.cells), count, totals)
-    pairs = pairs.withColumnRenamed("dot", "cosine")
-    closeness = F.round("cosine", RANK_DECIMALS)
-    rank = F.row_number().over(Window.partitionBy("col_a").orderBy(closeness.desc(), "col_b"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= count)
+    return pairs.withColumnRenamed("dot", "cosine")
 
 
 def estimated_column_cosines(cells: DataFrame, threshold: float, seed: int = 0) -> DataFrame:

@@ -103,3 +103,12 @@ def test_a_search_keeps_its_tiles_for_odd_matrices(spark, monkeypatch, more_cell
     monkeypatch.setattr(products, "grouped_products", Mock(side_effect=AssertionError))
     with limits(spark, task_rows):
         assert_rows(similarity.nearest_columns(cells, 10), in_one_tile)
+
+
+def test_groups_rank_their_partners_without_a_shuffle(spark):
+    rows = [(row, column, 1.0) for row in range(6) for column in (7, 3, 5, 9)] + [(6, 1, 2.0)]
+    with limits(spark, task_rows=16):
+        found = similarity.nearest_columns(frame(spark, rows, CELLS), 2)
+    assert "Exchange" not in plan_of(found)
+    best = {3: (5, 7), 5: (3, 7), 7: (3, 5), 9: (3, 5)}
+    assert_rows(found, [(a, b, 6, 1.0, n) for a in best for n, b in enumerate(best[a], 1)])
